@@ -35,15 +35,9 @@ def first_record(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_WELL_QUOTED), quoted_fields)
-
-
-def field_text(field: Column) -> Column:
-    """The text that a field stands for; null if it is empty, quoted or not."""
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    """The texts that the fields of a record stand for; null if its quoting is broken."""
+    fields = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquoted)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_WELL_QUOTED), fields)
 
 
 def whole_number(text: Column, kind: str) -> Column:
@@ -54,5 +48,10 @@ def whole_number(text: Column, kind: str) -> Column:
     return F.regexp_extract(text, _NUMBER, 1).try_cast(kind)
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def _without_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

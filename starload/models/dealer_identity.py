@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.text import ascii_lower, null_if_empty
 from starload.operators.components import groups_sharing_tokens
-from starload.operators.joins import lookup, union_all
+from starload.operators.joins import lookup, shuffle_tasks, union_all
 from starload.schema import DEALER
 from starload.scratch import materialize
 
@@ -37,11 +37,8 @@ def merge_proposals(sales: DataFrame, dealers: DataFrame) -> DataFrame:
     sales survives. ``evidence`` is ``same_id`` or ``similar_id_and_name``, the weaker of the two.
     Names are those used most, and keys the lowest stored ones, null for an id not in the dimension.
     """
-    spellings = materialize(
-        _spellings(sales, dealers)
-        .withColumns({"id_form": _comparable(F.col("dealer_id")), "name_form": _comparable(F.col("dealer_name"))})
-        .where(F.isnotnull("id_form"))
-    )
+    forms = {"id_form": _comparable(F.col("dealer_id")), "name_form": _comparable(F.col("dealer_name"))}
+    spellings = materialize(_spellings(sales, dealers).withColumns(forms)).where(F.isnotnull("id_form"))
     groups = groups_sharing_tokens(materialize(_likeness_tokens(spellings)), "dealer_id", "token")
     profiles = spellings.groupBy("dealer_id", "id_form").agg(
         F.max(F.struct(F.isnotnull("dealer_name"), "sale_rows", "dealer_name"))["dealer_name"].alias("dealer_name"),
@@ -92,23 +89,27 @@ def _likeness_tokens(spellings: DataFrame) -> DataFrame:
     Texts one typing error apart become equal when each drops at most one character. So likeness is
     found by equal variants, and no pair of dealers is ever compared.
     """
-    named = spellings.select("dealer_id", "id_form", "name_form").dropna().distinct()
-    name_variants = _with_variants(named, "name_form", "name_variant").drop("name_form")
-    holder = F.xxhash64("id_form")
-    holders = name_variants.groupBy("name_variant").agg((F.min(holder) != F.max(holder)).alias("shared"))
-    shared = materialize(holders.where("shared").select("name_variant"))
-
-    alike = _with_variants(lookup(name_variants, shared, ["name_variant"], "left_semi"), "id_form", "id_variant")
+    named = spellings.where(F.isnotnull("name_form")).withColumn("name", F.xxhash64("name_form"))
+    variants = _with_variants(named.select("name", "name_form").distinct(), "name_form", "name_variant")
+    variants = materialize(variants.select("name", "name_variant"))
+    shared = variants.groupBy("name_variant").agg((F.min("name") != F.max("name")).alias("shared")).where("shared")
+    near_names = lookup(variants, shared.select("name_variant"), ["name_variant"], "left_semi")
+
+    uses = named.select("dealer_id", "id_form", "name").distinct()
+    by_name = union_all([uses.withColumn("name_variant", F.col("name")), lookup(uses, near_names, ["name"], "inner")])
+    by_name_and_id = _with_variants(by_name, "id_form", "id_variant")
     return union_all(
         [
-            spellings.select("dealer_id", F.md5("id_form").alias("token")),
-            alike.select("dealer_id", F.concat("name_variant", "id_variant").alias("token")),
+            spellings.select("dealer_id", F.col("id_form").alias("token")),
+            by_name_and_id.select("dealer_id", F.concat_ws("/", "name_variant", "id_variant").alias("token")),
         ]
     ).distinct()
 
 
 def _with_variants(rows: DataFrame, text: str, variant: str) -> DataFrame:
-    """One row for the text itself and one for each character left out, as a digest so that long texts stay small."""
+    """One row for the text itself and one for each character left out, hashed so that long texts stay small."""
     last = F.when(F.length(text) >= SHORTEST_FUZZY_TEXT, F.length(text)).otherwise(0)
-    gaps = rows.withColumn("gap", F.explode(F.sequence(F.lit(0), last)))
-    return gaps.withColumn(variant, F.expr(f"md5(concat(left({text}, gap - 1), substr({text}, gap + 1)))")).drop("gap")
+    # Rows multiply here, so they are spread first instead of being sized by what they weigh now.
+    gaps = rows.repartition(shuffle_tasks(rows)).withColumn("gap", F.explode(F.sequence(F.lit(0), last)))
+    shortened = F.expr(f"concat(left({text}, gap - 1), substr({text}, gap + 1))")
+    return gaps.withColumn(variant, F.xxhash64(shortened)).drop("gap")

@@ -17,7 +17,8 @@ def latest_names(sales: DataFrame, dimension: Dimension) -> DataFrame:
     """
     newest = F.max(F.struct("date_id", dimension.attribute)).alias("newest")
     identified = sales.where(F.col(dimension.id).isNotNull())
-    return identified.groupBy(dimension.id).agg(newest).select(dimension.id, "newest.*")
+    # Spark sorts for this aggregate, and sorts a hash much faster than ids that all begin alike.
+    return identified.groupBy(F.xxhash64(dimension.id), dimension.id).agg(newest).select(dimension.id, "newest.*")
 
 
 def source_members(silver: DataFrame, dimension: Dimension) -> DataFrame:

@@ -11,6 +11,7 @@ from starload.functions.sales import revenue_per_unit, summed_measures
 from starload.operators.dimensions import lowest_keys
 from starload.operators.joins import lookup, union_all
 from starload.schema import DIMENSIONS, FACT, FACT_KEYS, FLAT_SALE, IDS, MEASURES, UNKNOWN_KEY, Dimension
+from starload.scratch import materialize
 
 Dimensions = Mapping[Dimension, DataFrame]
 
@@ -106,7 +107,7 @@ def replace_grains(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def held_back(keyed_sales: DataFrame, changes: DataFrame) -> DataFrame:
     """The sales that a row-by-row merge cannot place, with the ``reason``: a missing key or a shared grain."""
-    repeated = changes.where("incoming_rows > 1").select(*FACT_KEYS)
+    repeated = materialize(changes.where("incoming_rows > 1").select(*FACT_KEYS))
     unresolved = keyed_sales.where(~has_all_keys()).withColumn("reason", F.lit("unresolved_key"))
     shared = lookup(keyed_sales, repeated, FACT_KEYS, "left_semi").withColumn("reason", F.lit("repeated_grain"))
     return unresolved.unionByName(shared)

@@ -18,6 +18,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -60,7 +65,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 
 def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows)
     key_hash = f"xxhash64({', '.join(on)})"
     hot_share = max(0.25 / tasks, LEAST_HOT_SHARE)
     hot_hashes = keys.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], hot_share).first()[0]

@@ -15,8 +15,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.delimited import field_text, first_record, split_fields, split_records, whole_number
-from starload.functions.text import ascii_lower
+from starload.functions.delimited import first_record, split_fields, split_records, whole_number
+from starload.functions.text import ascii_lower, null_if_empty
 from starload.schema import HEADER_NAMES, NUMBER_COLUMNS, ORIGIN, SALE
 
 BAD_HEADER = "bad_header"
@@ -25,6 +25,8 @@ BAD_NUMBER = "bad_number"
 
 REJECTED = ORIGIN | {"text": "string", "reason": "string", "bad_column": "string"}
 
+_LOWER_CASE_NAMES = [name.lower() for name in HEADER_NAMES]
+
 
 def is_data_line() -> Column:
     """True for the lines of a feed that are neither its header nor empty."""
@@ -41,7 +43,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def check_records(files: DataFrame) -> DataFrame:
     """One checked record per record of each loadable file, whose header says which field is which."""
-    indexes = [F.array_position("header", name.lower()).cast("int") - 1 for name in HEADER_NAMES]
+    indexes = [F.array_position("header", name).cast("int") - 1 for name in _LOWER_CASE_NAMES]
     layouts = (
         check_headers(files)
         .where("loadable")
@@ -50,7 +52,8 @@ def check_records(files: DataFrame) -> DataFrame:
     records = layouts.select(
         "file_name", "field_count", "indexes", F.posexplode(split_records(F.col("file_text"))).alias("position", "text")
     )
-    body = records.where("position > 0").withColumn("position", F.col("position").cast("bigint"))
+    # A file has to be cut into records by one task, but a large one need not be parsed there.
+    body = records.where("position > 0").withColumn("position", F.col("position").cast("bigint")).repartition(*ORIGIN)
     return _check(body, [F.get("indexes", number) for number in range(len(SALE))], F.col("field_count"))
 
 
@@ -60,17 +63,18 @@ def check_headers(files: DataFrame) -> DataFrame:
     A file is ``loadable`` if it names every mapped column exactly once, in any order and ASCII case.
     """
     fields = F.coalesce(split_fields(first_record(F.col("file_text"))), F.array().cast("array<string>"))
-    names = F.transform(fields, lambda field: F.coalesce(ascii_lower(field_text(field)), F.lit("")))
-    headed = files.withColumn("header", _evaluated_once(names))
+    headed = files.withColumn("header", _evaluated_once(F.transform(fields, ascii_lower)))
+    mapped = F.lit(list(HEADER_NAMES))
+
+    def times(name: Column) -> Column:
+        return F.size("header") - F.size(F.array_remove("header", F.lower(name)))
 
-    field_count = F.size("header")
-    times = {name: field_count - F.size(F.array_remove("header", name.lower())) for name in HEADER_NAMES}
     return headed.withColumns(
         {
-            "field_count": field_count,
-            "missing_names": F.concat_ws(",", *(F.when(count == 0, name) for name, count in times.items())),
-            "doubled_names": F.concat_ws(",", *(F.when(count > 1, name) for name, count in times.items())),
-            "extra_fields": field_count - reduce(add, times.values()),
+            "field_count": F.size("header"),
+            "missing_names": F.array_join(F.filter(mapped, lambda name: times(name) == 0), ","),
+            "doubled_names": F.array_join(F.filter(mapped, lambda name: times(name) > 1), ","),
+            "extra_fields": F.size(F.filter("header", lambda field: ~field.isin(_LOWER_CASE_NAMES))),
         }
     ).withColumn("loadable", (F.col("missing_names") == "") & (F.col("doubled_names") == ""))
 
@@ -96,7 +100,7 @@ def _check(records: DataFrame, indexes: Sequence[Column], field_count: Column) -
         *ORIGIN,
         "text",
         F.array_size("fields").eqNullSafe(field_count).alias("well_shaped"),
-        *(field_text(F.get("fields", index)).alias(column) for column, index in zip(SALE, indexes)),
+        *(null_if_empty(F.get("fields", index)).alias(column) for column, index in zip(SALE, indexes)),
     )
     typed = texts.withColumns(
         {f"has_{column}": F.isnotnull(column) for column in NUMBER_COLUMNS}
@@ -104,11 +108,12 @@ def _check(records: DataFrame, indexes: Sequence[Column], field_count: Column) -
     )
     unreadable = {column: F.col(f"has_{column}") & F.isnull(column) for column in NUMBER_COLUMNS}
     bad_column = F.coalesce(*(F.when(failed, column) for column, failed in unreadable.items()))
+    reason = F.when(~F.col("well_shaped"), BAD_SHAPE).when(bad_column.isNotNull(), BAD_NUMBER)
     return typed.select(
         *ORIGIN,
         "text",
         *SALE,
-        F.when(~F.col("well_shaped"), BAD_SHAPE).when(bad_column.isNotNull(), BAD_NUMBER).alias("reason"),
+        _evaluated_once(reason).alias("reason"),
         F.when(F.col("well_shaped"), bad_column).alias("bad_column"),
         reduce(add, (failed.cast("int") for failed in unreadable.values())).alias("nulled_fields"),
     )

@@ -15,7 +15,7 @@ from starload.operators.joins import lookup, union_all
 from starload.operators.parsing import BAD_SHAPE, REJECTED, check_lines, check_records, is_data_line, unloadable_files
 from starload.schema import LINES, ORIGIN, SALE
 from starload.scratch import materialize
-from starload.sources.tables import SlicedFolder, VersionedTable
+from starload.sources.tables import SLICE, SlicedFolder, VersionedTable
 from starload.sources.warehouse import Warehouse
 
 REGISTER = {
@@ -117,12 +117,15 @@ def stage_new_files(warehouse: Warehouse, lines: DataFrame) -> None:
     register.publish(known.unionByName(entries))
 
 
-def load_staged_lines(warehouse: Warehouse) -> list[Delivery]:
-    """Load the staged slices that the source table does not hold yet."""
+def load_new_files(warehouse: Warehouse, lines: DataFrame) -> Delivery:
+    """Stage the files that are new, then load every staged slice that the source table does not hold yet."""
+    stage_new_files(warehouse, lines)
     staged, unregistered = staging(warehouse), f"staged-{file_register(warehouse).version()}"
     waiting = [name for name in staged.slices() if name != unregistered and not warehouse.source.has_slice(name)]
-    in_order = sorted(waiting, key=lambda name: int(name.removeprefix("staged-")))
-    return [load_lines(warehouse, staged.read_slice(name), name) for name in in_order]
+    for name in sorted(waiting, key=lambda name: int(name.removeprefix("staged-"))):
+        load_lines(warehouse, staged.read_slice(name), name)
+    is_new = F.col(SLICE).isin(waiting)
+    return Delivery(warehouse.source.read().where(is_new), quarantine(warehouse).read().where(is_new))
 
 
 def next_load_no(warehouse: Warehouse) -> int:

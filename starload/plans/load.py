@@ -1,7 +1,7 @@
 """The whole load, as entry points that run the single jobs in order.
 
-Every step gives the same result when it is repeated, so after any failure the same entry point is
-simply run again. Schedule one of ``load_increment`` and ``load_and_rebuild``, not both.
+From the source table on, every step gives the same result when it is repeated. After a failure the
+same entry point is simply run again.
 """
 
 from pyspark.sql import DataFrame
@@ -11,12 +11,16 @@ from starload.plans.dimensions import load_dimensions
 from starload.plans.facts import merge_fact_totals, rebuild_fact
 from starload.plans.ingest import load_lines
 from starload.plans.silver import rebuild_silver, refresh_slice
+from starload.reports.gold_health import layer_totals
 from starload.sources.warehouse import Warehouse
 from starload.sources.watermarked import WatermarkedSource
 
 
-def load_increment(warehouse: Warehouse, source: WatermarkedSource | None = None) -> Slice:
-    """The routine run: take only the new slice through bronze, silver, the dimensions and the fact.
+def load_increment(warehouse: Warehouse, source: WatermarkedSource | None = None, *, merge: bool = True) -> Slice:
+    """The routine run, first or later: take the new slice through bronze, silver, the dimensions and the fact.
+
+    With ``merge``, the slice is summed to the grain and upserted, so the work depends on the slice.
+    Without it the fact keeps one row per sale and is rebuilt from all of silver.
 
     The watermark is stored last. A run that fails anywhere leaves it behind, and the next run
     redoes the slice instead of leaving it stranded in bronze.
@@ -24,25 +28,23 @@ def load_increment(warehouse: Warehouse, source: WatermarkedSource | None = None
     source = source or own_source(warehouse)
     warehouse.create_schemas()
     new = write_slice(warehouse, source)
-    if not new.is_empty:
-        silver = refresh_slice(warehouse, new.name, new.rows)
-        load_dimensions(warehouse, silver)
+    if new.is_empty:
+        return new
+    silver = refresh_slice(warehouse, new.name, new.rows)
+    load_dimensions(warehouse, silver)
+    if merge:
         merge_fact_totals(warehouse, silver)
-        source.store_watermark(new.bound)
+    else:
+        rebuild_fact(warehouse, warehouse.silver.read())
+    source.store_watermark(new.bound)
     return new
 
 
-def load_and_rebuild(warehouse: Warehouse, source: WatermarkedSource | None = None) -> Slice:
-    """Copy the new slice to bronze and rebuild from all of bronze, keeping one fact per sale."""
-    new = copy_to_bronze(warehouse, source)
-    rebuild_from_bronze(warehouse)
-    return new
-
-
-def load_files_to_gold(warehouse: Warehouse, lines: DataFrame) -> Slice:
-    """Every stage in one run: delivered lines to the source table, then ``load_and_rebuild``."""
+def load_files_to_gold(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Every stage in one run: append delivered lines to the source, copy them to bronze, rebuild silver and gold."""
     load_lines(warehouse, lines)
-    return load_and_rebuild(warehouse)
+    copy_to_bronze(warehouse)
+    rebuild_from_bronze(warehouse)
 
 
 def rebuild_from_bronze(warehouse: Warehouse, bronze: DataFrame | None = None) -> None:
@@ -55,3 +57,9 @@ def rebuild_from_silver(warehouse: Warehouse, silver: DataFrame) -> None:
     """Upsert the four dimensions and, only if all succeed, replace the fact. Existing members keep their keys."""
     load_dimensions(warehouse, silver)
     rebuild_fact(warehouse, silver)
+
+
+def reconcile(warehouse: Warehouse) -> DataFrame:
+    """Rows, revenue and units in bronze, silver and the fact, and whether each layer still adds up to bronze."""
+    layers = {"bronze": warehouse.bronze, "silver": warehouse.silver, "fact": warehouse.fact}
+    return layer_totals({name: table.read() for name, table in layers.items()})

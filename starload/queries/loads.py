@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starload.operators.facts import to_flat_sales
 from starload.plans import load
 from starload.plans.export import export_flat_sales
-from starload.plans.replay import replay_loads
+from starload.plans.replay import replay_loads, replay_merges
 from starload.plans.summary import refresh_summary
 from starload.queries.inputs import DIMENSION_TABLES, FEED_LINES, read_sales, read_table, sales_as_bronze, working_copy
 from starload.queries.sql_parts import (
     CHECKED_LINES,
+    ID_LIST,
     KEY_LIST,
     SILVER,
     SUMS,
@@ -24,7 +25,7 @@ from starload.queries.sql_parts import (
     with_members,
 )
 from starload.reports.star import dealer_category_totals, member_usage
-from starload.schema import BRANCH, CONTROL_TABLE, DEALER, DIMENSIONS, FACT_TABLE, FLAT_SALE, MODEL, SOURCE_TABLE
+from starload.schema import BRANCH, CONTROL_TABLE, DEALER, DIMENSIONS, FACT_TABLE, FLAT_SALE, IDS, MODEL, SOURCE_TABLE
 
 
 def gold_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +96,33 @@ FROM {name}_members
 JOIN (SELECT {id}, min(load_no) AS first_load, count(*) AS fact_rows FROM silver GROUP BY {id}) USING ({id})""")
 
 
+def gold_successive_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and units per four ids in a fact that grew by one merge per delivery instead of being rebuilt."""
+    warehouse = working_copy(spark, data_dir)
+    replay_merges(warehouse, read_sales(spark, data_dir))
+    return to_flat_sales(warehouse.fact.read(), warehouse.read_dimensions()).select(*IDS, "revenue", "units_sold")
+
+
+GOLD_SUCCESSIVE_MERGES_SQL = f"""
+WITH {WATERMARKED} SELECT {ID_LIST}, {SUMS} FROM watermarked WHERE date_id > watermark GROUP BY {ID_LIST}
+"""
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of bronze, silver and the fact, after loading the slice above the watermark into a new star."""
+    warehouse = working_copy(spark, data_dir, SOURCE_TABLE, CONTROL_TABLE)
+    load.load_increment(warehouse)
+    return load.reconcile(warehouse)
+
+
+LAYER_RECONCILIATION_SQL = f"""
+SELECT unnest(['bronze', 'silver', 'fact']) AS layer,
+    unnest([count(*), count(*), count(DISTINCT [{ID_LIST}])]) AS row_count,
+    coalesce(sum(revenue), 0)::BIGINT AS revenue, coalesce(sum(units_sold), 0)::BIGINT AS units_sold, true AS balanced
+FROM source_cars WHERE date_id > {WATERMARK}
+"""
+
+
 def gold_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly dealer summary after applying the loads to it one at a time."""
     return refresh_summary(working_copy(spark, data_dir), read_sales(spark, data_dir))

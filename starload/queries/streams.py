@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starload.operators.dimensions import describe_upsert
 from starload.operators.facts import to_flat_sales
 from starload.operators.joins import union_all
-from starload.queries.inputs import DIMENSION_TABLES, FEED_LINES, stream_table, working_copy
+from starload.plans.dimensions import load_dimensions
+from starload.queries.inputs import DIMENSION_TABLES, FEED_LINES, sales_as_silver, stream_table, working_copy
 from starload.queries.sql_parts import (
     CHECKED_LINES,
     DATED,
@@ -16,6 +17,7 @@ from starload.queries.sql_parts import (
     SALE_LIST,
     SILVER,
     SUMS,
+    all_upserted,
     keyed_by,
     members_of,
     upserted,
@@ -85,6 +87,20 @@ FROM routed
 """
 
 
+def waiting_facts_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed facts after the dimensions caught up and the sales that were parked for them were released."""
+    warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES)
+    gold.stream_facts(warehouse, stream_table(spark, data_dir, SOURCE_TABLE))
+    load_dimensions(warehouse, sales_as_silver(spark, data_dir))
+    gold.release_waiting_sales(warehouse)
+    return gold.streamed_facts(warehouse).read().drop(SLICE)
+
+
+WAITING_FACTS_RELEASE_SQL = f"""
+WITH {SILVER}, {all_upserted()}, {keyed_by("new_")} SELECT revenue, units_sold, revenue_per_unit, {KEY_LIST} FROM keyed
+"""
+
+
 def stream_gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its ids and attributes, after streaming all sales into an empty star at its grain."""
     warehouse = working_copy(spark, data_dir)

@@ -1,6 +1,6 @@
 """Estimates from sketches, which take one pass over the sales and shuffle none of them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.sales import has_price
@@ -25,7 +25,7 @@ def member_sketches(sales: DataFrame) -> DataFrame:
     """Per load, a mergeable ``sketch`` for each ``subject``: the ids of a dimension, or the fact ``grain``."""
     subjects = {dimension.name: [dimension.id] for dimension in DIMENSIONS} | {"grain": list(IDS)}
 
-    def sketch(columns: list[str]):
+    def sketch(columns: list[str]) -> Column:
         complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
         return F.theta_sketch_agg(F.when(complete, F.xxhash64(*columns)), SKETCH_LOG_SIZE)
 

@@ -1,6 +1,8 @@
 """Checks on what a gold load would do, and on what earlier ones left behind."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.dimensions import (
@@ -101,7 +103,7 @@ def star_integrity(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
     all_dimensions = facts.sparkSession.range(1).select(F.explode(F.lit([d.name for d in dimensions])).alias("dimension"))
 
-    def total(amount: str, condition: str):
+    def total(amount: str, condition: str) -> Column:
         return F.expr(f"coalesce(sum({amount}) FILTER (WHERE {condition}), 0)")
 
     audit = (
@@ -120,6 +122,21 @@ def star_integrity(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     return audit.withColumn("passed", F.expr("null_id_rows + repeated_ids + null_key_facts + orphan_facts = 0"))
 
 
+def layer_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per layer with its rows, revenue and units. It is ``balanced`` if its sums equal the first layer's."""
+    tagged = union_all(rows.select(F.lit(name).alias("layer"), "revenue", "units_sold") for name, rows in layers.items())
+
+    def totals_of(name: str) -> Column:
+        in_layer = F.col("layer") == name
+        sums = [F.coalesce(F.sum(F.when(in_layer, F.col(m))), F.lit(0)).alias(m) for m in ("revenue", "units_sold")]
+        return F.struct(F.lit(name).alias("layer"), F.count_if(in_layer).alias("row_count"), *sums)
+
+    totals = tagged.agg(F.array(*map(totals_of, layers)).alias("layers"))
+    compared = totals.select(F.inline("layers"), F.col("layers")[0].alias("origin"))
+    balanced = F.expr("revenue = origin.revenue AND units_sold = origin.units_sold")
+    return compared.withColumn("balanced", balanced).drop("origin")
+
+
 def source_fact_differences(sales: DataFrame, facts: DataFrame, dimensions: Dimensions, watermark: str) -> DataFrame:
     """Where the fact disagrees with the source up to the watermark: a grain is ``missing``, ``extra`` or ``changed``.
 

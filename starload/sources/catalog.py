@@ -12,8 +12,7 @@ def location_of(spark: SparkSession, table: str) -> str | None:
     """The path that a table name points to; ``None`` if the name is unknown."""
     if not spark.catalog.tableExists(table):
         return None
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-    return location and location["data_type"]
+    return dict(_describe(spark, f"EXTENDED {table}")).get("Location")
 
 
 def register(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
@@ -24,8 +23,7 @@ def register(spark: SparkSession, table: str, path: str, schema: StructType) ->
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table; give the warehouse another name.")
-        columns = [(row["col_name"], row["data_type"]) for row in spark.sql(f"DESCRIBE TABLE {table}").collect()]
-        if columns == [(field.name, field.dataType.simpleString()) for field in schema]:
+        if _describe(spark, table) == [(field.name, field.dataType.simpleString()) for field in schema]:
             spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(path)}")
             return
         spark.sql(f"DROP TABLE {table}")
@@ -35,6 +33,10 @@ def register(spark: SparkSession, table: str, path: str, schema: StructType) ->
     )
 
 
+def _describe(spark: SparkSession, subject: str) -> list[tuple[str, str]]:
+    return [(row["col_name"], row["data_type"]) for row in spark.sql(f"DESCRIBE TABLE {subject}").collect()]
+
+
 def _literal(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -8,7 +8,7 @@ A table may *inherit* Parquet data that lies elsewhere. It then starts with thos
 copying them, and never writes there. One job at a time may write to a table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -107,6 +107,11 @@ class SlicedFolder(_Stored):
         self._writer(rows).mode("overwrite").parquet(path)
         return self._scan(path, dict(rows.dtypes))
 
+    def empty_slices(self, names: Iterable[str]) -> None:
+        """Leave the named slices without rows."""
+        for name in names:
+            self.replace_slice(name, empty_table(self.spark, self.schema))
+
     def rewrite_slices(self, rows: DataFrame) -> None:
         """Replace the slices that the rows name, in one job. The rows may be read from those slices."""
         self._write_sliced(rows, "dynamic")
@@ -118,7 +123,7 @@ class SlicedFolder(_Stored):
         """
         self._write_sliced(rows, "static")
         if not self.slices():
-            self.replace_slice("empty", empty_table(self.spark, self.schema))
+            self.empty_slices(["empty"])
 
     def truncate(self) -> None:
         self.overwrite(empty_table(self.spark, self.schema | {SLICE: "string"}))

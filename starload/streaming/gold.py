@@ -49,6 +49,21 @@ def stream_facts(warehouse: Warehouse, sales: DataFrame) -> None:
     drain(warehouse, "facts", to_silver(sales).select(*IDS, *MEASURES), append)
 
 
+def release_waiting_sales(warehouse: Warehouse) -> None:
+    """Move the parked sales of a batch to the streamed facts, once the dimensions hold all their members.
+
+    The facts are written before the waiting slice is emptied, under a name that follows from it,
+    so a stop in between doubles nothing. One name per released batch is collected.
+    """
+    waiting = waiting_sales(warehouse)
+    keyed = materialize(attach_keys(waiting.read().drop(*FACT_KEYS), warehouse.read_dimensions()))
+    batches = keyed.groupBy(SLICE).agg(F.bool_or(awaits_member()).alias("waits"))
+    ready = [row[SLICE] for row in batches.where("NOT waits").collect()]
+    released = keyed.where(F.col(SLICE).isin(ready)).select(*FACT, F.concat(F.lit("released-"), SLICE).alias(SLICE))
+    streamed_facts(warehouse).rewrite_slices(released)
+    waiting.empty_slices(ready)
+
+
 def stream_gold(warehouse: Warehouse, sales: DataFrame) -> None:
     """Run the whole gold load per batch. Every row counts however late it is, because no watermark is involved."""
 

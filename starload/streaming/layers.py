@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from starload.plans.ingest import load_lines, next_load_no
 from starload.plans.silver import refresh_slice
 from starload.schema import SALE
-from starload.sources.tables import SlicedFolder
+from starload.scratch import materialize
+from starload.sources.tables import SLICE, SlicedFolder
 from starload.sources.warehouse import Warehouse
 from starload.streaming.batches import drain
 
+MOST_DAYS_IN_FILTER = 1_000
+
 
 def distinct_sales(warehouse: Warehouse) -> SlicedFolder:
     """The output of ``stream_distinct_sales``."""
@@ -30,13 +33,24 @@ def stream_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
 def stream_distinct_sales(warehouse: Warehouse, sales: DataFrame) -> None:
     """Append each distinct sale the first time it is seen, however much later it comes again.
 
-    ``dropDuplicates`` would send every copy of a sale to one task. An aggregation merges the copies
-    before the shuffle; a sale is new while the first and last batch that held it are the same.
+    Repeats have no time limit, so ``dropDuplicates`` would keep every sale ever seen as state on the
+    executors. Here the output itself is the memory: each batch is checked against the earlier slices.
     """
-    batch_time = F.current_timestamp()
-    seen = sales.select(*SALE, batch_time.alias("seen")).groupBy(*SALE).agg((F.min("seen") == F.max("seen")).alias("new"))
+    output = distinct_sales(warehouse)
 
     def append(batch: DataFrame, name: str) -> None:
-        distinct_sales(warehouse).replace_slice(name, batch.where("new").select(*SALE))
+        unseen = batch.distinct()
+        if set(output.slices()) - {name}:
+            earlier = output.read().where(F.col(SLICE) != name).drop(SLICE)
+            unseen = _not_among(materialize(unseen, warehouse.spark), earlier)
+        output.replace_slice(name, unseen)
+
+    drain(warehouse, "distinct_sales", sales.select(*SALE), append)
+
 
-    drain(warehouse, "distinct_sales", seen, append)
+def _not_among(sales: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A repeat has the date id of its original, so unless there are very many, only those dates are read."""
+    days = [row["date_id"] for row in sales.select("date_id").distinct().take(MOST_DAYS_IN_FILTER + 1)]
+    if len(days) <= MOST_DAYS_IN_FILTER:
+        earlier = earlier.where(F.col("date_id").isin(days) | F.isnull("date_id"))
+    return sales.subtract(earlier)

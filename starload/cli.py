@@ -12,8 +12,8 @@ from starload.models.dealer_identity import identity_groups, merge_proposals
 from starload.models.demand import forecast_units
 from starload.models.price_index import price_index
 from starload.models.segments import segment_dealers
-from starload.models.unit_price import fit_price_model, stored_price_model
-from starload.plans import bronze, dimensions, facts, ingest, load, silver
+from starload.models.unit_price import fit_price_model, predict_prices, stored_price_model
+from starload.plans import bronze, dimensions, facts, ingest, late_rows, load, silver
 from starload.plans.export import export_flat_sales
 from starload.plans.sketches import sketch_new_loads
 from starload.plans.summary import refresh_summary
@@ -22,6 +22,7 @@ from starload.schema import BRANCH, DEALER, DIMENSIONS, LINES, MODEL, SALE
 from starload.sources.database import DatabaseSource
 from starload.sources.files import read_lines, read_whole_files
 from starload.sources.warehouse import DEFAULT_BLOCK_DAYS, Warehouse
+from starload.sources.watermarked import watermark_in
 from starload.streaming import gold, layers, totals
 from starload.streaming.batches import arriving
 
@@ -44,7 +45,7 @@ STREAMS = {
 }
 
 UPKEEP: dict[str, Callable[[Warehouse], object]] = {
-    "backfill-bronze": lambda w: bronze.backfill(w, w.source.read()),
+    "backfill-bronze": lambda w: late_rows.backfill_bronze(w, w.source.read(), _watermark(w)),
     "list-bronze-files": bronze.take_inventory,
     "cleanse-silver": lambda w: silver.rebuild_cleansed_silver(w, w.source.read()),
     "add-calendar": lambda w: dimensions.add_calendar(w, w.silver.read()),
@@ -62,7 +63,7 @@ UPKEEP: dict[str, Callable[[Warehouse], object]] = {
 }
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "status": lambda w: source_health.source_status(w.source.read(), bronze.own_source(w).watermark()),
+    "status": lambda w: source_health.source_status(w.source.read(), _watermark(w)),
     "late-rows": lambda w: source_health.late_rows(w.source.read()),
     "date-id-widths": lambda w: source_health.date_id_widths(w.source.read()),
     "column-profile": lambda w: source_health.column_profile(w.source.read()),
@@ -72,12 +73,13 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "star-integrity": lambda w: gold_health.star_integrity(w.fact.read(), w.read_dimensions()),
     "layer-totals": load.reconcile,
     "source-differences": lambda w: gold_health.source_fact_differences(
-        w.source.read(), w.fact.read(), w.read_dimensions(), bronze.own_source(w).watermark()
+        w.source.read(), w.fact.read(), w.read_dimensions(), _watermark(w)
     ),
     "yearly-branch-units": lambda w: sales.yearly_branch_units(w.silver.read()),
     "category-growth": lambda w: sales.category_growth(w.silver.read()),
     "rolling-dealer-revenue": lambda w: sales.rolling_dealer_revenue(w.silver.read()),
     "price-outliers": lambda w: sales.price_outliers(w.silver.read()),
+    "expected-prices": lambda w: predict_prices(w.silver.read(), stored_price_model(w).read()),
     "price-bands": lambda w: estimates.price_bands(w.silver.read()),
     "price-index": lambda w: price_index(w.silver.read()),
     "hot-members": lambda w: estimates.hot_members(w.silver.read()),
@@ -104,7 +106,8 @@ TABLES: dict[str, Callable[[Warehouse], DataFrame]] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"starload {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"starload {args.command}")
+    spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
     warehouse = Warehouse(spark, args.root, args.name, dict(args.inherit), args.block_days)
     result = args.run(warehouse, args)
     if isinstance(result, bronze.Slice):
@@ -130,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         help="existing Parquet data that a table starts from; it is never written to",
     )
     parser.add_argument("--block-days", type=int, default=DEFAULT_BLOCK_DAYS, help="dates per partition of the fact")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the job runs")
     commands = parser.add_subparsers(dest="command", required=True)
 
     rows = argparse.ArgumentParser(add_help=False)
@@ -137,6 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--database", type=Path, help="a JSON file that describes a source database")
+    fact = argparse.ArgumentParser(add_help=False)
+    fact.add_argument("--rebuild-fact", action="store_true", help="keep one fact per sale instead of merging totals")
 
     def command(name: str, run: Callable, purpose: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose, parents=options)
@@ -147,9 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("paths", nargs="+", help="files, folders or patterns")
     files.add_argument("--mode", choices=[*LINE_LOADS, "by-header"], default="skip-bad-lines")
 
-    routine = command("load", _load, "take the rows above the watermark through bronze, silver and gold", database)
-    routine.add_argument("--rebuild-fact", action="store_true", help="keep one fact per sale instead of merging totals")
-
+    command("load", _load, "take the rows above the watermark through bronze, silver and gold", database, fact)
+    command("load-late-rows", _load_late_rows, "catch up on the rows that the watermark has missed", fact, rows)
     command("copy-to-bronze", _copy, "only copy the rows above the watermark; follow it with 'rebuild'", database)
     command("rebuild", lambda w, _: load.rebuild_from_bronze(w), "rebuild silver and the fact from all of bronze")
     command("reset", lambda w, _: bronze.reset(w), "empty the source table and bronze, and set the watermark back")
@@ -180,6 +185,11 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> bronze.Slice:
     return load.load_increment(warehouse, _database(warehouse, args), merge=not args.rebuild_fact)
 
 
+def _load_late_rows(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    source = warehouse.source.read()
+    return late_rows.load_late_rows(warehouse, source, _watermark(warehouse), merge=not args.rebuild_fact)
+
+
 def _copy(warehouse: Warehouse, args: argparse.Namespace) -> bronze.Slice:
     return bronze.copy_to_bronze(warehouse, _database(warehouse, args))
 
@@ -193,6 +203,10 @@ def _forecast(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return forecast_units(warehouse.silver.read(), args.cutoff)
 
 
+def _watermark(warehouse: Warehouse) -> str:
+    return watermark_in(warehouse.control.read())
+
+
 def _database(warehouse: Warehouse, args: argparse.Namespace) -> DatabaseSource | None:
     """The connection comes from a file so that no password shows in the list of processes."""
     return DatabaseSource(warehouse.spark, **json.loads(args.database.read_text())) if args.database else None

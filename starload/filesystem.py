@@ -1,14 +1,19 @@
 """Folder listing through Hadoop's file system API, so any path that Spark can read works."""
 
+from functools import lru_cache
+
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
 
 
-def resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(settings), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -39,3 +44,8 @@ def names_after(spark: SparkSession, folder: str, prefix: str) -> list[str]:
         return []
     names = (status.getPath().getName() for status in filesystem.listStatus(location))
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

@@ -5,23 +5,31 @@ so records and fields are cut with regular expressions. All repetition in them i
 run in linear time and constant stack on fields of any length.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starload.functions.text import null_if_empty
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"'
+_UNQUOTED = r'[^",]*+'
+_FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_TEXT = f'"?+((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?+,'
 
 # Only a quote at the start of a field can span lines, so a stray quote spoils just its own record.
 _LONE_CR = r"\r(?!\n)"
 _ANY_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|{_LONE_CR})*+"
 _RECORD = rf"(?=[^\r\n]|{_LONE_CR}){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 
-_NUMBER = r"\A *+([+-]?+[0-9]++)(?:\.[0-9]++)?+ *+\z"
+_NUMBER = r"\A *+[+-]?+[0-9]++(?:\.[0-9]++)?+ *+\z"
+
+# For each column type, fields that are readable for certain: any text, or too few digits to overflow.
+_PLAIN_FIELDS = {"string": _FIELD, "int": "[0-9]{0,9}+", "bigint": "[0-9]{0,18}+"}
 
 
 def split_records(text: Column) -> Column:
@@ -35,22 +43,27 @@ def first_record(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The texts that the fields of a record stand for; null if its quoting is broken."""
-    fields = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquoted)
+    """The fields of a record without their outer quotes, for ``field_text``; null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_TEXT), 1)
     return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_WELL_QUOTED), fields)
 
 
+def field_text(field: Column) -> Column:
+    """The text that one of ``split_fields`` stands for; null if it is empty."""
+    return F.replace(null_if_empty(field), F.lit('""'), F.lit('"'))
+
+
 def whole_number(text: Column, kind: str) -> Column:
     """A plain decimal number as an integer of the given type, its fraction cut off.
 
     Null for anything else, such as ``true``, ``1e3``, ``1,250`` or a number too large for the type.
     """
-    return F.regexp_extract(text, _NUMBER, 1).try_cast(kind)
+    return F.when(text.rlike(_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def is_plain_record(record: Column, kinds: Iterable[str]) -> Column:
+    """A quick test that most good records pass and no bad one does: one plain field for each column type."""
+    return record.rlike(rf"\A{','.join(_PLAIN_FIELDS[kind] for kind in kinds)}\z")
 
 
 def _without_mark(text: Column) -> Column:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import has_price, model_category, revenue_per_unit
 from starload.operators.joins import lookup, union_all
-from starload.operators.median import group_medians
 from starload.scratch import materialize
 from starload.sources.tables import VersionedTable
 from starload.sources.warehouse import Warehouse
 
 PRICE_MODEL = {"term": "string", "member": "string", "effect": "double"}
 
-# Log prices are counted in whole steps of 0.1%, so their sums do not depend on the order of the rows.
+# Log prices are counted in whole steps of 0.1%. So their sums do not depend on the order of the rows,
+# and all prices that two bigints can form take fewer than 90,000 different values.
 STEPS_PER_LOG_UNIT = 1_000
 MISTYPED_BEYOND_FACTOR = 3
 RECENT_DAYS = 60
@@ -35,55 +35,60 @@ def stored_price_model(warehouse: Warehouse) -> VersionedTable:
 
 def fit_price_model(sales: DataFrame) -> DataFrame:
     """Learn the model from the sales that have a price. Without any, the model has no rows."""
-    steps = F.floor(F.ln(revenue_per_unit()) * STEPS_PER_LOG_UNIT + 0.5)
-    priced = sales.where(has_price()).withColumn("steps", steps)
-    members = [F.struct(F.lit(term).alias("term"), value.alias("member")) for term, value in _level_members().items()]
-    stacked = priced.select(F.inline(F.array(*members)), "steps").where(F.isnotnull("member"))
-    levels = group_medians(stacked, ["term", "member"], "steps").withColumnRenamed("median", "effect")
-
-    with_level = _with_effect(priced.select("model_id", "dealer_id", "date_id", "steps"), levels, "model", F.col("model_id"))
-    residuals = with_level.select("dealer_id", "date_id", (F.col("steps") - F.col("model_effect")).alias("residual"))
-    plausible = residuals.where(F.abs("residual") <= math.log(MISTYPED_BEYOND_FACTOR) * STEPS_PER_LOG_UNIT)
-    terms = union_all([levels, _dealer_effects(plausible), _drift(plausible)])
+    priced = sales.where(has_price()).withColumn("steps", F.floor(F.ln(revenue_per_unit()) * STEPS_PER_LOG_UNIT + 0.5))
+    levels = materialize(_levels(priced))
+    residuals = (
+        _with_effect(priced.select("model_id", "dealer_id", "date_id", "steps"), levels, "model", F.col("model_id"))
+        .withColumn("residual", F.expr("steps - model_effect"))
+        .where(F.abs("residual") <= math.log(MISTYPED_BEYOND_FACTOR) * STEPS_PER_LOG_UNIT)
+    )
+    terms = union_all([levels, _dealer_effects(residuals), _drift(residuals)])
     return terms.withColumn("effect", F.col("effect") / STEPS_PER_LOG_UNIT).dropna().select(*PRICE_MODEL)
 
 
 def predict_prices(sales: DataFrame, model: DataFrame) -> DataFrame:
     """The sales with their ``predicted_price``, which uses none of their measures. An empty model gives no rows."""
-    members = _level_members() | {"dealer": F.col("dealer_id"), "drift": F.lit("")}
-    scored = sales
-    for term, member in members.items():
-        scored = _with_effect(scored, model, term, member, keys_from=sales)
-    level = F.coalesce(*(f"{term}_effect" for term in _level_members()))
-    log_price = level + F.coalesce("dealer_effect", F.lit(0.0)) + F.coalesce("drift_effect", F.lit(0.0))
-    return scored.where(level.isNotNull()).select(*sales.columns, F.exp(log_price).alias("predicted_price"))
+    # The levels are set apart from the many dealers, so that Spark knows them to be a small table.
+    levels = materialize(model.where("term != 'dealer'"))
+    overall = dict(levels.where("term IN ('all', 'drift')").select("term", "effect").collect())
+    if "all" not in overall:
+        return sales.withColumn("predicted_price", F.lit(None).cast("double")).limit(0)
+
+    scored = _with_effect(sales, model, "dealer", F.col("dealer_id"))
+    for term, member in _level_members().items():
+        scored = _with_effect(scored, levels, term, member)
+    level = F.coalesce(*(f"{term}_effect" for term in _level_members()), F.lit(overall["all"]))
+    log_price = level + F.coalesce("dealer_effect", F.lit(0.0)) + overall.get("drift", 0.0)
+    return scored.select(*sales.columns, F.exp(log_price).alias("predicted_price"))
 
 
 def _level_members() -> dict[str, Column]:
     """What a sale can take its price level from, best first."""
-    return {
-        "model": F.col("model_id"),
-        "make": F.lower(F.trim("product_name")),
-        "category": F.lower(model_category()),
-        "all": F.lit(""),
-    }
+    return {"model": F.col("model_id"), "make": F.lower(F.trim("product_name")), "category": F.lower(model_category())}
+
 
+def _levels(priced: DataFrame) -> DataFrame:
+    """The median of every model, make and category and of all sales, from their counts per step."""
+    members = _level_members() | {"all": F.lit("")}
+    labels = [F.struct(F.lit(term).alias("term"), member.alias("member")) for term, member in members.items()]
+    counts = priced.groupBy("model_id", "product_name", "steps").count()
+    stacked = counts.select(F.inline(F.array(*labels)), "steps", "count").where("member IS NOT NULL")
+    histograms = stacked.groupBy("term", "member", "steps").agg(F.sum("count").alias("sales"))
+    return histograms.groupBy("term", "member").agg(F.expr("percentile(steps, 0.5, sales) AS effect"))
 
-def _with_effect(rows: DataFrame, model: DataFrame, term: str, member: Column, keys_from: DataFrame | None = None) -> DataFrame:
-    """Add ``<term>_effect``. Each term is set apart first, so that a small one is known to be small."""
-    effects = materialize(model.where(F.col("term") == term).select("member", F.col("effect").alias(f"{term}_effect")))
-    keys = (rows if keys_from is None else keys_from).select(member.alias("member"))
-    return lookup(rows.withColumn("member", member), effects, ["member"], keys_from=keys).drop("member")
+
+def _with_effect(rows: DataFrame, model: DataFrame, term: str, member: Column) -> DataFrame:
+    """Add ``<term>_effect``, null for a member that the model has not seen."""
+    effects = model.where(F.col("term") == term).selectExpr("member", f"effect AS {term}_effect")
+    return lookup(rows.withColumn("member", member), effects, ["member"]).drop("member")
 
 
 def _dealer_effects(residuals: DataFrame) -> DataFrame:
-    return residuals.groupBy(F.col("dealer_id").alias("member")).agg(
-        F.lit("dealer").alias("term"), (F.sum("residual") / (F.count("*") + DEALER_PRIOR_SALES)).alias("effect")
-    )
+    effects = residuals.groupBy("dealer_id").agg(F.expr(f"sum(residual) / (count(*) + {DEALER_PRIOR_SALES}) AS effect"))
+    return effects.selectExpr("'dealer' AS term", "dealer_id AS member", "effect")
 
 
 def _drift(residuals: DataFrame) -> DataFrame:
-    days = residuals.groupBy("date_id").agg(F.sum("residual").alias("residual"), F.count("*").alias("rows"))
+    days = residuals.groupBy("date_id").agg(F.sum("residual").alias("residual"), F.count("*").alias("sales"))
     recent = days.orderBy(F.desc("date_id")).limit(RECENT_DAYS)
-    mean = F.sum("residual") / F.sum("rows")
-    return recent.agg(F.lit("drift").alias("term"), F.lit("").alias("member"), mean.alias("effect"))
+    return recent.selectExpr("'drift' AS term", "'' AS member", "sum(residual) / sum(sales) AS effect")

@@ -16,7 +16,7 @@ def latest_names(sales: DataFrame, dimension: Dimension) -> DataFrame:
     The result has the columns it was made from, so it can be combined with later sales and reduced again.
     """
     newest = F.max(F.struct("date_id", dimension.attribute)).alias("newest")
-    identified = sales.where(F.col(dimension.id).isNotNull())
+    identified = sales.where(F.isnotnull(dimension.id))
     # Spark sorts for this aggregate, and sorts a hash much faster than ids that all begin alike.
     return identified.groupBy(F.xxhash64(dimension.id), dimension.id).agg(newest).select(dimension.id, "newest.*")
 
@@ -25,7 +25,7 @@ def source_members(silver: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per non-null id in silver, with the attribute that a Type 1 load stores for it."""
     if dimension.renamable:
         return latest_names(silver, dimension).select(*dimension.member_columns)
-    return silver.select(*dimension.member_columns).where(F.col(dimension.id).isNotNull()).distinct()
+    return silver.select(*dimension.member_columns).where(F.isnotnull(dimension.id)).distinct()
 
 
 def new_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -54,15 +54,17 @@ def upsert_members(stored: DataFrame, members: DataFrame, dimension: Dimension)
     """The dimension after a Type 1 upsert.
 
     Known ids take the incoming attribute, even a null one, and keep their keys and any further
-    columns. New ids get positive keys above all stored ones. No stored row is removed.
+    columns. New ids get the positive keys that follow the stored ones. No stored row is removed.
     """
+    stored_ids = stored.selectExpr(dimension.id, "true AS known").distinct()
+    flagged = members.join(stored_ids, dimension.id, "left")
+    # Numbering stores the members, so updates and inserts share one pass over the sales. New ones sort first.
     last_key = max(greatest_key(stored, dimension), 0)
-    inserted = with_keys(new_members(stored, members, dimension), dimension, after=last_key)
+    numbered = with_row_numbers(flagged, ["known", dimension.id], dimension.key, after=last_key)
     if dimension.attribute:
-        incoming = F.col("incoming")
-        value = F.when(incoming.isNotNull(), incoming[dimension.attribute]).otherwise(F.col(dimension.attribute))
-        stored = match_members(stored, members, dimension).withColumn(dimension.attribute, value).drop("incoming")
-    return union_all([stored, inserted])
+        value = F.expr(f"IF(incoming IS NULL, {dimension.attribute}, incoming.{dimension.attribute})")
+        stored = match_members(stored, numbered, dimension).withColumn(dimension.attribute, value).drop("incoming")
+    return union_all([stored, numbered.where("known IS NULL").drop("known")])
 
 
 def describe_upsert(before: DataFrame, after: DataFrame, dimension: Dimension) -> DataFrame:
@@ -87,7 +89,7 @@ def with_unknown_member(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
 def lowest_keys(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The one key that stands for each non-null id, also where the id is stored several times."""
-    identified = stored.where(F.col(dimension.id).isNotNull())
+    identified = stored.where(F.isnotnull(dimension.id))
     return identified.groupBy(dimension.id).agg(F.min(dimension.key).alias(dimension.key))
 
 

@@ -1,8 +1,6 @@
 """Facts: from natural ids to surrogate keys and back, and merging on the four keys (the grain)."""
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,23 +35,30 @@ def to_facts(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
     return attach_keys(silver.select(*IDS, *MEASURES), dimensions).select(*FACT)
 
 
+def to_keyed_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Each sale's revenue, units and keys. Only a sale that lacks a key keeps its ids, to be looked up again later."""
+    keyed = attach_keys(sales.select(*IDS, "revenue", "units_sold"), dimensions)
+    lacks_key = ~has_all_keys()
+    return keyed.withColumns({column: F.when(lacks_key, F.col(column)) for column in IDS})
+
+
 def to_flat_sales(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per fact, with ids and attributes in place of its keys."""
     return attach_members(facts, dimensions).select(*FLAT_SALE)
 
 
 def has_all_keys() -> Column:
-    return reduce(and_, (F.isnotnull(key) for key in FACT_KEYS))
+    return F.expr(" AND ".join(f"{key} IS NOT NULL" for key in FACT_KEYS))
 
 
 def awaits_member() -> Column:
     """True for a sale with keys attached if one of its ids is not in its dimension yet."""
-    return reduce(or_, (F.isnotnull(dimension.id) & F.isnull(dimension.key) for dimension in DIMENSIONS))
+    return F.expr(" OR ".join(f"({d.id} IS NOT NULL AND {d.key} IS NULL)" for d in DIMENSIONS))
 
 
 def with_unknown_keys(facts: DataFrame) -> DataFrame:
     """Point null keys to the unknown member, and count them in ``unknown_keys``."""
-    unknown_keys = reduce(add, (F.isnull(key).cast("int") for key in FACT_KEYS))
+    unknown_keys = F.expr(" + ".join(f"int({key} IS NULL)" for key in FACT_KEYS))
     return facts.withColumn("unknown_keys", unknown_keys).fillna(UNKNOWN_KEY, subset=list(FACT_KEYS))
 
 
@@ -86,14 +91,11 @@ def grain_changes(stored: DataFrame, incoming: DataFrame, *, add_to_stored: bool
 
 def update_grains(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite the measures of every stored row of a changed grain and add the new grains; see ``outcome``."""
-    updates = changes.where("stored_rows > 0").select(
-        *FACT_KEYS, F.struct("revenue", "units_sold", revenue_per_unit().alias("revenue_per_unit")).alias("update")
-    )
-    matched = F.col("update").isNotNull()
-    updated = lookup(stored, updates, FACT_KEYS).select(
-        *(F.when(matched, F.col("update")[measure]).otherwise(F.col(measure)).alias(measure) for measure in MEASURES),
+    updates = _as_facts(changes.where("stored_rows > 0")).select(*FACT_KEYS, F.struct(*MEASURES).alias("incoming"))
+    updated = lookup(stored, updates, FACT_KEYS).selectExpr(
+        *(f"IF(incoming IS NULL, {measure}, incoming.{measure}) AS {measure}" for measure in MEASURES),
         *FACT_KEYS,
-        F.when(matched, "matched").otherwise("kept").alias("outcome"),
+        "IF(incoming IS NULL, 'kept', 'matched') AS outcome",
     )
     return updated.unionByName(_as_facts(changes.where("stored_rows = 0")))
 
@@ -110,25 +112,23 @@ def held_back(keyed_sales: DataFrame, changes: DataFrame) -> DataFrame:
     repeated = materialize(changes.where("incoming_rows > 1").select(*FACT_KEYS))
     unresolved = keyed_sales.where(~has_all_keys()).withColumn("reason", F.lit("unresolved_key"))
     shared = lookup(keyed_sales, repeated, FACT_KEYS, "left_semi").withColumn("reason", F.lit("repeated_grain"))
-    return unresolved.unionByName(shared)
+    return unresolved.unionByName(shared).withColumn("revenue_per_unit", revenue_per_unit())
 
 
 def remap_keys(facts: DataFrame, key_map: DataFrame) -> DataFrame:
     """Replace each ``removed_key`` of a ``dimension`` by its ``surviving_key``, counting them in ``changed_keys``."""
     remapped = facts.withColumn("changed_keys", F.lit(0))
     for dimension in DIMENSIONS:
-        moves = key_map.where(F.col("dimension") == dimension.name).select(
-            F.col("removed_key").alias(dimension.key), F.struct("surviving_key").alias("move")
-        )
-        moved = F.col("move").isNotNull()
+        own = key_map.where(f"dimension = '{dimension.name}'")
+        moves = own.selectExpr(f"removed_key AS {dimension.key}", "struct(surviving_key) AS move")
         replaced = {
-            dimension.key: F.when(moved, F.col("move.surviving_key")).otherwise(F.col(dimension.key)),
-            "changed_keys": F.col("changed_keys") + moved.cast("int"),
+            dimension.key: F.expr(f"IF(move IS NULL, {dimension.key}, move.surviving_key)"),
+            "changed_keys": F.expr("changed_keys + int(move IS NOT NULL)"),
         }
         remapped = lookup(remapped, moves, [dimension.key], keys_from=facts).withColumns(replaced).drop("move")
     return remapped
 
 
 def _as_facts(changes: DataFrame) -> DataFrame:
-    outcome = F.when(F.col("stored_rows") > 0, "matched").otherwise("inserted")
-    return changes.withColumn("revenue_per_unit", revenue_per_unit()).select(*FACT, outcome.alias("outcome"))
+    outcome = F.expr("IF(stored_rows > 0, 'matched', 'inserted') AS outcome")
+    return changes.withColumn("revenue_per_unit", revenue_per_unit()).select(*FACT, outcome)

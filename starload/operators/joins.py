@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 # At most 1 / LEAST_HOT_SHARE keys can be hot; milder skew is left to adaptive execution.
 LEAST_HOT_SHARE = 0.001
 
+# Hot keys are looked for in a sample of about this size, and of no smaller share in case the size is misjudged.
+# The sample decides only how rows are spread over tasks; every row is joined.
+SAMPLE_BYTES = 2**20
+LEAST_SAMPLE_SHARE = 0.0001
+
 _SALT = "_salt"
 
 
@@ -42,11 +47,11 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    if rows.select(*on).dtypes != table.select(*on).dtypes:
-        raise ValueError(f"The join columns {list(on)} must have the same types on both sides.")
     if not _fits_broadcast(table):
-        rows, table = _salted(rows, table, on, rows if keys_from is None else keys_from)
-        on = [*on, _SALT]
+        hot_hashes = _hot_hashes(rows if keys_from is None else keys_from, on)
+        if hot_hashes:
+            rows, table = _salted(rows, table, on, hot_hashes)
+            on = [*on, _SALT]
     partner = {column: f"_partner_{column}" for column in on}
     equals = "<=>" if nulls_match else "="
     condition = F.expr(" AND ".join(f"{column} {equals} {partner[column]}" for column in on))
@@ -61,18 +66,35 @@ def replace_by_key(stored: DataFrame, replacements: DataFrame, keys: Sequence[st
 def _fits_broadcast(table: DataFrame) -> bool:
     """The check that Spark's planner makes: estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return _estimated_bytes(table) <= threshold
 
 
-def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    tasks = shuffle_tasks(rows)
-    key_hash = f"xxhash64({', '.join(on)})"
-    hot_share = max(0.25 / tasks, LEAST_HOT_SHARE)
-    hot_hashes = keys.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], hot_share).first()[0]
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes) or 'NULL'})")
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(on)})"
 
+
+def _hot_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys. A null key is counted like any other."""
+    hot_share = max(0.25 / shuffle_tasks(rows), LEAST_HOT_SHARE)
+    hashes = rows.selectExpr(f"{_key_hash(on)} AS key_hash")
+    sample_share = max(SAMPLE_BYTES / max(_estimated_bytes(hashes), SAMPLE_BYTES), LEAST_SAMPLE_SHARE)
+    with_total = hashes.sample(sample_share, seed=0).rollup("key_hash").count()
+    counts = dict(with_total.orderBy(F.desc("count")).take(int(1 / hot_share) + 1))
+    total = counts.pop(None, 0)
+    return [key_hash for key_hash, count in counts.items() if count >= hot_share * total]
+
+
+def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str], hot_hashes: list[int]) -> tuple[DataFrame, DataFrame]:
+    if rows.select(*on).dtypes != table.select(*on).dtypes:
+        raise ValueError(f"The join columns {list(on)} must have the same types on both sides.")
+    tasks = shuffle_tasks(rows)
+    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{key_hash}L' for key_hash in hot_hashes)})"
     # The salt does not depend on row order, so a task that is run again sends every row the same way.
     # The partition id is what spreads rows that are copies of each other.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(tasks))
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-    return rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0)), table.withColumn(_SALT, F.explode(all_salts))
+    one_salt = F.expr(f"IF({is_hot}, pmod(hash(spark_partition_id(), struct(*)), {tasks}), 0)")
+    every_salt = F.expr(f"explode(sequence(0, IF({is_hot}, {tasks - 1}, 0)))")
+    return rows.withColumn(_SALT, one_salt), table.withColumn(_SALT, every_salt)

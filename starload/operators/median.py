@@ -10,61 +10,52 @@ from starload.scratch import materialize
 
 HISTOGRAM_CELLS = 100_000
 
+# The search starts between these estimated quantiles. A poor estimate costs a further pass, never exactness.
+_FIRST_GUESS = "percentile_approx(value, array(0.49, 0.51), 200)"
+
 
 def group_medians(rows: DataFrame, keys: Sequence[str], value: str, cells: int = HISTOGRAM_CELLS) -> DataFrame:
     """The keys of each group and ``median``, the exact median of its finite, non-null values.
 
     Spark's own ``median`` gathers a group's values in one task. Here each pass counts them into a
-    histogram and keeps only the cell that holds the middle, so a task sees at most ``cells + 1`` rows
-    of a group. A group with no more distinct values than cells is settled by the first pass.
+    histogram of the range where the middle is expected, and goes on with the cell that holds it.
+    Only counts are shuffled, at most ``cells + 3`` per group, and one or two passes are usual.
     """
-    values = rows.select(*keys, F.col(value).cast("double").alias("value")).where(F.col("value").isNotNull())
-    candidates = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("weight")))
-    searches = materialize(
-        candidates.groupBy(*keys).agg(
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.count("*").alias("distinct_values"),
-            F.expr("(sum(weight) + 1) DIV 2").alias("lower_rank"),
-            F.expr("sum(weight) DIV 2 + 1").alias("upper_rank"),
-        )
-    )
+    values = rows.selectExpr(*keys, f"double({value}) AS value").where("value IS NOT NULL")
+    guesses = values.groupBy(*keys).agg(F.expr(f"{_FIRST_GUESS}[0] AS low"), F.expr(f"{_FIRST_GUESS}[1] AS high"))
+    searches = materialize(guesses)
     found = []
     while True:
-        narrowed = materialize(_narrow(candidates, searches, keys, cells))
-        found.append(narrowed.where(F.col("median").isNotNull()).select(*keys, "median"))
-        searches = narrowed.where(F.col("median").isNull()).drop("median")
+        narrowed = materialize(_middle_cells(_histograms(values, searches, keys, cells), keys))
+        found.append(narrowed.where("median IS NOT NULL").drop("low", "high"))
+        searches = narrowed.where("median IS NULL").drop("median")
         if searches.isEmpty():
             return union_all(found)
 
 
-def _narrow(candidates: DataFrame, searches: DataFrame, keys: Sequence[str], cells: int) -> DataFrame:
-    """One pass: the smaller range that holds each group's two middle ranks, and the median if that is now known."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    cell = F.when(F.col("distinct_values") <= cells, value).otherwise(F.floor((value - low) / (high - low) * cells))
-    histogram = (
-        lookup(candidates, searches, keys, "inner", nulls_match=True)
-        .where(value.between(low, high))
-        .groupBy(*keys, "lower_rank", "upper_rank", cell.alias("cell"))
-        .agg(
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.count("*").alias("distinct_values"),
-            F.sum("weight").alias("weight"),
-        )
+def _histograms(values: DataFrame, searches: DataFrame, keys: Sequence[str], cells: int) -> DataFrame:
+    """Cut each group's range from ``low`` to ``high`` into cells, with one more for all below and for all above."""
+    cell = F.expr(
+        f"CASE WHEN value < low THEN -1 WHEN value > high THEN {cells + 1} WHEN value = low THEN 0"
+        f" ELSE floor((value - low) / (high - low) * {cells}) END AS cell"
+    )
+    return (
+        lookup(values, searches, keys, "inner", nulls_match=True)
+        .groupBy(*keys, cell)
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("weight"))
     )
-    middle_cells = (
-        histogram.withColumn("through", F.sum("weight").over(Window.partitionBy(*keys).orderBy("cell")))
-        .withColumn("before", F.col("through") - F.col("weight"))
-        .where("through >= lower_rank AND before < upper_rank")
+
+
+def _middle_cells(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the range of the cells that hold its two middle ranks, and the ``median`` if they settle it."""
+    group = Window.partitionBy(*keys)
+    ranked = histograms.withColumns(
+        {"through": F.sum("weight").over(group.orderBy("cell")), "size": F.sum("weight").over(group)}
     )
+    middle = ranked.where("through >= (size + 1) DIV 2 AND through - weight <= size DIV 2")
     # Middle ranks in two cells are the end of one and the start of the next; in a cell of one value, that value.
-    settled = (F.count("*") == 2) | (F.min("low") == F.max("high"))
-    return middle_cells.groupBy(*keys).agg(
-        F.when(settled, (F.min("high") + F.max("low")) / 2).alias("median"),
+    return middle.groupBy(*keys).agg(
+        F.expr("IF(count(*) = 2 OR min(low) = max(high), (min(high) + max(low)) / 2, NULL) AS median"),
         F.min("low").alias("low"),
         F.max("high").alias("high"),
-        F.sum("distinct_values").alias("distinct_values"),
-        F.max(F.col("lower_rank") - F.col("before")).alias("lower_rank"),
-        F.max(F.col("upper_rank") - F.col("before")).alias("upper_rank"),
     )

@@ -9,14 +9,19 @@ record number), the original ``text``, the twelve sale columns, and the verdict:
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.delimited import first_record, split_fields, split_records, whole_number
-from starload.functions.text import ascii_lower, null_if_empty
+from starload.functions.delimited import (
+    field_text,
+    first_record,
+    is_plain_record,
+    split_fields,
+    split_records,
+    whole_number,
+)
+from starload.functions.text import ascii_lower
 from starload.schema import HEADER_NAMES, NUMBER_COLUMNS, ORIGIN, SALE
 
 BAD_HEADER = "bad_header"
@@ -25,36 +30,33 @@ BAD_NUMBER = "bad_number"
 
 REJECTED = ORIGIN | {"text": "string", "reason": "string", "bad_column": "string"}
 
-_LOWER_CASE_NAMES = [name.lower() for name in HEADER_NAMES]
+_MAPPED_NAMES = f"array({', '.join(map(repr, HEADER_NAMES))})"
 
 
 def is_data_line() -> Column:
     """True for the lines of a feed that are neither its header nor empty."""
-    return (F.col("line_no") != 1) & (F.col("line_text") != "")
+    return F.expr("line_no != 1 AND line_text != ''")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """One checked record per data line, whose fields come in the declared order. Works on streams too."""
-    records = lines.where(is_data_line()).select(
-        "file_name", F.col("line_no").alias("position"), F.col("line_text").alias("text")
-    )
-    return _check(records, [F.lit(index) for index in range(len(SALE))], F.lit(len(SALE)))
+    records = lines.where(is_data_line()).selectExpr("file_name", "line_no AS position", "line_text AS text")
+    return _check(records, indexes=[str(index) for index in range(len(SALE))], field_count=str(len(SALE)))
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The data lines that are not good, as rejected records. Plain lines are passed over without being parsed."""
+    suspects = lines.where(~is_plain_record(F.col("line_text"), SALE.values()))
+    return check_lines(suspects).where("reason IS NOT NULL").select(*REJECTED)
 
 
 def check_records(files: DataFrame) -> DataFrame:
     """One checked record per record of each loadable file, whose header says which field is which."""
-    indexes = [F.array_position("header", name).cast("int") - 1 for name in _LOWER_CASE_NAMES]
-    layouts = (
-        check_headers(files)
-        .where("loadable")
-        .select("file_name", "file_text", "field_count", F.array(*indexes).alias("indexes"))
-    )
-    records = layouts.select(
-        "file_name", "field_count", "indexes", F.posexplode(split_records(F.col("file_text"))).alias("position", "text")
-    )
-    # A file has to be cut into records by one task, but a large one need not be parsed there.
-    body = records.where("position > 0").withColumn("position", F.col("position").cast("bigint")).repartition(*ORIGIN)
-    return _check(body, [F.get("indexes", number) for number in range(len(SALE))], F.col("field_count"))
+    indexes = f"transform({_MAPPED_NAMES}, name -> int(array_position(header, lower(name))) - 1) AS indexes"
+    layouts = check_headers(files).where("loadable").selectExpr("file_name", "file_text", "field_count", indexes)
+    records = layouts.select("*", F.posexplode(split_records(F.col("file_text"))).alias("position", "text"))
+    body = records.where("position > 0").withColumn("position", F.expr("bigint(position)"))
+    return _check(body, indexes=[f"indexes[{number}]" for number in range(len(SALE))], field_count="field_count")
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -62,63 +64,50 @@ def check_headers(files: DataFrame) -> DataFrame:
 
     A file is ``loadable`` if it names every mapped column exactly once, in any order and ASCII case.
     """
-    fields = F.coalesce(split_fields(first_record(F.col("file_text"))), F.array().cast("array<string>"))
-    headed = files.withColumn("header", _evaluated_once(F.transform(fields, ascii_lower)))
-    mapped = F.lit(list(HEADER_NAMES))
-
-    def times(name: Column) -> Column:
-        return F.size("header") - F.size(F.array_remove("header", F.lower(name)))
-
-    return headed.withColumns(
-        {
-            "field_count": F.size("header"),
-            "missing_names": F.array_join(F.filter(mapped, lambda name: times(name) == 0), ","),
-            "doubled_names": F.array_join(F.filter(mapped, lambda name: times(name) > 1), ","),
-            "extra_fields": F.size(F.filter("header", lambda field: ~field.isin(_LOWER_CASE_NAMES))),
-        }
-    ).withColumn("loadable", (F.col("missing_names") == "") & (F.col("doubled_names") == ""))
-
-
-def unloadable_files(files: DataFrame) -> DataFrame:
-    """The files whose header fails the check, each as one rejected record at position 0."""
-    return (
-        check_headers(files)
-        .where("NOT loadable")
-        .select(
-            "file_name",
-            F.lit(0).cast("bigint").alias("position"),
-            F.col("file_text").alias("text"),
-            F.lit(BAD_HEADER).alias("reason"),
-            F.lit(None).cast("string").alias("bad_column"),
-        )
-    )
-
-
-def _check(records: DataFrame, indexes: Sequence[Column], field_count: Column) -> DataFrame:
-    split = records.withColumn("fields", _evaluated_once(split_fields(F.col("text"))))
-    texts = split.select(
-        *ORIGIN,
-        "text",
-        F.array_size("fields").eqNullSafe(field_count).alias("well_shaped"),
-        *(null_if_empty(F.get("fields", index)).alias(column) for column, index in zip(SALE, indexes)),
-    )
-    typed = texts.withColumns(
-        {f"has_{column}": F.isnotnull(column) for column in NUMBER_COLUMNS}
-        | {column: whole_number(F.col(column), SALE[column]) for column in NUMBER_COLUMNS}
+    first = files.withColumn("header", ascii_lower(first_record(F.col("file_text"))))
+    headed = first.withColumn("header", F.coalesce(split_fields(F.col("header")), F.array()))
+    times = "size(header) - size(array_remove(header, lower(name)))"
+    compared = headed.selectExpr(
+        "*",
+        "size(header) AS field_count",
+        f"array_join(filter({_MAPPED_NAMES}, name -> NOT array_contains(header, lower(name))), ',') AS missing_names",
+        f"array_join(filter({_MAPPED_NAMES}, name -> {times} > 1), ',') AS doubled_names",
+        f"size(filter(header, field -> NOT array_contains({_MAPPED_NAMES.lower()}, field))) AS extra_fields",
     )
-    unreadable = {column: F.col(f"has_{column}") & F.isnull(column) for column in NUMBER_COLUMNS}
-    bad_column = F.coalesce(*(F.when(failed, column) for column, failed in unreadable.items()))
-    reason = F.when(~F.col("well_shaped"), BAD_SHAPE).when(bad_column.isNotNull(), BAD_NUMBER)
+    return compared.withColumn("loadable", _evaluated_once("missing_names = '' AND doubled_names = ''"))
+
+
+def bad_records(files: DataFrame) -> DataFrame:
+    """The rejected records of loadable files, and each other file as one rejected record at position 0."""
+    unloadable = check_headers(files).where("NOT loadable")
+    whole = unloadable.selectExpr("file_name", "0L AS position", "file_text AS text", f"'{BAD_HEADER}' AS reason")
+    single = check_records(files).where("reason IS NOT NULL").select(*REJECTED)
+    return single.unionByName(whole, allowMissingColumns=True)
+
+
+def _check(records: DataFrame, indexes: Sequence[str], field_count: str) -> DataFrame:
+    """``indexes`` and ``field_count`` are SQL expressions: where each sale column lies, among how many fields."""
+    fields = {column: f"get(fields, {index})" for column, index in zip(SALE, indexes, strict=True)}
+    values = {
+        column: whole_number(F.expr(field), SALE[column]) if column in NUMBER_COLUMNS else field_text(F.expr(field))
+        for column, field in fields.items()
+    }
+    typed = records.withColumn("fields", split_fields(F.col("text"))).withColumns(values)
+
+    unreadable = {column: f"{column} IS NULL AND coalesce({fields[column]}, '') != ''" for column in NUMBER_COLUMNS}
+    bad_column = "CASE" + "".join(f" WHEN {failed} THEN '{column}'" for column, failed in unreadable.items()) + " END"
+    well_shaped = f"array_size(fields) <=> {field_count}"
+    reason = f"CASE WHEN NOT {well_shaped} THEN '{BAD_SHAPE}' WHEN {bad_column} IS NOT NULL THEN '{BAD_NUMBER}' END"
     return typed.select(
         *ORIGIN,
         "text",
         *SALE,
         _evaluated_once(reason).alias("reason"),
-        F.when(F.col("well_shaped"), bad_column).alias("bad_column"),
-        reduce(add, (failed.cast("int") for failed in unreadable.values())).alias("nulled_fields"),
+        F.expr(f"IF({well_shaped}, {bad_column}, NULL) AS bad_column"),
+        F.expr(" + ".join(f"int({failed})" for failed in unreadable.values())).alias("nulled_fields"),
     )
 
 
-def _evaluated_once(costly: Column) -> Column:
-    """The value as a one-row generator, which stops Spark from copying the expression into every later filter."""
-    return F.explode(F.array(costly))
+def _evaluated_once(verdict: str) -> Column:
+    """The verdict as a one-row generator. Otherwise Spark would copy the whole parse into every filter on it."""
+    return F.expr(f"explode(array({verdict}))")

@@ -1,4 +1,9 @@
-"""Numbering and running sums over a whole table, without moving it to one task."""
+"""Numbering and running sums over a whole table, without moving it to one task.
+
+The rows are cut into ordered ranges. Each is counted by its own task and then shifted by what the
+ranges before it hold; only those totals, one per shuffle partition, are collected. The cut is stored
+first, because Spark samples its boundaries and would cut differently each time it is asked.
+"""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -10,31 +15,38 @@ from starload.functions.constants import number_array
 from starload.scratch import materialize
 
 _RANGE = "_range"
+_PLACE = "_place"
 
+# The lower 33 bits of monotonically_increasing_id count the rows of a partition from 0.
+_PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1}L) + 1"
 
-def with_running_sums(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
-    """Add ``running_<name>`` and ``total_<name>`` for each whole-number amount; ``order`` must have no ties.
 
-    The rows are cut into ordered ranges, each summed by its own task and shifted by the sum of the
-    ranges before it. Only those sums, one per shuffle partition, are collected. The cut is stored
-    first, because Spark samples its boundaries and would cut differently each time it is asked.
-    """
+def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
+    """Number the rows in an order without ties, from ``after + 1`` and without gaps."""
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(in_ranges.withColumns({_RANGE: F.spark_partition_id(), _PLACE: F.expr(_PLACE_IN_PARTITION)}))
+    before, _ = _sums_before_each_range(ranged, {"rows": F.lit(1)})["rows"]
+    return ranged.withColumn(name, before + F.expr(f"{_PLACE} + {after}")).drop(_RANGE, _PLACE)
+
+
+def with_running_sums(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
+    """Add ``running_<name>`` and ``total_<name>`` for each whole-number amount; ``order`` must have no ties."""
     ranged = materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
-    sums = ranged.groupBy(_RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())).collect()
-    range_count = max((row[_RANGE] for row in sums), default=0) + 1
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
     added = {}
-    for name, amount in amounts.items():
-        sum_of = {row[_RANGE]: row[name] or 0 for row in sums}
-        *before, total = accumulate((sum_of.get(number, 0) for number in range(range_count)), initial=0)
-        shift = F.get(number_array(before, "bigint"), _RANGE)
-        added[f"running_{name}"] = shift + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
+    for name, (before, total) in _sums_before_each_range(ranged, amounts).items():
+        added[f"running_{name}"] = before + F.coalesce(F.sum(amounts[name]).over(so_far), F.lit(0))
         added[f"total_{name}"] = F.lit(total).cast("bigint")
     return ranged.withColumns(added).drop(_RANGE)
 
 
-def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Number the rows in order, without gaps, from ``after + 1``."""
-    counted = with_running_sums(rows, order, {"rows": F.lit(1)})
-    return counted.select(*rows.columns, (F.col("running_rows") + after).alias(name))
+def _sums_before_each_range(ranged: DataFrame, amounts: Mapping[str, Column]) -> dict[str, tuple[Column, int]]:
+    """For each amount, its sum over the ranges before a row's own, and its sum over all."""
+    sums = ranged.groupBy(_RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())).collect()
+    range_count = max((row[_RANGE] for row in sums), default=0) + 1
+    result = {}
+    for name in amounts:
+        sum_of = {row[_RANGE]: row[name] or 0 for row in sums}
+        *before, total = accumulate((sum_of.get(number, 0) for number in range(range_count)), initial=0)
+        result[name] = F.get(number_array(before, "bigint"), _RANGE), total
+    return result

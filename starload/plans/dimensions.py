@@ -5,11 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.dimensions import source_members, upsert_members, with_unknown_member
+from starload.operators.dimensions import source_members, upsert_members, with_keys, with_unknown_member
 from starload.operators.enrichment import name_history, with_calendar, with_product
 from starload.parallel import for_each_in_parallel
 from starload.schema import DATE, DIMENSIONS, MODEL, UNKNOWN_KEY, Dimension
-from starload.scratch import materialize
 from starload.sources.tables import VersionedTable
 from starload.sources.warehouse import Warehouse
 
@@ -20,10 +19,9 @@ def upsert_dimension(warehouse: Warehouse, dimension: Dimension, members: DataFr
     There is no switch for the first load: a table that does not exist counts as empty and is created.
     """
     table = warehouse.dimension(dimension)
-    if table.exists() and dimension.attribute:
-        # The members feed both the updates and the inserts, and are costly to derive twice.
-        members = materialize(members)
-    return table.publish(upsert_members(table.read(), members, dimension))
+    if table.exists():
+        return table.publish(upsert_members(table.read(), members, dimension))
+    return table.publish(table.read().unionByName(with_keys(members, dimension, after=0)))
 
 
 def load_dimensions(

@@ -17,13 +17,14 @@ from starload.operators.facts import (
     remap_keys,
     replace_grains,
     to_facts,
+    to_keyed_sales,
     update_grains,
     with_unknown_keys,
 )
 from starload.operators.joins import union_all
 from starload.parallel import for_each_in_parallel
 from starload.plans.dimensions import add_unknown_members
-from starload.schema import DATE, DIMENSIONS, FACT, IDS, MEASURES, Dimension
+from starload.schema import DATE, DIMENSIONS, FACT, IDS, Dimension
 from starload.scratch import materialize
 from starload.sources.tables import SlicedFolder, VersionedTable
 from starload.sources.warehouse import Warehouse
@@ -33,7 +34,7 @@ KEY_MAP = {"dimension": "string", "removed_key": "bigint", "surviving_key": "big
 
 
 def held_back_sales(warehouse: Warehouse) -> SlicedFolder:
-    """The sales that ``merge_fact`` could not place, with the reason."""
+    """The sales that ``merge_fact`` could not place, with the reason, their keys and, if a key is missing, their ids."""
     return SlicedFolder(warehouse.layer("gold"), "held_back_sales", HELD_BACK)
 
 
@@ -59,7 +60,7 @@ def merge_fact(warehouse: Warehouse, silver: DataFrame, name: str = "all") -> Da
     A sale that lacks a key, or shares its keys with another, cannot be matched to one fact. It is
     quarantined in the slice ``name``, which should say which part of silver was merged.
     """
-    keyed = materialize(attach_keys(silver.select(*IDS, *MEASURES), warehouse.read_dimensions()))
+    keyed = materialize(to_keyed_sales(silver, warehouse.read_dimensions()))
     resolved = keyed.where(has_all_keys())
 
     def merge(stored: DataFrame) -> DataFrame:

@@ -7,12 +7,20 @@ the quarantine and then one of the source table, so a load that failed can simpl
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.fingerprints import file_fingerprints
-from starload.operators.joins import lookup, union_all
-from starload.operators.parsing import BAD_SHAPE, REJECTED, check_lines, check_records, is_data_line, unloadable_files
+from starload.operators.joins import lookup
+from starload.operators.parsing import (
+    BAD_SHAPE,
+    REJECTED,
+    bad_lines,
+    bad_records,
+    check_lines,
+    check_records,
+    is_data_line,
+)
 from starload.schema import LINES, ORIGIN, SALE
 from starload.scratch import materialize
 from starload.sources.tables import SLICE, SlicedFolder, VersionedTable
@@ -55,15 +63,13 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, name: str | None = None,
 
     By default this is a new delivery with the next load number. A ``name`` used before replaces that delivery.
     """
-    checked = check_lines(lines)
-    return _deliver(warehouse, checked.where(_is_good()), checked.where(~_is_good()), name, load_no)
+    return _deliver(warehouse, check_lines(lines).where("reason IS NULL"), bad_lines(lines), name, load_no)
 
 
 def load_lines_leniently(warehouse: Warehouse, lines: DataFrame) -> Delivery:
     """Append every line of the right shape, with null for unreadable numbers and their count in ``nulled_fields``."""
-    checked = check_lines(lines)
     misshapen = F.col("reason").eqNullSafe(BAD_SHAPE)
-    return _deliver(warehouse, checked.where(~misshapen), checked.where(misshapen))
+    return _deliver(warehouse, check_lines(lines).where(~misshapen), bad_lines(lines).where(misshapen))
 
 
 def load_clean_files(warehouse: Warehouse, lines: DataFrame) -> Delivery:
@@ -77,14 +83,12 @@ def load_clean_files(warehouse: Warehouse, lines: DataFrame) -> Delivery:
 
 def load_whole_files(warehouse: Warehouse, files: DataFrame) -> Delivery:
     """Append the good records of files whose header says which field is which; quarantine other files and records."""
-    checked = check_records(files)
-    rejected = union_all([unloadable_files(files), checked.where(~_is_good()).select(*REJECTED)])
-    return _deliver(warehouse, checked.where(_is_good()), rejected)
+    return _deliver(warehouse, check_records(files).where("reason IS NULL"), bad_records(files))
 
 
 def reject_lines(warehouse: Warehouse, lines: DataFrame, name: str) -> DataFrame:
     """Validate lines without loading any: quarantine the bad ones under ``name`` and return them as stored."""
-    return quarantine(warehouse).replace_slice(name, check_lines(lines).where(~_is_good()).select(*REJECTED))
+    return quarantine(warehouse).replace_slice(name, bad_lines(lines))
 
 
 def append_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
@@ -133,15 +137,11 @@ def next_load_no(warehouse: Warehouse) -> int:
     return (warehouse.source.read().agg(F.max("load_no")).first()[0] or 0) + 1
 
 
-def _is_good() -> Column:
-    return F.col("reason").isNull()
-
-
 def _deliver(
     warehouse: Warehouse, good: DataFrame, bad: DataFrame, name: str | None = None, load_no: int | None = None
 ) -> Delivery:
     name = name or _next_delivery(warehouse)
-    rejected = quarantine(warehouse).replace_slice(name, bad.select(*REJECTED))
+    rejected = quarantine(warehouse).replace_slice(name, bad)
     return Delivery(_append(warehouse, good, name, next_load_no(warehouse) if load_no is None else load_no), rejected)
 
 

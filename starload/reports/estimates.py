@@ -29,10 +29,10 @@ def member_sketches(sales: DataFrame) -> DataFrame:
         complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
         return F.theta_sketch_agg(F.when(complete, F.xxhash64(*columns)), SKETCH_LOG_SIZE)
 
-    # Merging in two steps keeps a single task from receiving the sketches of every input split.
-    lanes = sales.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGE_TASKS)))
-    partial = lanes.groupBy("load_no", "lane").agg(*(sketch(ids).alias(name) for name, ids in subjects.items()))
-    merged = partial.groupBy("load_no").agg(*(F.theta_union_agg(name, SKETCH_LOG_SIZE).alias(name) for name in subjects))
+    sketches = [sketch(ids).alias(name) for name, ids in subjects.items()]
+    partial = _in_lanes(sales).groupBy("load_no", "lane").agg(*sketches)
+    unions = [F.theta_union_agg(name, SKETCH_LOG_SIZE).alias(name) for name in subjects]
+    merged = partial.groupBy("load_no").agg(*unions)
     return merged.unpivot("load_no", list(subjects), "subject", "sketch")
 
 
@@ -60,9 +60,14 @@ def price_bands(sales: DataFrame) -> DataFrame:
 def hot_members(sales: DataFrame) -> DataFrame:
     """The members of each dimension that hold about ``HOT_SHARE`` of all rows or more, with ``estimated_rows``."""
     most_possible = int(2 / HOT_SHARE)
-    frequent = sales.selectExpr(
-        "count(*) AS all_rows",
-        *(f"approx_top_k({d.id}, {most_possible}, {TRACKED_IDS}) AS `{d.name}`" for d in DIMENSIONS),
+    sketches = [F.expr(f"approx_top_k_accumulate({d.id}, {TRACKED_IDS})").alias(d.name) for d in DIMENSIONS]
+    partial = _in_lanes(sales).groupBy("lane").agg(F.count("*").alias("rows"), *sketches)
+    frequent = partial.selectExpr(
+        "sum(rows) AS all_rows",
+        *(
+            f"approx_top_k_estimate(approx_top_k_combine(`{d.name}`, {TRACKED_IDS}), {most_possible}) AS `{d.name}`"
+            for d in DIMENSIONS
+        ),
     )
     return (
         frequent.unpivot("all_rows", [dimension.name for dimension in DIMENSIONS], "dimension", "members")
@@ -70,3 +75,8 @@ def hot_members(sales: DataFrame) -> DataFrame:
         .where(F.isnotnull("member_id") & (F.col("estimated_rows") >= F.col("all_rows") * HOT_SHARE))
         .drop("all_rows")
     )
+
+
+def _in_lanes(sales: DataFrame) -> DataFrame:
+    """Merging sketches lane by lane first keeps a single task from receiving those of every input split."""
+    return sales.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGE_TASKS)))

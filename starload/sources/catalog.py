@@ -1,40 +1,75 @@
 """Catalog names for Parquet folders, so that the warehouse can be queried with plain SQL."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from itertools import takewhile
+from typing import NamedTuple
 
+from pyspark.sql import SparkSession
 
-def create_schema(spark: SparkSession, name: str, path: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_literal(path)}")
+from starload.schema import Schema, ddl
 
 
-def location_of(spark: SparkSession, table: str) -> str | None:
-    """The path that a table name points to; ``None`` if the name is unknown."""
-    if not spark.catalog.tableExists(table):
-        return None
-    return dict(_describe(spark, f"EXTENDED {table}")).get("Location")
+class _Entry(NamedTuple):
+    location: str
+    columns: str
 
 
-def register(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
-    """Point an external table at all Parquet files below ``path``.
+class Layer:
+    """A catalog schema and the folder that holds its tables.
 
-    While its columns stay the same, the table is moved in one catalog step and never goes missing.
+    It remembers what it has registered, so that reading a table costs no question to the metastore.
     """
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table; give the warehouse another name.")
-        if _describe(spark, table) == [(field.name, field.dataType.simpleString()) for field in schema]:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(path)}")
-            return
-        spark.sql(f"DROP TABLE {table}")
-    spark.sql(
-        f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet"
-        f" OPTIONS (recursiveFileLookup 'true') LOCATION {_literal(path)}"
-    )
-
-
-def _describe(spark: SparkSession, subject: str) -> list[tuple[str, str]]:
-    return [(row["col_name"], row["data_type"]) for row in spark.sql(f"DESCRIBE TABLE {subject}").collect()]
+
+    def __init__(self, spark: SparkSession, name: str, path: str):
+        self.spark = spark
+        self.name = name
+        self.path = path
+        self._created = False
+        self._entries: dict[str, _Entry] = {}
+
+    def create(self) -> None:
+        """Create the schema if it is missing."""
+        if not self._created:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {_literal(self.path)}")
+            self._created = True
+
+    def location_of(self, table: str) -> str | None:
+        """The path that a table name points to; ``None`` if the name is unknown."""
+        entry = self._entry(table)
+        return entry.location if entry else None
+
+    def register(self, table: str, location: str, schema: Schema) -> None:
+        """Point an external table at all Parquet files that now lie below ``location``.
+
+        While its columns stay the same, the table is moved in one catalog step and never goes missing.
+        """
+        name, old, new = f"{self.name}.{table}", self._entry(table), _Entry(location, ddl(schema))
+        if old == new:
+            self.spark.catalog.refreshTable(name)
+        elif old and old.columns == new.columns:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+        else:
+            self.create()
+            if old:
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(
+                f"CREATE TABLE {name} ({new.columns}) USING parquet"
+                f" OPTIONS (recursiveFileLookup 'true') LOCATION {_literal(location)}"
+            )
+        self._entries[table] = new
+
+    def forget(self, table: str) -> None:
+        """Ask the metastore again next time, because another job may have moved the table."""
+        self._entries.pop(table, None)
+
+    def _entry(self, table: str) -> _Entry | None:
+        name = f"{self.name}.{table}"
+        if table not in self._entries and self.spark.catalog.tableExists(name):
+            lines = [row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()]
+            columns, details = dict(takewhile(all, lines)), dict(lines)
+            if details.get("Type") != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external table; give the warehouse another name.")
+            self._entries[table] = _Entry(details["Location"], ddl(columns))
+        return self._entries.get(table)
 
 
 def _literal(text: str) -> str:

@@ -4,20 +4,18 @@
 * ``VersionedTable`` for data that is revised: a write goes to a new folder and counts once complete.
 * ``FactTable``, a versioned table partitioned by date, so that a merge rewrites only the dates it touches.
 
-A table may *inherit* Parquet data that lies elsewhere. It then starts with those rows without
-copying them, and never writes there. One job at a time may write to a table.
+A table may *inherit* Parquet data that lies elsewhere. It then starts with the declared columns of
+those rows without copying them, and never writes there. One job at a time may write to a table.
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starload.filesystem import is_committed, is_folder, names_after
 from starload.schema import DATE, Schema, ddl
-from starload.sources import catalog
+from starload.sources.catalog import Layer
 
 SLICE = "slice"
 
@@ -28,33 +26,18 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {columns}").limit(0)
 
 
-@dataclass(frozen=True)
-class Layer:
-    """A catalog schema and the folder that holds its tables."""
-
-    spark: SparkSession
-    name: str
-    path: str
-
-    def create(self) -> None:
-        catalog.create_schema(self.spark, self.name, self.path)
-
-
 class _Stored:
     def __init__(self, layer: Layer, name: str, schema: Schema, inherited: str | None = None):
         self.spark = layer.spark
         self.layer = layer
+        self.table = name
         self.name = f"{layer.name}.{name}"
         self.path = f"{layer.path}/{name}"
         self.schema = dict(schema)
         self.inherited = inherited
 
     def _scan(self, path: str, schema: Schema) -> DataFrame:
-        return self.spark.read.schema(ddl(schema)).parquet(path).select(*schema)
-
-    def _register(self, path: str, schema: StructType) -> None:
-        self.layer.create()
-        catalog.register(self.spark, self.name, path, schema)
+        return self.spark.read.schema(ddl(schema)).parquet(path)
 
     @staticmethod
     def _writer(rows: DataFrame) -> DataFrameWriter:
@@ -79,8 +62,7 @@ class SlicedFolder(_Stored):
         sliced = self.schema | {SLICE: "string"}
         if not is_folder(self.spark, self.path):
             return empty_table(self.spark, sliced | {"file_path": "string", "bytes": "bigint"})
-        rows = self.spark.read.schema(ddl(sliced)).parquet(self.path)
-        return rows.select("*", "_metadata.file_path", F.col("_metadata.file_size").alias("bytes"))
+        return self._scan(self.path, sliced).selectExpr("*", "_metadata.file_path", "_metadata.file_size AS bytes")
 
     def read_slice(self, name: str) -> DataFrame:
         return self._scan(self._slice_path(name), self.schema)
@@ -130,7 +112,7 @@ class SlicedFolder(_Stored):
 
     def register(self) -> None:
         """Make the folder's declared columns available under its catalog name."""
-        self._register(self.path, StructType.fromDDL(ddl(self.schema)))
+        self.layer.register(self.table, self.path, self.schema)
 
     def _write_sliced(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
@@ -162,19 +144,20 @@ class VersionedTable(_Stored):
         location = self._location()
         if location is None:
             return empty_table(self.spark, self.schema)
-        if catalog.location_of(self.spark, self.name) != location:
-            self._register(location, self._columns_at(location))
+        if self.layer.location_of(self.table) != location:
+            self.layer.forget(self.table)
+            self.layer.register(self.table, location, self._columns_at(location))
         return self.spark.table(self.name)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Create or replace the table, which takes the columns of ``rows``, and return it as stored."""
         location = self._next_location()
         self._writer(rows).parquet(location)
-        self._register(location, rows.schema)
+        self.layer.register(self.table, location, dict(rows.dtypes))
         return self.spark.table(self.name)
 
-    def _columns_at(self, location: str) -> StructType:
-        return self.spark.read.parquet(location).schema
+    def _columns_at(self, location: str) -> Schema:
+        return self.schema if location == self.inherited else dict(self.spark.read.parquet(location).dtypes)
 
     def _location(self) -> str | None:
         version = self.version()
@@ -208,8 +191,8 @@ class FactTable(VersionedTable):
         """Create or replace the whole fact and return it as stored, with its audit columns."""
         location = self._next_location()
         self._block_writer(rows).parquet(location)
-        self._register(location, self._columns_at(location))
-        return self._scan(location, dict(rows.dtypes))
+        self.layer.register(self.table, location, self.schema)
+        return self._scan(location, dict(rows.dtypes)).drop(self._block_column)
 
     def revise(self, date_keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the blocks that ``date_keys`` fall into by ``change`` of their rows; return them as stored.
@@ -223,11 +206,11 @@ class FactTable(VersionedTable):
         blocks = [row[0] for row in date_keys.select(self._block()).distinct().collect()]
         rows = change(self._scan_blocks(location, blocks, self.schema))
         self._block_writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(location)
-        self._register(location, self._columns_at(location))
+        self.layer.register(self.table, location, self.schema)
         return self._scan_blocks(location, blocks, dict(rows.dtypes))
 
-    def _columns_at(self, location: str) -> StructType:
-        return StructType.fromDDL(ddl(self.schema))
+    def _columns_at(self, location: str) -> Schema:
+        return self.schema
 
     def _block(self) -> Column:
         return F.expr(f"coalesce({DATE.key} DIV {self._block_days}, -1)")

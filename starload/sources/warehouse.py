@@ -20,15 +20,17 @@ from starload.schema import (
     SOURCE_TABLE,
     Dimension,
 )
-from starload.sources.tables import FactTable, Layer, SlicedFolder, VersionedTable
+from starload.sources.catalog import Layer
+from starload.sources.tables import FactTable, SlicedFolder, VersionedTable
 
+LAYERS = ("source", "control", "bronze", "silver", "gold")
 DEFAULT_BLOCK_DAYS = 128
 
 
 class Warehouse:
     """A warehouse at ``root``, whose catalog schemas are ``<name>_gold``, ``<name>_silver`` and so on.
 
-    The object holds no state of its own; everything a job needs to resume is in the stored tables.
+    Everything a job needs to resume is in the stored tables, none of it in this object.
     ``inherit`` maps the names of the source, control, dimension and fact tables to existing Parquet
     data that they start from. ``block_days`` is the number of dates per partition of the fact.
     """
@@ -54,6 +56,7 @@ class Warehouse:
         self.root = qualified(spark, root)
         self.name = name
         self._inherited = inherited
+        self._layers = {layer: Layer(spark, f"{name}_{layer}", f"{self.root}/{layer}") for layer in LAYERS}
 
         self.source = SlicedFolder(self.layer("source"), SOURCE_TABLE, SOURCE | ORIGIN, inherited.get(SOURCE_TABLE))
         self.control = VersionedTable(self.layer("control"), CONTROL_TABLE, CONTROL, inherited.get(CONTROL_TABLE))
@@ -62,7 +65,7 @@ class Warehouse:
         self.fact = FactTable(self.layer("gold"), FACT_TABLE, FACT, inherited.get(FACT_TABLE), block_days)
 
     def layer(self, layer: str) -> Layer:
-        return Layer(self.spark, f"{self.name}_{layer}", f"{self.root}/{layer}")
+        return self._layers[layer]
 
     def create_schemas(self) -> None:
         """Create the silver and gold schemas if they are missing."""

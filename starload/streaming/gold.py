@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.sales import revenue_per_unit
 from starload.operators.dimensions import latest_names, source_members
-from starload.operators.facts import attach_keys, awaits_member, grain_changes, replace_grains, to_facts
+from starload.operators.facts import attach_keys, awaits_member, grain_changes, replace_grains, to_facts, to_keyed_sales
 from starload.operators.silver import to_silver
 from starload.parallel import for_each_in_parallel
 from starload.plans.dimensions import upsert_dimension
-from starload.schema import DATE, DIMENSIONS, FACT, FACT_KEYS, FLAT_SALE, IDS, MEASURES, Dimension
+from starload.schema import DATE, DIMENSIONS, FACT, FACT_KEYS, FLAT_SALE, IDS, Dimension
 from starload.scratch import materialize
 from starload.sources.tables import SLICE, SlicedFolder, VersionedTable
 from starload.sources.warehouse import Warehouse
@@ -42,11 +43,12 @@ def stream_facts(warehouse: Warehouse, sales: DataFrame) -> None:
     """Turn arriving sales into facts against the dimensions as they are at each batch, parking what they lack."""
 
     def append(batch: DataFrame, name: str) -> None:
-        keyed = materialize(attach_keys(batch, warehouse.read_dimensions()), warehouse.spark)
-        streamed_facts(warehouse).replace_slice(name, keyed.where(~awaits_member()).select(*FACT))
-        waiting_sales(warehouse).replace_slice(name, keyed.where(awaits_member()).select(*WAITING))
+        keyed = materialize(to_keyed_sales(batch, warehouse.read_dimensions()), warehouse.spark)
+        facts = keyed.withColumn("revenue_per_unit", revenue_per_unit())
+        streamed_facts(warehouse).replace_slice(name, facts.where(~awaits_member()).select(*FACT))
+        waiting_sales(warehouse).replace_slice(name, facts.where(awaits_member()).select(*WAITING))
 
-    drain(warehouse, "facts", to_silver(sales).select(*IDS, *MEASURES), append)
+    drain(warehouse, "facts", sales.select(*IDS, "revenue", "units_sold"), append)
 
 
 def release_waiting_sales(warehouse: Warehouse) -> None:

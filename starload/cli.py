@@ -13,15 +13,18 @@ from starload.models.demand import forecast_units
 from starload.models.price_index import price_index
 from starload.models.segments import segment_dealers
 from starload.models.unit_price import fit_price_model, predict_prices, stored_price_model
+from starload.operators.parsing import check_headers
 from starload.plans import bronze, dimensions, facts, ingest, late_rows, load, silver
 from starload.plans.export import export_flat_sales
 from starload.plans.sketches import sketch_new_loads
 from starload.plans.summary import refresh_summary
 from starload.reports import estimates, gold_health, sales, source_health, star
 from starload.schema import BRANCH, DEALER, DIMENSIONS, LINES, MODEL, SALE
+from starload.session import STARTUP_SETTINGS
 from starload.sources.database import DatabaseSource
+from starload.sources.fact_table import FactLayout
 from starload.sources.files import read_lines, read_whole_files
-from starload.sources.warehouse import DEFAULT_BLOCK_DAYS, Warehouse
+from starload.sources.warehouse import Warehouse
 from starload.sources.watermarked import watermark_in
 from starload.streaming import gold, layers, totals
 from starload.streaming.batches import arriving
@@ -63,11 +66,13 @@ UPKEEP: dict[str, Callable[[Warehouse], object]] = {
 }
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "status": lambda w: source_health.source_status(w.source.read(), _watermark(w)),
     "late-rows": lambda w: source_health.late_rows(w.source.read()),
     "date-id-widths": lambda w: source_health.date_id_widths(w.source.read()),
     "column-profile": lambda w: source_health.column_profile(w.source.read()),
     "grain-violations": lambda w: gold_health.grain_violations(w.source.read()),
+    "silver-preview": silver.preview_silver,
+    "member-pairs": lambda w: gold_health.member_pairs(silver.query_silver_files(w)),
+    "next-keys": lambda w: gold_health.next_keys(w.source.read(), w.read_dimensions()),
     "name-conflicts": lambda w: gold_health.name_conflicts(w.silver.read()),
     "upsert-preview": lambda w: gold_health.upsert_preview(w.silver.read(), w.read_dimensions()),
     "star-integrity": lambda w: gold_health.star_integrity(w.fact.read(), w.read_dimensions()),
@@ -106,9 +111,9 @@ TABLES: dict[str, Callable[[Warehouse], DataFrame]] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    builder = SparkSession.builder.appName(f"starload {args.command}")
-    spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
-    warehouse = Warehouse(spark, args.root, args.name, dict(args.inherit), args.block_days)
+    spark = SparkSession.getActiveSession() or _start_session(args)
+    layout = FactLayout(args.block_days, args.partition_from_bytes)
+    warehouse = Warehouse(spark, args.root, args.name, dict(args.inherit), layout)
     result = args.run(warehouse, args)
     if isinstance(result, bronze.Slice):
         print("Nothing new." if result.is_empty else f"Loaded date ids above {result.watermark} up to {result.bound}.")
@@ -120,6 +125,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _start_session(args: argparse.Namespace) -> SparkSession:
+    builder = SparkSession.builder.appName(f"starload {args.command}")
+    return builder.config(map=STARTUP_SETTINGS | dict(args.set)).getOrCreate()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starload", description=__doc__)
     parser.add_argument("--root", required=True, help="the warehouse folder")
@@ -132,8 +142,14 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("TABLE", "PATH"),
         help="existing Parquet data that a table starts from; it is never written to",
     )
-    parser.add_argument("--block-days", type=int, default=DEFAULT_BLOCK_DAYS, help="dates per partition of the fact")
-    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the job runs")
+    parser.add_argument("--block-days", type=int, default=FactLayout.block_days, help="dates per partition of the fact")
+    parser.add_argument(
+        "--partition-from-bytes",
+        type=int,
+        default=FactLayout.partition_from_bytes,
+        help="the size of input from which the fact is partitioned",
+    )
+    parser.add_argument("--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
     rows = argparse.ArgumentParser(add_help=False)
@@ -149,15 +165,18 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    files = command("load-files", _load_files, "append delivered files to the source table")
+    files = command("load-files", _load_files, "append delivered files to the source table", database)
     files.add_argument("paths", nargs="+", help="files, folders or patterns")
     files.add_argument("--mode", choices=[*LINE_LOADS, "by-header"], default="skip-bad-lines")
+    headers = command("check-headers", _check_headers, "compare the headers of files with the column mapping", rows)
+    headers.add_argument("paths", nargs="+", help="files, folders or patterns")
 
     command("load", _load, "take the rows above the watermark through bronze, silver and gold", database, fact)
     command("load-late-rows", _load_late_rows, "catch up on the rows that the watermark has missed", fact, rows)
     command("copy-to-bronze", _copy, "only copy the rows above the watermark; follow it with 'rebuild'", database)
     command("rebuild", lambda w, _: load.rebuild_from_bronze(w), "rebuild silver and the fact from all of bronze")
-    command("reset", lambda w, _: bronze.reset(w), "empty the source table and bronze, and set the watermark back")
+    command("status", _status, "count the source rows and those that wait for the next load", database, rows)
+    command("reset", _reset, "empty the source table, bronze and silver, and set the watermark back", database)
 
     stream = command("stream", _stream, "process the Parquet files that are new in a folder", rows)
     stream.add_argument("job", choices=STREAMS)
@@ -169,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("report", choices=REPORTS)
     show = command("show", lambda w, args: TABLES[args.table](w), "look into a stored table", rows)
     show.add_argument("table", choices=TABLES)
+    sql = command("sql", _sql, "run a SQL statement on silver and the star, by their catalog names", rows)
+    sql.add_argument("statement")
+    command("superseded", _superseded, "list the folders of earlier table versions, which no job reads any more")
 
     forecast = command("forecast", _forecast, "forecast six months of units per model category", rows)
     forecast.add_argument("cutoff", type=datetime.date.fromisoformat, help="the first day to forecast, as YYYY-MM-01")
@@ -176,11 +198,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _load_files(warehouse: Warehouse, args: argparse.Namespace) -> ingest.Delivery:
+    if database := _database(warehouse, args):
+        if args.mode != "skip-bad-lines":
+            raise SystemExit("A database can only be loaded with --mode skip-bad-lines.")
+        return ingest.load_lines_to_database(warehouse, read_lines(warehouse.spark, args.paths), database)
     if args.mode == "by-header":
         return ingest.load_whole_files(warehouse, read_whole_files(warehouse.spark, args.paths))
     return LINE_LOADS[args.mode](warehouse, read_lines(warehouse.spark, args.paths))
 
 
+def _check_headers(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    return check_headers(read_whole_files(warehouse.spark, args.paths)).drop("file_text", "header")
+
+
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> bronze.Slice:
     return load.load_increment(warehouse, _database(warehouse, args), merge=not args.rebuild_fact)
 
@@ -194,6 +224,25 @@ def _copy(warehouse: Warehouse, args: argparse.Namespace) -> bronze.Slice:
     return bronze.copy_to_bronze(warehouse, _database(warehouse, args))
 
 
+def _status(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    source = _database(warehouse, args) or bronze.own_source(warehouse)
+    return source_health.source_status(source.sales_per_day(), source.watermark())
+
+
+def _reset(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    bronze.reset(warehouse, _database(warehouse, args))
+
+
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    warehouse.register_tables()
+    return warehouse.spark.sql(args.statement)
+
+
+def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    for folder in warehouse.superseded_folders():
+        print(folder)
+
+
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
     job, schema = STREAMS[args.job]
     return job(warehouse, arriving(warehouse.spark, args.folder, schema))

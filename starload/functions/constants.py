@@ -1,12 +1,24 @@
-"""Short lists of Python numbers as one array constant, for looking values up by position."""
+"""Short lists of Python values as constants in a plan. One expression is parsed instead of one call per value."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def number_array(numbers: Iterable[float | None], kind: str) -> Column:
-    """The numbers as an array of the given SQL type. One expression is parsed instead of one call per number."""
+    """The numbers as an array of the given SQL type, for looking them up by position."""
     texts = ", ".join("NULL" if number is None else f"'{number}'" for number in numbers)
     return F.expr(f"CAST(array({texts}) AS array<{kind}>)")
+
+
+def is_among(column: str, values: Collection[int | str | None]) -> Column:
+    """Whether the column holds one of the values. Null is a value like any other, so the answer is never null."""
+    listed = ", ".join(_constant(value) for value in values if value is not None)
+    found = f"{column} IN ({listed})" if listed else "false"
+    return F.expr(f"{column} IS NULL OR {found}" if None in values else f"{column} IS NOT NULL AND {found}")
+
+
+def _constant(value: int | str) -> str:
+    """Text comes from the data and may hold anything, so it is written as its bytes, which need no escaping."""
+    return f"CAST(X'{value.encode().hex()}' AS STRING)" if isinstance(value, str) else f"{value}L"

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.text import ascii_lower, null_if_empty
 from starload.operators.components import groups_sharing_tokens
-from starload.operators.joins import lookup, shuffle_tasks, union_all
+from starload.operators.joins import lookup, union_all
+from starload.operators.sizing import shuffle_tasks
 from starload.schema import DEALER
 from starload.scratch import materialize
 

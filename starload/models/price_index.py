@@ -45,7 +45,7 @@ def price_index(sales: DataFrame) -> DataFrame:
 
 
 def _month_equations(cells: DataFrame, months: list[int]) -> DataFrame:
-    """Per month: its ``rows``, their ``excess`` over their models' mean log price, and its ``overlap`` with each month."""
+    """Per month: ``rows``, their ``excess`` over their models' mean log price, and the ``overlap`` with each month."""
     models = cells.groupBy("model_id").agg(
         F.sum("rows").alias("model_rows"),
         (F.sum("log_prices") / F.sum("rows")).alias("model_mean"),

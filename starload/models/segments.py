@@ -54,7 +54,7 @@ def _standardised(dealers: DataFrame) -> tuple[DataFrame, int]:
     """The dealers with each feature scaled to mean 0 and variance 1, or 0 if it is constant; and their number."""
     moments = dealers.selectExpr(
         "count(*) AS dealers",
-        *(f"struct(avg({value}) AS mean, stddev_pop({value}) AS spread) AS {name}" for name, value in _FEATURES.items()),
+        *(f"struct(avg({value}), stddev_pop({value})) AS {name}" for name, value in _FEATURES.items()),
     ).first()
 
     def scaled(name: str) -> Column:
@@ -72,7 +72,8 @@ def _fit_centres(points: DataFrame, dealer_count: int, segments: int) -> list[Po
     laid_out = points.repartition(tasks, "dealer_id").sortWithinPartitions("dealer_id")
     features = laid_out.select(array_to_vector(F.array(*_FEATURES)).alias("features"))
     model = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(features)
-    centres = [tuple(centre.tolist()) for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
+    clusters = zip(model.clusterCenters(), model.summary.clusterSizes, strict=True)
+    centres = [tuple(centre.tolist()) for centre, size in clusters if size]
     return _fill_empty_segments(points, centres, segments)
 
 

@@ -43,7 +43,7 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _describe_nodes(links: DataFrame) -> DataFrame:
-    """The nodes that keep the links from being stars: ``forked`` has several parents, ``inner`` a parent and a child."""
+    """The nodes that no star can have: a ``forked`` one has several parents, an ``inner`` one a parent and a child."""
     ends = links.unionByName(links.select(F.col("parent").alias("node")), allowMissingColumns=True)
     parents = F.count("parent")
     nodes = ends.groupBy("node").agg(

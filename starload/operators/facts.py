@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starload.functions.sales import revenue_per_unit, summed_measures
 from starload.operators.dimensions import lowest_keys
 from starload.operators.joins import lookup, union_all
-from starload.schema import DIMENSIONS, FACT, FACT_KEYS, FLAT_SALE, IDS, MEASURES, UNKNOWN_KEY, Dimension
+from starload.operators.sizing import estimated_bytes
+from starload.schema import DATE, DIMENSIONS, FACT, FACT_KEYS, FLAT_SALE, IDS, MEASURES, UNKNOWN_KEY, Dimension
 from starload.scratch import materialize
 
 Dimensions = Mapping[Dimension, DataFrame]
@@ -17,11 +18,17 @@ Dimensions = Mapping[Dimension, DataFrame]
 def attach_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the surrogate key of each given dimension, null for a null or unknown id. No row is lost or doubled."""
     keyed = sales
-    for dimension, stored in dimensions.items():
+    # Small dimensions come first, so that the shuffles for the large ones carry keys instead of their longer ids.
+    for dimension, stored in sorted(dimensions.items(), key=lambda item: estimated_bytes(item[1])):
         keyed = lookup(keyed, lowest_keys(stored, dimension), [dimension.id], keys_from=sales)
     return keyed
 
 
+def date_keys_of(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The date keys that the facts of these sales will have."""
+    return attach_keys(sales.select(DATE.id).distinct(), {DATE: dimensions[DATE]}).select(DATE.key)
+
+
 def attach_members(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the id and attribute that each key points to, null for a key that is null or leads nowhere."""
     described = facts
@@ -31,8 +38,9 @@ def attach_members(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def to_facts(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One fact per silver row."""
-    return attach_keys(silver.select(*IDS, *MEASURES), dimensions).select(*FACT)
+    """One fact per silver row. Its ratio is cheaper to compute again than to read and carry through the joins."""
+    keyed = attach_keys(silver.select(*IDS, "revenue", "units_sold"), dimensions)
+    return keyed.withColumn("revenue_per_unit", revenue_per_unit()).select(*FACT)
 
 
 def to_keyed_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -89,22 +97,28 @@ def grain_changes(stored: DataFrame, incoming: DataFrame, *, add_to_stored: bool
     return totals.where("incoming_rows > 0")
 
 
+def changed_facts(changes: DataFrame) -> DataFrame:
+    """The rows of ``grain_changes`` as facts, whose ``outcome`` says if their grain is ``matched`` or ``inserted``."""
+    outcome = F.expr("IF(stored_rows > 0, 'matched', 'inserted') AS outcome")
+    return changes.withColumn("revenue_per_unit", revenue_per_unit()).select(*FACT, outcome)
+
+
 def update_grains(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite the measures of every stored row of a changed grain and add the new grains; see ``outcome``."""
-    updates = _as_facts(changes.where("stored_rows > 0")).select(*FACT_KEYS, F.struct(*MEASURES).alias("incoming"))
+    updates = changed_facts(changes.where("stored_rows > 0")).select(*FACT_KEYS, F.struct(*MEASURES).alias("incoming"))
     updated = lookup(stored, updates, FACT_KEYS).selectExpr(
         *(f"IF(incoming IS NULL, {measure}, incoming.{measure}) AS {measure}" for measure in MEASURES),
         *FACT_KEYS,
         "IF(incoming IS NULL, 'kept', 'matched') AS outcome",
     )
-    return updated.unionByName(_as_facts(changes.where("stored_rows = 0")))
+    return updated.unionByName(changed_facts(changes.where("stored_rows = 0")))
 
 
 def replace_grains(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Put one row in place of all stored rows of each changed grain, null keys included; see ``outcome``."""
     replaced = changes.where("stored_rows > 0").select(*FACT_KEYS)
     kept = lookup(stored, replaced, FACT_KEYS, "left_anti", nulls_match=True)
-    return kept.select(*FACT, F.lit("kept").alias("outcome")).unionByName(_as_facts(changes))
+    return kept.select(*FACT, F.lit("kept").alias("outcome")).unionByName(changed_facts(changes))
 
 
 def held_back(keyed_sales: DataFrame, changes: DataFrame) -> DataFrame:
@@ -127,8 +141,3 @@ def remap_keys(facts: DataFrame, key_map: DataFrame) -> DataFrame:
         }
         remapped = lookup(remapped, moves, [dimension.key], keys_from=facts).withColumns(replaced).drop("move")
     return remapped
-
-
-def _as_facts(changes: DataFrame) -> DataFrame:
-    outcome = F.expr("IF(stored_rows > 0, 'matched', 'inserted') AS outcome")
-    return changes.withColumn("revenue_per_unit", revenue_per_unit()).select(*FACT, outcome)

@@ -3,9 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.constants import is_among
+from starload.operators.sizing import estimated_bytes, fits_broadcast, shuffle_tasks
+
 # A key counts as hot from a quarter of one task's fair share of the rows, but not below this share of all.
 # At most 1 / LEAST_HOT_SHARE keys can be hot; milder skew is left to adaptive execution.
 LEAST_HOT_SHARE = 0.001
@@ -15,6 +18,8 @@ LEAST_HOT_SHARE = 0.001
 SAMPLE_BYTES = 2**20
 LEAST_SAMPLE_SHARE = 0.0001
 
+MOST_LISTED_VALUES = 10_000
+
 _SALT = "_salt"
 
 
@@ -23,11 +28,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -47,7 +47,7 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    if not _fits_broadcast(table):
+    if not fits_broadcast(table):
         hot_hashes = _hot_hashes(rows if keys_from is None else keys_from, on)
         if hot_hashes:
             rows, table = _salted(rows, table, on, hot_hashes)
@@ -63,14 +63,16 @@ def replace_by_key(stored: DataFrame, replacements: DataFrame, keys: Sequence[st
     return lookup(stored, replacements.select(*keys), keys, "left_anti", nulls_match=True).unionByName(replacements)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """The check that Spark's planner makes: estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= threshold
-
+def value_filters(rows: DataFrame) -> list[Column]:
+    """For each column, a filter for the values that it holds in ``rows``, such as the dates of a slice.
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    Unlike a join, such a filter lets a scan skip folders and row groups. If the rows hold more than
+    ``MOST_LISTED_VALUES`` combinations, the filters let everything pass.
+    """
+    listed = rows.distinct().take(MOST_LISTED_VALUES + 1)
+    if len(listed) > MOST_LISTED_VALUES:
+        return [F.lit(True) for _ in rows.columns]
+    return [is_among(column, {row[column] for row in listed}) for column in rows.columns]
 
 
 def _key_hash(on: Sequence[str]) -> str:
@@ -81,7 +83,7 @@ def _hot_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """The hashes of the hot keys. A null key is counted like any other."""
     hot_share = max(0.25 / shuffle_tasks(rows), LEAST_HOT_SHARE)
     hashes = rows.selectExpr(f"{_key_hash(on)} AS key_hash")
-    sample_share = max(SAMPLE_BYTES / max(_estimated_bytes(hashes), SAMPLE_BYTES), LEAST_SAMPLE_SHARE)
+    sample_share = max(SAMPLE_BYTES / max(estimated_bytes(hashes), SAMPLE_BYTES), LEAST_SAMPLE_SHARE)
     with_total = hashes.sample(sample_share, seed=0).rollup("key_hash").count()
     counts = dict(with_total.orderBy(F.desc("count")).take(int(1 / hot_share) + 1))
     total = counts.pop(None, 0)

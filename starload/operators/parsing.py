@@ -22,6 +22,7 @@ from starload.functions.delimited import (
     whole_number,
 )
 from starload.functions.text import ascii_lower
+from starload.operators.sizing import spread_if_small
 from starload.schema import HEADER_NAMES, NUMBER_COLUMNS, ORIGIN, SALE
 
 BAD_HEADER = "bad_header"
@@ -30,6 +31,8 @@ BAD_NUMBER = "bad_number"
 
 REJECTED = ORIGIN | {"text": "string", "reason": "string", "bad_column": "string"}
 
+# Lines that follow each other stay together, because their sales are alike and compress well.
+_RUN_OF_LINES = "line_no DIV 1024"
 _MAPPED_NAMES = f"array({', '.join(map(repr, HEADER_NAMES))})"
 
 
@@ -39,21 +42,21 @@ def is_data_line() -> Column:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """One checked record per data line, whose fields come in the declared order. Works on streams too."""
-    records = lines.where(is_data_line()).selectExpr("file_name", "line_no AS position", "line_text AS text")
-    return _check(records, indexes=[str(index) for index in range(len(SALE))], field_count=str(len(SALE)))
+    """One checked record per data line, whose fields come in the declared order."""
+    return _check_in_declared_order(spread_if_small(lines, "file_name", F.expr(_RUN_OF_LINES)))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The data lines that are not good, as rejected records. Plain lines are passed over without being parsed."""
     suspects = lines.where(~is_plain_record(F.col("line_text"), SALE.values()))
-    return check_lines(suspects).where("reason IS NOT NULL").select(*REJECTED)
+    return _check_in_declared_order(suspects).where("reason IS NOT NULL").select(*REJECTED)
 
 
 def check_records(files: DataFrame) -> DataFrame:
     """One checked record per record of each loadable file, whose header says which field is which."""
     indexes = f"transform({_MAPPED_NAMES}, name -> int(array_position(header, lower(name))) - 1) AS indexes"
-    layouts = check_headers(files).where("loadable").selectExpr("file_name", "file_text", "field_count", indexes)
+    headed = check_headers(spread_if_small(files, "file_name"))
+    layouts = headed.where("loadable").selectExpr("file_name", "file_text", "field_count", indexes)
     records = layouts.select("*", F.posexplode(split_records(F.col("file_text"))).alias("position", "text"))
     body = records.where("position > 0").withColumn("position", F.expr("bigint(position)"))
     return _check(body, indexes=[f"indexes[{number}]" for number in range(len(SALE))], field_count="field_count")
@@ -85,6 +88,11 @@ def bad_records(files: DataFrame) -> DataFrame:
     return single.unionByName(whole, allowMissingColumns=True)
 
 
+def _check_in_declared_order(lines: DataFrame) -> DataFrame:
+    records = lines.where(is_data_line()).selectExpr("file_name", "line_no AS position", "line_text AS text")
+    return _check(records, indexes=[str(index) for index in range(len(SALE))], field_count=str(len(SALE)))
+
+
 def _check(records: DataFrame, indexes: Sequence[str], field_count: str) -> DataFrame:
     """``indexes`` and ``field_count`` are SQL expressions: where each sale column lies, among how many fields."""
     fields = {column: f"get(fields, {index})" for column, index in zip(SALE, indexes, strict=True)}

@@ -1,7 +1,7 @@
 """Writing the stored fact.
 
-The jobs return the fact rows that they wrote, as stored and with an audit column. A merge writes
-only the date blocks that its sales fall into.
+The jobs return the fact rows that they wrote, as stored and with an audit column. A merge compares
+only the stored rows of its own dates, and in a partitioned fact it writes only their blocks.
 """
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starload.operators.dimensions import redundant_keys
 from starload.operators.facts import (
-    attach_keys,
+    changed_facts,
     collapse,
+    date_keys_of,
     grain_changes,
     has_all_keys,
     held_back,
@@ -24,7 +25,7 @@ from starload.operators.facts import (
 from starload.operators.joins import union_all
 from starload.parallel import for_each_in_parallel
 from starload.plans.dimensions import add_unknown_members
-from starload.schema import DATE, DIMENSIONS, FACT, IDS, Dimension
+from starload.schema import DIMENSIONS, FACT, IDS, Dimension
 from starload.scratch import materialize
 from starload.sources.tables import SlicedFolder, VersionedTable
 from starload.sources.warehouse import Warehouse
@@ -34,7 +35,7 @@ KEY_MAP = {"dimension": "string", "removed_key": "bigint", "surviving_key": "big
 
 
 def held_back_sales(warehouse: Warehouse) -> SlicedFolder:
-    """The sales that ``merge_fact`` could not place, with the reason, their keys and, if a key is missing, their ids."""
+    """The sales that ``merge_fact`` could not place, with the reason, their keys and, if one is missing, their ids."""
     return SlicedFolder(warehouse.layer("gold"), "held_back_sales", HELD_BACK)
 
 
@@ -68,18 +69,18 @@ def merge_fact(warehouse: Warehouse, silver: DataFrame, name: str = "all") -> Da
         held_back_sales(warehouse).replace_slice(name, held_back(keyed, changes).select(*HELD_BACK))
         return update_grains(stored, changes.where("incoming_rows = 1"))
 
-    return warehouse.fact.revise(resolved, merge)
+    return warehouse.fact.revise(resolved, merge).fillna({"outcome": "kept"})
 
 
 def merge_fact_totals(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """Sum silver to the grain and put each total in place of the stored rows with its keys. Nothing is held back."""
     dimensions = warehouse.read_dimensions()
-    date_keys = attach_keys(silver.select(DATE.id).distinct(), {DATE: dimensions[DATE]})
 
     def merge(stored: DataFrame) -> DataFrame:
-        return replace_grains(stored, materialize(grain_changes(stored, to_facts(silver, dimensions))))
+        changes = grain_changes(stored, to_facts(silver, dimensions))
+        return changed_facts(changes) if stored.isEmpty() else replace_grains(stored, materialize(changes))
 
-    return warehouse.fact.revise(date_keys, merge)
+    return warehouse.fact.revise(date_keys_of(silver, dimensions), merge).fillna({"outcome": "kept"})
 
 
 def collapse_fact(warehouse: Warehouse) -> DataFrame:

@@ -23,6 +23,7 @@ from starload.operators.parsing import (
 )
 from starload.schema import LINES, ORIGIN, SALE
 from starload.scratch import materialize
+from starload.sources.database import DatabaseSource
 from starload.sources.tables import SLICE, SlicedFolder, VersionedTable
 from starload.sources.warehouse import Warehouse
 
@@ -86,6 +87,14 @@ def load_whole_files(warehouse: Warehouse, files: DataFrame) -> Delivery:
     return _deliver(warehouse, check_records(files).where("reason IS NULL"), bad_records(files))
 
 
+def load_lines_to_database(warehouse: Warehouse, lines: DataFrame, database: DatabaseSource) -> Delivery:
+    """Insert the good lines into a database's source table, all or none; the others go to the quarantine."""
+    rejected = reject_lines(warehouse, lines, f"database-{quarantine(warehouse).last_number('database') + 1}")
+    loaded = materialize(check_lines(lines).where("reason IS NULL").select(*SALE))
+    database.append(loaded)
+    return Delivery(loaded, rejected)
+
+
 def reject_lines(warehouse: Warehouse, lines: DataFrame, name: str) -> DataFrame:
     """Validate lines without loading any: quarantine the bad ones under ``name`` and return them as stored."""
     return quarantine(warehouse).replace_slice(name, bad_lines(lines))

@@ -12,6 +12,7 @@ from starload.queries.sql_parts import ID_LIST, SALE_LIST, WATERMARK, WATERMARKE
 from starload.reports import source_health
 from starload.schema import CONTROL_TABLE, SALE, SOURCE_TABLE
 from starload.sources.tables import SLICE
+from starload.sources.watermarked import count_per_day
 
 
 def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def source_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def state(stage: str, rows_copied: int = 0) -> DataFrame:
         source = own_source(warehouse)
-        return source_health.source_status(source.sales, source.watermark()).select(
+        return source_health.source_status(source.sales_per_day(), source.watermark()).select(
             F.lit(stage).alias("stage"),
             "total_rows",
             "last_load",
@@ -85,7 +86,7 @@ def bronze_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the size of the source, its watermark and how many rows wait for the next run."""
-    return source_health.source_status(read_sales(spark, data_dir), read_watermark(spark, data_dir))
+    return source_health.source_status(count_per_day(read_sales(spark, data_dir)), read_watermark(spark, data_dir))
 
 
 LOAD_MONITOR_SQL = f"""

@@ -176,7 +176,8 @@ totals AS (
         coalesce(sum(units_sold) FILTER (in_source), 0)::BIGINT AS source_units,
         coalesce(sum(units_sold) FILTER (NOT in_source), 0)::BIGINT AS gold_units
     FROM sides WHERE date_id <= {WATERMARK} GROUP BY {ID_LIST})
-SELECT {ID_LIST}, CASE WHEN gold_rows = 0 THEN 'missing' WHEN source_rows = 0 THEN 'extra' ELSE 'changed' END AS outcome,
+SELECT {ID_LIST},
+    CASE WHEN gold_rows = 0 THEN 'missing' WHEN source_rows = 0 THEN 'extra' ELSE 'changed' END AS outcome,
     * EXCLUDE ({ID_LIST})
 FROM totals WHERE gold_rows = 0 OR source_rows = 0 OR source_revenue <> gold_revenue OR source_units <> gold_units
 """

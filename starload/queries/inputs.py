@@ -21,6 +21,7 @@ from starload.schema import (
     ddl,
 )
 from starload.scratch import scratch_path
+from starload.sources.fact_table import FactLayout
 from starload.sources.tables import SLICE
 from starload.sources.warehouse import Warehouse
 from starload.sources.watermarked import watermark_in
@@ -69,10 +70,10 @@ def read_watermark(spark: SparkSession, data_dir: str) -> str:
     return watermark_in(read_table(spark, data_dir, CONTROL_TABLE))
 
 
-def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+def working_copy(spark: SparkSession, data_dir: str, *tables: str, fact_layout: FactLayout = FactLayout()) -> Warehouse:
     """A new warehouse in which the named tables start as they are in ``data_dir``, and all others are missing."""
     inherited = {table: _path(data_dir, table) for table in tables}
-    return Warehouse(spark, scratch_path(spark, "warehouse"), f"copy_{uuid.uuid4().hex[:12]}", inherited)
+    return Warehouse(spark, scratch_path(spark, "warehouse"), f"copy_{uuid.uuid4().hex[:12]}", inherited, fact_layout)
 
 
 def _path(data_dir: str, table: str) -> str:

@@ -26,6 +26,9 @@ from starload.queries.sql_parts import (
 )
 from starload.reports.star import dealer_category_totals, member_usage
 from starload.schema import BRANCH, CONTROL_TABLE, DEALER, DIMENSIONS, FACT_TABLE, FLAT_SALE, IDS, MODEL, SOURCE_TABLE
+from starload.sources.fact_table import FactLayout
+
+QUARTERLY_BLOCKS = FactLayout(block_days=91, partition_from_bytes=0)
 
 
 def gold_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ FROM {with_members("facts", "new_")}
 
 
 def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per dealer and model category in a new star that was loaded from the delivered files through every stage."""
+    """Sales per dealer and model category in a new star, loaded from the delivered files through every stage."""
     warehouse = working_copy(spark, data_dir)
     load.load_files_to_gold(warehouse, read_table(spark, data_dir, FEED_LINES))
     models, dealers = warehouse.dimension(MODEL).read(), warehouse.dimension(DEALER).read()
@@ -97,8 +100,8 @@ JOIN (SELECT {id}, min(load_no) AS first_load, count(*) AS fact_rows FROM silver
 
 
 def gold_successive_merges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and units per four ids in a fact that grew by one merge per delivery instead of being rebuilt."""
-    warehouse = working_copy(spark, data_dir)
+    """Revenue and units per four ids in a fact of quarterly blocks that grew by one merge per delivery."""
+    warehouse = working_copy(spark, data_dir, fact_layout=QUARTERLY_BLOCKS)
     replay_merges(warehouse, read_sales(spark, data_dir))
     return to_flat_sales(warehouse.fact.read(), warehouse.read_dimensions()).select(*IDS, "revenue", "units_sold")
 

@@ -48,8 +48,8 @@ def dealer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEALER_IDENTITY_GROUPS_SQL = """
 WITH RECURSIVE names AS (
-    SELECT DISTINCT dealer_id,
-        nullif(translate(trim(dealer_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS name
+    SELECT DISTINCT dealer_id, nullif(
+        translate(trim(dealer_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS name
     FROM (SELECT dealer_id, dealer_name FROM source_cars UNION ALL SELECT dealer_id, dealer_name FROM dim_dealer)
     WHERE dealer_id <> ''),
 reached(dealer_id, other) AS (

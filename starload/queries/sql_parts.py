@@ -49,7 +49,9 @@ def checked_of(texts: str) -> str:
         f" THEN try_cast(string_split(trim(t.{column}), '.')[1] AS {SALE[column]}) END"
         for column in NUMBER_COLUMNS
     }
-    failures = ", ".join(f"CASE WHEN t.{c} IS NOT NULL AND ({value}) IS NULL THEN '{c}' END" for c, value in typed.items())
+    failures = ", ".join(
+        f"CASE WHEN t.{column} IS NOT NULL AND ({value}) IS NULL THEN '{column}' END" for column, value in typed.items()
+    )
     return f"""checked AS (
     SELECT t.* REPLACE ({", ".join(f"{value} AS {column}" for column, value in typed.items())}),
         list_filter([{failures}], lambda name: name IS NOT NULL) AS bad_columns,
@@ -72,7 +74,8 @@ def members_of(dimension: Dimension) -> str:
     return f"""{dimension.name}_members AS (
     SELECT {columns} FROM silver WHERE {dimension.id} IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY {dimension.id} ORDER BY date_id DESC NULLS LAST, {dimension.member_columns[-1]} DESC NULLS LAST) = 1)"""
+        PARTITION BY {dimension.id}
+        ORDER BY date_id DESC NULLS LAST, {dimension.member_columns[-1]} DESC NULLS LAST) = 1)"""
 
 
 def upserted(dimension: Dimension, stored: bool = True) -> str:
@@ -87,7 +90,8 @@ new_{dimension.table} AS (
         CASE WHEN {changed} THEN 'updated' ELSE 'unchanged' END AS outcome
     FROM {target} d LEFT JOIN {dimension.name}_members m ON m.{member_id} = d.{member_id}
     UNION ALL
-    SELECT m.*, (SELECT greatest(max({key}), 0) FROM {target}) + row_number() OVER (ORDER BY m.{member_id}), NULL, 'inserted'
+    SELECT m.*, (SELECT greatest(max({key}), 0) FROM {target}) + row_number() OVER (ORDER BY m.{member_id}),
+        NULL, 'inserted'
     FROM {dimension.name}_members m ANTI JOIN {target} d ON m.{member_id} = d.{member_id})"""
 
 
@@ -110,7 +114,7 @@ def with_members(facts: str, prefix: str = "") -> str:
 
 
 def for_each_dimension(select: str) -> str:
-    """The union of one SELECT per dimension, filling in ``{name}``, ``{table}``, ``{id}``, ``{key}`` and ``{value}``."""
+    """The union of one SELECT per dimension, with its ``name``, ``table``, ``id``, ``key`` and ``value`` filled in."""
     return "\nUNION ALL\n".join(
         select.format(name=d.name, table=d.table, id=d.id, key=d.key, value=d.attribute or "NULL::VARCHAR")
         for d in DIMENSIONS

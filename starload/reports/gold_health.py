@@ -16,7 +16,7 @@ from starload.operators.dimensions import (
     with_keys,
 )
 from starload.operators.facts import Dimensions, attach_members
-from starload.operators.joins import union_all
+from starload.operators.joins import lookup, union_all
 from starload.parallel import for_each_in_parallel
 from starload.reports.star import facts_per_key, member_list
 from starload.schema import BRANCH, DATE, DEALER, FACT_KEYS, IDS, MODEL, Dimension
@@ -33,9 +33,7 @@ def name_conflicts(silver: DataFrame) -> DataFrame:
     rows = stacked_members(silver, "date_id", dimensions=(BRANCH, DEALER)).where(F.isnotnull("member_id"))
     # Spark sorts for both aggregates, and sorts a hash much faster than texts that all begin alike.
     member = [F.xxhash64("dimension", "member_id").alias("member_hash"), "dimension", "member_id"]
-    names = rows.groupBy(*member, "member_value").agg(
-        F.max("date_id").alias("last_used"), F.count("*").alias("rows")
-    )
+    names = rows.groupBy(*member, "member_value").agg(F.max("date_id").alias("last_used"), F.count("*").alias("rows"))
     kept = F.max(F.struct("last_used", "member_value", "rows"))
     members = names.groupBy(*member).agg(
         F.count("member_value").alias("name_count"),
@@ -47,13 +45,14 @@ def name_conflicts(silver: DataFrame) -> DataFrame:
 
 
 def upsert_preview(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """What upserting silver would do to each member: ``insert``, ``update``, ``keep``, or nothing as it is ``absent``."""
+    """What an upsert would do to each member: ``insert``, ``update``, ``keep``, or nothing as it is ``absent``."""
 
     def preview(dimension: Dimension) -> DataFrame:
         stored, members = dimensions[dimension], materialize(source_members(silver, dimension))
         old_value = member_value(dimension)
         new_value = F.col("incoming")[dimension.attribute] if dimension.attribute else old_value
-        outcome = F.when(F.isnull("incoming"), "absent").when(new_value.eqNullSafe(old_value), "keep").otherwise("update")
+        is_same = new_value.eqNullSafe(old_value)
+        outcome = F.when(F.isnull("incoming"), "absent").when(is_same, "keep").otherwise("update")
         known = match_members(stored, members, dimension).select(
             *member_label(dimension),
             F.col(dimension.key).alias("stored_key"),
@@ -82,8 +81,14 @@ def next_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def grain_violations(sales: DataFrame) -> DataFrame:
-    """The combinations of the four ids that several rows share; ``versions`` counts their different measures."""
-    versions = sales.groupBy(*IDS, "revenue", "units_sold").agg(
+    """The combinations of the four ids that several rows share; ``versions`` counts their different measures.
+
+    Few combinations repeat. So they are first looked for by hash, and only the suspects are compared in full.
+    """
+    hashed = sales.select(*IDS, "revenue", "units_sold", "load_no", F.xxhash64(*IDS).alias("grain_hash"))
+    repeated = materialize(hashed.groupBy("grain_hash").count().where("count > 1").drop("count"))
+    suspects = lookup(hashed, repeated, ["grain_hash"], "left_semi")
+    versions = suspects.groupBy(*IDS, "revenue", "units_sold").agg(
         F.count("*").alias("rows"), F.min("load_no").alias("first_load"), F.max("load_no").alias("last_load")
     )
     grains = versions.groupBy(*IDS).agg(
@@ -99,11 +104,14 @@ def grain_violations(sales: DataFrame) -> DataFrame:
 def star_integrity(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per dimension: null and repeated ids, unused members, and facts whose key is null or leads nowhere."""
     members = member_list(dimensions)
-    ids = members.groupBy("dimension", "member_id").agg(F.count("*").alias("rows"), F.max("member_key").alias("max_key"))
+    ids = members.groupBy("dimension", "member_id").agg(
+        F.count("*").alias("rows"), F.max("member_key").alias("max_key")
+    )
     keys = members.select("dimension", "member_key", F.lit(True).alias("stored")).join(
         facts_per_key(facts), ["dimension", "member_key"], "full"
     )
-    all_dimensions = facts.sparkSession.range(1).select(F.explode(F.lit([d.name for d in dimensions])).alias("dimension"))
+    names = F.lit([dimension.name for dimension in dimensions])
+    all_dimensions = facts.sparkSession.range(1).select(F.explode(names).alias("dimension"))
 
     def total(amount: str, condition: str) -> Column:
         return F.expr(f"coalesce(sum({amount}) FILTER (WHERE {condition}), 0)")
@@ -126,7 +134,9 @@ def star_integrity(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def layer_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
     """One row per layer with its rows, revenue and units. It is ``balanced`` if its sums equal the first layer's."""
-    tagged = union_all(rows.select(F.lit(name).alias("layer"), "revenue", "units_sold") for name, rows in layers.items())
+    tagged = union_all(
+        rows.select(F.lit(name).alias("layer"), "revenue", "units_sold") for name, rows in layers.items()
+    )
 
     def totals_of(name: str) -> Column:
         in_layer = F.col("layer") == name

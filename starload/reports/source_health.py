@@ -11,17 +11,21 @@ from starload.scratch import materialize
 DATE_ID_WIDTH = len(INITIAL_WATERMARK)
 
 
-def source_status(sales: DataFrame, watermark: str) -> DataFrame:
-    """One row: the size and date range of the source, and how its rows stand to the watermark."""
+def source_status(sales_per_day: DataFrame, watermark: str) -> DataFrame:
+    """One row: the size and date range of a source, and how its rows stand to the watermark."""
     date_id = F.col("date_id")
-    return sales.agg(
+
+    def sales_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("sales"))), F.lit(0))
+
+    return sales_per_day.agg(
         F.lit(watermark).alias("last_load"),
-        F.count("*").alias("total_rows"),
+        sales_where(F.lit(True)).alias("total_rows"),
         F.min(date_id).alias("min_date_id"),
         F.max(date_id).alias("max_date_id"),
-        F.count_if(date_id > watermark).alias("pending_rows"),
-        F.count_if(date_id <= watermark).alias("passed_rows"),
-        F.count_if(date_id.isNull()).alias("undated_rows"),
+        sales_where(date_id > watermark).alias("pending_rows"),
+        sales_where(date_id <= watermark).alias("passed_rows"),
+        sales_where(date_id.isNull()).alias("undated_rows"),
     )
 
 
@@ -60,9 +64,9 @@ def date_id_widths(sales: DataFrame) -> DataFrame:
 
 def column_profile(sales: DataFrame) -> DataFrame:
     """Per load and sale column: rows, nulls, blanks, exact distinct values and the value range, from one pass."""
-    cells = [f"struct('{name}' AS column_name, {name} AS text, bigint(NULL) AS number)" for name in TEXT_COLUMNS]
-    cells += [f"struct('{name}' AS column_name, string(NULL) AS text, bigint({name}) AS number)" for name in NUMBER_COLUMNS]
-    unpivoted = sales.selectExpr("load_no", f"inline(array({', '.join(cells)}))")
+    texts = [f"struct('{name}' AS column_name, {name} AS text, bigint(NULL) AS number)" for name in TEXT_COLUMNS]
+    numbers = [f"struct('{name}' AS column_name, string(NULL) AS text, {name} AS number)" for name in NUMBER_COLUMNS]
+    unpivoted = sales.selectExpr("load_no", f"inline(array({', '.join(texts + numbers)}))")
     values = unpivoted.groupBy("load_no", "column_name", "text", "number").count()
 
     rows, is_null = F.col("count"), F.isnull("text") & F.isnull("number")

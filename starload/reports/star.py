@@ -99,7 +99,8 @@ def member_list(dimensions: Dimensions) -> DataFrame:
 def facts_per_key(facts: DataFrame) -> DataFrame:
     """The number of ``fact_rows`` per ``dimension`` and ``member_key``, null keys included, from one pass."""
     keys = [F.struct(F.lit(d.name).alias("dimension"), F.col(d.key).alias("member_key")) for d in DIMENSIONS]
-    return facts.select(F.inline(F.array(*keys))).groupBy("dimension", "member_key").agg(F.count("*").alias("fact_rows"))
+    stacked = facts.select(F.inline(F.array(*keys)))
+    return stacked.groupBy("dimension", "member_key").agg(F.count("*").alias("fact_rows"))
 
 
 def member_usage(facts: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -1,0 +1,92 @@
+"""The stored fact, laid out so that a merge costs what its dates hold and not what the whole table does."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from starload.filesystem import names_after
+from starload.operators.joins import union_all, value_filters
+from starload.operators.sizing import input_bytes
+from starload.schema import DATE, FACT, FACT_TABLE, Schema
+from starload.sources.catalog import Layer
+from starload.sources.tables import VersionedTable
+
+
+@dataclass(frozen=True)
+class FactLayout:
+    """From ``partition_from_bytes`` of input on, each block of ``block_days`` consecutive date keys has a folder.
+
+    A smaller fact is one plain folder: copying it whole costs less than a shuffle and thousands of tiny files.
+    """
+
+    block_days: int = 1
+    partition_from_bytes: int = 8 * 2**30
+
+    def __post_init__(self):
+        if self.block_days < 1:
+            raise ValueError(f"block_days must be at least 1: {self.block_days}")
+
+    @property
+    def column(self) -> str:
+        """The partition column. Its name holds the width, so blocks of another width are never taken for these."""
+        return f"date_block_{self.block_days}"
+
+    def block(self) -> Column:
+        return F.expr(f"coalesce({DATE.key} DIV {self.block_days}, -1) AS {self.column}")
+
+
+class FactTable(VersionedTable):
+    """A versioned table whose date blocks can also be replaced one by one.
+
+    Date keys are handed out in date order, so a routine load adds blocks or touches the last few.
+
+    A write may carry audit columns that say what it did to each row. They stay in the files until
+    those are written again, but are no columns of the table.
+    """
+
+    def __init__(self, layer: Layer, inherited: str | None, layout: FactLayout):
+        super().__init__(layer, FACT_TABLE, FACT, inherited)
+        self.layout = layout
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Create or replace the whole fact and return it as stored, with its audit columns."""
+        location = self._next_location()
+        is_large = input_bytes(rows) >= self.layout.partition_from_bytes
+        writer = self._block_writer(rows) if is_large else self._writer(rows)
+        writer.parquet(location)
+        self.layer.register(self.table, location, self.schema)
+        return self._scan(location, dict(rows.dtypes)).drop(self.layout.column)
+
+    def revise(self, date_keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows that have one of the ``date_keys`` by ``change`` of them.
+
+        ``change`` may add rows of these dates, but must not move a row to another date or leave a date
+        empty. Returns what had to be written, as stored: the blocks of these dates or, if the fact is
+        not cut into such blocks, all of it. Rows that were only copied along have null audit columns.
+        """
+        on_dates, in_blocks = value_filters(date_keys.select(DATE.key, self.layout.block()))
+
+        def revised(stored: DataFrame) -> DataFrame:
+            return union_all([change(stored.where(on_dates)), stored.where(~on_dates)])
+
+        location = self._version_path(self.version())
+        if not names_after(self.spark, location, f"{self.layout.column}="):
+            return self.publish(revised(self.read()))
+        rows = revised(self._scan_blocks(location, in_blocks, self.schema))
+        self._block_writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(location)
+        self.layer.register(self.table, location, self.schema)
+        return self._scan_blocks(location, in_blocks, dict(rows.dtypes))
+
+    def _columns_at(self, location: str) -> Schema:
+        return self.schema
+
+    def _block_writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing gives each block few files, and splits a large block over many tasks."""
+        blocked = rows.select("*", self.layout.block()).hint("rebalance", self.layout.column)
+        return self._writer(blocked).partitionBy(self.layout.column)
+
+    def _scan_blocks(self, location: str, in_blocks: Column, schema: Schema) -> DataFrame:
+        rows = self._scan(location, {**schema, self.layout.column: "bigint"})
+        return rows.where(in_blocks).drop(self.layout.column)

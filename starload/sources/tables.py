@@ -2,23 +2,26 @@
 
 * ``SlicedFolder`` for data that grows: a write replaces only its own named slice.
 * ``VersionedTable`` for data that is revised: a write goes to a new folder and counts once complete.
-* ``FactTable``, a versioned table partitioned by date, so that a merge rewrites only the dates it touches.
 
 A table may *inherit* Parquet data that lies elsewhere. It then starts with the declared columns of
 those rows without copying them, and never writes there. One job at a time may write to a table.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starload.filesystem import is_committed, is_folder, names_after
-from starload.schema import DATE, Schema, ddl
+from starload.schema import Schema, ddl
+from starload.session import default_setting
 from starload.sources.catalog import Layer
 
 SLICE = "slice"
 
+# A task meets few slices. With a file open for each, Spark does not have to sort the task's rows by slice.
+_OPEN_FILES_PER_TASK = "4"
+
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, with the given columns. The optimizer removes joins and unions with it."""
@@ -67,8 +70,9 @@ class SlicedFolder(_Stored):
     def read_slice(self, name: str) -> DataFrame:
         return self._scan(self._slice_path(name), self.schema)
 
-    def slices(self) -> list[str]:
-        return names_after(self.spark, self.path, f"{SLICE}=")
+    def slices(self, prefix: str = "") -> list[str]:
+        """The names of the slices that begin with ``prefix``, finished or not."""
+        return [prefix + rest for rest in names_after(self.spark, self.path, f"{SLICE}={prefix}")]
 
     def last_number(self, prefix: str) -> int:
         """The greatest ``n`` among the slices named ``<prefix>-<n>``, finished or not; 0 if there is none."""
@@ -116,7 +120,8 @@ class SlicedFolder(_Stored):
 
     def _write_sliced(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(SLICE).mode("overwrite").parquet(self.path)
+        with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK):
+            writer.partitionBy(SLICE).mode("overwrite").parquet(self.path)
 
     def _slice_path(self, name: str) -> str:
         if not name.replace("-", "").replace("_", "").isalnum():
@@ -156,6 +161,11 @@ class VersionedTable(_Stored):
         self.layer.register(self.table, location, dict(rows.dtypes))
         return self.spark.table(self.name)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of the states before the current one, and of the failed writes among them."""
+        current = self.version()
+        return [self._version_path(number) for number in sorted(self._started_versions()) if number < current]
+
     def _columns_at(self, location: str) -> Schema:
         return self.schema if location == self.inherited else dict(self.spark.read.parquet(location).dtypes)
 
@@ -171,55 +181,3 @@ class VersionedTable(_Stored):
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/v{number}"
-
-
-class FactTable(VersionedTable):
-    """The fact, partitioned into blocks of ``block_days`` consecutive date keys.
-
-    Date keys are handed out in date order, so a routine load touches the last block or two.
-
-    A write may carry audit columns that say what it did to each row. They stay in the files until
-    that block is written again, but are no columns of the table.
-    """
-
-    def __init__(self, layer: Layer, name: str, schema: Schema, inherited: str | None, block_days: int):
-        super().__init__(layer, name, schema, inherited)
-        self._block_days = block_days
-        self._block_column = f"date_block_{block_days}"
-
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Create or replace the whole fact and return it as stored, with its audit columns."""
-        location = self._next_location()
-        self._block_writer(rows).parquet(location)
-        self.layer.register(self.table, location, self.schema)
-        return self._scan(location, dict(rows.dtypes)).drop(self._block_column)
-
-    def revise(self, date_keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the blocks that ``date_keys`` fall into by ``change`` of their rows; return them as stored.
-
-        ``change`` must keep rows within their block and leave no block empty. A fact that is missing,
-        inherited or cut into blocks of another width is passed to it whole and written anew.
-        """
-        location = self._version_path(self.version())
-        if not names_after(self.spark, location, f"{self._block_column}="):
-            return self.publish(change(self.read()))
-        blocks = [row[0] for row in date_keys.select(self._block()).distinct().collect()]
-        rows = change(self._scan_blocks(location, blocks, self.schema))
-        self._block_writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(location)
-        self.layer.register(self.table, location, self.schema)
-        return self._scan_blocks(location, blocks, dict(rows.dtypes))
-
-    def _columns_at(self, location: str) -> Schema:
-        return self.schema
-
-    def _block(self) -> Column:
-        return F.expr(f"coalesce({DATE.key} DIV {self._block_days}, -1)")
-
-    def _block_writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives each block few files, and splits a large block over many tasks."""
-        blocked = rows.withColumn(self._block_column, self._block()).hint("rebalance", self._block_column)
-        return self._writer(blocked).partitionBy(self._block_column)
-
-    def _scan_blocks(self, location: str, blocks: list[int], schema: Schema) -> DataFrame:
-        rows = self._scan(location, {**schema, self._block_column: "bigint"})
-        return rows.where(F.col(self._block_column).isin(blocks)).drop(self._block_column)

@@ -5,13 +5,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.filesystem import qualified
+from starload.filesystem import names_after, qualified
 from starload.parallel import for_each_in_parallel
 from starload.schema import (
     CONTROL,
     CONTROL_TABLE,
     DIMENSIONS,
-    FACT,
     FACT_TABLE,
     ORIGIN,
     SALE,
@@ -21,10 +20,10 @@ from starload.schema import (
     Dimension,
 )
 from starload.sources.catalog import Layer
-from starload.sources.tables import FactTable, SlicedFolder, VersionedTable
+from starload.sources.fact_table import FactLayout, FactTable
+from starload.sources.tables import SlicedFolder, VersionedTable
 
 LAYERS = ("source", "control", "bronze", "silver", "gold")
-DEFAULT_BLOCK_DAYS = 128
 
 
 class Warehouse:
@@ -32,7 +31,7 @@ class Warehouse:
 
     Everything a job needs to resume is in the stored tables, none of it in this object.
     ``inherit`` maps the names of the source, control, dimension and fact tables to existing Parquet
-    data that they start from. ``block_days`` is the number of dates per partition of the fact.
+    data that they start from. ``fact_layout`` says when and how the fact is partitioned.
     """
 
     def __init__(
@@ -41,7 +40,7 @@ class Warehouse:
         root: str,
         name: str = "sales",
         inherit: Mapping[str, str] | None = None,
-        block_days: int = DEFAULT_BLOCK_DAYS,
+        fact_layout: FactLayout = FactLayout(),
     ):
         inherited = {table: qualified(spark, path) for table, path in (inherit or {}).items()}
         unknown = inherited.keys() - {SOURCE_TABLE, CONTROL_TABLE, FACT_TABLE, *(d.table for d in DIMENSIONS)}
@@ -49,8 +48,6 @@ class Warehouse:
             raise ValueError(f"No such table to inherit: {', '.join(sorted(unknown))}")
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"A warehouse name holds only lower-case letters, digits and '_': {name!r}")
-        if block_days < 1:
-            raise ValueError(f"block_days must be at least 1: {block_days}")
 
         self.spark = spark
         self.root = qualified(spark, root)
@@ -62,7 +59,7 @@ class Warehouse:
         self.control = VersionedTable(self.layer("control"), CONTROL_TABLE, CONTROL, inherited.get(CONTROL_TABLE))
         self.bronze = SlicedFolder(self.layer("bronze"), "sales", SALE)
         self.silver = SlicedFolder(self.layer("silver"), "sales", SILVER)
-        self.fact = FactTable(self.layer("gold"), FACT_TABLE, FACT, inherited.get(FACT_TABLE), block_days)
+        self.fact = FactTable(self.layer("gold"), inherited.get(FACT_TABLE), fact_layout)
 
     def layer(self, layer: str) -> Layer:
         return self._layers[layer]
@@ -79,4 +76,21 @@ class Warehouse:
     def read_dimensions(self) -> dict[Dimension, DataFrame]:
         """The current rows of the four dimensions."""
         tables = for_each_in_parallel(self.spark, lambda dimension: self.dimension(dimension).read(), DIMENSIONS)
-        return dict(zip(DIMENSIONS, tables))
+        return dict(zip(DIMENSIONS, tables, strict=True))
+
+    def register_tables(self) -> None:
+        """Enter silver, the star and the control table into this session's catalog, as far as they exist."""
+        self.create_schemas()
+        if self.silver.slices():
+            self.silver.register()
+        for table in (self.control, self.fact, *map(self.dimension, DIMENSIONS)):
+            table.read()
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier table versions. No job reads them again, and none removes them."""
+        return [
+            folder
+            for layer in self._layers.values()
+            for table in names_after(self.spark, layer.path, "")
+            for folder in VersionedTable(layer, table, {}).superseded_folders()
+        ]

@@ -19,6 +19,8 @@ class Pending:
 
 
 class WatermarkedSource(Protocol):
+    """What the copy to bronze and its monitoring need from a source, be it Parquet or a database."""
+
     def watermark(self) -> str:
         """The date id up to which the source counts as copied."""
 
@@ -28,6 +30,9 @@ class WatermarkedSource(Protocol):
     def store_watermark(self, watermark: str) -> None:
         """Record that the source is copied up to this date id."""
 
+    def sales_per_day(self) -> DataFrame:
+        """The number of ``sales`` of each ``date_id``, null included."""
+
 
 def watermark_in(control: DataFrame, table_name: str = SOURCE_TABLE) -> str:
     """A table's watermark in the control table; the initial one if none is set."""
@@ -35,6 +40,11 @@ def watermark_in(control: DataFrame, table_name: str = SOURCE_TABLE) -> str:
     return entry["last_load"] if entry else INITIAL_WATERMARK
 
 
+def count_per_day(sales: DataFrame) -> DataFrame:
+    """The number of ``sales`` of each ``date_id``, null included."""
+    return sales.groupBy("date_id").agg(F.count("*").alias("sales"))
+
+
 @dataclass(frozen=True)
 class TableSource:
     """Sales in any DataFrame, with their watermark in the warehouse's control table."""
@@ -58,3 +68,6 @@ class TableSource:
         others = self.control.read().where(F.col("table_name") != self.table_name)
         entry = self.control.spark.sql("SELECT ? AS table_name, ? AS last_load", args=[self.table_name, watermark])
         self.control.publish(others.unionByName(entry, allowMissingColumns=True))
+
+    def sales_per_day(self) -> DataFrame:
+        return count_per_day(self.sales)

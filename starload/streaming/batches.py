@@ -1,18 +1,18 @@
 """Reading arriving files as a stream and working it off batch by batch."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.filesystem import is_file
 from starload.schema import Schema, ddl
 from starload.scratch import disposable_scratch
+from starload.session import default_setting
 from starload.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Late rows always count, so the state of a stream only grows and has to live on disk.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -38,22 +38,9 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, write_batch: Calla
             write_batch(batch, f"{name}-{number}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with default_setting(spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
         query = writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB unless the session chose a state store. Late rows always count, so state only grows."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

@@ -5,11 +5,20 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import revenue_per_unit
 from starload.operators.dimensions import latest_names, source_members
-from starload.operators.facts import attach_keys, awaits_member, grain_changes, replace_grains, to_facts, to_keyed_sales
+from starload.operators.facts import (
+    attach_keys,
+    awaits_member,
+    date_keys_of,
+    grain_changes,
+    replace_grains,
+    to_facts,
+    to_keyed_sales,
+)
+from starload.operators.joins import lookup
 from starload.operators.silver import to_silver
 from starload.parallel import for_each_in_parallel
 from starload.plans.dimensions import upsert_dimension
-from starload.schema import DATE, DIMENSIONS, FACT, FACT_KEYS, FLAT_SALE, IDS, Dimension
+from starload.schema import DIMENSIONS, FACT, FACT_KEYS, FLAT_SALE, IDS, Dimension
 from starload.scratch import materialize
 from starload.sources.tables import SLICE, SlicedFolder, VersionedTable
 from starload.sources.warehouse import Warehouse
@@ -41,29 +50,35 @@ def stream_dimension(warehouse: Warehouse, dimension: Dimension, sales: DataFram
 
 def stream_facts(warehouse: Warehouse, sales: DataFrame) -> None:
     """Turn arriving sales into facts against the dimensions as they are at each batch, parking what they lack."""
+    output = streamed_facts(warehouse)
 
     def append(batch: DataFrame, name: str) -> None:
         keyed = materialize(to_keyed_sales(batch, warehouse.read_dimensions()), warehouse.spark)
         facts = keyed.withColumn("revenue_per_unit", revenue_per_unit())
-        streamed_facts(warehouse).replace_slice(name, facts.where(~awaits_member()).select(*FACT))
+        # A batch that comes again replaces all that it brought before, also what was released since.
+        output.empty_slices(output.slices(f"released-{name}-"))
+        output.replace_slice(name, facts.where(~awaits_member()).select(*FACT))
         waiting_sales(warehouse).replace_slice(name, facts.where(awaits_member()).select(*WAITING))
 
     drain(warehouse, "facts", sales.select(*IDS, "revenue", "units_sold"), append)
 
 
 def release_waiting_sales(warehouse: Warehouse) -> None:
-    """Move the parked sales of a batch to the streamed facts, once the dimensions hold all their members.
+    """Move the parked sales whose members have all arrived to the streamed facts; the others keep waiting.
 
-    The facts are written before the waiting slice is emptied, under a name that follows from it,
-    so a stop in between doubles nothing. One name per released batch is collected.
+    The facts are written first, under a name made of their waiting slice and its size. That name changes
+    only when the slice has shrunk, so a stop in between doubles nothing. One row per slice is collected.
     """
     waiting = waiting_sales(warehouse)
     keyed = materialize(attach_keys(waiting.read().drop(*FACT_KEYS), warehouse.read_dimensions()))
-    batches = keyed.groupBy(SLICE).agg(F.bool_or(awaits_member()).alias("waits"))
-    ready = [row[SLICE] for row in batches.where("NOT waits").collect()]
-    released = keyed.where(F.col(SLICE).isin(ready)).select(*FACT, F.concat(F.lit("released-"), SLICE).alias(SLICE))
-    streamed_facts(warehouse).rewrite_slices(released)
-    waiting.empty_slices(ready)
+    sizes = keyed.groupBy(SLICE).agg(F.count("*").alias("parked"), F.count_if(awaits_member()).alias("staying"))
+    shrinking = materialize(sizes.where("staying < parked"))
+    affected = lookup(keyed, shrinking, [SLICE], "inner")
+
+    release_name = F.concat_ws("-", F.lit("released"), SLICE, "parked").alias(SLICE)
+    streamed_facts(warehouse).rewrite_slices(affected.where(~awaits_member()).select(*FACT, release_name))
+    waiting.rewrite_slices(affected.where(awaits_member()).select(*WAITING, SLICE))
+    waiting.empty_slices(row[SLICE] for row in shrinking.where("staying = 0").collect())
 
 
 def stream_gold(warehouse: Warehouse, sales: DataFrame) -> None:
@@ -82,7 +97,7 @@ def load_gold_batch(warehouse: Warehouse, silver: DataFrame, name: str) -> None:
     journal, and a batch that comes again takes them from there instead of adding once more.
     """
     stored = for_each_in_parallel(warehouse.spark, lambda d: _upsert_newest(warehouse, d, silver), DIMENSIONS)
-    dimensions = dict(zip(DIMENSIONS, stored))
+    dimensions = dict(zip(DIMENSIONS, stored, strict=True))
     journal = SlicedFolder(warehouse.layer("control"), "fact_journal", _JOURNAL)
 
     def add_batch(facts: DataFrame) -> DataFrame:
@@ -92,7 +107,7 @@ def load_gold_batch(warehouse: Warehouse, silver: DataFrame, name: str) -> None:
         journal.overwrite(totals.withColumn(SLICE, F.lit(name)))
         return replace_grains(facts, journal.read())
 
-    warehouse.fact.revise(attach_keys(silver.select(DATE.id).distinct(), {DATE: dimensions[DATE]}), add_batch)
+    warehouse.fact.revise(date_keys_of(silver, dimensions), add_batch)
 
 
 def _upsert_newest(warehouse: Warehouse, dimension: Dimension, silver: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.joins import value_filters
 from starload.plans.ingest import load_lines, next_load_no
 from starload.plans.silver import refresh_slice
 from starload.schema import SALE
@@ -11,8 +12,6 @@ from starload.sources.tables import SLICE, SlicedFolder
 from starload.sources.warehouse import Warehouse
 from starload.streaming.batches import drain
 
-MOST_DAYS_IN_FILTER = 1_000
-
 
 def distinct_sales(warehouse: Warehouse) -> SlicedFolder:
     """The output of ``stream_distinct_sales``."""
@@ -49,8 +48,6 @@ def stream_distinct_sales(warehouse: Warehouse, sales: DataFrame) -> None:
 
 
 def _not_among(sales: DataFrame, earlier: DataFrame) -> DataFrame:
-    """A repeat has the date id of its original, so unless there are very many, only those dates are read."""
-    days = [row["date_id"] for row in sales.select("date_id").distinct().take(MOST_DAYS_IN_FILTER + 1)]
-    if len(days) <= MOST_DAYS_IN_FILTER:
-        earlier = earlier.where(F.col("date_id").isin(days) | F.isnull("date_id"))
-    return sales.subtract(earlier)
+    """A repeat has the date id of its original, so only those dates of the earlier sales are read."""
+    (on_same_dates,) = value_filters(sales.select("date_id"))
+    return sales.subtract(earlier.where(on_same_dates))

@@ -6,19 +6,19 @@ from starload.schema import HEADER_NAMES
 from tests.helpers import HEADER, line, numbered, sale
 
 # U+FF5E sorts before U+1F697 by code point, but after it in UTF-16.
-NAMES = [None, "", " ", "North", " north ", "NORTH", 'Say "hi", ok', "Café", "Café", "～", "\U0001f697"]
+NAMES = [None, "", " ", "North", " north ", "NORTH", 'Say "hi", ok', "Café", "Cafe\u0301", "\uff5e", "\U0001f697"]
 MULTI_LINE_NAME = "two\r\nlines\n\\N\r"
 
 DATES_BY_LOAD = {
     1: ["DT00000", "DT00001", "DT00002", "DT00003", "", None],
     2: ["DT00002", "DT00003", "DT00003 ", "DT00004", "DT000041"],
     4: ["DT00001", "DT0000", None],
-    7: ["DT00004", "DT00005", "DT1", "dt00001", "～", "\U0001f697/..'"],
+    7: ["DT00004", "DT00005", "DT1", "dt00001", "\uff5e", "\U0001f697/..'"],
 }
 CHOICES = {
     "branch_id": ["B1", "B1", "B2", "b1", "B1 ", "Bé", "B9", "", None],
     "dealer_id": ["D1", "D1", "D1", "D2", "D3", "dß", "", None],
-    "model_id": ["Ax-M1", "Ax-M1", "Ax-M2-x", "BoM3", "-M4", "Bo–M5", "", None],
+    "model_id": ["Ax-M1", "Ax-M1", "Ax-M2-x", "BoM3", "-M4", "Bo\u2013M5", "", None],
     "revenue": [100, 100, 120, 301, 90_000, 3, 0, -100, None],
     "units_sold": [1, 1, 1, 2, 3, 0, -1, None],
     "sale_day": [1, 15, 29, 31, 0, None],
@@ -29,7 +29,7 @@ CHOICES = {
     "product_name": ["Axel", "Bolt", "", None],
 }
 
-NUMBERS = ["", '""', " ", "+7", "-0.9", " 12.75 ", '"5"', "007", "5.", ".5", "1e3", "true", '"1,250"', "٣", "1\t"]
+NUMBERS = ["", '""', " ", "+7", "-0.9", " 12.75 ", '"5"', "007", "5.", ".5", "1e3", "true", '"1,250"', "\u0663", "1\t"]
 LIMITS = ["2147483647", "2147483648", "-2147483648.9", "9223372036854775808", "0" * 40 + "1"]
 MISSHAPEN = [" ", "a,b", line() + ",", line(branch_name='"open'), line(branch_name='a"b'), line(branch_name='"a"b')]
 TEXTS = ['"a,b"', '"a""b"', '""""', '""', " padded ", '" q "', "back\\slash", "#hash", "\U0001f697", "x" * 5000]
@@ -44,16 +44,15 @@ def odd_tables() -> dict[str, list]:
     ]
     sales += [row | {"load_no": 7} for row in sales[::15]] + [sale(date_id="DT00004", load_no=2)] * 190
     keys = [[5, 5, 6, 2**40, -1, 77, None], [-3, 1, 2, 3, 4, None], [1, 2, 3, 9, None], [1, 2, 3, 500, 501, 8, None]]
-    facts = [
-        (draw.choice(CHOICES["revenue"]), draw.choice(CHOICES["units_sold"]), draw.choice([0.1, None]), *map(draw.choice, keys))
-        for _ in range(600)
-    ]
+    fact_choices = [CHOICES["revenue"], CHOICES["units_sold"], [0.1, None], *keys]
+    facts = [tuple(map(draw.choice, fact_choices)) for _ in range(600)]
+    dealers = [(5, "D1", " x "), (2**40, "D1", "Twin"), (6, None, None), (-1, "D2", "North"), (7, "D8", "TWIN")]
     return {
         "source_cars": sales,
         "factsales": facts + facts[::10] + [(7, 1, 7.0, 5, 1, 1, 500)] * 330,
         "water_table": [("other", "DT99999"), ("source_cars", "DT00003"), ("unset", None)],
         "dim_branch": [(1, "B1", "Old"), (2, "B1", None), (3, None, "Lost"), (4, "B0", MULTI_LINE_NAME), (-3, "", "")],
-        "dim_dealer": [(5, "D1", " x "), (2**40, "D1", "Twin"), (6, None, None), (-1, "D2", "North"), (7, "D8", "TWIN")],
+        "dim_dealer": dealers,
         "dim_model": [(1, "Ax-M1", "Ax"), (2, "BoM3", None), (3, "-M4", ""), (4, "Zz-M0", "Ax")],
         "dim_date": [(1, "DT00001"), (2, "DT00002"), (3, "DT00002"), (500, "DT00004"), (501, None), (502, "")],
         "feed_lines": _feed_lines(),
@@ -78,15 +77,16 @@ def _feed_lines() -> list[tuple]:
 def _upload_files() -> list[tuple]:
     backwards = [",".join(reversed(text.split(","))) for text in (HEADER.upper(), line(revenue=5))]
     quoted_header = ",".join(f'"{name}"' for name in HEADER_NAMES)
+    spanning_line = line(branch_name=f'"{MULTI_LINE_NAME}"')
     files = {
         "plain": "\n".join([HEADER, *(line(dealer_name=text) for text in TEXTS), *(line(revenue=n) for n in NUMBERS)]),
-        "marked": "﻿\r\n\n" + "\r\n\r\n".join(backwards) + "\r\n",
-        "spanning": f'{quoted_header},Note,\n{line(branch_name=f"{chr(34)}{MULTI_LINE_NAME}{chr(34)}")},"a\n\nb",\n""\n ',
+        "marked": "\ufeff\r\n\n" + "\r\n\r\n".join(backwards) + "\r\n",
+        "spanning": f'{quoted_header},Note,\n{spanning_line},"a\n\nb",\n""\n ',
         "missing": HEADER.replace("Day,", "") + "\n" + line(),
         "doubled": f"{HEADER},day,YEAR\n{line()},1,2",
-        "padded": HEADER.replace("Revenue", " Revenue").replace("Units", "Unitſ"),
+        "padded": HEADER.replace("Revenue", " Revenue").replace("Units", "Unit\u017f"),
         "only header": HEADER,
         "empty": "",
-        "blank": "﻿\n\r\n",
+        "blank": "\ufeff\n\r\n",
     }
     return list(files.items())

@@ -71,9 +71,10 @@ def _fit_centres(points: DataFrame, dealer_count: int, segments: int) -> list[Po
     tasks = max(LEAST_TRAINING_TASKS, math.ceil(dealer_count / DEALERS_PER_TASK))
     laid_out = points.repartition(tasks, "dealer_id").sortWithinPartitions("dealer_id")
     features = laid_out.select(array_to_vector(F.array(*_FEATURES)).alias("features"))
-    model = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(features)
-    clusters = zip(model.clusterCenters(), model.summary.clusterSizes, strict=True)
-    centres = [tuple(centre.tolist()) for centre, size in clusters if size]
+    # The default solver fails when the start has fewer than k different centres; the row solver goes on with those.
+    model = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row").fit(features)
+    sizes = model.summary.clusterSizes
+    centres = [tuple(centre.tolist()) for number, centre in enumerate(model.clusterCenters()) if sizes[number]]
     return _fill_empty_segments(points, centres, segments)
 
 

@@ -25,7 +25,9 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str,
     """Number the rows in an order without ties, from ``after + 1`` and without gaps."""
     in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = materialize(in_ranges.withColumns({_RANGE: F.spark_partition_id(), _PLACE: F.expr(_PLACE_IN_PARTITION)}))
-    before, _ = _sums_before_each_range(ranged, {"rows": F.lit(1)})["rows"]
+    before = F.lit(0)
+    if len(ranged.inputFiles()) > 1:
+        before, _ = _sums_before_each_range(ranged, {"rows": F.lit(1)})["rows"]
     return ranged.withColumn(name, before + F.expr(f"{_PLACE} + {after}")).drop(_RANGE, _PLACE)
 
 

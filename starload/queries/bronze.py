@@ -11,6 +11,7 @@ from starload.queries.inputs import read_sales, read_watermark, sales_as_bronze,
 from starload.queries.sql_parts import ID_LIST, SALE_LIST, WATERMARK, WATERMARKED
 from starload.reports import source_health
 from starload.schema import CONTROL_TABLE, SALE, SOURCE_TABLE
+from starload.scratch import materialize
 from starload.sources.tables import SLICE
 from starload.sources.watermarked import count_per_day
 
@@ -48,7 +49,8 @@ def source_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def state(stage: str, rows_copied: int = 0) -> DataFrame:
         source = own_source(warehouse)
-        return source_health.source_status(source.sales_per_day(), source.watermark()).select(
+        # Each state is stored at once, because the next step rewrites the folder that it is read from.
+        return materialize(source_health.source_status(source.sales_per_day(), source.watermark())).select(
             F.lit(stage).alias("stage"),
             "total_rows",
             "last_load",

@@ -62,12 +62,13 @@ def hot_members(sales: DataFrame) -> DataFrame:
     most_possible = int(2 / HOT_SHARE)
     sketches = [F.expr(f"approx_top_k_accumulate({d.id}, {TRACKED_IDS})").alias(d.name) for d in DIMENSIONS]
     partial = _in_lanes(sales).groupBy("lane").agg(F.count("*").alias("rows"), *sketches)
-    frequent = partial.selectExpr(
-        "sum(rows) AS all_rows",
-        *(
-            f"approx_top_k_estimate(approx_top_k_combine(`{d.name}`, {TRACKED_IDS}), {most_possible}) AS `{d.name}`"
-            for d in DIMENSIONS
-        ),
+
+    def merged(name: str) -> Column:
+        return F.expr(f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {TRACKED_IDS}), {most_possible})")
+
+    # Spark cannot combine no sketches at all. Grouped by a constant, an empty input gives no row to try it on.
+    frequent = partial.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("all_rows"), *(merged(d.name).alias(d.name) for d in DIMENSIONS)
     )
     return (
         frequent.unpivot("all_rows", [dimension.name for dimension in DIMENSIONS], "dimension", "members")

@@ -7,23 +7,35 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starload.session import STARTUP_SETTINGS
+from starload.sources.fact_table import FactLayout
 from starload.sources.warehouse import Warehouse
-from tests.helpers import settings, write_tables
+from tests.helpers import NO_BROADCAST, settings, write_tables
 from tests.odd_tables import odd_tables
 
+# The tests run thousands of tiny jobs, for which quick compilation and quick child processes matter most.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xms2g",
+    "-Djdk.lang.Process.launchMechanism=" + ("VFORK" if os.uname().sysname == "Linux" else "POSIX_SPAWN"),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which a failed task gets a second attempt, as on a cluster."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", " ".join(JAVA_OPTIONS))
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.leafNodeDefaultParallelism", "2")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -36,10 +48,24 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex[:8]}")
 
 
+@pytest.fixture
+def partitioned(spark, tmp_path):
+    """A warehouse whose fact is cut into blocks of two days, however small it is."""
+    layout = FactLayout(block_days=2, partition_from_bytes=0)
+    return Warehouse(spark, str(tmp_path / "partitioned"), f"test_{uuid.uuid4().hex[:8]}", fact_layout=layout)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every join take the way it takes when both sides are large."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
+        yield
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffles spread over all tasks, as large ones are."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -61,3 +87,8 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

@@ -2,17 +2,23 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from starload.operators.facts import to_flat_sales
+from starload.operators.silver import to_silver
 from starload.queries.inputs import TABLES
+from starload.reports.star import member_list
 from starload.schema import HEADER_NAMES, LINES, SOURCE
 from starload.sources.warehouse import Warehouse
+from starload.sources.watermarked import TableSource
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # All sales, names and files in the tests are made up.
 PLAIN_SALE = {
@@ -63,6 +69,14 @@ def sales(spark, *rows):
     return table(spark, SOURCE, rows)
 
 
+def silver(spark, *rows):
+    return to_silver(sales(spark, *rows))
+
+
+def source(warehouse: Warehouse, *rows) -> TableSource:
+    return TableSource(sales(warehouse.spark, *rows), warehouse.control)
+
+
 def feed(spark, **files):
     return table(spark, LINES, numbered(files))
 
@@ -80,6 +94,29 @@ def rows_of(result, *columns) -> Counter:
     return Counter(row[0] if len(row) == 1 else tuple(row) for row in rows)
 
 
+def gold_rows(warehouse: Warehouse, *columns) -> Counter:
+    """The stored facts with the ids and attributes that their keys point to."""
+    return rows_of(to_flat_sales(warehouse.fact.read(), warehouse.read_dimensions()), *columns)
+
+
+def members_in(warehouse: Warehouse) -> Counter:
+    return rows_of(member_list(warehouse.read_dimensions()))
+
+
+def data_files(path: str) -> set[Path]:
+    return set(Path(path.removeprefix("file:")).rglob("*.parquet"))
+
+
+def source_rows(data_dir: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/source_cars.parquet").to_pylist()
+
+
+def priced(rows: list[dict]) -> list[dict]:
+    """The sales with revenue and units above 0, each with its ``price``."""
+    proper = (row for row in rows if (row["revenue"] or 0) > 0 and (row["units_sold"] or 0) > 0)
+    return [row | {"price": row["revenue"] / row["units_sold"]} for row in proper]
+
+
 def duckdb_over(data_dir: str):
     connection = duckdb.connect()
     for name in TABLES:
@@ -87,10 +124,10 @@ def duckdb_over(data_dir: str):
     return connection
 
 
-def assert_matches_sql(result, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """Same columns, types and rows, repeats included."""
     connection = duckdb_over(data_dir)
-    actual, expected = connection.from_arrow(result.toArrow()), connection.sql(sql)
+    actual, expected = connection.from_arrow(result), connection.sql(sql)
     assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
     assert Counter(actual.fetchall()) == Counter(expected.fetchall())
 
@@ -101,7 +138,14 @@ def plan_of(result) -> str:
 
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new process would see it."""
-    return Warehouse(warehouse.spark, warehouse.root, warehouse.name)
+    return Warehouse(warehouse.spark, warehouse.root, warehouse.name, fact_layout=warehouse.fact.layout)
+
+
+def session_with(spark, values: dict[str, str]):
+    session = spark.newSession()
+    for name, value in values.items():
+        session.conf.set(name, value)
+    return session
 
 
 @contextmanager

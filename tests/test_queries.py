@@ -2,11 +2,16 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import starload.queries
-from tests.helpers import assert_matches_sql
+from tests.helpers import NO_BROADCAST, assert_matches_sql, session_with
+
+# The odd tables run with shuffled joins, so that both ways of every join are covered.
+SETTINGS_BY_TABLES = {"small_dir": {}, "odd_dir": NO_BROADCAST, "empty_dir": {}}
+QUERIES_AT_ONCE = 6
 
 
 def _queries_with_sql():
@@ -18,19 +23,22 @@ def _queries_with_sql():
                 yield pytest.param(getattr(module, name), sql, id=name)
 
 
-every_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-
-
-@every_query
-def test_on_generated_tables(spark, small_dir, query, sql):
-    assert_matches_sql(query(spark, small_dir), sql, small_dir)
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """All selected cases, started side by side: a query on small tables is mostly planning, which takes one core."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    sessions = {tables: session_with(spark, values) for tables, values in SETTINGS_BY_TABLES.items()}
+    folders = {tables: request.getfixturevalue(tables) for tables in SETTINGS_BY_TABLES}
 
+    def run(query, tables):
+        return query(sessions[tables], folders[tables]).toArrow()
 
-@every_query
-def test_on_odd_tables_with_shuffled_joins(spark, odd_dir, no_broadcast, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {(case["query"], case["tables"]): pool.submit(run, case["query"], case["tables"]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("tables", SETTINGS_BY_TABLES)
+@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+def test_query_matches_its_sql(request, running, query, sql, tables):
+    assert_matches_sql(running[query, tables].result(), sql, request.getfixturevalue(tables))

@@ -25,7 +25,7 @@ from starload.sources.database import DatabaseSource
 from starload.sources.fact_table import FactLayout
 from starload.sources.files import read_lines, read_whole_files
 from starload.sources.warehouse import Warehouse
-from starload.sources.watermarked import watermark_in
+from starload.sources.watermarked import WatermarkedSource, watermark_in
 from starload.streaming import gold, layers, totals
 from starload.streaming.batches import arriving
 
@@ -159,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--database", type=Path, help="a JSON file that describes a source database")
     fact = argparse.ArgumentParser(add_help=False)
     fact.add_argument("--rebuild-fact", action="store_true", help="keep one fact per sale instead of merging totals")
+    widths = argparse.ArgumentParser(add_help=False)
+    widths.add_argument("--check-date-ids", action="store_true", help="stop if a pending date id has the wrong width")
 
     def command(name: str, run: Callable, purpose: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose, parents=options)
@@ -171,9 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     headers = command("check-headers", _check_headers, "compare the headers of files with the column mapping", rows)
     headers.add_argument("paths", nargs="+", help="files, folders or patterns")
 
-    command("load", _load, "take the rows above the watermark through bronze, silver and gold", database, fact)
+    command("load", _load, "take the rows above the watermark through bronze, silver and gold", database, fact, widths)
     command("load-late-rows", _load_late_rows, "catch up on the rows that the watermark has missed", fact, rows)
-    command("copy-to-bronze", _copy, "only copy the rows above the watermark; follow it with 'rebuild'", database)
+    command("copy-to-bronze", _copy, "only copy the rows above the watermark; follow with 'rebuild'", database, widths)
     command("rebuild", lambda w, _: load.rebuild_from_bronze(w), "rebuild silver and the fact from all of bronze")
     command("status", _status, "count the source rows and those that wait for the next load", database, rows)
     command("reset", _reset, "empty the source table, bronze and silver, and set the watermark back", database)
@@ -212,7 +214,7 @@ def _check_headers(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> bronze.Slice:
-    return load.load_increment(warehouse, _database(warehouse, args), merge=not args.rebuild_fact)
+    return load.load_increment(warehouse, _checked_source(warehouse, args), merge=not args.rebuild_fact)
 
 
 def _load_late_rows(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -221,7 +223,7 @@ def _load_late_rows(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame
 
 
 def _copy(warehouse: Warehouse, args: argparse.Namespace) -> bronze.Slice:
-    return bronze.copy_to_bronze(warehouse, _database(warehouse, args))
+    return bronze.copy_to_bronze(warehouse, _checked_source(warehouse, args))
 
 
 def _status(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -256,6 +258,13 @@ def _watermark(warehouse: Warehouse) -> str:
     return watermark_in(warehouse.control.read())
 
 
+def _checked_source(warehouse: Warehouse, args: argparse.Namespace) -> WatermarkedSource:
+    source = _database(warehouse, args) or bronze.own_source(warehouse)
+    if args.check_date_ids:
+        bronze.require_regular_date_ids(source)
+    return source
+
+
 def _database(warehouse: Warehouse, args: argparse.Namespace) -> DatabaseSource | None:
     """The connection comes from a file so that no password shows in the list of processes."""
     return DatabaseSource(warehouse.spark, **json.loads(args.database.read_text())) if args.database else None

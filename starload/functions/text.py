@@ -1,4 +1,4 @@
-"""Text expressions that leave everything outside ASCII as it is."""
+"""Text expressions. Case changes leave everything outside ASCII as it is."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -18,6 +18,14 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def quick_to_sort(*columns: str) -> list[Column | str]:
+    """The columns led by their hash, as the keys of a window or of an aggregate that Spark has to sort for.
+
+    The groups are the same, but a hash sorts much faster than ids that all begin alike.
+    """
+    return [F.xxhash64(*columns), *columns]
+
+
 def _is_ascii(text: Column) -> Column:
     """ASCII text can take Spark's byte-wise case change, which is several times faster than ``translate``."""
     return F.octet_length(text) == F.length(text)

@@ -33,9 +33,9 @@ def identity_groups(sales: DataFrame, dealers: DataFrame) -> DataFrame:
 def merge_proposals(sales: DataFrame, dealers: DataFrame) -> DataFrame:
     """One row per dealer id that should be merged into another, for a person to confirm.
 
-    Two ids are linked if they differ only in case, spaces and punctuation, or if both the ids and
-    two of their names are at most one typing error apart. Of a linked group, the id with the most
-    sales survives. ``evidence`` is ``same_id`` or ``similar_id_and_name``, the weaker of the two.
+    Two ids are linked if they differ only in case, spaces and punctuation, or if two of their names
+    are at most one typing error apart and the ids are too, or carry neighbouring numbers. Of a linked group,
+    the id with the most sales survives. ``evidence`` is ``same_id`` or ``similar_id_and_name``, which is weaker.
     Names are those used most, and keys the lowest stored ones, null for an id not in the dimension.
     """
     forms = {"id_form": _comparable(F.col("dealer_id")), "name_form": _comparable(F.col("dealer_name"))}
@@ -98,7 +98,7 @@ def _likeness_tokens(spellings: DataFrame) -> DataFrame:
 
     uses = named.select("dealer_id", "id_form", "name").distinct()
     by_name = union_all([uses.withColumn("name_variant", F.col("name")), lookup(uses, near_names, ["name"], "inner")])
-    by_name_and_id = _with_variants(by_name, "id_form", "id_variant")
+    by_name_and_id = union_all([_with_variants(by_name, "id_form", "id_variant"), _with_id_numbers(by_name)])
     return union_all(
         [
             spellings.select("dealer_id", F.col("id_form").alias("token")),
@@ -114,3 +114,9 @@ def _with_variants(rows: DataFrame, text: str, variant: str) -> DataFrame:
     gaps = rows.repartition(shuffle_tasks(rows)).withColumn("gap", F.explode(F.sequence(F.lit(0), last)))
     shortened = F.expr(f"concat(left({text}, gap - 1), substr({text}, gap + 1))")
     return gaps.withColumn(variant, F.xxhash64(shortened)).drop("gap")
+
+
+def _with_id_numbers(rows: DataFrame) -> DataFrame:
+    """One row for the number that an id ends in and one for the next, so that neighbours share an ``id_variant``."""
+    number = null_if_empty(F.regexp_extract("id_form", r"[0-9]{1,18}\z", 0)).cast("bigint")
+    return rows.where(number.isNotNull()).withColumn("id_variant", F.explode(F.array(number, number + 1)))

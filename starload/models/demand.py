@@ -8,7 +8,7 @@ monthly totals, at most ``HISTORY_MONTHS`` numbers, are collected.
 import datetime
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.constants import number_array
@@ -18,6 +18,9 @@ from starload.scratch import materialize
 
 HISTORY_MONTHS = 48
 SHARE_HALF_LIFE_MONTHS = 4
+# A fleet order or a flood of repeated rows does not recur. A month is learned from up to this multiple of its peers.
+SPIKE_FACTOR = 3
+PEER_MONTHS = 6
 # Keeps trend and season near zero where the history is too short to tell them.
 RIDGE_PENALTY = 0.1
 
@@ -36,7 +39,7 @@ def forecast_units(sales: DataFrame, cutoff: datetime.date, months: int = 6) ->
         .groupBy("model_category", ahead)
         .agg(F.coalesce(F.sum("units_sold"), F.lit(0)).alias("units"))
     )
-    history = monthly.where("ahead < 0")
+    history = _without_spikes(monthly.where("ahead < 0"))
     market = _market_history(history)
     market_ahead = number_array(_extend(market, months).tolist(), "double")
 
@@ -49,6 +52,12 @@ def forecast_units(sales: DataFrame, cutoff: datetime.date, months: int = 6) ->
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    peers = Window.partitionBy("model_category").orderBy("ahead").rangeBetween(-PEER_MONTHS, PEER_MONTHS)
+    usual = F.greatest(F.percentile("units", 0.5).over(peers), F.lit(1))
+    return history.withColumn("units", F.least("units", usual * SPIKE_FACTOR))
+
+
 def _market_history(history: DataFrame) -> np.ndarray:
     """The units of all categories in each of the last months before the cutoff, oldest first."""
     totals = history.where(F.col("ahead") >= -HISTORY_MONTHS).groupBy("ahead").agg(F.sum("units").alias("units"))

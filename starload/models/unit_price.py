@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.sales import has_price, model_category, revenue_per_unit
-from starload.operators.joins import lookup, union_all
+from starload.operators.joins import lookup, lookup_each, union_all
 from starload.scratch import materialize
 from starload.sources.tables import VersionedTable
 from starload.sources.warehouse import Warehouse
@@ -37,8 +37,9 @@ def fit_price_model(sales: DataFrame) -> DataFrame:
     """Learn the model from the sales that have a price. Without any, the model has no rows."""
     priced = sales.where(has_price()).withColumn("steps", F.floor(F.ln(revenue_per_unit()) * STEPS_PER_LOG_UNIT + 0.5))
     levels = materialize(_levels(priced))
+    model_levels = _effects(levels, "model", "model_id")
     residuals = (
-        _with_effect(priced.select("model_id", "dealer_id", "date_id", "steps"), levels, "model", F.col("model_id"))
+        lookup(priced.select("model_id", "dealer_id", "date_id", "steps"), model_levels, ["model_id"])
         .withColumn("residual", F.expr("steps - model_effect"))
         .where(F.abs("residual") <= math.log(MISTYPED_BEYOND_FACTOR) * STEPS_PER_LOG_UNIT)
     )
@@ -54,9 +55,11 @@ def predict_prices(sales: DataFrame, model: DataFrame) -> DataFrame:
     if "all" not in overall:
         return sales.withColumn("predicted_price", F.lit(None).cast("double")).limit(0)
 
-    scored = _with_effect(sales, model, "dealer", F.col("dealer_id"))
-    for term, member in _level_members().items():
-        scored = _with_effect(scored, levels, term, member)
+    members = {"dealer": F.col("dealer_id")} | _level_members()
+    scored = lookup_each(
+        sales.withColumns({f"{term}_member": member for term, member in members.items()}),
+        {f"{term}_member": _effects(model if term == "dealer" else levels, term, f"{term}_member") for term in members},
+    )
     level = F.coalesce(*(f"{term}_effect" for term in _level_members()), F.lit(overall["all"]))
     log_price = level + F.coalesce("dealer_effect", F.lit(0.0)) + overall.get("drift", 0.0)
     return scored.select(*sales.columns, F.exp(log_price).alias("predicted_price"))
@@ -77,10 +80,9 @@ def _levels(priced: DataFrame) -> DataFrame:
     return histograms.groupBy("term", "member").agg(F.expr("percentile(steps, 0.5, sales) AS effect"))
 
 
-def _with_effect(rows: DataFrame, model: DataFrame, term: str, member: Column) -> DataFrame:
-    """Add ``<term>_effect``, null for a member that the model has not seen."""
-    effects = model.where(F.col("term") == term).selectExpr("member", f"effect AS {term}_effect")
-    return lookup(rows.withColumn("member", member), effects, ["member"]).drop("member")
+def _effects(model: DataFrame, term: str, member: str) -> DataFrame:
+    """One term of the model, as the columns ``<member>`` and ``<term>_effect``."""
+    return model.where(F.col("term") == term).selectExpr(f"member AS {member}", f"effect AS {term}_effect")
 
 
 def _dealer_effects(residuals: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.text import quick_to_sort
 from starload.operators.joins import lookup, union_all
 from starload.operators.ranking import with_row_numbers
 from starload.schema import DIMENSIONS, UNKNOWN_KEY, Dimension
@@ -17,8 +18,7 @@ def latest_names(sales: DataFrame, dimension: Dimension) -> DataFrame:
     """
     newest = F.max(F.struct("date_id", dimension.attribute)).alias("newest")
     identified = sales.where(F.isnotnull(dimension.id))
-    # Spark sorts for this aggregate, and sorts a hash much faster than ids that all begin alike.
-    return identified.groupBy(F.xxhash64(dimension.id), dimension.id).agg(newest).select(dimension.id, "newest.*")
+    return identified.groupBy(*quick_to_sort(dimension.id)).agg(newest).select(dimension.id, "newest.*")
 
 
 def source_members(silver: DataFrame, dimension: Dimension) -> DataFrame:
@@ -30,7 +30,7 @@ def source_members(silver: DataFrame, dimension: Dimension) -> DataFrame:
 
 def new_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     """The members whose id no stored row has."""
-    return members.join(stored.select(dimension.id).distinct(), dimension.id, "left_anti")
+    return _flag_known(stored, members, dimension).where("known IS NULL").drop("known")
 
 
 def match_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -50,16 +50,15 @@ def with_keys(members: DataFrame, dimension: Dimension, after: int) -> DataFrame
     return with_row_numbers(members, [dimension.id], dimension.key, after)
 
 
-def upsert_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+def upsert_members(stored: DataFrame, members: DataFrame, dimension: Dimension, reserved: int = 0) -> DataFrame:
     """The dimension after a Type 1 upsert.
 
     Known ids take the incoming attribute, even a null one, and keep their keys and any further
-    columns. New ids get the positive keys that follow the stored ones. No stored row is removed.
+    columns. New ids get the keys that follow both the stored ones and ``reserved``. No stored row is removed.
     """
-    stored_ids = stored.selectExpr(dimension.id, "true AS known").distinct()
-    flagged = members.join(stored_ids, dimension.id, "left")
+    flagged = _flag_known(stored, members, dimension)
     # Numbering stores the members, so updates and inserts share one pass over the sales. New ones sort first.
-    last_key = max(greatest_key(stored, dimension), 0)
+    last_key = max(greatest_key(stored, dimension), reserved)
     numbered = with_row_numbers(flagged, ["known", dimension.id], dimension.key, after=last_key)
     if dimension.attribute:
         value = F.expr(f"IF(incoming IS NULL, {dimension.attribute}, incoming.{dimension.attribute})")
@@ -117,3 +116,8 @@ def stacked_members(silver: DataFrame, *carried: str, dimensions: Iterable[Dimen
     """One row per sale and dimension, so that one pass serves all: its label, ``member_value`` and carried columns."""
     members = [F.struct(*member_label(d), member_value(d).alias("member_value")) for d in dimensions]
     return silver.select(F.inline(F.array(*members)), *carried)
+
+
+def _flag_known(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add ``known``, null for a new id. An anti-join would be moved below the aggregate, onto the skewed sales."""
+    return members.join(stored.selectExpr(dimension.id, "true AS known").distinct(), dimension.id, "left")

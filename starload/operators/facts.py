@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import revenue_per_unit, summed_measures
 from starload.operators.dimensions import lowest_keys
-from starload.operators.joins import lookup, union_all
+from starload.operators.joins import lookup, lookup_each, union_all
 from starload.operators.sizing import estimated_bytes
 from starload.schema import DATE, DIMENSIONS, FACT, FACT_KEYS, FLAT_SALE, IDS, MEASURES, UNKNOWN_KEY, Dimension
 from starload.scratch import materialize
@@ -17,11 +17,9 @@ Dimensions = Mapping[Dimension, DataFrame]
 
 def attach_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the surrogate key of each given dimension, null for a null or unknown id. No row is lost or doubled."""
-    keyed = sales
     # Small dimensions come first, so that the shuffles for the large ones carry keys instead of their longer ids.
-    for dimension, stored in sorted(dimensions.items(), key=lambda item: estimated_bytes(item[1])):
-        keyed = lookup(keyed, lowest_keys(stored, dimension), [dimension.id], keys_from=sales)
-    return keyed
+    by_size = sorted(dimensions, key=lambda dimension: estimated_bytes(dimensions[dimension]))
+    return lookup_each(sales, {dimension.id: lowest_keys(dimensions[dimension], dimension) for dimension in by_size})
 
 
 def date_keys_of(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -31,10 +29,7 @@ def date_keys_of(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def attach_members(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the id and attribute that each key points to, null for a key that is null or leads nowhere."""
-    described = facts
-    for dimension, stored in dimensions.items():
-        described = lookup(described, stored.select(*dimension.schema), [dimension.key], keys_from=facts)
-    return described
+    return lookup_each(facts, {d.key: stored.select(*d.schema) for d, stored in dimensions.items()})
 
 
 def to_facts(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -131,13 +126,14 @@ def held_back(keyed_sales: DataFrame, changes: DataFrame) -> DataFrame:
 
 def remap_keys(facts: DataFrame, key_map: DataFrame) -> DataFrame:
     """Replace each ``removed_key`` of a ``dimension`` by its ``surviving_key``, counting them in ``changed_keys``."""
-    remapped = facts.withColumn("changed_keys", F.lit(0))
-    for dimension in DIMENSIONS:
-        own = key_map.where(f"dimension = '{dimension.name}'")
-        moves = own.selectExpr(f"removed_key AS {dimension.key}", "struct(surviving_key) AS move")
-        replaced = {
-            dimension.key: F.expr(f"IF(move IS NULL, {dimension.key}, move.surviving_key)"),
-            "changed_keys": F.expr("changed_keys + int(move IS NOT NULL)"),
-        }
-        remapped = lookup(remapped, moves, [dimension.key], keys_from=facts).withColumns(replaced).drop("move")
-    return remapped
+    moves = {
+        d.key: key_map.where(f"dimension = '{d.name}'").selectExpr(
+            f"removed_key AS {d.key}", f"struct(surviving_key) AS move_{d.key}"
+        )
+        for d in DIMENSIONS
+    }
+    return lookup_each(facts, moves).selectExpr(
+        *MEASURES,
+        *(f"IF(move_{key} IS NULL, {key}, move_{key}.surviving_key) AS {key}" for key in FACT_KEYS),
+        " + ".join(f"int(move_{key} IS NOT NULL)" for key in FACT_KEYS) + " AS changed_keys",
+    )

@@ -7,9 +7,8 @@ from starload.operators.parsing import is_data_line
 
 LINES_PER_BLOCK = 65_536
 
-# A SHA-256 digest is combined in four parts of 15 hexadecimal digits, each of which fits a bigint.
-_DIGEST_PARTS = 4
-_PART_DIGITS = 15
+# One 64-bit hash per seed. With three, no two different files will meet by chance.
+_SEEDS = (1, 2, 3)
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
@@ -18,14 +17,10 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     Each whole line is hashed together with its place, and the hashes are combined by XOR. That can
     happen in any order, so a file of any size is reduced where its lines are read.
     """
-    hashed = _with_places(lines).withColumn("digest", F.sha2(F.concat_ws(":", "place", "line_text"), 256))
-    parts = [
-        F.conv(F.substring("digest", 1 + part * _PART_DIGITS, _PART_DIGITS), 16, 10).cast("bigint")
-        for part in range(_DIGEST_PARTS)
-    ]
-    return hashed.groupBy("file_name").agg(
-        F.count_if(is_data_line()).alias("data_lines"),
-        F.concat_ws("-", F.count("*"), *(F.hex(F.bit_xor(part)) for part in parts)).alias("fingerprint"),
+    parts = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "place", "line_text"))) for seed in _SEEDS]
+    per_file = _with_places(lines).groupBy("file_name")
+    return per_file.agg(
+        F.count_if(is_data_line()).alias("data_lines"), F.concat_ws("-", F.count("*"), *parts).alias("fingerprint")
     )
 
 

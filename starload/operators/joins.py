@@ -1,17 +1,21 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key, or the copies of one row, hold a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.constants import is_among
-from starload.operators.sizing import estimated_bytes, fits_broadcast, shuffle_tasks
+from starload.functions.text import quick_to_sort
+from starload.operators.sizing import estimated_bytes, fits_broadcast, fits_shuffled_hash, is_plain_scan, shuffle_tasks
 
 # A key counts as hot from a quarter of one task's fair share of the rows, but not below this share of all.
 # At most 1 / LEAST_HOT_SHARE keys can be hot; milder skew is left to adaptive execution.
 LEAST_HOT_SHARE = 0.001
+# Hot keys are cut into pieces so small that this many make up one task's fair share.
+PIECES_PER_TASK = 8
 
 # Hot keys are looked for in a sample of about this size, and of no smaller share in case the size is misjudged.
 # The sample decides only how rows are spread over tasks; every row is joined.
@@ -20,6 +24,7 @@ LEAST_SAMPLE_SHARE = 0.0001
 
 MOST_LISTED_VALUES = 10_000
 
+_SERIAL = "_serial"
 _SALT = "_salt"
 
 
@@ -29,33 +34,25 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    *,
-    nulls_match: bool = False,
-    keys_from: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that holds few rows per key.
 
     A table within the session's broadcast threshold is left for Spark to broadcast. Beyond it the
-    join is shuffled, with the rows of hot keys spread over all tasks and their table rows copied to each.
+    join is shuffled, with the rows of hot keys spread over many tasks and their table rows copied to each.
+    While a task's share of the table fits in memory it is hashed, which saves sorting the rows.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Finding the hot keys costs one pass
-    over the key columns; ``keys_from`` names a cheaper DataFrame with the same keys to make it on.
+    over the key columns, so ``rows`` should be cheap to compute again.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    if not fits_broadcast(table):
-        hot_hashes = _hot_hashes(rows if keys_from is None else keys_from, on)
-        if hot_hashes:
-            rows, table = _salted(rows, table, on, hot_hashes)
-            on = [*on, _SALT]
-    partner = {column: f"_partner_{column}" for column in on}
-    equals = "<=>" if nulls_match else "="
-    condition = F.expr(" AND ".join(f"{column} {equals} {partner[column]}" for column in on))
-    return rows.join(table.withColumnsRenamed(partner), condition, how).drop(_SALT, *partner.values())
+    return _join_in_turn(rows, {tuple(on): table}, how, "<=>" if nulls_match else "=")
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A left ``lookup`` in each table in turn, on the column that it is listed under. No join runs twice."""
+    return _join_in_turn(rows, {(column,): table for column, table in tables.items()}, "left", "=")
 
 
 def replace_by_key(stored: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,28 +72,54 @@ def value_filters(rows: DataFrame) -> list[Column]:
     return [is_among(column, {row[column] for row in listed}) for column in rows.columns]
 
 
+def _join_in_turn(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], how: str, equals: str) -> DataFrame:
+    shuffled = {on: _hot_shares(rows, on) for on, table in tables.items() if not fits_broadcast(table)}
+    joined = _with_serials(rows) if any(shuffled.values()) else rows
+    for on, table in tables.items():
+        partners, columns = table, on
+        if shuffled.get(on):
+            joined, partners = _salted(joined, table, on, shuffled[on])
+            columns = (*on, _SALT)
+        if on in shuffled and fits_shuffled_hash(table):
+            partners = partners.hint("shuffle_hash")
+        renamed = {column: f"_partner_{column}" for column in columns}
+        condition = F.expr(" AND ".join(f"{column} {equals} {renamed[column]}" for column in columns))
+        joined = joined.join(partners.withColumnsRenamed(renamed), condition, how).drop(_SALT, *renamed.values())
+    return joined.drop(_SERIAL)
+
+
 def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(on)})"
 
 
-def _hot_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys. A null key is counted like any other."""
+def _hot_shares(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
+    """The hash of each hot key, with its share of the rows. A null key is counted like any other."""
     hot_share = max(0.25 / shuffle_tasks(rows), LEAST_HOT_SHARE)
     hashes = rows.selectExpr(f"{_key_hash(on)} AS key_hash")
     sample_share = max(SAMPLE_BYTES / max(estimated_bytes(hashes), SAMPLE_BYTES), LEAST_SAMPLE_SHARE)
     with_total = hashes.sample(sample_share, seed=0).rollup("key_hash").count()
     counts = dict(with_total.orderBy(F.desc("count")).take(int(1 / hot_share) + 1))
     total = counts.pop(None, 0)
-    return [key_hash for key_hash, count in counts.items() if count >= hot_share * total]
+    return {key_hash: count / total for key_hash, count in counts.items() if count >= hot_share * total}
+
+
+def _with_serials(rows: DataFrame) -> DataFrame:
+    """Number the rows, so that even copies of one row can be sent to different tasks.
+
+    A task that is run again must send every row the same way, or rows would be lost and doubled.
+    Files are always read in the same order; rows that have been shuffled are not, and are sorted first.
+    """
+    ordered = rows if is_plain_scan(rows) else rows.sortWithinPartitions(*quick_to_sort(*rows.columns))
+    return ordered.withColumn(_SERIAL, F.monotonically_increasing_id())
 
 
-def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str], hot_hashes: list[int]) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot_shares: Mapping[int, float]
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one of several salts, and copy the key's table rows for every salt."""
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise ValueError(f"The join columns {list(on)} must have the same types on both sides.")
-    tasks = shuffle_tasks(rows)
-    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{key_hash}L' for key_hash in hot_hashes)})"
-    # The salt does not depend on row order, so a task that is run again sends every row the same way.
-    # The partition id is what spreads rows that are copies of each other.
-    one_salt = F.expr(f"IF({is_hot}, pmod(hash(spark_partition_id(), struct(*)), {tasks}), 0)")
-    every_salt = F.expr(f"explode(sequence(0, IF({is_hot}, {tasks - 1}, 0)))")
+    salts = math.ceil(max(hot_shares.values()) * shuffle_tasks(rows) * PIECES_PER_TASK)
+    pieces = F.when(is_among(_key_hash(on), hot_shares), salts).otherwise(1)
+    one_salt, every_salt = F.pmod(F.hash(_SERIAL), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
     return rows.withColumn(_SALT, one_salt), table.withColumn(_SALT, every_salt)

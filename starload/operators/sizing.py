@@ -1,11 +1,20 @@
-"""How large a DataFrame is, from the statistics that Spark plans with and without running it."""
+"""What Spark's plan says about a DataFrame before it runs, above all its size.
 
+PySpark has no public call for this, so it is the one module that asks the plan in the JVM.
+"""
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 
 # Between these sizes an input is worth several tasks, but may lie in fewer Parquet row groups than there are cores.
 LEAST_SPREAD_BYTES = 2**19
 MOST_SPREAD_BYTES_PER_CORE = 2**24
 
+# A hash table cannot spill. Sizes are those of compressed files, so this is about 100 MB of memory.
+MOST_HASHED_BYTES_PER_TASK = 2**23
+
+_SCAN_STEPS = frozenset({"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"})
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -14,13 +23,12 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the result's size. It is close for stored rows and far too high after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _bytes(rows._jdf.queryExecution().optimizedPlan())
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The summed size of the tables that the rows are computed from."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+    return sum(map(_bytes, _listed(rows._jdf.queryExecution().analyzed().collectLeaves())))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -29,9 +37,33 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= threshold
 
 
+def fits_shuffled_hash(table: DataFrame) -> bool:
+    """Whether each shuffle task can hold its share of an evenly spread table in memory."""
+    return estimated_bytes(table) <= shuffle_tasks(table) * MOST_HASHED_BYTES_PER_TASK
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files or constants, and so in the same order each time."""
+    waiting = [rows._jdf.queryExecution().optimizedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() not in _SCAN_STEPS:
+            return False
+        waiting += _listed(step.children())
+    return True
+
+
 def spread_if_small(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Give every core a share of a small input, ahead of costly work per row. A large input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if LEAST_SPREAD_BYTES <= input_bytes(rows) <= cores * MOST_SPREAD_BYTES_PER_CORE:
         return rows.repartition(cores, *by)
     return rows
+
+
+def _bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _listed(plans: JavaObject) -> list[JavaObject]:
+    return [plans.apply(number) for number in range(plans.size())]

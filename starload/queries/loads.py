@@ -54,7 +54,7 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GOLD_INCREMENTAL_LOAD_SQL = f"""
-WITH {silver_of(f"source_cars WHERE date_id > {WATERMARK}")}, {all_upserted()}, {keyed_by("new_")},
+WITH {silver_of(f"source_cars WHERE date_id > {WATERMARK}")}, {all_upserted(with_facts=True)}, {keyed_by("new_")},
 totals AS (SELECT {KEY_LIST}, {SUMS} FROM keyed GROUP BY {KEY_LIST}),
 facts AS (
     FROM totals

@@ -78,10 +78,14 @@ def members_of(dimension: Dimension) -> str:
         ORDER BY date_id DESC NULLS LAST, {dimension.member_columns[-1]} DESC NULLS LAST) = 1)"""
 
 
-def upserted(dimension: Dimension, stored: bool = True) -> str:
-    """``new_<table>``: the stored dimension, or an empty one, after the members of ``silver`` were upserted."""
+def upserted(dimension: Dimension, stored: bool = True, with_facts: bool = False) -> str:
+    """``new_<table>``: the stored dimension, or an empty one, after the members of ``silver`` were upserted.
+
+    ``with_facts`` says that new keys must also lie above those in the stored fact.
+    """
     key, member_id, value = dimension.key, dimension.id, dimension.attribute
     target = dimension.table if stored else f"(FROM {dimension.table} LIMIT 0)"
+    used_keys = f"(SELECT {key} FROM {target} UNION ALL SELECT {key} FROM factsales)" if with_facts else target
     new_value = f"CASE WHEN m.{member_id} IS NULL THEN d.{value} ELSE m.{value} END AS {value}," if value else ""
     changed = f"m.{member_id} IS NOT NULL AND m.{value} IS DISTINCT FROM d.{value}" if value else "false"
     return f"""{members_of(dimension)},
@@ -90,13 +94,14 @@ new_{dimension.table} AS (
         CASE WHEN {changed} THEN 'updated' ELSE 'unchanged' END AS outcome
     FROM {target} d LEFT JOIN {dimension.name}_members m ON m.{member_id} = d.{member_id}
     UNION ALL
-    SELECT m.*, (SELECT greatest(max({key}), 0) FROM {target}) + row_number() OVER (ORDER BY m.{member_id}),
+    SELECT m.*, (SELECT greatest(max({key}), 0) FROM {used_keys}) + row_number() OVER (ORDER BY m.{member_id}),
         NULL, 'inserted'
     FROM {dimension.name}_members m ANTI JOIN {target} d ON m.{member_id} = d.{member_id})"""
 
 
-def all_upserted(stored: bool = True) -> str:
-    return ",\n".join(upserted(dimension, stored) for dimension in DIMENSIONS)
+def all_upserted(stored: bool = True, with_facts: bool = False) -> str:
+    """``upserted`` for all four dimensions."""
+    return ",\n".join(upserted(dimension, stored, with_facts) for dimension in DIMENSIONS)
 
 
 def keyed_by(prefix: str = "") -> str:

@@ -155,11 +155,10 @@ def source_fact_differences(sales: DataFrame, facts: DataFrame, dimensions: Dime
     A watermark sees only rows added above it. This finds the late inserts, updates and deletes below it.
     """
     is_loaded = F.col("date_id") <= watermark
-    dated_facts = attach_members(facts.select(*FACT_KEYS, "revenue", "units_sold"), {DATE: dimensions[DATE]})
-    sides = {
-        "source": sales.where(is_loaded),
-        "gold": attach_members(dated_facts.where(is_loaded), {d: dimensions[d] for d in (MODEL, BRANCH, DEALER)}),
-    }
+    # The date comes first, so that later facts drop out before the large dimensions are joined.
+    date_first = {dimension: dimensions[dimension] for dimension in (DATE, BRANCH, DEALER, MODEL)}
+    described = attach_members(facts.select(*FACT_KEYS, "revenue", "units_sold"), date_first)
+    sides = {"source": sales.where(is_loaded), "gold": described.where(is_loaded)}
     figures = {"rows": F.lit(1), "revenue": F.col("revenue"), "units": F.col("units_sold")}
     both = union_all(
         rows.select(*IDS, *(value.alias(f"{side}_{figure}") for figure, value in figures.items()))

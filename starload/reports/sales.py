@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.sales import has_price, month_number, revenue_per_unit
+from starload.functions.text import quick_to_sort
 from starload.operators.joins import lookup
 from starload.operators.median import group_medians
 from starload.operators.silver import dated, to_silver
@@ -44,12 +45,17 @@ def rolling_dealer_revenue(sales: DataFrame) -> DataFrame:
     Sales are summed per day first, so even the largest dealer brings only a calendar of rows to the window.
     """
     daily = dated(sales.where(F.isnotnull("dealer_id"))).groupBy("dealer_id", "sale_date").agg(_sum_or_zero("revenue"))
-    by_day = Window.partitionBy("dealer_id").orderBy("day")
-    trailing = by_day.rangeBetween(1 - ROLLING_DAYS, 0)
+    by_day = Window.partitionBy(*quick_to_sort("dealer_id")).orderBy("day")
+
+    def trailing(total: Column) -> Column:
+        """Two running totals take one step per row, whereas a sliding frame is added up anew for each."""
+        so_far, expired = (total.over(by_day.rangeBetween(Window.unboundedPreceding, -d)) for d in (0, ROLLING_DAYS))
+        return so_far - F.coalesce(expired, F.lit(0))
+
     return daily.withColumn("day", F.unix_date("sale_date")).select(
         *daily.columns,
-        F.sum("revenue").over(trailing).alias("revenue_90d"),
-        F.count("*").over(trailing).cast("int").alias("active_days_90d"),
+        trailing(F.sum("revenue")).alias("revenue_90d"),
+        trailing(F.count("*")).cast("int").alias("active_days_90d"),
         (F.col("day") - F.lag("day").over(by_day)).alias("days_since_previous"),
     )
 

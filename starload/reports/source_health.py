@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from starload.operators.joins import lookup, union_all
 from starload.operators.parsing import is_data_line
-from starload.schema import IDS, INITIAL_WATERMARK, NUMBER_COLUMNS, TEXT_COLUMNS
+from starload.schema import DATE_ID_WIDTH, IDS, INITIAL_WATERMARK, NUMBER_COLUMNS, TEXT_COLUMNS
 from starload.scratch import materialize
 
-DATE_ID_WIDTH = len(INITIAL_WATERMARK)
-
 
 def source_status(sales_per_day: DataFrame, watermark: str) -> DataFrame:
     """One row: the size and date range of a source, and how its rows stand to the watermark."""

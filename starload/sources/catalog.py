@@ -1,5 +1,6 @@
 """Catalog names for Parquet folders, so that the warehouse can be queried with plain SQL."""
 
+import threading
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ class Layer:
     """A catalog schema and the folder that holds its tables.
 
     It remembers what it has registered, so that reading a table costs no question to the metastore.
+    Jobs that run side by side may share it.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str):
@@ -25,6 +27,7 @@ class Layer:
         self.path = path
         self._created = False
         self._entries: dict[str, _Entry] = {}
+        self._lock = threading.Lock()
 
     def create(self) -> None:
         """Create the schema if it is missing."""
@@ -34,7 +37,8 @@ class Layer:
 
     def location_of(self, table: str) -> str | None:
         """The path that a table name points to; ``None`` if the name is unknown."""
-        entry = self._entry(table)
+        with self._lock:
+            entry = self._entry(table)
         return entry.location if entry else None
 
     def register(self, table: str, location: str, schema: Schema) -> None:
@@ -42,25 +46,30 @@ class Layer:
 
         While its columns stay the same, the table is moved in one catalog step and never goes missing.
         """
-        name, old, new = f"{self.name}.{table}", self._entry(table), _Entry(location, ddl(schema))
+        with self._lock:
+            self._replace(table, _Entry(location, ddl(schema)))
+
+    def forget(self, table: str) -> None:
+        """Ask the metastore again next time, because another job may have moved the table."""
+        with self._lock:
+            self._entries.pop(table, None)
+
+    def _replace(self, table: str, new: _Entry) -> None:
+        name, old = f"{self.name}.{table}", self._entry(table)
         if old == new:
             self.spark.catalog.refreshTable(name)
         elif old and old.columns == new.columns:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(new.location)}")
         else:
             self.create()
             if old:
                 self.spark.sql(f"DROP TABLE {name}")
             self.spark.sql(
                 f"CREATE TABLE {name} ({new.columns}) USING parquet"
-                f" OPTIONS (recursiveFileLookup 'true') LOCATION {_literal(location)}"
+                f" OPTIONS (recursiveFileLookup 'true') LOCATION {_literal(new.location)}"
             )
         self._entries[table] = new
 
-    def forget(self, table: str) -> None:
-        """Ask the metastore again next time, because another job may have moved the table."""
-        self._entries.pop(table, None)
-
     def _entry(self, table: str) -> _Entry | None:
         name = f"{self.name}.{table}"
         if table not in self._entries and self.spark.catalog.tableExists(name):

@@ -87,7 +87,7 @@ def stream_gold(warehouse: Warehouse, sales: DataFrame) -> None:
     def load(batch: DataFrame, name: str) -> None:
         load_gold_batch(warehouse, materialize(batch, warehouse.spark), name)
 
-    drain(warehouse, "gold", to_silver(sales).select(*FLAT_SALE), load)
+    drain(warehouse, "gold", to_silver(sales).select(*FLAT_SALE).drop("revenue_per_unit"), load)
 
 
 def load_gold_batch(warehouse: Warehouse, silver: DataFrame, name: str) -> None:

@@ -43,7 +43,7 @@ def odd_tables() -> dict[str, list]:
         for _ in range(90)
     ]
     sales += [row | {"load_no": 7} for row in sales[::15]] + [sale(date_id="DT00004", load_no=2)] * 190
-    keys = [[5, 5, 6, 2**40, -1, 77, None], [-3, 1, 2, 3, 4, None], [1, 2, 3, 9, None], [1, 2, 3, 500, 501, 8, None]]
+    keys = [[5, 5, 6, 2**40, -1, 77, None], [-3, 1, 2, 3, 4, 5, None], [1, 2, 3, 9, None], [1, 2, 3, 500, 501, 8, None]]
     fact_choices = [CHOICES["revenue"], CHOICES["units_sold"], [0.1, None], *keys]
     facts = [tuple(map(draw.choice, fact_choices)) for _ in range(600)]
     dealers = [(5, "D1", " x "), (2**40, "D1", "Twin"), (6, None, None), (-1, "D2", "North"), (7, "D8", "TWIN")]

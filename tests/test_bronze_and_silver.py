@@ -4,7 +4,14 @@ from collections import Counter
 
 import pytest
 
-from starload.plans.bronze import copy_to_bronze, own_source, reset, take_inventory, write_slice
+from starload.plans.bronze import (
+    copy_to_bronze,
+    own_source,
+    require_regular_date_ids,
+    reset,
+    take_inventory,
+    write_slice,
+)
 from starload.plans.ingest import append_sales
 from starload.plans.silver import query_silver_files, rebuild_silver, refresh_slice
 from starload.queries.bronze import bronze_file_inventory
@@ -38,6 +45,12 @@ def test_the_copy_moves_only_its_own_watermark_and_a_second_run_writes_nothing(s
     assert data_files(warehouse.root) == files
 
 
+def test_only_pending_date_ids_of_the_wrong_width_are_refused(warehouse):
+    require_regular_date_ids(source(warehouse, *on_days(1), sale(date_id=""), sale(date_id=None)))
+    with pytest.raises(ValueError, match="DT100000"):
+        require_regular_date_ids(source(warehouse, *on_days(99_999, 100_000)))
+
+
 def test_a_failed_copy_leaves_the_watermark(warehouse):
     arrived = source(warehouse, *on_days(1))
     with stopping(SlicedFolder, "replace_slice"):

@@ -7,7 +7,8 @@ from starload.plans.dimensions import (
     load_dimensions,
     rebuild_name_history,
 )
-from starload.schema import BRANCH, DATE, DIMENSIONS, MODEL, UNKNOWN_KEY
+from starload.schema import BRANCH, DATE, DIMENSIONS, FACT, FACT_TABLE, MODEL, UNKNOWN_KEY
+from starload.sources.warehouse import Warehouse
 from tests.helpers import members_in, rows_of, sale, sales, silver, table
 
 
@@ -37,6 +38,16 @@ def test_an_upsert_overwrites_inserts_and_leaves_alone(spark, warehouse):
     ]
 
 
+def test_a_new_member_never_gets_the_key_of_an_orphaned_fact(spark, warehouse, tmp_path):
+    orphans = [(100, 1, 100.0, 1, branch_key, 1, 1) for branch_key in (2, 2**63 - 1)]
+    table(spark, FACT, orphans).write.parquet(str(tmp_path / "old_fact"))
+    inheriting = Warehouse(spark, warehouse.root, warehouse.name, {FACT_TABLE: str(tmp_path / "old_fact")})
+    inheriting.dimension(BRANCH).publish(table(spark, BRANCH.schema, [(1, "B1", "North")]))
+
+    upsert_branches(inheriting, sale())
+    assert upsert_branches(warehouse, sale(branch_id="B2")) == [(1, "B1", "North"), (3, "B2", "North")]
+
+
 def test_the_newest_sale_names_the_member_and_ties_go_to_the_greatest_name(warehouse):
     names = [(None, "Z"), ("DT00001", "Y"), ("DT00002", None), ("DT00002", "A"), ("DT00002", "B")]
     rows = [sale(date_id=date_id, branch_name=name) for date_id, name in names]

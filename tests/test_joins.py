@@ -1,10 +1,12 @@
 """Lookups give the rows of a plain join, and no task gets all of a hot key."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from starload.operators import joins, sizing
-from starload.operators.joins import lookup, replace_by_key, value_filters
+from starload.operators.joins import lookup, lookup_each, replace_by_key, value_filters
 from tests.helpers import plan_of, rows_of, table
 
 KEYED = {"key": "bigint", "value": "string"}
@@ -13,8 +15,8 @@ ROWS = 6_000
 
 @pytest.fixture
 def skewed(spark):
-    """A third of the rows are copies of one row, and another third have no key."""
-    return spark.range(0, ROWS, 1, 8).selectExpr(
+    """One split, in which a third of the rows are copies of one row and another third have no key."""
+    return spark.range(0, ROWS, 1, 1).selectExpr(
         "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key", "IF(id % 3 = 0, 0, id) AS payload"
     )
 
@@ -32,16 +34,28 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(no_broadcast, skewed, pa
     assert rows_of(lookup(skewed, partners, ["key"], how, nulls_match=nulls_match)) == rows_of(plain)
 
 
-def test_hot_keys_are_spread_over_the_tasks(no_broadcast, many_tasks, skewed, partners):
-    per_task = rows_of(lookup(skewed, partners, ["key"]), F.spark_partition_id())
+@pytest.mark.parametrize("shuffled_before", [False, True])
+def test_hot_keys_and_copies_are_spread_over_the_tasks(no_broadcast, many_tasks, skewed, partners, shuffled_before):
+    rows = skewed.repartition("key") if shuffled_before else skewed
+    joined = lookup_each(rows, {"key": partners, "payload": partners.toDF("payload", "other_value")})
+    per_task = rows_of(joined, F.spark_partition_id())
+    assert joined.columns == ["key", "payload", "value", "other_value"]
     assert per_task.total() == ROWS
     assert max(per_task.values()) < ROWS / 4
 
 
-def test_a_small_table_is_broadcast_and_a_large_one_is_not(spark, skewed, partners):
-    large = spark.range(10_000_000).withColumnRenamed("id", "key")
-    assert "Exchange hashpartitioning" not in plan_of(lookup(skewed, partners, ["key"]))
-    assert "Broadcast" not in plan_of(lookup(skewed, large, ["key"]))
+def test_shuffled_rows_go_to_the_same_tasks_in_whatever_order_they_arrive(spark, no_broadcast, many_tasks, partners):
+    def tasks_of(numbers):
+        rows = numbers.selectExpr("7 + id % 2 AS key", "id DIV 6 AS payload").repartition(2, "payload")
+        return rows_of(lookup(rows, partners, ["key"]), "key", "payload", F.spark_partition_id())
+
+    assert tasks_of(spark.range(1, 601)) == tasks_of(spark.range(600, 0, -1))
+
+
+@pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHash"), (5 * 10**6, "ShuffledHash"), (10**9, "SortMerge")])
+def test_the_way_of_joining_follows_the_size_of_the_table(spark, skewed, rows, join):
+    plan = plan_of(lookup(skewed, spark.range(rows).withColumnRenamed("id", "key"), ["key"]))
+    assert re.findall(r"(\w+)Join", plan) == [join]
 
 
 def test_lookups_refuse_what_salting_would_get_wrong(no_broadcast, skewed, partners):

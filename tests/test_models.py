@@ -94,6 +94,16 @@ def test_the_forecast_beats_repeating_the_last_month(request, spark, tables):
     assert sum(abs(row["forecast_units"] - row["actual_units"]) for row in forecast) < repeating_june
 
 
+def test_one_giant_order_hardly_moves_the_forecast(spark, medium_dir):
+    def total(rows):
+        return forecast_units(rows, models.FORECAST_CUTOFF).agg(F.sum("forecast_units")).first()[0]
+
+    usual = read_sales(spark, medium_dir)
+    best_seller = usual.agg(F.mode("model_id")).first()[0]
+    giant = sales(spark, sale(model_id=best_seller, units_sold=10**6, sale_year=2023, sale_month=9))
+    assert total(usual.unionByName(giant)) == pytest.approx(total(usual), rel=0.1)
+
+
 def test_the_forecast_does_not_look_past_its_cutoff(spark, odd_dir):
     rows, cutoff = read_sales(spark, odd_dir), datetime.date(2024, 1, 1)
     boom = rows.withColumn("units_sold", F.expr("IF(sale_year >= 2024, 1000, units_sold)"))
@@ -171,6 +181,7 @@ def test_merges_are_proposed_only_where_id_and_name_both_agree(spark):
         ("dlr00123 ", None),
         ("DLR00132", "Aldre Motors"),
         ("DLR0123", "ÄLDER, MOTORS"),
+        ("TMP00124", "Alder Motor"),
         ("DLR00124", "Birch Garage"),
         ("DLR98765", "Alder Motors"),
         ("", "Alder Motors"),
@@ -181,5 +192,6 @@ def test_merges_are_proposed_only_where_id_and_name_both_agree(spark):
     assert proposals == {
         ("dlr00123 ", None, 8, "same_id"): 1,
         ("DLR00132", None, 8, "similar_id_and_name"): 1,
+        ("TMP00124", None, 8, "similar_id_and_name"): 1,
         ("DLR0123", 2, 8, "similar_id_and_name"): 1,
     }

@@ -27,7 +27,7 @@ from starload.sources.files import read_lines, read_whole_files
 from starload.sources.warehouse import Warehouse
 from starload.sources.watermarked import WatermarkedSource, watermark_in
 from starload.streaming import gold, layers, totals
-from starload.streaming.batches import arriving
+from starload.streaming.batches import arriving, arriving_paths
 
 LINE_LOADS = {
     "skip-bad-lines": ingest.load_lines,
@@ -170,6 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     files = command("load-files", _load_files, "append delivered files to the source table", database)
     files.add_argument("paths", nargs="+", help="files, folders or patterns")
     files.add_argument("--mode", choices=[*LINE_LOADS, "by-header"], default="skip-bad-lines")
+    inbox = command("load-inbox", _load_inbox, "append the files that are new in a folder to the source table")
+    inbox.add_argument("folder")
     headers = command("check-headers", _check_headers, "compare the headers of files with the column mapping", rows)
     headers.add_argument("paths", nargs="+", help="files, folders or patterns")
 
@@ -209,6 +211,10 @@ def _load_files(warehouse: Warehouse, args: argparse.Namespace) -> ingest.Delive
     return LINE_LOADS[args.mode](warehouse, read_lines(warehouse.spark, args.paths))
 
 
+def _load_inbox(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    layers.stream_files(warehouse, arriving_paths(warehouse.spark, args.folder))
+
+
 def _check_headers(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return check_headers(read_whole_files(warehouse.spark, args.paths)).drop("file_text", "header")
 

@@ -1,5 +1,6 @@
 """Folder listing through Hadoop's file system API, so any path that Spark can read works."""
 
+import re
 from functools import lru_cache
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -22,6 +23,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches exactly this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     filesystem, location = resolve(spark, path)
     return filesystem.isDirectory(location)

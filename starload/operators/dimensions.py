@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starload.functions.text import quick_to_sort
 from starload.operators.joins import lookup, union_all
 from starload.operators.ranking import with_row_numbers
+from starload.operators.sizing import fits_broadcast
 from starload.schema import DIMENSIONS, UNKNOWN_KEY, Dimension
 
 
@@ -28,6 +29,14 @@ def source_members(silver: DataFrame, dimension: Dimension) -> DataFrame:
     return silver.select(*dimension.member_columns).where(F.isnotnull(dimension.id)).distinct()
 
 
+def narrowed(stored: DataFrame, wanted: DataFrame, dimension: Dimension) -> DataFrame:
+    """At least the stored rows whose ids are ``wanted``. It spares a small batch the shuffle of a large dimension."""
+    ids = wanted.select(dimension.id).distinct()
+    if fits_broadcast(stored) or not fits_broadcast(ids):
+        return stored
+    return stored.join(ids, dimension.id, "left_semi")
+
+
 def new_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     """The members whose id no stored row has."""
     return _flag_known(stored, members, dimension).where("known IS NULL").drop("known")
@@ -120,4 +129,5 @@ def stacked_members(silver: DataFrame, *carried: str, dimensions: Iterable[Dimen
 
 def _flag_known(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     """Add ``known``, null for a new id. An anti-join would be moved below the aggregate, onto the skewed sales."""
-    return members.join(stored.selectExpr(dimension.id, "true AS known").distinct(), dimension.id, "left")
+    known = narrowed(stored.selectExpr(dimension.id, "true AS known"), members, dimension).distinct()
+    return members.join(known, dimension.id, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.sales import revenue_per_unit, summed_measures
-from starload.operators.dimensions import lowest_keys
+from starload.operators.dimensions import lowest_keys, narrowed
 from starload.operators.joins import lookup, lookup_each, union_all
 from starload.operators.sizing import estimated_bytes
 from starload.schema import DATE, DIMENSIONS, FACT, FACT_KEYS, FLAT_SALE, IDS, MEASURES, UNKNOWN_KEY, Dimension
@@ -19,7 +19,8 @@ def attach_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the surrogate key of each given dimension, null for a null or unknown id. No row is lost or doubled."""
     # Small dimensions come first, so that the shuffles for the large ones carry keys instead of their longer ids.
     by_size = sorted(dimensions, key=lambda dimension: estimated_bytes(dimensions[dimension]))
-    return lookup_each(sales, {dimension.id: lowest_keys(dimensions[dimension], dimension) for dimension in by_size})
+    keys = {d.id: lowest_keys(narrowed(dimensions[d].select(d.id, d.key), sales, d), d) for d in by_size}
+    return lookup_each(sales, keys)
 
 
 def date_keys_of(sales: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -15,9 +15,12 @@ def rebuild_silver(warehouse: Warehouse, bronze: DataFrame | None = None) -> Dat
     """Replace all of silver by all of bronze with its derived columns, and return it as stored.
 
     Silver keeps the slices of bronze, so single slices can still be refreshed afterwards.
-    ``bronze`` takes the place of the warehouse's own bronze folder and must have its ``slice`` column.
+    Rows given as ``bronze`` take the place of the warehouse's own bronze folder and form one slice.
     """
-    warehouse.silver.overwrite(to_silver(warehouse.bronze.read() if bronze is None else bronze))
+    if bronze is None:
+        warehouse.silver.overwrite(to_silver(warehouse.bronze.read()))
+    else:
+        warehouse.silver.replace_all("all", to_silver(bronze.select(*SALE)))
     warehouse.silver.register()
     return warehouse.silver.read().select(*SILVER)
 

@@ -7,7 +7,7 @@ from starload.operators.joins import union_all
 from starload.plans.bronze import copy_to_bronze, own_source, reset, take_inventory
 from starload.plans.ingest import append_sales
 from starload.plans.replay import replay_copies
-from starload.queries.inputs import read_sales, read_watermark, sales_as_bronze, working_copy
+from starload.queries.inputs import read_sales, read_watermark, working_copy
 from starload.queries.sql_parts import ID_LIST, SALE_LIST, WATERMARK, WATERMARKED
 from starload.reports import source_health
 from starload.schema import CONTROL_TABLE, SALE, SOURCE_TABLE
@@ -81,7 +81,7 @@ FROM source_cars
 def bronze_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes, rows and date range of each slice, after storing the source as bronze with a slice per load."""
     warehouse = working_copy(spark, data_dir)
-    warehouse.bronze.overwrite(sales_as_bronze(spark, data_dir))
+    warehouse.bronze.overwrite(read_sales(spark, data_dir).withColumnRenamed("load_no", SLICE))
     slices = source_health.slice_sizes(take_inventory(warehouse))
     return slices.withColumn(SLICE, F.col(SLICE).cast("int")).withColumnRenamed(SLICE, "load_no")
 

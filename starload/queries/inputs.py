@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starload.operators.silver import to_silver
 from starload.schema import (
@@ -13,7 +12,6 @@ from starload.schema import (
     FACT,
     FACT_TABLE,
     LINES,
-    SALE,
     SOURCE,
     SOURCE_TABLE,
     WHOLE_FILES,
@@ -22,7 +20,6 @@ from starload.schema import (
 )
 from starload.scratch import scratch_path
 from starload.sources.fact_table import FactLayout
-from starload.sources.tables import SLICE
 from starload.sources.warehouse import Warehouse
 from starload.sources.watermarked import watermark_in
 from starload.streaming.batches import arriving
@@ -52,11 +49,6 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SOURCE_TABLE)
 
 
-def sales_as_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source table in the shape of bronze, with one slice per load."""
-    return read_sales(spark, data_dir).select(*SALE, F.col("load_no").cast("string").alias(SLICE))
-
-
 def sales_as_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source table in the shape of silver."""
     return to_silver(read_sales(spark, data_dir))

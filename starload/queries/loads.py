@@ -7,7 +7,7 @@ from starload.plans import load
 from starload.plans.export import export_flat_sales
 from starload.plans.replay import replay_loads, replay_merges
 from starload.plans.summary import refresh_summary
-from starload.queries.inputs import DIMENSION_TABLES, FEED_LINES, read_sales, read_table, sales_as_bronze, working_copy
+from starload.queries.inputs import DIMENSION_TABLES, FEED_LINES, read_sales, read_table, working_copy
 from starload.queries.sql_parts import (
     CHECKED_LINES,
     ID_LIST,
@@ -34,7 +34,7 @@ QUARTERLY_BLOCKS = FactLayout(block_days=91, partition_from_bytes=0)
 def gold_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its ids and attributes, after building silver and the star in an empty warehouse."""
     warehouse = working_copy(spark, data_dir)
-    load.rebuild_from_bronze(warehouse, sales_as_bronze(spark, data_dir))
+    load.rebuild_from_bronze(warehouse, read_sales(spark, data_dir))
     return to_flat_sales(warehouse.fact.read(), warehouse.read_dimensions())
 
 

@@ -1,11 +1,11 @@
-"""Building silver and looking into it. The source table stands for bronze, with one slice per load."""
+"""Building silver and looking into it. The source table stands for bronze."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.plans import silver
 from starload.plans.replay import load_numbers
-from starload.queries.inputs import read_sales, sales_as_bronze, working_copy
+from starload.queries.inputs import read_sales, working_copy
 from starload.queries.sql_parts import SALE_LIST, SILVER, for_each_dimension
 from starload.reports.gold_health import member_pairs
 from starload.schema import SALE
@@ -14,7 +14,7 @@ from starload.sources.tables import SLICE
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as stored after a full rebuild: every sale with its model category and revenue per unit."""
-    return silver.rebuild_silver(working_copy(spark, data_dir), sales_as_bronze(spark, data_dir))
+    return silver.rebuild_silver(working_copy(spark, data_dir), read_sales(spark, data_dir))
 
 
 SILVER_BUILD_SQL = f"WITH {SILVER} SELECT {SALE_LIST}, model_category, revenue_per_unit FROM silver"
@@ -66,14 +66,14 @@ FROM source_cars GROUP BY ALL
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of stored silver, with the units shown as text."""
     warehouse = working_copy(spark, data_dir)
-    silver.rebuild_silver(warehouse, sales_as_bronze(spark, data_dir))
+    silver.rebuild_silver(warehouse, read_sales(spark, data_dir))
     return silver.preview_silver(warehouse)
 
 
 def dim_source_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ids and attributes that feed each dimension, queried straight from the silver files."""
     warehouse = working_copy(spark, data_dir)
-    silver.rebuild_silver(warehouse, sales_as_bronze(spark, data_dir))
+    silver.rebuild_silver(warehouse, read_sales(spark, data_dir))
     return member_pairs(silver.query_silver_files(warehouse))
 
 

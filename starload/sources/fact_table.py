@@ -1,5 +1,6 @@
 """The stored fact, laid out so that a merge costs what its dates hold and not what the whole table does."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from starload.operators.joins import union_all, value_filters
 from starload.operators.sizing import input_bytes
 from starload.schema import DATE, FACT, FACT_TABLE, Schema
 from starload.sources.catalog import Layer
-from starload.sources.tables import VersionedTable
+from starload.sources.tables import SlicedFolder, VersionedTable, empty_table
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,8 @@ class FactTable(VersionedTable):
     def __init__(self, layer: Layer, inherited: str | None, layout: FactLayout):
         super().__init__(layer, FACT_TABLE, FACT, inherited)
         self.layout = layout
+        self._saved = SlicedFolder(layer, f"{FACT_TABLE}_saved_revision", FACT)
+        self._applied = SlicedFolder(layer, f"{FACT_TABLE}_applied_revision", FACT)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Create or replace the whole fact and return it as stored, with its audit columns."""
@@ -71,13 +74,34 @@ class FactTable(VersionedTable):
         def revised(stored: DataFrame) -> DataFrame:
             return union_all([change(stored.where(on_dates)), stored.where(~on_dates)])
 
+        self._finish_saved_revision()
         location = self._version_path(self.version())
         if not names_after(self.spark, location, f"{self.layout.column}="):
             return self.publish(revised(self.read()))
-        rows = revised(self._scan_blocks(location, in_blocks, self.schema))
+        stored = self._scan_blocks(location, in_blocks, self.schema)
+        rows = revised(stored)
+        if stored.isEmpty():
+            self._replace_blocks(rows)
+        else:
+            # Spark removes the old blocks before it moves the new ones in, so these are saved elsewhere first.
+            name = f"v{self.version()}-{uuid.uuid4().hex}"
+            self._apply(name, self._saved.replace_all(name, rows))
+        return self._scan_blocks(location, in_blocks, dict(rows.dtypes))
+
+    def _finish_saved_revision(self) -> None:
+        """Repeat a revision of the current version that was saved in full but perhaps only partly applied."""
+        for name in self._saved.slices(f"v{self.version()}-"):
+            if self._saved.has_slice(name) and not self._applied.has_slice(name):
+                self._apply(name, self._saved.read_slice(name))
+
+    def _apply(self, name: str, saved_rows: DataFrame) -> None:
+        self._replace_blocks(saved_rows)
+        self._applied.replace_all(name, empty_table(self.spark, self.schema))
+
+    def _replace_blocks(self, rows: DataFrame) -> None:
+        location = self._version_path(self.version())
         self._block_writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(location)
         self.layer.register(self.table, location, self.schema)
-        return self._scan_blocks(location, in_blocks, dict(rows.dtypes))
 
     def _columns_at(self, location: str) -> Schema:
         return self.schema

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from starload.filesystem import is_committed, is_folder, names_after
 from starload.schema import Schema, ddl
-from starload.session import default_setting
 from starload.sources.catalog import Layer
 
 SLICE = "slice"
 
-# A task meets few slices. With a file open for each, Spark does not have to sort the task's rows by slice.
-_OPEN_FILES_PER_TASK = "4"
+# A write counts once its marker exists. Spark never reads Parquet's size statistics, and they slow every write.
+_WRITE_OPTIONS = {
+    "compression": "snappy",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -44,8 +47,7 @@ class _Stored:
 
     @staticmethod
     def _writer(rows: DataFrame) -> DataFrameWriter:
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        return marked.option("compression", "snappy")
+        return rows.write.options(**_WRITE_OPTIONS)
 
 
 class SlicedFolder(_Stored):
@@ -56,7 +58,8 @@ class SlicedFolder(_Stored):
         columns = {**self.schema, **(extra or {})}
         sliced = columns | {SLICE: "string"}
         rows = self._scan(self.path, sliced) if is_folder(self.spark, self.path) else empty_table(self.spark, sliced)
-        if self.inherited and not self.is_complete():
+        # The folder itself is marked only by a write that replaces everything, and that ends the inheritance.
+        if self.inherited and not is_committed(self.spark, self.path):
             return self._scan(self.inherited, columns).withColumn(SLICE, F.lit("inherited")).unionByName(rows)
         return rows
 
@@ -79,10 +82,6 @@ class SlicedFolder(_Stored):
         numbers = names_after(self.spark, self.path, f"{SLICE}={prefix}-")
         return max((int(number) for number in numbers if number.isdigit()), default=0)
 
-    def is_complete(self) -> bool:
-        """Whether the last ``overwrite`` has finished; false if there never was one."""
-        return is_committed(self.spark, self.path)
-
     def has_slice(self, name: str) -> bool:
         """Whether ``replace_slice`` has finished for this name."""
         return is_committed(self.spark, self._slice_path(name))
@@ -93,6 +92,12 @@ class SlicedFolder(_Stored):
         self._writer(rows).mode("overwrite").parquet(path)
         return self._scan(path, dict(rows.dtypes))
 
+    def replace_all(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make this the only slice, also in place of inherited rows, and return it as stored."""
+        if self.inherited or self.slices():
+            self._write_sliced(empty_table(self.spark, self.schema | {SLICE: "string"}), "static")
+        return self.replace_slice(name, rows)
+
     def empty_slices(self, names: Iterable[str]) -> None:
         """Leave the named slices without rows."""
         for name in names:
@@ -103,16 +108,14 @@ class SlicedFolder(_Stored):
         self._write_sliced(rows, "dynamic")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all slices, inherited rows included, by rows that name their ``slice``.
-
-        Without rows one empty file is left, so that other readers still find the columns.
-        """
+        """Replace all slices, inherited rows included, by rows that name their ``slice``."""
         self._write_sliced(rows, "static")
         if not self.slices():
-            self.empty_slices(["empty"])
+            self.truncate()
 
     def truncate(self) -> None:
-        self.overwrite(empty_table(self.spark, self.schema | {SLICE: "string"}))
+        """Leave no rows but one empty file, so that other readers still find the columns."""
+        self.replace_all("empty", empty_table(self.spark, self.schema))
 
     def register(self) -> None:
         """Make the folder's declared columns available under its catalog name."""
@@ -120,8 +123,7 @@ class SlicedFolder(_Stored):
 
     def _write_sliced(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
-        with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK):
-            writer.partitionBy(SLICE).mode("overwrite").parquet(self.path)
+        writer.partitionBy(SLICE).mode("overwrite").parquet(self.path)
 
     def _slice_path(self, name: str) -> str:
         if not name.replace("-", "").replace("_", "").isalnum():

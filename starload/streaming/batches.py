@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from starload.filesystem import is_file
 from starload.schema import Schema, ddl
@@ -17,12 +18,18 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def arriving(spark: SparkSession, path: str, schema: Schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that appear in a folder, or a single such file, as a stream with a declared schema."""
+    """The Parquet files that appear below a folder, or a single such file, as a stream with a declared schema."""
     if is_file(spark, path):
         # The file source takes only folders and patterns.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _file_reader(spark, schema, files_per_batch).parquet(path)
+
+
+def arriving_paths(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The ``path`` of each file that appears below a folder, as a stream. The files are not opened."""
+    columns = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+    return _file_reader(spark, columns, files_per_batch).format("binaryFile").load(folder).select("path")
 
 
 def drain(warehouse: Warehouse, name: str, stream: DataFrame, write_batch: Callable[[DataFrame, str], object]) -> None:
@@ -44,3 +51,9 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, write_batch: Calla
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _file_reader(spark: SparkSession, schema: Schema, files_per_batch: int) -> DataStreamReader:
+    # Spark would silently skip a file that is moved in more than a week after it was written.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    return spark.readStream.schema(ddl(schema)).options(**options)

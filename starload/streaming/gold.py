@@ -101,11 +101,10 @@ def load_gold_batch(warehouse: Warehouse, silver: DataFrame, name: str) -> None:
     journal = SlicedFolder(warehouse.layer("control"), "fact_journal", _JOURNAL)
 
     def add_batch(facts: DataFrame) -> DataFrame:
-        if journal.is_complete() and journal.slices() == [name]:
-            return replace_grains(facts, materialize(grain_changes(facts, journal.read())))
+        if journal.has_slice(name):
+            return replace_grains(facts, materialize(grain_changes(facts, journal.read_slice(name))))
         totals = grain_changes(facts, to_facts(silver, dimensions), add_to_stored=True)
-        journal.overwrite(totals.withColumn(SLICE, F.lit(name)))
-        return replace_grains(facts, journal.read())
+        return replace_grains(facts, journal.replace_all(name, totals))
 
     warehouse.fact.revise(date_keys_of(silver, dimensions), add_batch)
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.filesystem import as_pattern
 from starload.operators.joins import value_filters
 from starload.plans.ingest import load_lines, next_load_no
 from starload.plans.silver import refresh_slice
 from starload.schema import SALE
 from starload.scratch import materialize
+from starload.sources.files import read_lines
 from starload.sources.tables import SLICE, SlicedFolder
 from starload.sources.warehouse import Warehouse
 from starload.streaming.batches import drain
@@ -24,6 +26,16 @@ def stream_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     drain(warehouse, "lines", lines, lambda batch, name: load_lines(warehouse, batch, name, load_no))
 
 
+def stream_files(warehouse: Warehouse, paths: DataFrame) -> None:
+    """Load the text files of ``arriving_paths``, each batch as a load of its own. Only their names are collected."""
+
+    def load(batch: DataFrame, name: str) -> None:
+        if files := [as_pattern(row["path"]) for row in batch.collect()]:
+            load_lines(warehouse, read_lines(warehouse.spark, files), name)
+
+    drain(warehouse, "files", paths, load)
+
+
 def stream_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Append arriving bronze rows to silver with their derived columns."""
     drain(warehouse, "silver", bronze, lambda batch, name: refresh_slice(warehouse, name, batch))

@@ -1,5 +1,8 @@
 """What a Type 1 upsert promises: keys never change, the newest name wins, and nothing is removed."""
 
+import re
+
+from starload.operators.facts import attach_keys
 from starload.plans.dimensions import (
     add_calendar,
     add_product_names,
@@ -9,7 +12,7 @@ from starload.plans.dimensions import (
 )
 from starload.schema import BRANCH, DATE, DIMENSIONS, FACT, FACT_TABLE, MODEL, UNKNOWN_KEY
 from starload.sources.warehouse import Warehouse
-from tests.helpers import members_in, rows_of, sale, sales, silver, table
+from tests.helpers import members_in, plan_of, rows_of, sale, sales, settings, silver, table
 
 
 def upsert_branches(warehouse, *rows) -> list[tuple]:
@@ -48,6 +51,18 @@ def test_a_new_member_never_gets_the_key_of_an_orphaned_fact(spark, warehouse, t
     assert upsert_branches(warehouse, sale(branch_id="B2")) == [(1, "B1", "North"), (3, "B2", "North")]
 
 
+def test_a_small_batch_picks_its_members_from_a_large_dimension_before_any_shuffle(spark, warehouse):
+    many = spark.range(1, 50_001).selectExpr(f"id AS {BRANCH.key}", "'B' || id AS branch_id", "'Old' AS branch_name")
+    warehouse.dimension(BRANCH).publish(many)
+    batch = silver(spark, sale(branch_id="B7"), sale(branch_id="New"), sale(branch_id=None))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        stored = load_dimensions(warehouse, batch, [BRANCH])
+        keyed = attach_keys(batch, stored)
+        assert re.search(r"BroadcastHashJoin .*LeftSemi", plan_of(keyed))
+        assert rows_of(keyed, BRANCH.key) == {7: 1, 50_001: 1, None: 1}
+    assert rows_of(stored[BRANCH].groupBy("branch_name").count()) == {("Old", 49_999): 1, ("North", 2): 1}
+
+
 def test_the_newest_sale_names_the_member_and_ties_go_to_the_greatest_name(warehouse):
     names = [(None, "Z"), ("DT00001", "Y"), ("DT00002", None), ("DT00002", "A"), ("DT00002", "B")]
     rows = [sale(date_id=date_id, branch_name=name) for date_id, name in names]

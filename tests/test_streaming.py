@@ -1,6 +1,8 @@
 """Streams over several batches. Every batch is written twice, as after a stop just before its commit."""
 
 import itertools
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,11 +10,11 @@ import pytest
 
 from starload.plans.dimensions import load_dimensions
 from starload.plans.ingest import quarantine
-from starload.schema import BRANCH, LINES, SOURCE
+from starload.schema import BRANCH, LINES, SALE, SOURCE
 from starload.sources.fact_table import FactTable
 from starload.sources.tables import SlicedFolder
 from starload.streaming import gold, layers, totals
-from starload.streaming.batches import arriving, drain
+from starload.streaming.batches import arriving, arriving_paths, drain
 from tests.helpers import (
     HEADER,
     Stopped,
@@ -24,6 +26,7 @@ from tests.helpers import (
     reopened,
     rows_of,
     sale,
+    sales,
     silver,
     stopping,
 )
@@ -88,6 +91,23 @@ def test_lines_are_loaded_or_quarantined_once(warehouse, tmp_path):
     assert rows_of(quarantine(warehouse).read(), "position") == {3: 1}
 
 
+def test_delivered_files_are_loaded_once_whatever_their_name_and_age(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, name in enumerate(["new.csv", "last year [copy] {1}.csv"], start=1):
+        (inbox / name).write_text(f"{HEADER}\n{line(revenue=number)}\n")
+        os.utime(inbox / name, (time.time() - number * 365 * 86_400,) * 2)
+        layers.stream_files(warehouse, arriving_paths(spark, str(inbox)))
+    assert rows_of(warehouse.source.read(), "revenue", "load_no") == {(1, 1): 1, (2, 2): 1}
+
+
+def test_the_slices_of_bronze_can_be_streamed_to_silver(spark, warehouse):
+    for name, rows in {"first": NEWER, "second": OLDER}.items():
+        warehouse.bronze.replace_slice(name, sales(spark, *rows))
+        layers.stream_silver(warehouse, arriving(spark, warehouse.bronze.path, SALE))
+    assert rows_of(spark.read.parquet(warehouse.silver.path), "slice") == {"silver-0": 2, "silver-1": 3}
+
+
 def test_repeats_are_dropped_across_batches_and_restarts(warehouse, tmp_path):
     Inbox(warehouse, tmp_path, layers.stream_distinct_sales).deliver(NEWER + OLDER[2:], OLDER)
     passed = layers.distinct_sales(warehouse).read()

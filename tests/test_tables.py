@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.schema import BRANCH, FACT
-from starload.sources.fact_table import FactLayout
+from starload.sources.fact_table import FactLayout, FactTable
 from starload.sources.tables import SlicedFolder, VersionedTable
 from starload.sources.warehouse import Warehouse
-from tests.helpers import data_files, reopened, rows_of, table
+from tests.helpers import data_files, reopened, rows_of, stopping, table
 
 NUMBERS = {"id": "bigint"}
 
@@ -158,6 +158,19 @@ def test_a_revision_changes_only_its_dates_and_rewrites_only_their_blocks(spark,
     assert {file.parent.name for file in before & data_files(fact.path)} == {"date_block_2=0"}
 
 
+def test_a_block_lost_in_the_middle_of_a_revision_is_restored_by_the_next(spark, partitioned):
+    fact = partitioned.fact
+    fact.publish(facts(spark, (10, 2), (20, 4)))
+    added = facts(spark, (30, 3))
+    with stopping(FactTable, "_replace_blocks"):
+        fact.revise(added, added.unionByName)
+    facts(spark).write.mode("overwrite").parquet(f"{fact.path}/v1/date_block_2=1")
+
+    later = facts(spark, (40, 9))
+    reopened(partitioned).fact.revise(later, later.unionByName)
+    assert rows_of(fact.read(), "revenue") == {10: 1, 20: 1, 30: 1, 40: 1}
+
+
 def test_a_revision_cuts_the_fact_anew_when_the_block_width_has_changed(spark, partitioned):
     partitioned.fact.publish(facts(spark, (10, 1), (20, 4)))
     wider = Warehouse(spark, partitioned.root, partitioned.name, fact_layout=FactLayout(8, 0))

@@ -15,6 +15,7 @@ from starload.models.segments import segment_dealers
 from starload.models.unit_price import fit_price_model, predict_prices, stored_price_model
 from starload.operators.parsing import check_headers
 from starload.plans import bronze, dimensions, facts, ingest, late_rows, load, silver
+from starload.plans.corrections import post_corrections
 from starload.plans.export import export_flat_sales
 from starload.plans.sketches import sketch_new_loads
 from starload.plans.summary import refresh_summary
@@ -57,6 +58,7 @@ UPKEEP: dict[str, Callable[[Warehouse], object]] = {
     "repair-dimensions": facts.repair_dimensions,
     "merge-fact-rows": lambda w: facts.merge_fact(w, w.silver.read()),
     "collapse-fact": facts.collapse_fact,
+    "post-corrections": lambda w: post_corrections(w, w.source.read(), _watermark(w)),
     "use-unknown-members": lambda w: facts.rebuild_fact_with_unknown_members(w, w.silver.read()),
     "release-waiting-sales": gold.release_waiting_sales,
     "refresh-summary": lambda w: refresh_summary(w, w.source.read()),
@@ -68,6 +70,7 @@ UPKEEP: dict[str, Callable[[Warehouse], object]] = {
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "late-rows": lambda w: source_health.late_rows(w.source.read()),
     "date-id-widths": lambda w: source_health.date_id_widths(w.source.read()),
+    "daily-volumes": lambda w: source_health.daily_volumes(bronze.own_source(w).sales_per_day()),
     "column-profile": lambda w: source_health.column_profile(w.source.read()),
     "grain-violations": lambda w: gold_health.grain_violations(w.source.read()),
     "silver-preview": silver.preview_silver,

@@ -8,6 +8,7 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
+COMMIT_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starload.schema import DATE_ID_DIGITS, DATE_ID_PREFIX
+
 FIRST_YEAR = 1900
 LAST_YEAR = 2100
 
@@ -32,6 +34,17 @@ def sale_date() -> Column:
     return F.date_add(first_of_month, F.when(in_month, day) - 1)
 
 
+def booking_day() -> Column:
+    """The number in a regular date id such as ``DT01234``; null for any other."""
+    is_regular = F.col("date_id").rlike(rf"\A{DATE_ID_PREFIX}[0-9]{{{DATE_ID_DIGITS}}}\z")
+    return F.when(is_regular, F.substring("date_id", len(DATE_ID_PREFIX) + 1, DATE_ID_DIGITS).cast("int"))
+
+
+def date_id_of(day: Column) -> Column:
+    """The date id of a ``booking_day``."""
+    return F.concat(F.lit(DATE_ID_PREFIX), F.lpad(day.cast("string"), DATE_ID_DIGITS, "0"))
+
+
 def month_number(date: Column | str) -> Column:
     """Months since January of year 0, so that consecutive months differ by one."""
     return F.year(date) * 12 + F.month(date) - 1

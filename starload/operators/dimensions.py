@@ -5,21 +5,34 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.text import quick_to_sort
+from starload.functions.sales import booking_day, date_id_of
 from starload.operators.joins import lookup, union_all
 from starload.operators.ranking import with_row_numbers
 from starload.operators.sizing import fits_broadcast
 from starload.schema import DIMENSIONS, UNKNOWN_KEY, Dimension
 
 
+def last_uses(sales: DataFrame, *columns: str) -> DataFrame:
+    """Reduce the sales to few rows per combination of the columns, one of which has its greatest ``date_id``.
+
+    ``rows`` says how many sales each stands for. Spark has to sort for the greatest text, but can hash for
+    the greatest number. So regular date ids are compared by their number, and each other one keeps a row.
+    """
+    numbered = sales.withColumn("day", booking_day())
+    reduced = numbered.groupBy(*columns, F.expr("IF(day IS NULL, date_id, NULL) AS irregular")).agg(
+        F.max("day").alias("day"), F.count("*").alias("rows")
+    )
+    return reduced.select(*columns, F.coalesce("irregular", date_id_of(F.col("day"))).alias("date_id"), "rows")
+
+
 def latest_names(sales: DataFrame, dimension: Dimension) -> DataFrame:
     """Per non-null id, the ``date_id`` and name of its newest sale; ties go to the greatest name, nulls are lowest.
 
     The result has the columns it was made from, so it can be combined with later sales and reduced again.
     """
     newest = F.max(F.struct("date_id", dimension.attribute)).alias("newest")
-    identified = sales.where(F.isnotnull(dimension.id))
-    return identified.groupBy(*quick_to_sort(dimension.id)).agg(newest).select(dimension.id, "newest.*")
+    names = last_uses(sales.where(F.isnotnull(dimension.id)), *dimension.member_columns)
+    return names.groupBy(dimension.id).agg(newest).select(dimension.id, "newest.*")
 
 
 def source_members(silver: DataFrame, dimension: Dimension) -> DataFrame:

@@ -10,39 +10,37 @@ from starload.scratch import materialize
 
 HISTOGRAM_CELLS = 100_000
 
-# The search starts between these estimated quantiles. A poor estimate costs a further pass, never exactness.
-_FIRST_GUESS = "percentile_approx(value, array(0.49, 0.51), 200)"
+# The first histogram needs no range: its cells widen with the value, and fewer than 400,000 cover all doubles.
+_LOGARITHMIC_CELL = "floor(signum(value) * log1p(abs(value)) * 256)"
 
 
 def group_medians(rows: DataFrame, keys: Sequence[str], value: str, cells: int = HISTOGRAM_CELLS) -> DataFrame:
     """The keys of each group and ``median``, the exact median of its finite, non-null values.
 
     Spark's own ``median`` gathers a group's values in one task. Here each pass counts them into a
-    histogram of the range where the middle is expected, and goes on with the cell that holds it.
-    Only counts are shuffled, at most ``cells + 3`` per group, and one or two passes are usual.
+    histogram, and the next one cuts the cell that holds the middle into ``cells`` finer ones.
+    Only counts are shuffled, and two passes are usual.
     """
     values = rows.selectExpr(*keys, f"double({value}) AS value").where("value IS NOT NULL")
-    guesses = values.groupBy(*keys).agg(F.expr(f"{_FIRST_GUESS}[0] AS low"), F.expr(f"{_FIRST_GUESS}[1] AS high"))
-    searches = materialize(guesses)
+    finer_cell = (
+        f"CASE WHEN value < low THEN -1 WHEN value > high THEN {cells + 1}"
+        f" ELSE floor((value - low) / (high - low) * {cells}) END"
+    )
+    histograms = _histograms(values, keys, _LOGARITHMIC_CELL)
     found = []
     while True:
-        narrowed = materialize(_middle_cells(_histograms(values, searches, keys, cells), keys))
+        narrowed = materialize(_middle_cells(histograms, keys))
         found.append(narrowed.where("median IS NOT NULL").drop("low", "high"))
-        searches = narrowed.where("median IS NULL").drop("median")
-        if searches.isEmpty():
+        open_ranges = narrowed.where("median IS NULL").drop("median")
+        if open_ranges.isEmpty():
             return union_all(found)
+        histograms = _histograms(lookup(values, open_ranges, keys, "inner", nulls_match=True), keys, finer_cell)
 
 
-def _histograms(values: DataFrame, searches: DataFrame, keys: Sequence[str], cells: int) -> DataFrame:
-    """Cut each group's range from ``low`` to ``high`` into cells, with one more for all below and for all above."""
-    cell = F.expr(
-        f"CASE WHEN value < low THEN -1 WHEN value > high THEN {cells + 1} WHEN value = low THEN 0"
-        f" ELSE floor((value - low) / (high - low) * {cells}) END AS cell"
-    )
-    return (
-        lookup(values, searches, keys, "inner", nulls_match=True)
-        .groupBy(*keys, cell)
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("weight"))
+def _histograms(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
+    """Per group and ``cell``, a SQL expression that rises with the value: its ``low``, ``high`` and ``weight``."""
+    return values.groupBy(*keys, F.expr(cell).alias("cell")).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("weight")
     )
 
 

@@ -55,8 +55,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 def check_records(files: DataFrame) -> DataFrame:
     """One checked record per record of each loadable file, whose header says which field is which."""
     indexes = f"transform({_MAPPED_NAMES}, name -> int(array_position(header, lower(name))) - 1) AS indexes"
-    headed = check_headers(spread_if_small(files, "file_name"))
-    layouts = headed.where("loadable").selectExpr("file_name", "file_text", "field_count", indexes)
+    layouts = check_headers(files).where("loadable").selectExpr("file_name", "file_text", "field_count", indexes)
     records = layouts.select("*", F.posexplode(split_records(F.col("file_text"))).alias("position", "text"))
     body = records.where("position > 0").withColumn("position", F.expr("bigint(position)"))
     return _check(body, indexes=[f"indexes[{number}]" for number in range(len(SALE))], field_count="field_count")
@@ -67,7 +66,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 
     A file is ``loadable`` if it names every mapped column exactly once, in any order and ASCII case.
     """
-    first = files.withColumn("header", ascii_lower(first_record(F.col("file_text"))))
+    first = spread_if_small(files, "file_name").withColumn("header", ascii_lower(first_record(F.col("file_text"))))
     headed = first.withColumn("header", F.coalesce(split_fields(F.col("header")), F.array()))
     times = "size(header) - size(array_remove(header, lower(name)))"
     compared = headed.selectExpr(
@@ -80,12 +79,10 @@ def check_headers(files: DataFrame) -> DataFrame:
     return compared.withColumn("loadable", _evaluated_once("missing_names = '' AND doubled_names = ''"))
 
 
-def bad_records(files: DataFrame) -> DataFrame:
-    """The rejected records of loadable files, and each other file as one rejected record at position 0."""
+def unloadable_files(files: DataFrame) -> DataFrame:
+    """Each file whose header does not fit the mapping, as one rejected record at position 0."""
     unloadable = check_headers(files).where("NOT loadable")
-    whole = unloadable.selectExpr("file_name", "0L AS position", "file_text AS text", f"'{BAD_HEADER}' AS reason")
-    single = check_records(files).where("reason IS NOT NULL").select(*REJECTED)
-    return single.unionByName(whole, allowMissingColumns=True)
+    return unloadable.selectExpr("file_name", "0L AS position", "file_text AS text", f"'{BAD_HEADER}' AS reason")
 
 
 def _check_in_declared_order(lines: DataFrame) -> DataFrame:

@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 from starload.operators.dimensions import source_members, upsert_members, with_keys, with_unknown_member
 from starload.operators.enrichment import name_history, with_calendar, with_product
 from starload.parallel import for_each_in_parallel
+from starload.plans.reserved_keys import greatest_reserved_key
 from starload.schema import DATE, DIMENSIONS, MODEL, UNKNOWN_KEY, Dimension
-from starload.sources.tables import SlicedFolder, VersionedTable
+from starload.sources.tables import VersionedTable
 from starload.sources.warehouse import Warehouse
 
-# Keys from here on are markers such as "unknown", which numbering never reaches and could not continue from.
-MARKER_KEYS_FROM = 2**63 - 2**48
-
 
 def upsert_dimension(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> DataFrame:
     """Type 1 upsert of one row per id into a dimension; returns the dimension as stored.
 
     There is no switch for the first load: a table that does not exist counts as empty and is created.
     """
-    table, reserved = warehouse.dimension(dimension), _reserved_key(warehouse, dimension)
+    table, reserved = warehouse.dimension(dimension), greatest_reserved_key(warehouse, dimension)
     if table.exists():
         return table.publish(upsert_members(table.read(), members, dimension, reserved))
     return table.publish(table.read().unionByName(with_keys(members, dimension, after=reserved)))
@@ -68,17 +66,3 @@ def rebuild_name_history(warehouse: Warehouse, dimension: Dimension, sales: Data
     history = name_history(sales, dimension)
     table = VersionedTable(warehouse.layer("gold"), f"{dimension.attribute}_history", dict(history.dtypes))
     return table.publish(history)
-
-
-def _reserved_key(warehouse: Warehouse, dimension: Dimension) -> int:
-    """The dimension's greatest key in an inherited fact, or 0. The fact is searched once and the answer stored.
-
-    Such a fact may hold keys that lead nowhere, and a new member that got one would take over its sales.
-    """
-    reserved = SlicedFolder(warehouse.layer("control"), "reserved_keys", {"up_to": "bigint"})
-    if not reserved.has_slice(dimension.name):
-        if not warehouse.fact.inherited:
-            return 0
-        facts = warehouse.fact.read().where(F.col(dimension.key) < MARKER_KEYS_FROM)
-        reserved.replace_slice(dimension.name, facts.selectExpr(f"greatest(max({dimension.key}), 0) AS up_to"))
-    return reserved.read_slice(dimension.name).first()["up_to"]

@@ -25,13 +25,13 @@ from starload.operators.facts import (
 from starload.operators.joins import union_all
 from starload.parallel import for_each_in_parallel
 from starload.plans.dimensions import add_unknown_members
+from starload.plans.reserved_keys import removed_keys
 from starload.schema import DIMENSIONS, FACT, IDS, Dimension
 from starload.scratch import materialize
-from starload.sources.tables import SlicedFolder, VersionedTable
+from starload.sources.tables import SlicedFolder
 from starload.sources.warehouse import Warehouse
 
 HELD_BACK = dict.fromkeys(IDS, "string") | FACT | {"reason": "string"}
-KEY_MAP = {"dimension": "string", "removed_key": "bigint", "surviving_key": "bigint"}
 
 
 def held_back_sales(warehouse: Warehouse) -> SlicedFolder:
@@ -39,11 +39,6 @@ def held_back_sales(warehouse: Warehouse) -> SlicedFolder:
     return SlicedFolder(warehouse.layer("gold"), "held_back_sales", HELD_BACK)
 
 
-def removed_keys(warehouse: Warehouse) -> VersionedTable:
-    """Every key that ``repair_dimensions`` has removed, with the key that took over its facts."""
-    return VersionedTable(warehouse.layer("gold"), "removed_keys", KEY_MAP)
-
-
 def rebuild_fact(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """Replace the fact by one row per silver row; an id that is null or unknown gives a null key."""
     return warehouse.fact.publish(to_facts(silver, warehouse.read_dimensions()))

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.fingerprints import file_fingerprints
-from starload.operators.joins import lookup
+from starload.operators.joins import lookup, union_all
 from starload.operators.parsing import (
     BAD_SHAPE,
     REJECTED,
     bad_lines,
-    bad_records,
     check_lines,
     check_records,
     is_data_line,
+    unloadable_files,
 )
 from starload.schema import LINES, ORIGIN, SALE
 from starload.scratch import materialize
@@ -84,7 +84,9 @@ def load_clean_files(warehouse: Warehouse, lines: DataFrame) -> Delivery:
 
 def load_whole_files(warehouse: Warehouse, files: DataFrame) -> Delivery:
     """Append the good records of files whose header says which field is which; quarantine other files and records."""
-    return _deliver(warehouse, check_records(files).where("reason IS NULL"), bad_records(files))
+    checked = materialize(check_records(files).withColumn("text", F.expr("IF(reason IS NULL, NULL, text)")))
+    bad = union_all([checked.where("reason IS NOT NULL").select(*REJECTED), unloadable_files(files)])
+    return _deliver(warehouse, checked.where("reason IS NULL"), bad)
 
 
 def load_lines_to_database(warehouse: Warehouse, lines: DataFrame, database: DatabaseSource) -> Delivery:
@@ -141,9 +143,10 @@ def load_new_files(warehouse: Warehouse, lines: DataFrame) -> Delivery:
     return Delivery(warehouse.source.read().where(is_new), quarantine(warehouse).read().where(is_new))
 
 
-def next_load_no(warehouse: Warehouse) -> int:
-    """One above the greatest load number in the source table; 1 if it is empty."""
-    return (warehouse.source.read().agg(F.max("load_no")).first()[0] or 0) + 1
+def next_load_no(warehouse: Warehouse, replacing: str = "") -> int:
+    """One above the greatest load number in the source table, apart from a slice to be replaced; 1 if there is none."""
+    staying = warehouse.source.read().where(F.col(SLICE) != replacing)
+    return (staying.agg(F.max("load_no")).first()[0] or 0) + 1
 
 
 def _deliver(
@@ -151,7 +154,9 @@ def _deliver(
 ) -> Delivery:
     name = name or _next_delivery(warehouse)
     rejected = quarantine(warehouse).replace_slice(name, bad)
-    return Delivery(_append(warehouse, good, name, next_load_no(warehouse) if load_no is None else load_no), rejected)
+    if load_no is None:
+        load_no = next_load_no(warehouse, replacing=name)
+    return Delivery(_append(warehouse, good, name, load_no), rejected)
 
 
 def _append(warehouse: Warehouse, checked: DataFrame, name: str, load_no: int) -> DataFrame:

@@ -128,6 +128,24 @@ FROM widths
 """
 
 
+def booking_day_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every booking day, and whether that is none, far fewer or far more than is usual at the time."""
+    return source_health.daily_volumes(count_per_day(read_sales(spark, data_dir)))
+
+
+BOOKING_DAY_VOLUMES_SQL = """
+WITH days AS (
+    SELECT date_id[3:]::INT AS day, count(*) AS sales FROM source_cars
+    WHERE regexp_full_match(date_id, 'DT[0-9]{5}') GROUP BY date_id),
+calendar AS (SELECT unnest(generate_series(min(day), max(day))) AS day FROM days)
+SELECT printf('DT%05d', day) AS date_id, coalesce(sales, 0) AS row_count,
+    median(sales) OVER (PARTITION BY day // 28) AS usual_rows,
+    CASE WHEN sales IS NULL THEN 'missing' WHEN sales < usual_rows / 4 THEN 'thin'
+        WHEN sales > usual_rows * 4 THEN 'flooded' ELSE 'usual' END AS volume
+FROM calendar LEFT JOIN days USING (day)
+"""
+
+
 def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and range of every sale column in every load."""
     return source_health.column_profile(read_sales(spark, data_dir))

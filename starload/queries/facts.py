@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.plans import facts
+from starload.plans.corrections import post_corrections
 from starload.queries.inputs import (
     DIMENSION_TABLES,
     read_dimensions,
@@ -19,9 +20,11 @@ from starload.queries.sql_parts import (
     SILVER,
     SUMS,
     WATERMARK,
+    all_upserted,
     for_each_dimension,
     keyed_by,
     same_grain,
+    silver_of,
     with_members,
 )
 from starload.reports import gold_health
@@ -181,3 +184,24 @@ SELECT {ID_LIST},
     * EXCLUDE ({ID_LIST})
 FROM totals WHERE gold_rows = 0 OR source_rows = 0 OR source_revenue <> gold_revenue OR source_units <> gold_units
 """
+
+
+def fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after posting a correcting row for each grain that differs from the source."""
+    warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES, FACT_TABLE)
+    return post_corrections(warehouse, read_sales(spark, data_dir), read_watermark(spark, data_dir))
+
+
+FACT_CORRECTIONS_SQL = f"""
+WITH {silver_of(f"source_cars WHERE date_id <= {WATERMARK}")}, {all_upserted(with_facts=True)},
+entries AS (
+    SELECT {ID_LIST}, coalesce(revenue, 0) AS revenue, coalesce(units_sold, 0) AS units_sold FROM silver
+    UNION ALL
+    SELECT {ID_LIST}, -coalesce(revenue, 0), -coalesce(units_sold, 0) FROM {with_members("factsales")}
+    WHERE date_id IN (SELECT date_id FROM silver)),
+amounts AS (SELECT {ID_LIST}, {SUMS} FROM entries GROUP BY {ID_LIST}),
+{keyed_by("new_", rows="amounts")}
+SELECT *, 'kept' AS outcome FROM factsales
+UNION ALL
+SELECT revenue, units_sold, {RATIO}, {KEY_LIST}, 'correction' FROM keyed WHERE revenue <> 0 OR units_sold <> 0
+"""

@@ -104,13 +104,13 @@ def all_upserted(stored: bool = True, with_facts: bool = False) -> str:
     return ",\n".join(upserted(dimension, stored, with_facts) for dimension in DIMENSIONS)
 
 
-def keyed_by(prefix: str = "") -> str:
-    """``keyed``: ``silver`` with the lowest key of each id in the tables ``<prefix>dim_*``."""
+def keyed_by(prefix: str = "", rows: str = "silver") -> str:
+    """``keyed``: the ``rows`` with the lowest key of each id in the tables ``<prefix>dim_*``."""
     joins = "\n".join(
         f"    LEFT JOIN (SELECT {d.id}, min({d.key}) AS {d.key} FROM {prefix}{d.table} GROUP BY {d.id}) USING ({d.id})"
         for d in DIMENSIONS
     )
-    return f"keyed AS (SELECT * FROM silver\n{joins})"
+    return f"keyed AS (SELECT * FROM {rows}\n{joins})"
 
 
 def with_members(facts: str, prefix: str = "") -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.dimensions import (
     greatest_key,
+    last_uses,
     match_members,
     member_label,
     member_value,
@@ -31,17 +32,16 @@ def member_pairs(silver: DataFrame) -> DataFrame:
 def name_conflicts(silver: DataFrame) -> DataFrame:
     """The branches and dealers that come with several names, and the name that a Type 1 load keeps."""
     rows = stacked_members(silver, "date_id", dimensions=(BRANCH, DEALER)).where(F.isnotnull("member_id"))
-    # Spark sorts for both aggregates, and sorts a hash much faster than texts that all begin alike.
-    member = [F.xxhash64("dimension", "member_id").alias("member_hash"), "dimension", "member_id"]
-    names = rows.groupBy(*member, "member_value").agg(F.max("date_id").alias("last_used"), F.count("*").alias("rows"))
+    name = ["dimension", "member_id", "member_value"]
+    names = last_uses(rows, *name).groupBy(*name).agg(F.max("date_id").alias("last_used"), F.sum("rows").alias("rows"))
     kept = F.max(F.struct("last_used", "member_value", "rows"))
-    members = names.groupBy(*member).agg(
+    members = names.groupBy("dimension", "member_id").agg(
         F.count("member_value").alias("name_count"),
         F.sum("rows").alias("row_count"),
         kept["member_value"].alias("kept_name"),
         kept["rows"].alias("kept_rows"),
     )
-    return members.where("name_count > 1").drop("member_hash")
+    return members.where("name_count > 1")
 
 
 def upsert_preview(silver: DataFrame, dimensions: Dimensions) -> DataFrame:

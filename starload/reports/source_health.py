@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.functions.sales import booking_day, date_id_of
 from starload.operators.joins import lookup, union_all
 from starload.operators.parsing import is_data_line
 from starload.schema import DATE_ID_WIDTH, IDS, INITIAL_WATERMARK, NUMBER_COLUMNS, TEXT_COLUMNS
 from starload.scratch import materialize
 
+PERIOD_DAYS = 28
+UNUSUAL_FACTOR = 4
+
 
 def source_status(sales_per_day: DataFrame, watermark: str) -> DataFrame:
     """One row: the size and date range of a source, and how its rows stand to the watermark."""
@@ -60,6 +64,29 @@ def date_id_widths(sales: DataFrame) -> DataFrame:
     return widths.withColumns({"width_ok": width_ok, "load_ok": load_ok})
 
 
+def daily_volumes(sales_per_day: DataFrame) -> DataFrame:
+    """Every booking day from the first to the last, with its ``row_count`` beside the median of its four weeks.
+
+    A watermark moves past a lost or doubled delivery without any error. Here it shows as a day whose
+    ``volume`` is ``missing``, ``thin`` or ``flooded`` instead of ``usual``. Irregular date ids are no days.
+    """
+    days = materialize(sales_per_day.select(booking_day().alias("day"), "sales")).where(F.isnotnull("day"))
+    calendar = days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
+    period = Window.partitionBy(F.expr(f"day DIV {PERIOD_DAYS}"))
+    rows, usual = F.coalesce("sales", F.lit(0)), F.col("usual_rows")
+    volume = (
+        F.when(rows == 0, "missing")
+        .when(rows * UNUSUAL_FACTOR < usual, "thin")
+        .when(rows > usual * UNUSUAL_FACTOR, "flooded")
+        .otherwise("usual")
+    )
+    return (
+        calendar.join(days, "day", "left")
+        .withColumn("usual_rows", F.median("sales").over(period))
+        .select(date_id_of(F.col("day")).alias("date_id"), rows.alias("row_count"), usual, volume.alias("volume"))
+    )
+
+
 def column_profile(sales: DataFrame) -> DataFrame:
     """Per load and sale column: rows, nulls, blanks, exact distinct values and the value range, from one pass."""
     texts = [f"struct('{name}' AS column_name, {name} AS text, bigint(NULL) AS number)" for name in TEXT_COLUMNS]

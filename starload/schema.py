@@ -6,8 +6,12 @@ from dataclasses import dataclass
 Schema = Mapping[str, str]
 """Column names with their Spark SQL types, in column order."""
 
+# A regular date id is this prefix and the number of its booking day, padded with zeros.
+DATE_ID_PREFIX = "DT"
+DATE_ID_DIGITS = 5
+DATE_ID_WIDTH = len(DATE_ID_PREFIX) + DATE_ID_DIGITS
 INITIAL_WATERMARK = "DT00000"
-DATE_ID_WIDTH = len(INITIAL_WATERMARK)
+
 SOURCE_TABLE = "source_cars"
 CONTROL_TABLE = "water_table"
 FACT_TABLE = "factsales"

@@ -13,7 +13,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.filesystem import qualified, resolve
+from starload.filesystem import COMMIT_MARKER_OPTION, qualified, resolve
+from starload.session import PARQUET_OPTIONS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,7 +36,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).option(COMMIT_MARKER_OPTION, False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

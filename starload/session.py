@@ -12,6 +12,10 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A slice is often written by a few tasks. Small row groups let the next step read it with many.
+# Size statistics slow every write, and Spark never reads them.
+PARQUET_OPTIONS = {"compression": "snappy", "parquet.block.size": 2**24, "parquet.size.statistics.enabled": False}
+
 
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:

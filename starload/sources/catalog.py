@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from starload.schema import Schema, ddl
 
+_COMMENT_PREFIX = "Warehouse layer at "
+
 
 class _Entry(NamedTuple):
     location: str
@@ -30,10 +32,17 @@ class Layer:
         self._lock = threading.Lock()
 
     def create(self) -> None:
-        """Create the schema if it is missing."""
-        if not self._created:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {_literal(self.path)}")
-            self._created = True
+        """Create the schema if it is missing. Refuse one made for another folder, whose tables would be taken over."""
+        if self._created:
+            return
+        comment = f"{_COMMENT_PREFIX}{self.path}"
+        self.spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {self.name} COMMENT {_literal(comment)} LOCATION {_literal(self.path)}"
+        )
+        found = self.spark.catalog.getDatabase(self.name).description or ""
+        if found.startswith(_COMMENT_PREFIX) and found != comment:
+            raise ValueError(f"The schema {self.name} is taken ({found}); give the warehouse another name.")
+        self._created = True
 
     def location_of(self, table: str) -> str | None:
         """The path that a table name points to; ``None`` if the name is unknown."""
@@ -47,6 +56,7 @@ class Layer:
         While its columns stay the same, the table is moved in one catalog step and never goes missing.
         """
         with self._lock:
+            self.create()
             self._replace(table, _Entry(location, ddl(schema)))
 
     def forget(self, table: str) -> None:
@@ -61,7 +71,6 @@ class Layer:
         elif old and old.columns == new.columns:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(new.location)}")
         else:
-            self.create()
             if old:
                 self.spark.sql(f"DROP TABLE {name}")
             self.spark.sql(

@@ -12,19 +12,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from starload.filesystem import is_committed, is_folder, names_after
+from starload.filesystem import COMMIT_MARKER_OPTION, is_committed, is_folder, names_after
 from starload.schema import Schema, ddl
+from starload.session import PARQUET_OPTIONS
 from starload.sources.catalog import Layer
 
 SLICE = "slice"
 
-# A write counts once its marker exists. Spark never reads Parquet's size statistics, and they slow every write.
-_WRITE_OPTIONS = {
-    "compression": "snappy",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "parquet.size.statistics.enabled": "false",
-}
-
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, with the given columns. The optimizer removes joins and unions with it."""
@@ -47,7 +41,8 @@ class _Stored:
 
     @staticmethod
     def _writer(rows: DataFrame) -> DataFrameWriter:
-        return rows.write.options(**_WRITE_OPTIONS)
+        """A writer that leaves a commit marker, whatever the cluster's default; only then does a write count."""
+        return rows.write.options(**PARQUET_OPTIONS).option(COMMIT_MARKER_OPTION, True)
 
 
 class SlicedFolder(_Stored):

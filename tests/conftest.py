@@ -1,6 +1,7 @@
 """One Spark session for all tests, and a new warehouse for each."""
 
 import os
+import sys
 import uuid
 from pathlib import Path
 
@@ -19,7 +20,7 @@ JAVA_OPTIONS = (
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
     "-Xms2g",
-    "-Djdk.lang.Process.launchMechanism=" + ("VFORK" if os.uname().sysname == "Linux" else "POSIX_SPAWN"),
+    "-Djdk.lang.Process.launchMechanism=" + ("VFORK" if sys.platform == "linux" else "POSIX_SPAWN"),
 )
 
 

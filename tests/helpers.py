@@ -117,6 +117,15 @@ def priced(rows: list[dict]) -> list[dict]:
     return [row | {"price": row["revenue"] / row["units_sold"]} for row in proper]
 
 
+def roots_by_flooding(edges) -> dict:
+    """Each node with the least node that it is connected to."""
+    roots = {node: node for edge in edges for node in edge}
+    while unequal := [(left, right) for left, right in edges if roots[left] != roots[right]]:
+        for left, right in unequal:
+            roots[left] = roots[right] = min(roots[left], roots[right])
+    return roots
+
+
 def duckdb_over(data_dir: str):
     connection = duckdb.connect()
     for name in TABLES:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starload.operators.components import component_roots, groups_sharing_tokens
 from starload.operators.median import group_medians
 from starload.operators.ranking import with_row_numbers, with_running_sums
-from tests.helpers import plan_of, rows_of, table
+from tests.helpers import plan_of, roots_by_flooding, rows_of, table
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 2_000])
@@ -50,14 +50,6 @@ def test_medians_are_exact(spark, cells):
     assert rows_of(medians) == {(name, statistics.median(values)): 1 for name, values in groups.items()}
 
 
-def roots_by_flooding(edges) -> dict:
-    roots = {node: node for edge in edges for node in edge}
-    while unequal := [(left, right) for left, right in edges if roots[left] != roots[right]]:
-        for left, right in unequal:
-            roots[left] = roots[right] = min(roots[left], roots[right])
-    return roots
-
-
 def test_components_of_chains_stars_rings_and_random_links(spark):
     draw = random.Random(4)
     edges = [

@@ -3,10 +3,12 @@
 import pytest
 
 from starload.plans import facts
+from starload.plans.corrections import post_corrections
+from starload.plans.dimensions import load_dimensions
 from starload.reports.gold_health import star_integrity
 from starload.schema import BRANCH, DATE, DEALER, FACT, MODEL
 from starload.sources.fact_table import FactTable
-from tests.helpers import reopened, rows_of, sale, silver, stopping, table
+from tests.helpers import reopened, rows_of, sale, sales, silver, stopping, table
 
 MEMBERS = {
     BRANCH: [(1, "B1", "North"), (2, "B1", "Twin"), (3, "B2", "South"), (4, None, "Lost")],
@@ -72,6 +74,14 @@ def test_collapsing_keeps_the_totals_and_can_be_repeated(warehouse):
         assert rows_of(collapsed, "revenue", "units_sold", "revenue_per_unit") == {(3, 2, 1.5): 1, (None, 1, None): 1}
 
 
+def test_corrections_follow_updates_and_deletes_once_and_spare_archived_dates(spark, partitioned):
+    warehouse = star(partitioned, (90, 2, 1), (50, 3, 1), (70, 1, 2))
+    for _ in range(2):
+        post_corrections(warehouse, sales(spark, sale(), sale(date_id="DT00009")), watermark="DT00003")
+    expected = [(90, 2, 1), (10, 1, 1), (50, 3, 1), (-50, 3, 1), (70, 1, 2)]
+    assert stored_facts(warehouse) == dict.fromkeys(expected, 1)
+
+
 def test_with_unknown_members_every_key_leads_to_a_member(spark, warehouse):
     unknown = sale(branch_id=None, dealer_id="D7", model_id="", date_id=None)
     facts.rebuild_fact_with_unknown_members(star(warehouse, (5, 1, 9)), silver(spark, sale(), unknown))
@@ -91,3 +101,6 @@ def test_a_stopped_repair_leaves_no_orphans_and_the_next_run_completes_it(wareho
     assert stored_facts(warehouse) == {(1, 1, 1): 1, (2, 1, 1): 1, (4, None, 1): 1}
     assert rows_of(warehouse.dimension(BRANCH).read(), BRANCH.key) == {1: 1, 3: 1}
     assert rows_of(facts.removed_keys(warehouse).read()) == {("branch", 2, 1): 1, ("branch", 4, None): 1}
+
+    grown = load_dimensions(warehouse, silver(warehouse.spark, sale(branch_id="B7")), [BRANCH])[BRANCH]
+    assert rows_of(grown, BRANCH.key) == {1: 1, 3: 1, 5: 1}

@@ -57,24 +57,24 @@ def test_a_very_long_field_is_read_whole(spark):
 
 
 def test_the_first_record_follows_the_byte_order_mark_and_empty_lines(spark):
-    texts = ["﻿\r\n\na,b\r\nc", '"a\nb",c\nd', "﻿", "\n\n"]
+    texts = ["\ufeff\r\n\na,b\r\nc", '"a\nb",c\nd', "\ufeff", "\n\n"]
     assert applied(spark, first_record, texts) == ["a,b", '"a\nb",c', None, None]
 
 
 def test_whole_numbers(spark):
     readable = {"7": 7, "+007": 7, " -12.99 ": -12, "-0.5": 0, "2147483647.9": 2**31 - 1, "-2147483648": -(2**31)}
-    unreadable = ["2147483648", "", " ", "5.", ".5", "1e3", "1,250", "true", "- 1", "1\n", "٣", None]
+    unreadable = ["2147483648", "", " ", "5.", ".5", "1e3", "1,250", "true", "- 1", "1\n", "\u0663", None]
     expected = readable | dict.fromkeys(unreadable)
     assert applied(spark, lambda text: whole_number(text, "int"), expected) == list(expected.values())
 
 
 def test_case_changes_leave_other_scripts_alone(spark):
     assert applied(spark, ascii_upper, ["dlr1", "straße é", None]) == ["DLR1", "STRAßE é", None]
-    assert applied(spark, ascii_lower, ["DLR1", "É K K"]) == ["dlr1", "É K k"]
+    assert applied(spark, ascii_lower, ["DLR1", "É \u212a K"]) == ["dlr1", "É \u212a k"]
 
 
 def test_model_category(spark):
-    expected = {"Ax-M1": "Ax", "Ax-M1-x": "Ax", "AxM1": "AxM1", "-M1": "", "": "", "A–M": "A–M", None: None}
+    expected = {"Ax-M1": "Ax", "Ax-M1-x": "Ax", "AxM1": "AxM1", "-M1": "", "": "", "A\u2013M": "A\u2013M", None: None}
     models = table(spark, {"model_id": "string"}, [(model,) for model in expected])
     assert dict(models.select("model_id", model_category()).collect()) == expected
 

@@ -47,10 +47,10 @@ def test_what_a_bad_line_costs(spark, warehouse, load, revenues, rejected_lines)
     assert rows_of(ingest.quarantine(warehouse).read().where("file_name = 'mixed'"), "position") == rejected_lines
 
 
-def test_each_delivery_is_appended_with_the_next_load_number(spark, warehouse):
-    for _ in range(2):
-        ingest.load_lines(warehouse, feed(spark, mixed=MIXED))
-    assert rows_of(warehouse.source.read(), "load_no") == {1: 1, 2: 1}
+def test_a_delivery_gets_the_next_load_number_unless_it_repeats_a_name(spark, warehouse):
+    for name in (None, None, "friday", "friday"):
+        ingest.load_lines(warehouse, feed(spark, mixed=MIXED), name)
+    assert rows_of(warehouse.source.read(), "load_no") == {1: 1, 2: 1, 3: 1}
 
 
 def test_a_stopped_delivery_is_not_quarantined_twice(spark, warehouse):
@@ -65,7 +65,7 @@ def test_whole_files_are_mapped_by_header_and_the_rest_is_quarantined(spark, war
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     two_lines = line(branch_name='"North\nGate"')
-    (inbox / "good.csv").write_text(f"﻿Note,{HEADER.lower()}\nx,{two_lines}\nx,{line(sale_day='?')}\n", "utf-8")
+    (inbox / "good.csv").write_text(f"\ufeffNote,{HEADER.lower()}\nx,{two_lines}\nx,{line(sale_day='?')}\n", "utf-8")
     (inbox / "other.csv").write_text("Colour\nred\n")
 
     delivery = ingest.load_whole_files(warehouse, read_whole_files(spark, [str(inbox)]))

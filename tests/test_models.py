@@ -1,11 +1,15 @@
 """The models against direct solutions and held-out data."""
 
 import datetime
+import itertools
 import math
+import re
 import statistics
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from starload.queries import models
 from starload.queries.inputs import read_sales, read_watermark
 from starload.schema import DEALER
 from starload.scratch import materialize
-from tests.helpers import priced, rows_of, sale, sales, source_rows, table
+from tests.helpers import priced, roots_by_flooding, rows_of, sale, sales, source_rows, table
 
 
 def month_of(row: dict) -> datetime.date | None:
@@ -65,6 +69,13 @@ def test_predicted_prices_halve_the_error_of_the_overall_median(spark, medium_di
     assert error <= statistics.median(abs(overall / price - 1) for price in held_out) / 2
 
 
+def test_predicted_prices_are_positive_finite_and_repeatable_on_odd_rows(spark, odd_dir):
+    predicted = rows_of(models.unit_price_model(spark, odd_dir))
+    assert predicted.total() == sum((row["date_id"] or "") > "DT00003" for row in priced(source_rows(odd_dir)))
+    assert all(0 < price < math.inf for *_, price in predicted)
+    assert rows_of(models.unit_price_model(spark, odd_dir)) == predicted
+
+
 def test_a_price_falls_back_from_model_to_make_to_category_to_all(spark, no_broadcast):
     learned = [
         *(sale(revenue=price) for price in (100, 100, 100_000)),
@@ -195,3 +206,43 @@ def test_merges_are_proposed_only_where_id_and_name_both_agree(spark):
         ("TMP00124", None, 8, "similar_id_and_name"): 1,
         ("DLR0123", 2, 8, "similar_id_and_name"): 1,
     }
+
+
+def comparable(text: str | None) -> str:
+    decomposed = unicodedata.normalize("NFD", (text or "").upper().lower().replace("ø", "o"))
+    return "".join(filter(str.isalnum, decomposed))
+
+
+def one_error_apart(left: str, right: str) -> bool:
+    def variants(text):
+        return {text, *(text[:gap] + text[gap + 1 :] for gap in range(len(text)) if len(text) >= 6)}
+
+    return bool(left and right and variants(left) & variants(right))
+
+
+def neighbours(left: str, right: str) -> bool:
+    numbers = [int(found) for text in (left, right) for found in re.findall("[0-9]+$", text)]
+    return len(numbers) == 2 and abs(numbers[0] - numbers[1]) <= 1
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_merge_proposals_equal_those_from_comparing_all_pairs(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    sold = source_rows(data_dir)
+    rows = sold + pq.read_table(f"{data_dir}/dim_dealer.parquet").to_pylist()
+    used = {(row["dealer_id"], row["dealer_name"]) for row in rows}
+    spellings = [(dealer, comparable(dealer), comparable(name)) for dealer, name in used if comparable(dealer)]
+    links = [
+        (left, right)
+        for (left, left_id, left_name), (right, right_id, right_name) in itertools.combinations(spellings, 2)
+        if left_id == right_id
+        or abs(len(left_name) - len(right_name)) <= 1
+        and (one_error_apart(left_id, right_id) or neighbours(left_id, right_id))
+        and one_error_apart(left_name, right_name)
+    ]
+    roots, sale_rows = roots_by_flooding(links), Counter(row["dealer_id"] for row in sold)
+    best_last = sorted(roots, key=lambda dealer: (-sale_rows[dealer], dealer), reverse=True)
+    survivors = {roots[dealer]: dealer for dealer in best_last}
+
+    expected = {(dealer, survivors[root]): 1 for dealer, root in roots.items() if dealer != survivors[root]}
+    assert rows_of(models.dealer_fuzzy_merge(spark, data_dir), "dealer_id", "merge_into_id") == expected

@@ -122,6 +122,13 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, versio
     assert spark.table(versioned.name).count() == 3
 
 
+def test_a_second_warehouse_cannot_take_over_the_names_of_the_first(spark, tmp_path, warehouse):
+    warehouse.fact.publish(facts(spark, (10, 1)))
+    with pytest.raises(ValueError, match="is taken"):
+        Warehouse(spark, str(tmp_path / "trial"), warehouse.name).fact.publish(facts(spark, (99, 1)))
+    assert rows_of(warehouse.fact.read(), "revenue") == {10: 1}
+
+
 def test_a_root_may_hold_spaces_and_quotes(spark, tmp_path, warehouse):
     odd = Warehouse(spark, str(tmp_path / "it's a root"), warehouse.name)
     for name in ("Old", "New"):

@@ -3,121 +3,33 @@
 import argparse
 import datetime
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.models.dealer_identity import identity_groups, merge_proposals
+from starload import jobs
 from starload.models.demand import forecast_units
-from starload.models.price_index import price_index
-from starload.models.segments import segment_dealers
-from starload.models.unit_price import fit_price_model, predict_prices, stored_price_model
 from starload.operators.parsing import check_headers
-from starload.plans import bronze, dimensions, facts, ingest, late_rows, load, silver
-from starload.plans.corrections import post_corrections
-from starload.plans.export import export_flat_sales
-from starload.plans.sketches import sketch_new_loads
-from starload.plans.summary import refresh_summary
-from starload.reports import estimates, gold_health, sales, source_health, star
-from starload.schema import BRANCH, DEALER, DIMENSIONS, LINES, MODEL, SALE
+from starload.plans import bronze, ingest, late_rows, load
+from starload.reports.source_health import source_status
 from starload.session import STARTUP_SETTINGS
 from starload.sources.database import DatabaseSource
 from starload.sources.fact_table import FactLayout
 from starload.sources.files import read_lines, read_whole_files
 from starload.sources.warehouse import Warehouse
-from starload.sources.watermarked import WatermarkedSource, watermark_in
-from starload.streaming import gold, layers, totals
-from starload.streaming.batches import arriving, arriving_paths
-
-LINE_LOADS = {
-    "skip-bad-lines": ingest.load_lines,
-    "null-bad-numbers": ingest.load_lines_leniently,
-    "skip-bad-files": ingest.load_clean_files,
-    "skip-known-files": ingest.load_new_files,
-}
-
-STREAMS = {
-    "lines": (layers.stream_lines, LINES),
-    "silver": (layers.stream_silver, SALE),
-    "distinct-sales": (layers.stream_distinct_sales, SALE),
-    "branches": (lambda warehouse, rows: gold.stream_dimension(warehouse, BRANCH, rows), SALE),
-    "facts": (gold.stream_facts, SALE),
-    "gold": (gold.stream_gold, SALE),
-    "yearly-branch-units": (totals.stream_yearly_branch_units, SALE),
-    "weekly-category-totals": (totals.stream_weekly_category_totals, SALE),
-}
-
-UPKEEP: dict[str, Callable[[Warehouse], object]] = {
-    "backfill-bronze": lambda w: late_rows.backfill_bronze(w, w.source.read(), _watermark(w)),
-    "list-bronze-files": bronze.take_inventory,
-    "cleanse-silver": lambda w: silver.rebuild_cleansed_silver(w, w.source.read()),
-    "add-calendar": lambda w: dimensions.add_calendar(w, w.silver.read()),
-    "add-product-names": lambda w: dimensions.add_product_names(w, w.silver.read()),
-    "branch-name-history": lambda w: dimensions.rebuild_name_history(w, BRANCH, w.silver.read()),
-    "repair-dimensions": facts.repair_dimensions,
-    "merge-fact-rows": lambda w: facts.merge_fact(w, w.silver.read()),
-    "collapse-fact": facts.collapse_fact,
-    "post-corrections": lambda w: post_corrections(w, w.source.read(), _watermark(w)),
-    "use-unknown-members": lambda w: facts.rebuild_fact_with_unknown_members(w, w.silver.read()),
-    "release-waiting-sales": gold.release_waiting_sales,
-    "refresh-summary": lambda w: refresh_summary(w, w.source.read()),
-    "sketch-members": lambda w: estimates.member_growth(sketch_new_loads(w, w.source.read())),
-    "train-price-model": lambda w: stored_price_model(w).publish(fit_price_model(w.silver.read())),
-    "export": export_flat_sales,
-}
-
-REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "late-rows": lambda w: source_health.late_rows(w.source.read()),
-    "date-id-widths": lambda w: source_health.date_id_widths(w.source.read()),
-    "daily-volumes": lambda w: source_health.daily_volumes(bronze.own_source(w).sales_per_day()),
-    "column-profile": lambda w: source_health.column_profile(w.source.read()),
-    "grain-violations": lambda w: gold_health.grain_violations(w.source.read()),
-    "silver-preview": silver.preview_silver,
-    "member-pairs": lambda w: gold_health.member_pairs(silver.query_silver_files(w)),
-    "next-keys": lambda w: gold_health.next_keys(w.source.read(), w.read_dimensions()),
-    "name-conflicts": lambda w: gold_health.name_conflicts(w.silver.read()),
-    "upsert-preview": lambda w: gold_health.upsert_preview(w.silver.read(), w.read_dimensions()),
-    "star-integrity": lambda w: gold_health.star_integrity(w.fact.read(), w.read_dimensions()),
-    "layer-totals": load.reconcile,
-    "source-differences": lambda w: gold_health.source_fact_differences(
-        w.source.read(), w.fact.read(), w.read_dimensions(), _watermark(w)
-    ),
-    "yearly-branch-units": lambda w: sales.yearly_branch_units(w.silver.read()),
-    "category-growth": lambda w: sales.category_growth(w.silver.read()),
-    "rolling-dealer-revenue": lambda w: sales.rolling_dealer_revenue(w.silver.read()),
-    "price-outliers": lambda w: sales.price_outliers(w.silver.read()),
-    "expected-prices": lambda w: predict_prices(w.silver.read(), stored_price_model(w).read()),
-    "price-bands": lambda w: estimates.price_bands(w.silver.read()),
-    "price-index": lambda w: price_index(w.silver.read()),
-    "hot-members": lambda w: estimates.hot_members(w.silver.read()),
-    "branch-totals": lambda w: star.branch_totals(w.fact.read(), w.dimension(BRANCH).read()),
-    "branch-pareto": lambda w: star.branch_pareto(w.fact.read(), w.dimension(BRANCH).read()),
-    "top-dealers": lambda w: star.top_dealers(w.fact.read(), w.dimension(MODEL).read(), w.dimension(DEALER).read()),
-    "category-dealer-cube": lambda w: star.category_dealer_cube(
-        w.fact.read(), w.dimension(MODEL).read(), w.dimension(DEALER).read()
-    ),
-    "dealer-segments": lambda w: segment_dealers(w.silver.read()),
-    "dealer-groups": lambda w: identity_groups(w.silver.read(), w.dimension(DEALER).read()),
-    "dealer-merge-proposals": lambda w: merge_proposals(w.silver.read(), w.dimension(DEALER).read()),
-}
-
-TABLES: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "source": lambda w: w.source.read(),
-    "quarantine": lambda w: ingest.quarantine(w).read(),
-    "watermarks": lambda w: w.control.read(),
-    "bronze": lambda w: w.bronze.read(),
-    "silver": lambda w: w.silver.read(),
-    "fact": lambda w: w.fact.read(),
-} | {d.table: lambda w, dimension=d: w.dimension(dimension).read() for d in DIMENSIONS}
+from starload.sources.watermarked import WatermarkedSource
+from starload.streaming.batches import arriving_paths
+from starload.streaming.layers import stream_files
+
+DEFAULT_LINE_LOAD = "skip-bad-lines"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or _start_session(args)
     layout = FactLayout(args.block_days, args.partition_from_bytes)
-    warehouse = Warehouse(spark, args.root, args.name, dict(args.inherit), layout)
-    result = args.run(warehouse, args)
+    result = args.run(Warehouse(spark, args.root, args.name, dict(args.inherit), layout), args)
     if isinstance(result, bronze.Slice):
         print("Nothing new." if result.is_empty else f"Loaded date ids above {result.watermark} up to {result.bound}.")
     elif isinstance(result, ingest.Delivery):
@@ -135,6 +47,46 @@ def _start_session(args: argparse.Namespace) -> SparkSession:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starload", description=__doc__)
+    _add_warehouse_options(parser)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, purpose: str, *options: argparse.ArgumentParser) -> None:
+        added = commands.add_parser(
+            name, help=purpose, description=purpose, parents=options, formatter_class=argparse.RawTextHelpFormatter
+        )
+        added.set_defaults(run=run)
+
+    paths = _option("paths", nargs="+", help="files, folders or patterns")
+    folder = _option("folder")
+    mode = _choice("--mode", jobs.LINE_LOADS, default=DEFAULT_LINE_LOAD)
+    database = _option("--database", type=Path, help="a JSON file that describes a source database")
+    fact = _option("--rebuild-fact", action="store_true", help="keep one fact per sale instead of merging totals")
+    widths = _option("--check-date-ids", action="store_true", help="stop if a pending date id has the wrong width")
+    cutoff = _option("cutoff", type=datetime.date.fromisoformat, help="the first day to forecast, as YYYY-MM-01")
+    rows = _option("--output", help="write the whole result to this new Parquet folder instead of printing")
+    rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
+
+    command("load-files", _load_files, "append delivered files to the source table", paths, mode, database)
+    command("load-inbox", _load_inbox, "append the files that are new in a folder to the source table", folder)
+    command("load-uploads", _load_uploads, "append small hand-made files, mapping their columns by header", paths)
+    command("check-headers", _check_headers, "compare the headers of such files with the column mapping", paths, rows)
+    command("status", _status, "count the source rows and those that wait for the next load", database, rows)
+    command("load", _load, "take the rows above the watermark through bronze, silver and gold", database, fact, widths)
+    command("load-late-rows", _load_late_rows, "catch up on the rows that the watermark has missed", fact, rows)
+    command("copy-to-bronze", _copy, "only copy the rows above the watermark; follow with 'rebuild'", database, widths)
+    command("rebuild", _rebuild, "rebuild silver and the fact from all of bronze")
+    command("reset", _reset, "empty the source table, bronze and silver, and set the watermark back", database)
+    command("stream", _stream, "process the new Parquet files of a folder", _choice("job", jobs.STREAMS), folder, rows)
+    command("upkeep", _run_one_of(jobs.UPKEEP), "repair, extend or export tables", _choice("job", jobs.UPKEEP), rows)
+    command("report", _run_one_of(jobs.REPORTS), "run a report or check", _choice("job", jobs.REPORTS), rows)
+    command("forecast", _forecast, "forecast six months of units per model category", cutoff, rows)
+    command("show", _run_one_of(jobs.TABLES), "look into a stored table", _choice("job", jobs.TABLES), rows)
+    command("sql", _sql, "query silver and the star by their catalog names", _option("statement"), rows)
+    command("superseded", _superseded, "list the folders of earlier table versions, which no job reads any more")
+    return parser
+
+
+def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="the warehouse folder")
     parser.add_argument("--name", default="sales", help="the prefix of the warehouse's catalog schemas")
     parser.add_argument(
@@ -153,97 +105,81 @@ def _parser() -> argparse.ArgumentParser:
         help="the size of input from which the fact is partitioned",
     )
     parser.add_argument("--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting")
-    commands = parser.add_subparsers(dest="command", required=True)
 
-    rows = argparse.ArgumentParser(add_help=False)
-    rows.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing")
-    rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    database = argparse.ArgumentParser(add_help=False)
-    database.add_argument("--database", type=Path, help="a JSON file that describes a source database")
-    fact = argparse.ArgumentParser(add_help=False)
-    fact.add_argument("--rebuild-fact", action="store_true", help="keep one fact per sale instead of merging totals")
-    widths = argparse.ArgumentParser(add_help=False)
-    widths.add_argument("--check-date-ids", action="store_true", help="stop if a pending date id has the wrong width")
-
-    def command(name: str, run: Callable, purpose: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, parents=options)
-        added.set_defaults(run=run)
-        return added
 
-    files = command("load-files", _load_files, "append delivered files to the source table", database)
-    files.add_argument("paths", nargs="+", help="files, folders or patterns")
-    files.add_argument("--mode", choices=[*LINE_LOADS, "by-header"], default="skip-bad-lines")
-    inbox = command("load-inbox", _load_inbox, "append the files that are new in a folder to the source table")
-    inbox.add_argument("folder")
-    headers = command("check-headers", _check_headers, "compare the headers of files with the column mapping", rows)
-    headers.add_argument("paths", nargs="+", help="files, folders or patterns")
+def _option(name: str, **details) -> argparse.ArgumentParser:
+    """An argument that several commands can share."""
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument(name, **details)
+    return shared
 
-    command("load", _load, "take the rows above the watermark through bronze, silver and gold", database, fact, widths)
-    command("load-late-rows", _load_late_rows, "catch up on the rows that the watermark has missed", fact, rows)
-    command("copy-to-bronze", _copy, "only copy the rows above the watermark; follow with 'rebuild'", database, widths)
-    command("rebuild", lambda w, _: load.rebuild_from_bronze(w), "rebuild silver and the fact from all of bronze")
-    command("status", _status, "count the source rows and those that wait for the next load", database, rows)
-    command("reset", _reset, "empty the source table, bronze and silver, and set the watermark back", database)
 
-    stream = command("stream", _stream, "process the Parquet files that are new in a folder", rows)
-    stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("folder")
-
-    upkeep = command("upkeep", lambda w, args: UPKEEP[args.job](w), "repair, extend or export stored tables", rows)
-    upkeep.add_argument("job", choices=UPKEEP)
-    report = command("report", lambda w, args: REPORTS[args.report](w), "run a report or check", rows)
-    report.add_argument("report", choices=REPORTS)
-    show = command("show", lambda w, args: TABLES[args.table](w), "look into a stored table", rows)
-    show.add_argument("table", choices=TABLES)
-    sql = command("sql", _sql, "run a SQL statement on silver and the star, by their catalog names", rows)
-    sql.add_argument("statement")
-    command("superseded", _superseded, "list the folders of earlier table versions, which no job reads any more")
+def _choice(name: str, choices: Mapping[str, jobs.Job], **details) -> argparse.ArgumentParser:
+    width = max(map(len, choices))
+    listing = "\n".join(f"{choice:{width}}  {job.purpose}" for choice, job in choices.items())
+    return _option(name, choices=choices, metavar="NAME", help=listing, **details)
 
-    forecast = command("forecast", _forecast, "forecast six months of units per model category", rows)
-    forecast.add_argument("cutoff", type=datetime.date.fromisoformat, help="the first day to forecast, as YYYY-MM-01")
-    return parser
+
+def _run_one_of(choices: Mapping[str, jobs.Job]) -> Callable[[Warehouse, argparse.Namespace], object]:
+    return lambda warehouse, args: choices[args.job].run(warehouse)
 
 
 def _load_files(warehouse: Warehouse, args: argparse.Namespace) -> ingest.Delivery:
-    if database := _database(warehouse, args):
-        if args.mode != "skip-bad-lines":
-            raise SystemExit("A database can only be loaded with --mode skip-bad-lines.")
-        return ingest.load_lines_to_database(warehouse, read_lines(warehouse.spark, args.paths), database)
-    if args.mode == "by-header":
-        return ingest.load_whole_files(warehouse, read_whole_files(warehouse.spark, args.paths))
-    return LINE_LOADS[args.mode](warehouse, read_lines(warehouse.spark, args.paths))
+    database = _database(warehouse, args)
+    if database and args.mode != DEFAULT_LINE_LOAD:
+        raise SystemExit(f"A database can only be loaded with --mode {DEFAULT_LINE_LOAD}.")
+    lines = read_lines(warehouse.spark, args.paths)
+    if database:
+        return ingest.load_lines_to_database(warehouse, lines, database)
+    return jobs.LINE_LOADS[args.mode].run(warehouse, lines)
 
 
 def _load_inbox(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    layers.stream_files(warehouse, arriving_paths(warehouse.spark, args.folder))
+    stream_files(warehouse, arriving_paths(warehouse.spark, args.folder))
+
+
+def _load_uploads(warehouse: Warehouse, args: argparse.Namespace) -> ingest.Delivery:
+    return ingest.load_whole_files(warehouse, read_whole_files(warehouse.spark, args.paths))
 
 
 def _check_headers(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return check_headers(read_whole_files(warehouse.spark, args.paths)).drop("file_text", "header")
 
 
+def _status(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    source = _source(warehouse, args)
+    return source_status(source.sales_per_day(), source.watermark())
+
+
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> bronze.Slice:
     return load.load_increment(warehouse, _checked_source(warehouse, args), merge=not args.rebuild_fact)
 
 
 def _load_late_rows(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    source = warehouse.source.read()
-    return late_rows.load_late_rows(warehouse, source, _watermark(warehouse), merge=not args.rebuild_fact)
+    sales = warehouse.source.read()
+    return late_rows.load_late_rows(warehouse, sales, warehouse.watermark(), merge=not args.rebuild_fact)
 
 
 def _copy(warehouse: Warehouse, args: argparse.Namespace) -> bronze.Slice:
     return bronze.copy_to_bronze(warehouse, _checked_source(warehouse, args))
 
 
-def _status(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    source = _database(warehouse, args) or bronze.own_source(warehouse)
-    return source_health.source_status(source.sales_per_day(), source.watermark())
+def _rebuild(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    load.rebuild_from_bronze(warehouse)
 
 
 def _reset(warehouse: Warehouse, args: argparse.Namespace) -> None:
     bronze.reset(warehouse, _database(warehouse, args))
 
 
+def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
+    return jobs.STREAMS[args.job].run(warehouse, args.folder)
+
+
+def _forecast(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    return forecast_units(warehouse.silver.read(), args.cutoff)
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     warehouse.register_tables()
     return warehouse.spark.sql(args.statement)
@@ -254,26 +190,17 @@ def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
         print(folder)
 
 
-def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
-    job, schema = STREAMS[args.job]
-    return job(warehouse, arriving(warehouse.spark, args.folder, schema))
-
-
-def _forecast(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    return forecast_units(warehouse.silver.read(), args.cutoff)
-
-
-def _watermark(warehouse: Warehouse) -> str:
-    return watermark_in(warehouse.control.read())
-
-
 def _checked_source(warehouse: Warehouse, args: argparse.Namespace) -> WatermarkedSource:
-    source = _database(warehouse, args) or bronze.own_source(warehouse)
+    source = _source(warehouse, args)
     if args.check_date_ids:
         bronze.require_regular_date_ids(source)
     return source
 
 
+def _source(warehouse: Warehouse, args: argparse.Namespace) -> WatermarkedSource:
+    return _database(warehouse, args) or bronze.own_source(warehouse)
+
+
 def _database(warehouse: Warehouse, args: argparse.Namespace) -> DatabaseSource | None:
     """The connection comes from a file so that no password shows in the list of processes."""
     return DatabaseSource(warehouse.spark, **json.loads(args.database.read_text())) if args.database else None

@@ -31,8 +31,9 @@ BAD_NUMBER = "bad_number"
 
 REJECTED = ORIGIN | {"text": "string", "reason": "string", "bad_column": "string"}
 
-# Lines that follow each other stay together, because their sales are alike and compress well.
-_RUN_OF_LINES = "line_no DIV 1024"
+# Records are spread over tasks in runs of this many, because neighbouring sales are alike and compress well.
+RECORDS_PER_RUN = 1024
+
 _MAPPED_NAMES = f"array({', '.join(map(repr, HEADER_NAMES))})"
 
 
@@ -43,7 +44,7 @@ def is_data_line() -> Column:
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """One checked record per data line, whose fields come in the declared order."""
-    return _check_in_declared_order(spread_if_small(lines, "file_name", F.expr(_RUN_OF_LINES)))
+    return _check_in_declared_order(spread_if_small(lines, "file_name", F.expr(f"line_no DIV {RECORDS_PER_RUN}")))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ def check_records(files: DataFrame) -> DataFrame:
     indexes = f"transform({_MAPPED_NAMES}, name -> int(array_position(header, lower(name))) - 1) AS indexes"
     layouts = check_headers(files).where("loadable").selectExpr("file_name", "file_text", "field_count", indexes)
     records = layouts.select("*", F.posexplode(split_records(F.col("file_text"))).alias("position", "text"))
-    body = records.where("position > 0").withColumn("position", F.expr("bigint(position)"))
+    numbered = records.where("position > 0").withColumn("position", F.expr("bigint(position)")).drop("file_text")
+    body = spread_if_small(numbered, "file_name", F.expr(f"position DIV {RECORDS_PER_RUN}"))
     return _check(body, indexes=[f"indexes[{number}]" for number in range(len(SALE))], field_count="field_count")
 
 

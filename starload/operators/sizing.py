@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 LEAST_SPREAD_BYTES = 2**19
 MOST_SPREAD_BYTES_PER_CORE = 2**24
 
-# A hash table cannot spill. Sizes are those of compressed files, so this is about 100 MB of memory.
-MOST_HASHED_BYTES_PER_TASK = 2**23
+# A hash table cannot spill. Sizes are those of compressed files, so this can be 100 MB of memory.
+MOST_HASHED_BYTES_PER_TASK = 2**22
 
 _SCAN_STEPS = frozenset({"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"})
 

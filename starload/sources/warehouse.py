@@ -22,6 +22,7 @@ from starload.schema import (
 from starload.sources.catalog import Layer
 from starload.sources.fact_table import FactLayout, FactTable
 from starload.sources.tables import SlicedFolder, VersionedTable
+from starload.sources.watermarked import watermark_in
 
 LAYERS = ("source", "control", "bronze", "silver", "gold")
 
@@ -69,6 +70,10 @@ class Warehouse:
         self.layer("silver").create()
         self.layer("gold").create()
 
+    def watermark(self) -> str:
+        """The date id up to which the warehouse's own source table counts as copied."""
+        return watermark_in(self.control.read())
+
     def dimension(self, dimension: Dimension) -> VersionedTable:
         inherited = self._inherited.get(dimension.table)
         return VersionedTable(self.layer("gold"), dimension.table, dimension.schema, inherited)

@@ -110,10 +110,23 @@ def load_gold_batch(warehouse: Warehouse, silver: DataFrame, name: str) -> None:
 
 
 def _upsert_newest(warehouse: Warehouse, dimension: Dimension, silver: DataFrame) -> DataFrame:
-    """Upsert a batch. Names go through a table that remembers the date of each member's newest streamed name."""
-    if not dimension.renamable:
-        return upsert_dimension(warehouse, dimension, source_members(silver, dimension))
+    """Upsert the members of a batch and return the dimension as stored."""
+    if dimension.renamable:
+        members = _remember_names(warehouse, dimension, silver).select(*dimension.member_columns)
+    else:
+        members = source_members(silver, dimension)
+    return upsert_dimension(warehouse, dimension, members)
+
+
+def _remember_names(warehouse: Warehouse, dimension: Dimension, silver: DataFrame) -> DataFrame:
+    """For each id of the batch, its newest name in the whole stream. A table keeps these names with their dates."""
     columns = dict.fromkeys([dimension.id, "date_id", dimension.attribute], "string")
     memory = VersionedTable(warehouse.layer("silver"), f"latest_{dimension.attribute}", columns)
-    newest = memory.publish(latest_names(memory.read().unionByName(silver.select(*columns)), dimension))
-    return upsert_dimension(warehouse, dimension, newest.select(*dimension.member_columns))
+    if not memory.exists():
+        return memory.publish(latest_names(silver, dimension))
+
+    arrived, stored = materialize(latest_names(silver, dimension), warehouse.spark), memory.read()
+    remembered = stored.join(arrived, dimension.id, "left_semi")
+    newest = materialize(latest_names(remembered.unionByName(arrived), dimension))
+    memory.publish(stored.join(newest, dimension.id, "left_anti").unionByName(newest))
+    return newest

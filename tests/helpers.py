@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,7 +14,8 @@ from starload.operators.facts import to_flat_sales
 from starload.operators.silver import to_silver
 from starload.queries.inputs import TABLES
 from starload.reports.star import member_list
-from starload.schema import HEADER_NAMES, LINES, SOURCE
+from starload.schema import HEADER_NAMES, LINES, SALE, SOURCE, ddl
+from starload.sources.database import DatabaseSource
 from starload.sources.warehouse import Warehouse
 from starload.sources.watermarked import TableSource
 
@@ -81,6 +83,14 @@ def feed(spark, **files):
     return table(spark, LINES, numbered(files))
 
 
+def new_database(spark, attributes: str = "") -> DatabaseSource:
+    """Empty source and control tables in the embedded in-memory Derby that ships with Spark."""
+    database = DatabaseSource(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true{attributes}")
+    database.execute(f"CREATE TABLE source_cars ({ddl(SALE).replace('string', 'VARCHAR(3000)')})")
+    database.execute("CREATE TABLE water_table (table_name VARCHAR(200), last_load VARCHAR(200))")
+    return database
+
+
 def write_tables(folder, tables: dict) -> str:
     """A data folder with every input table; those not given are empty."""
     for name, schema in TABLES.items():

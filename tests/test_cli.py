@@ -4,10 +4,9 @@ import json
 
 import pytest
 
-from starload import cli
+from starload import cli, jobs
 from starload.parallel import for_each_in_parallel
-from tests.helpers import HEADER, line, rows_of, sale, sales
-from tests.test_database import new_database
+from tests.helpers import HEADER, line, new_database, rows_of, sale, sales
 
 SALES = [line(), line(revenue=300, dealer_id="D2", date_id="DT00002"), line(revenue="unreadable")]
 
@@ -58,13 +57,29 @@ def test_headers_are_checked_without_loading(run, folder, capsys):
     assert "true|" in capsys.readouterr().out
 
 
+def test_the_help_says_what_each_report_is_for(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["report", "--help"])
+    printed = capsys.readouterr().out
+    assert all(name in printed and job.purpose in printed for name, job in jobs.REPORTS.items())
+
+
+def test_every_way_of_loading_files_appends_a_load(warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "sales.csv").write_text(f"{HEADER}\n{line()}")
+    commands = [["load-inbox"], ["load-uploads"], *(["load-files", "--mode", mode] for mode in jobs.LINE_LOADS)]
+    for command in commands:
+        cli.main(["--root", warehouse.root, "--name", warehouse.name, *command, str(tmp_path / "inbox")])
+    assert rows_of(warehouse.source.read(), "load_no") == dict.fromkeys(range(1, len(commands) + 1), 1)
+
+
 def test_every_report_writes_its_result(spark, run, tmp_path):
-    for_each_in_parallel(spark, lambda report: run("report", report, "--output", tmp_path / report), cli.REPORTS)
-    assert {marker.parent.name for marker in tmp_path.glob("*/_SUCCESS")} == set(cli.REPORTS)
+    for_each_in_parallel(spark, lambda report: run("report", report, "--output", tmp_path / report), jobs.REPORTS)
+    assert {marker.parent.name for marker in tmp_path.glob("*/_SUCCESS")} == set(jobs.REPORTS)
 
 
 def test_no_upkeep_job_changes_the_total_revenue(spark, run, capsys):
-    for job in cli.UPKEEP:
+    for job in jobs.UPKEEP:
         run("upkeep", job)
         assert spark.sql("SELECT sum(revenue) FROM cli_gold.factsales").first()[0] == 400, job
     run("rebuild")

@@ -52,8 +52,10 @@ def test_shuffled_rows_go_to_the_same_tasks_in_whatever_order_they_arrive(spark,
     assert tasks_of(spark.range(1, 601)) == tasks_of(spark.range(600, 0, -1))
 
 
-@pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHash"), (5 * 10**6, "ShuffledHash"), (10**9, "SortMerge")])
-def test_the_way_of_joining_follows_the_size_of_the_table(spark, skewed, rows, join):
+@pytest.mark.parametrize(("fill", "join"), [(0.001, "BroadcastHash"), (0.9, "ShuffledHash"), (1.1, "SortMerge")])
+def test_the_way_of_joining_follows_the_size_of_the_table(spark, skewed, fill, join):
+    bytes_per_key = 8
+    rows = int(fill * sizing.MOST_HASHED_BYTES_PER_TASK * sizing.shuffle_tasks(skewed) / bytes_per_key)
     plan = plan_of(lookup(skewed, spark.range(rows).withColumnRenamed("id", "key"), ["key"]))
     assert re.findall(r"(\w+)Join", plan) == [join]
 

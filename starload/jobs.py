@@ -33,6 +33,7 @@ LINE_LOADS = {
     "skip-bad-lines": Job("quarantine each line that cannot be read", ingest.load_lines),
     "null-bad-numbers": Job("keep a line whose only fault is a number, with null for it", ingest.load_lines_leniently),
     "skip-bad-files": Job("load each file whole or not at all", ingest.load_clean_files),
+    "all-or-none": Job("fail, and load nothing, if any line cannot be read", ingest.load_all_or_none),
     "skip-known-files": Job("also skip files whose content was loaded before, under any name", ingest.load_new_files),
 }
 

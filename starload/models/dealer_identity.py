@@ -92,12 +92,11 @@ def _likeness_tokens(spellings: DataFrame) -> DataFrame:
     """
     named = spellings.where(F.isnotnull("name_form")).withColumn("name", F.xxhash64("name_form"))
     variants = _with_variants(named.select("name", "name_form").distinct(), "name_form", "name_variant")
-    variants = materialize(variants.select("name", "name_variant"))
-    shared = variants.groupBy("name_variant").agg((F.min("name") != F.max("name")).alias("shared")).where("shared")
-    near_names = lookup(variants, shared.select("name_variant"), ["name_variant"], "left_semi")
+    near_names = _with_shared_variant(variants.select("name", "name_variant"), holder="name")
 
     uses = named.select("dealer_id", "id_form", "name").distinct()
-    by_name = union_all([uses.withColumn("name_variant", F.col("name")), lookup(uses, near_names, ["name"], "inner")])
+    near_uses = lookup(uses, near_names, ["name"], "inner")
+    by_name = _with_shared_variant(union_all([uses.withColumn("name_variant", F.col("name")), near_uses]), "id_form")
     by_name_and_id = union_all([_with_variants(by_name, "id_form", "id_variant"), _with_id_numbers(by_name)])
     return union_all(
         [
@@ -107,6 +106,14 @@ def _likeness_tokens(spellings: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _with_shared_variant(rows: DataFrame, holder: str) -> DataFrame:
+    """The rows whose ``name_variant`` has more than one holder. The others, by far the most, can link nothing."""
+    stored = materialize(rows)
+    is_shared = F.min(F.xxhash64(holder)) != F.max(F.xxhash64(holder))
+    shared = stored.groupBy("name_variant").agg(is_shared.alias("shared")).where("shared").drop("shared")
+    return materialize(lookup(stored, materialize(shared), ["name_variant"], "left_semi"))
+
+
 def _with_variants(rows: DataFrame, text: str, variant: str) -> DataFrame:
     """One row for the text itself and one for each character left out, hashed so that long texts stay small."""
     last = F.when(F.length(text) >= SHORTEST_FUZZY_TEXT, F.length(text)).otherwise(0)

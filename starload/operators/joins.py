@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starload.functions.constants import is_among
@@ -60,16 +60,13 @@ def replace_by_key(stored: DataFrame, replacements: DataFrame, keys: Sequence[st
     return lookup(stored, replacements.select(*keys), keys, "left_anti", nulls_match=True).unionByName(replacements)
 
 
-def value_filters(rows: DataFrame) -> list[Column]:
-    """For each column, a filter for the values that it holds in ``rows``, such as the dates of a slice.
+def few_distinct(rows: DataFrame) -> list[Row] | None:
+    """The distinct rows, such as the dates of a slice; ``None`` if there are more than ``MOST_LISTED_VALUES``.
 
-    Unlike a join, such a filter lets a scan skip folders and row groups. If the rows hold more than
-    ``MOST_LISTED_VALUES`` combinations, the filters let everything pass.
+    Unlike a join, a filter on such a list lets a scan skip folders and row groups.
     """
     listed = rows.distinct().take(MOST_LISTED_VALUES + 1)
-    if len(listed) > MOST_LISTED_VALUES:
-        return [F.lit(True) for _ in rows.columns]
-    return [is_among(column, {row[column] for row in listed}) for column in rows.columns]
+    return listed if len(listed) <= MOST_LISTED_VALUES else None
 
 
 def _join_in_turn(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], how: str, equals: str) -> DataFrame:

@@ -9,6 +9,7 @@ record number), the original ``text``, the twelve sale columns, and the verdict:
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from starload.functions.delimited import (
     split_records,
     whole_number,
 )
-from starload.functions.text import ascii_lower
 from starload.operators.sizing import spread_if_small
 from starload.schema import HEADER_NAMES, NUMBER_COLUMNS, ORIGIN, SALE
 
@@ -34,8 +34,6 @@ REJECTED = ORIGIN | {"text": "string", "reason": "string", "bad_column": "string
 # Records are spread over tasks in runs of this many, because neighbouring sales are alike and compress well.
 RECORDS_PER_RUN = 1024
 
-_MAPPED_NAMES = f"array({', '.join(map(repr, HEADER_NAMES))})"
-
 
 def is_data_line() -> Column:
     """True for the lines of a feed that are neither its header nor empty."""
@@ -55,8 +53,9 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def check_records(files: DataFrame) -> DataFrame:
     """One checked record per record of each loadable file, whose header says which field is which."""
-    indexes = f"transform({_MAPPED_NAMES}, name -> int(array_position(header, lower(name))) - 1) AS indexes"
-    layouts = check_headers(files).where("loadable").selectExpr("file_name", "file_text", "field_count", indexes)
+    places = ", ".join(f"int(array_position(header, '{name.lower()}')) - 1" for name in HEADER_NAMES)
+    loadable = check_headers(files).where("loadable")
+    layouts = loadable.selectExpr("file_name", "file_text", "field_count", f"array({places}) AS indexes")
     records = layouts.select("*", F.posexplode(split_records(F.col("file_text"))).alias("position", "text"))
     numbered = records.where("position > 0").withColumn("position", F.expr("bigint(position)")).drop("file_text")
     body = spread_if_small(numbered, "file_name", F.expr(f"position DIV {RECORDS_PER_RUN}"))
@@ -68,15 +67,21 @@ def check_headers(files: DataFrame) -> DataFrame:
 
     A file is ``loadable`` if it names every mapped column exactly once, in any order and ASCII case.
     """
-    first = spread_if_small(files, "file_name").withColumn("header", ascii_lower(first_record(F.col("file_text"))))
+    lowered = F.translate(first_record(F.col("file_text")), ascii_uppercase, ascii_lowercase)
+    first = spread_if_small(files, "file_name").withColumn("header", lowered)
     headed = first.withColumn("header", F.coalesce(split_fields(F.col("header")), F.array()))
-    times = "size(header) - size(array_remove(header, lower(name)))"
+    times = {name: f"(size(header) - size(array_remove(header, '{name.lower()}')))" for name in HEADER_NAMES}
+
+    def names_found(how_often: str) -> str:
+        names = ", ".join(f"IF({count} {how_often}, '{name}', NULL)" for name, count in times.items())
+        return f"concat_ws(',', {names})"
+
     compared = headed.selectExpr(
         "*",
         "size(header) AS field_count",
-        f"array_join(filter({_MAPPED_NAMES}, name -> NOT array_contains(header, lower(name))), ',') AS missing_names",
-        f"array_join(filter({_MAPPED_NAMES}, name -> {times} > 1), ',') AS doubled_names",
-        f"size(filter(header, field -> NOT array_contains({_MAPPED_NAMES.lower()}, field))) AS extra_fields",
+        f"{names_found('= 0')} AS missing_names",
+        f"{names_found('> 1')} AS doubled_names",
+        f"size(header) - {' - '.join(times.values())} AS extra_fields",
     )
     return compared.withColumn("loadable", _evaluated_once("missing_names = '' AND doubled_names = ''"))
 

@@ -1,8 +1,9 @@
 """From delivered files to the typed source table.
 
-The loads differ in what a bad record costs: its own row (``load_lines``), only the unreadable
-numbers (``load_lines_leniently``) or its whole file (``load_clean_files``). Each writes one slice of
-the quarantine and then one of the source table, so a load that failed can simply be run again.
+The loads differ in what a bad record costs: only its unreadable numbers (``load_lines_leniently``),
+its own row (``load_lines``), its file (``load_clean_files``) or the whole delivery (``load_all_or_none``).
+Each writes one slice of the quarantine and then one of the source table, so a load that failed can
+simply be run again.
 """
 
 from dataclasses import dataclass
@@ -82,6 +83,15 @@ def load_clean_files(warehouse: Warehouse, lines: DataFrame) -> Delivery:
     return Delivery(_append(warehouse, clean, name, next_load_no(warehouse)), rejected)
 
 
+def load_all_or_none(warehouse: Warehouse, lines: DataFrame) -> Delivery:
+    """Append the lines if all are good. Otherwise quarantine the bad ones, append nothing and raise."""
+    name = _next_delivery(warehouse)
+    rejected = reject_lines(warehouse, lines, name)
+    if bad := rejected.first():
+        raise ValueError(f"Nothing was loaded: {bad['reason']} in line {bad['position']} of {bad['file_name']}.")
+    return Delivery(_append(warehouse, check_lines(lines), name, next_load_no(warehouse)), rejected)
+
+
 def load_whole_files(warehouse: Warehouse, files: DataFrame) -> Delivery:
     """Append the good records of files whose header says which field is which; quarantine other files and records."""
     checked = materialize(check_records(files).withColumn("text", F.expr("IF(reason IS NULL, NULL, text)")))

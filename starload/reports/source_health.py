@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.sales import booking_day, date_id_of
+from starload.functions.sales import booking_day, date_id_of, summed_measures
 from starload.operators.joins import lookup, union_all
 from starload.operators.parsing import is_data_line
 from starload.schema import DATE_ID_WIDTH, IDS, INITIAL_WATERMARK, NUMBER_COLUMNS, TEXT_COLUMNS
@@ -123,6 +123,11 @@ def delivery_by_file(lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -
     )
 
 
+def totals_per_day(sales: DataFrame) -> DataFrame:
+    """The control totals of a copy: rows, revenue and units per date id."""
+    return sales.groupBy("date_id").agg(F.count("*").alias("row_count"), *summed_measures())
+
+
 def slice_sizes(bronze_files: DataFrame) -> DataFrame:
     """The bronze inventory summed up per slice."""
     return bronze_files.groupBy("slice").agg(

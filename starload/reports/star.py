@@ -109,6 +109,13 @@ def member_usage(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     return used.fillna(0, subset=["fact_rows"])
 
 
+def member_keys_since(before: Dimensions, after: Dimensions, facts: DataFrame) -> DataFrame:
+    """Each member after a load with its ``fact_rows``, and its ``stored_key`` before; that is null for a new member."""
+    earlier = member_list(before).select("dimension", "member_key", F.col("member_key").alias("stored_key"))
+    members = member_usage(facts, after).join(earlier, ["dimension", "member_key"], "left")
+    return members.select("dimension", "member_id", "stored_key", "member_key", "fact_rows")
+
+
 def _by_category_and_dealer_key(facts: DataFrame, models: DataFrame, dealers: DataFrame) -> DataFrame:
     categorised = attach_members(facts.select(MODEL.key, DEALER.key, "revenue", "units_sold"), {MODEL: models})
     return _totals(_counted(categorised), "model_category", DEALER.key).join(dealers, DEALER.key, "left")

@@ -1,16 +1,17 @@
 """The stored fact, laid out so that a merge costs what its dates hold and not what the whole table does."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from starload.filesystem import names_after
-from starload.operators.joins import union_all, value_filters
+from starload.filesystem import is_folder, names_after
+from starload.functions.constants import is_among
+from starload.operators.joins import few_distinct, union_all
 from starload.operators.sizing import input_bytes
-from starload.schema import DATE, FACT, FACT_TABLE, Schema
+from starload.schema import DATE, FACT, FACT_TABLE, Schema, ddl
 from starload.sources.catalog import Layer
 from starload.sources.tables import SlicedFolder, VersionedTable, empty_table
 
@@ -69,16 +70,21 @@ class FactTable(VersionedTable):
         empty. Returns what had to be written, as stored: the blocks of these dates or, if the fact is
         not cut into such blocks, all of it. Rows that were only copied along have null audit columns.
         """
-        on_dates, in_blocks = value_filters(date_keys.select(DATE.key, self.layout.block()))
+        self._finish_saved_revision()
+        dates = few_distinct(date_keys.select(DATE.key, self.layout.block()))
+        if dates is None:
+            return self.publish(change(self.read()))
+        on_dates = is_among(DATE.key, {key for key, _ in dates})
 
         def revised(stored: DataFrame) -> DataFrame:
             return union_all([change(stored.where(on_dates)), stored.where(~on_dates)])
 
-        self._finish_saved_revision()
         location = self._version_path(self.version())
         if not names_after(self.spark, location, f"{self.layout.column}="):
             return self.publish(revised(self.read()))
-        stored = self._scan_blocks(location, in_blocks, self.schema)
+
+        blocks = {f"{location}/{self.layout.column}={block}" for _, block in dates}
+        stored = self._scan_blocks(blocks, self.schema)
         rows = revised(stored)
         if stored.isEmpty():
             self._replace_blocks(rows)
@@ -86,7 +92,7 @@ class FactTable(VersionedTable):
             # Spark removes the old blocks before it moves the new ones in, so these are saved elsewhere first.
             name = f"v{self.version()}-{uuid.uuid4().hex}"
             self._apply(name, self._saved.replace_all(name, rows))
-        return self._scan_blocks(location, in_blocks, dict(rows.dtypes))
+        return self._scan_blocks(blocks, dict(rows.dtypes))
 
     def _finish_saved_revision(self) -> None:
         """Repeat a revision of the current version that was saved in full but perhaps only partly applied."""
@@ -111,6 +117,7 @@ class FactTable(VersionedTable):
         blocked = rows.select("*", self.layout.block()).hint("rebalance", self.layout.column)
         return self._writer(blocked).partitionBy(self.layout.column)
 
-    def _scan_blocks(self, location: str, in_blocks: Column, schema: Schema) -> DataFrame:
-        rows = self._scan(location, {**schema, self.layout.column: "bigint"})
-        return rows.where(in_blocks).drop(self.layout.column)
+    def _scan_blocks(self, folders: Iterable[str], schema: Schema) -> DataFrame:
+        """The rows of those blocks that exist. A filter on the whole table would first list the files of all others."""
+        existing = [folder for folder in sorted(folders) if is_folder(self.spark, folder)]
+        return self.spark.read.schema(ddl(schema)).parquet(*existing) if existing else empty_table(self.spark, schema)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.filesystem import as_pattern
-from starload.operators.joins import value_filters
+from starload.functions.constants import is_among
+from starload.operators.joins import few_distinct
 from starload.plans.ingest import load_lines, next_load_no
 from starload.plans.silver import refresh_slice
 from starload.schema import SALE
@@ -60,6 +61,7 @@ def stream_distinct_sales(warehouse: Warehouse, sales: DataFrame) -> None:
 
 
 def _not_among(sales: DataFrame, earlier: DataFrame) -> DataFrame:
-    """A repeat has the date id of its original, so only those dates of the earlier sales are read."""
-    (on_same_dates,) = value_filters(sales.select("date_id"))
-    return sales.subtract(earlier.where(on_same_dates))
+    """A repeat has the date id of its original, so unless there are very many, only those dates are read."""
+    if dates := few_distinct(sales.select("date_id")):
+        earlier = earlier.where(is_among("date_id", {date_id for (date_id,) in dates}))
+    return sales.subtract(earlier)

@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+
+from starload.operators.dimensions import new_members, source_members
 from starload.operators.facts import attach_keys
 from starload.plans.dimensions import (
     add_calendar,
@@ -10,6 +13,7 @@ from starload.plans.dimensions import (
     load_dimensions,
     rebuild_name_history,
 )
+from starload.queries.inputs import read_table, sales_as_silver
 from starload.schema import BRANCH, DATE, DIMENSIONS, FACT, FACT_TABLE, MODEL, UNKNOWN_KEY
 from starload.sources.warehouse import Warehouse
 from tests.helpers import members_in, plan_of, rows_of, sale, sales, settings, silver, table
@@ -63,6 +67,14 @@ def test_a_small_batch_picks_its_members_from_a_large_dimension_before_any_shuff
     assert rows_of(stored[BRANCH].groupBy("branch_name").count()) == {("Old", 49_999): 1, ("North", 2): 1}
 
 
+@pytest.mark.parametrize("dimension", [BRANCH, DATE], ids=lambda dimension: dimension.name)
+def test_the_search_for_new_members_aggregates_before_every_shuffle(spark, small_dir, no_broadcast, dimension):
+    members = source_members(sales_as_silver(spark, small_dir), dimension)
+    plan = plan_of(new_members(read_table(spark, small_dir, dimension.table), members, dimension))
+    shuffled_steps = re.findall(r"Exchange .*\n\W*(\w+)", plan)
+    assert shuffled_steps and all(step.endswith("Aggregate") for step in shuffled_steps)
+
+
 def test_the_newest_sale_names_the_member_and_ties_go_to_the_greatest_name(warehouse):
     names = [(None, "Z"), ("DT00001", "Y"), ("DT00002", None), ("DT00002", "A"), ("DT00002", "B")]
     rows = [sale(date_id=date_id, branch_name=name) for date_id, name in names]

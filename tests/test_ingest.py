@@ -47,6 +47,12 @@ def test_what_a_bad_line_costs(spark, warehouse, load, revenues, rejected_lines)
     assert rows_of(ingest.quarantine(warehouse).read().where("file_name = 'mixed'"), "position") == rejected_lines
 
 
+def test_one_bad_line_can_fail_a_whole_delivery(spark, warehouse):
+    with pytest.raises(ValueError, match="bad_number in line 3 of mixed"):
+        ingest.load_all_or_none(warehouse, feed(spark, mixed=MIXED[:3], clean=[HEADER, line()]))
+    assert (warehouse.source.read().count(), ingest.quarantine(warehouse).read().count()) == (0, 1)
+
+
 def test_a_delivery_gets_the_next_load_number_unless_it_repeats_a_name(spark, warehouse):
     for name in (None, None, "friday", "friday"):
         ingest.load_lines(warehouse, feed(spark, mixed=MIXED), name)

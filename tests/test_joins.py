@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.operators import joins, sizing
-from starload.operators.joins import lookup, lookup_each, replace_by_key, value_filters
+from starload.operators.joins import few_distinct, lookup, lookup_each, replace_by_key
 from tests.helpers import plan_of, rows_of, table
 
 KEYED = {"key": "bigint", "value": "string"}
@@ -74,10 +74,10 @@ def test_replace_by_key_matches_null_keys(spark):
     assert rows_of(replace_by_key(stored, replacements, ["key"])) == dict.fromkeys(expected, 1)
 
 
-def test_value_filters_let_everything_pass_when_there_are_too_many_values(spark, monkeypatch):
+def test_values_are_listed_only_while_they_are_few(spark, monkeypatch):
     monkeypatch.setattr(joins, "MOST_LISTED_VALUES", 3)
-    assert spark.range(10).where(*value_filters(spark.range(3))).count() == 3
-    assert spark.range(10).where(*value_filters(spark.range(4))).count() == 10
+    assert sorted(few_distinct(spark.range(9).selectExpr("id % 3"))) == [(0,), (1,), (2,)]
+    assert few_distinct(spark.range(4)) is None
 
 
 @pytest.mark.parametrize(("rows", "shuffled"), [(10, False), (10**6, True), (10**12, False)])

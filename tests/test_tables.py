@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starload.operators import joins
 from starload.schema import BRANCH, FACT
 from starload.sources.fact_table import FactLayout, FactTable
 from starload.sources.tables import SlicedFolder, VersionedTable
@@ -178,6 +179,13 @@ def test_a_block_lost_in_the_middle_of_a_revision_is_restored_by_the_next(spark,
     assert rows_of(fact.read(), "revenue") == {10: 1, 20: 1, 30: 1, 40: 1}
 
 
+def test_a_revision_of_too_many_dates_to_list_rewrites_the_whole_fact(spark, partitioned, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_LISTED_VALUES", 1)
+    partitioned.fact.publish(facts(spark, (10, 1)))
+    added = facts(spark, (20, 5), (30, 9))
+    assert rows_of(partitioned.fact.revise(added, added.unionByName), "revenue") == {10: 1, 20: 1, 30: 1}
+
+
 def test_a_revision_cuts_the_fact_anew_when_the_block_width_has_changed(spark, partitioned):
     partitioned.fact.publish(facts(spark, (10, 1), (20, 4)))
     wider = Warehouse(spark, partitioned.root, partitioned.name, fact_layout=FactLayout(8, 0))

@@ -64,15 +64,15 @@ class Encoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._parts = self._part_ids = pa.array([], pa.large_binary())
-        self._cuts_texts = True
+        self.cuts_texts = True
         probe = PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         in_parts, _ = self.encode(pa.array([probe]), 0)
-        self._cuts_texts = in_parts[:-1].tolist() == self._tokenizer.encode(probe, add_special_tokens=False).ids
+        self.cuts_texts = in_parts[:-1].tolist() == self._tokenizer.encode(probe, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their counts. No special tokens are added."""
         data, offsets = flat_bytes(texts)
-        is_cut = _safe_cuts(data) if self._cuts_texts else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data) if self.cuts_texts else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         id_bytes, part_offsets = flat_bytes(self._ids_of(binary_array(data, cuts)))

@@ -37,10 +37,15 @@ def merge_proposals(sales: DataFrame, dealers: DataFrame) -> DataFrame:
     are at most one typing error apart and the ids are too, or carry neighbouring numbers. Of a linked group,
     the id with the most sales survives. ``evidence`` is ``same_id`` or ``similar_id_and_name``, which is weaker.
     Names are those used most, and keys the lowest stored ones, null for an id not in the dimension.
+
+    Those names need not be the ones that are alike. So each row also shows a link of its own: the ``linked_id``,
+    which is the survivor if that is linked directly, and the ``linking_name`` and ``linked_name`` that the two ids
+    have used. Both names are null if the ids alone make the link.
     """
     forms = {"id_form": _comparable(F.col("dealer_id")), "name_form": _comparable(F.col("dealer_name"))}
     spellings = materialize(_spellings(sales, dealers).withColumns(forms)).where(F.isnotnull("id_form"))
-    groups = groups_sharing_tokens(materialize(_likeness_tokens(spellings)), "dealer_id", "token")
+    tokens = materialize(_likeness_tokens(spellings))
+    groups = groups_sharing_tokens(tokens, "dealer_id", "token")
     profiles = spellings.groupBy("dealer_id", "id_form").agg(
         F.max(F.struct(F.isnotnull("dealer_name"), "sale_rows", "dealer_name"))["dealer_name"].alias("dealer_name"),
         F.min(DEALER.key).alias(DEALER.key),
@@ -54,6 +59,7 @@ def merge_proposals(sales: DataFrame, dealers: DataFrame) -> DataFrame:
     return (
         lookup(members, survivors, ["group_id"])
         .where(F.col("dealer_id") != F.col("survivor.dealer_id"))
+        .join(_best_links(tokens, members), "dealer_id")
         .select(
             "dealer_id",
             "dealer_name",
@@ -64,10 +70,28 @@ def merge_proposals(sales: DataFrame, dealers: DataFrame) -> DataFrame:
             F.col(f"survivor.{DEALER.key}").alias("merge_into_key"),
             id_distance.alias("id_distance"),
             F.when(id_distance == 0, "same_id").otherwise("similar_id_and_name").alias("evidence"),
+            "link.*",
         )
     )
 
 
+def _best_links(tokens: DataFrame, members: DataFrame) -> DataFrame:
+    """For each linked ``dealer_id``, its ``link`` to the other id with the most sales that shares one of its tokens.
+
+    A holder looks to the first holder of the token, and that one to the last, so no pairs are formed.
+    """
+    holder = F.struct((-F.col("sale_rows")).alias("rank"), "dealer_id", "dealer_name").alias("holder")
+    held = materialize(lookup(tokens, members.select("dealer_id", "sale_rows"), ["dealer_id"]).select("token", holder))
+    ends = held.groupBy("token").agg(F.min("holder").alias("first"), F.max("holder").alias("last"))
+    shared = lookup(held, materialize(ends.where("first.dealer_id != last.dealer_id")), ["token"], "inner")
+    links = shared.withColumn("other", F.expr("IF(holder.dealer_id = first.dealer_id, last, first)")).selectExpr(
+        "holder.dealer_id",
+        "other.rank",
+        "struct(other.dealer_id AS linked_id, holder.dealer_name AS linking_name, other.dealer_name AS linked_name) link",
+    )
+    return links.groupBy("dealer_id").agg(F.min(F.struct("rank", "link"))["link"].alias("link"))
+
+
 def _spellings(sales: DataFrame, dealers: DataFrame) -> DataFrame:
     """Each distinct id and name, with its ``sale_rows`` and lowest stored key. An empty id is no dealer."""
     both = union_all([sales.select(*DEALER.member_columns), dealers.select(*DEALER.schema)])
@@ -85,7 +109,7 @@ def _comparable(text: Column) -> Column:
 
 
 def _likeness_tokens(spellings: DataFrame) -> DataFrame:
-    """``dealer_id`` and ``token``, such that two ids share a token exactly if they are to be linked.
+    """``dealer_id``, ``token`` and the ``dealer_name`` behind it. Ids share a token exactly if they are to be linked.
 
     Texts one typing error apart become equal when each drops at most one character. So likeness is
     found by equal variants, and no pair of dealers is ever compared.
@@ -94,16 +118,13 @@ def _likeness_tokens(spellings: DataFrame) -> DataFrame:
     variants = _with_variants(named.select("name", "name_form").distinct(), "name_form", "name_variant")
     near_names = _with_shared_variant(variants.select("name", "name_variant"), holder="name")
 
-    uses = named.select("dealer_id", "id_form", "name").distinct()
+    uses = named.groupBy("dealer_id", "id_form", "name").agg(F.min("dealer_name").alias("dealer_name"))
     near_uses = lookup(uses, near_names, ["name"], "inner")
     by_name = _with_shared_variant(union_all([uses.withColumn("name_variant", F.col("name")), near_uses]), "id_form")
     by_name_and_id = union_all([_with_variants(by_name, "id_form", "id_variant"), _with_id_numbers(by_name)])
-    return union_all(
-        [
-            spellings.select("dealer_id", F.col("id_form").alias("token")),
-            by_name_and_id.select("dealer_id", F.concat_ws("/", "name_variant", "id_variant").alias("token")),
-        ]
-    ).distinct()
+    both_alike = F.concat_ws("/", "name_variant", "id_variant").alias("token")
+    same_id = spellings.select("dealer_id", F.col("id_form").alias("token"))
+    return union_all([same_id, by_name_and_id.select("dealer_id", both_alike, "dealer_name")]).distinct()
 
 
 def _with_shared_variant(rows: DataFrame, holder: str) -> DataFrame:

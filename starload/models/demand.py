@@ -2,7 +2,7 @@
 
 A single category is too noisy to show its own season. So trend and season are fitted to the market
 as a whole, and each category gets the share of the market that it has held lately. Only the market's
-monthly totals, at most ``HISTORY_MONTHS`` numbers, are collected.
+monthly totals are collected, one number for each month since the first sale. All of them are learned from.
 """
 
 import datetime
@@ -16,7 +16,7 @@ from starload.functions.sales import month_number, month_start
 from starload.operators.silver import dated, to_silver
 from starload.scratch import materialize
 
-HISTORY_MONTHS = 48
+TREND_HALF_LIFE_MONTHS = 36
 SHARE_HALF_LIFE_MONTHS = 4
 # A fleet order or a flood of repeated rows does not recur. A month is learned from up to this multiple of its peers.
 SPIKE_FACTOR = 3
@@ -59,10 +59,10 @@ def _without_spikes(history: DataFrame) -> DataFrame:
 
 
 def _market_history(history: DataFrame) -> np.ndarray:
-    """The units of all categories in each of the last months before the cutoff, oldest first."""
-    totals = history.where(F.col("ahead") >= -HISTORY_MONTHS).groupBy("ahead").agg(F.sum("units").alias("units"))
-    market = np.zeros(HISTORY_MONTHS)
-    for month in totals.collect():
+    """The units of all categories in each month from the first sale to the cutoff."""
+    totals = history.groupBy("ahead").agg(F.sum("units").alias("units")).collect()
+    market = np.zeros(-min((month["ahead"] for month in totals), default=-1))
+    for month in totals:
         market[month["ahead"]] = max(month["units"], 0)
     return market
 
@@ -70,14 +70,17 @@ def _market_history(history: DataFrame) -> np.ndarray:
 def _extend(market: np.ndarray, months: int) -> np.ndarray:
     """Fit ``ln(units) = level + trend + month of year`` and carry it forward.
 
-    Months weigh by their units, so the near-empty ones that mistyped dates make hardly count.
+    Months weigh by their units, so the near-empty ones that mistyped dates make hardly count, and less with age.
+    The trend is carried no further than ``months`` beyond the last sale.
     """
     if not market.any():
         return np.zeros(months)
     time = np.arange(-len(market), months)
-    terms = np.column_stack([np.ones(len(time)), time / 12, np.eye(12)[time % 12]])
+    years = np.minimum(time - time[np.flatnonzero(market)[-1]], months) / 12
+    terms = np.column_stack([np.ones(len(time)), years, np.eye(12)[time % 12]])
     past, future = terms[: len(market)], terms[len(market) :]
-    weighted = past.T * (market / market.max())
+    weights = market * 0.5 ** (-time[: len(market)] / TREND_HALF_LIFE_MONTHS)
+    weighted = past.T * (weights / weights.max())
     penalty = np.diag([0] + [RIDGE_PENALTY] * (terms.shape[1] - 1))
     coefficients = np.linalg.solve(weighted @ past + penalty, weighted @ np.log(np.maximum(market, 1)))
     return np.exp(future @ coefficients)
@@ -88,6 +91,6 @@ def _market_shares(history: DataFrame, market: np.ndarray) -> DataFrame:
     weights = 0.5 ** (np.arange(len(market))[::-1] / SHARE_HALF_LIFE_MONTHS)
     market_since = np.cumsum((weights * market)[::-1])[::-1]
     weight = F.get(number_array(weights.tolist(), "double"), F.col("ahead") + len(market))
-    first = F.greatest(F.min("ahead") + len(market), F.lit(0))
+    first = F.min("ahead") + len(market)
     share = F.try_divide(F.sum(F.col("units") * weight), F.get(number_array(market_since.tolist(), "double"), first))
     return history.groupBy("model_category").agg(F.greatest(F.round(share, 12), F.lit(0.0)).alias("share"))

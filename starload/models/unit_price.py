@@ -2,7 +2,7 @@
 
 ``ln(price) = level + dealer effect + drift``. The level is a median, so mistyped amounts do not
 move it: that of the sale's model or, for an unseen model, of its make, its category or all sales.
-The dealer effect and the drift of the latest booking days are means of what the levels leave over.
+The dealer effect and the drift are means of what the levels leave over; in the drift, recent days weigh most.
 
 The model is a table of ``term``, ``member`` and ``effect``, and may be as large as the dimensions.
 """
@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.sales import has_price, model_category, revenue_per_unit
+from starload.functions.sales import booking_day, has_price, model_category, revenue_per_unit
 from starload.operators.joins import lookup, lookup_each, union_all
 from starload.scratch import materialize
 from starload.sources.tables import VersionedTable
@@ -24,7 +24,9 @@ PRICE_MODEL = {"term": "string", "member": "string", "effect": "double"}
 # and all prices that two bigints can form take fewer than 90,000 different values.
 STEPS_PER_LOG_UNIT = 1_000
 MISTYPED_BEYOND_FACTOR = 3
-RECENT_DAYS = 60
+DRIFT_HALF_LIFE_DAYS = 30
+# Ages count from the day by which this share of the sales was booked, so a few mistyped ids cannot take over.
+PRESENT_QUANTILE = 0.99
 # A dealer's effect is pulled towards 0 as if the dealer had this many more sales at exactly the expected price.
 DEALER_PRIOR_SALES = 6
 
@@ -91,6 +93,12 @@ def _dealer_effects(residuals: DataFrame) -> DataFrame:
 
 
 def _drift(residuals: DataFrame) -> DataFrame:
-    days = residuals.groupBy("date_id").agg(F.sum("residual").alias("residual"), F.count("*").alias("sales"))
-    recent = days.orderBy(F.desc("date_id")).limit(RECENT_DAYS)
-    return recent.selectExpr("'drift' AS term", "'' AS member", "sum(residual) / sum(sales) AS effect")
+    """A mean over all days. An irregular date id has no place in time, and weighs like the median day."""
+    by_day = residuals.groupBy(booking_day().alias("day"))
+    days = materialize(by_day.agg(F.sum("residual").alias("residual"), F.count("*").alias("sales")))
+    median, present = days.selectExpr(f"percentile(day, array(0.5, {PRESENT_QUANTILE}), sales)").first()[0] or (0, 0)
+    weight = F.pow(0.5, F.greatest(present - F.coalesce("day", F.lit(median)), F.lit(0)) / DRIFT_HALF_LIFE_DAYS)
+    # Decimal sums do not depend on the order of the rows.
+    residual, sales = (F.sum((weight * F.col(name)).cast("decimal(38, 12)")) for name in ("residual", "sales"))
+    effect = F.try_divide(residual.cast("double"), sales.cast("double"))
+    return days.agg(F.lit("drift").alias("term"), F.lit("").alias("member"), effect.alias("effect"))

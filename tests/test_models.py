@@ -3,6 +3,7 @@
 import datetime
 import itertools
 import math
+import random
 import re
 import statistics
 import unicodedata
@@ -105,6 +106,23 @@ def test_the_forecast_beats_repeating_the_last_month(request, spark, tables):
     assert sum(abs(row["forecast_units"] - row["actual_units"]) for row in forecast) < repeating_june
 
 
+def test_sales_of_long_ago_still_make_a_forecast(spark):
+    steady = [sale(sale_year=year, sale_month=month, units_sold=10) for year in (2018, 2019) for month in range(1, 13)]
+    forecast = forecast_units(sales(spark, *steady), models.FORECAST_CUTOFF)
+    assert list(rows_of(forecast, "forecast_units").elements()) == pytest.approx([10] * 6)
+
+
+def test_every_day_moves_the_price_drift_and_malformed_ids_do_not_take_it_over(spark):
+    def drift(*extra) -> float:
+        history = [sale(date_id=f"DT{day:05}", revenue=110 if day > 200 else 100) for day in range(1, 301)] * 10
+        return fit_price_model(sales(spark, *history, *extra)).where("term = 'drift'").first()["effect"]
+
+    plain = drift()
+    assert 0.07 < plain < math.log(1.1)
+    assert drift(sale(date_id="DT00100", revenue=50)) < plain
+    assert drift(*(sale(date_id=f"DT9{number}") for number in range(60))) == pytest.approx(plain, rel=0.02)
+
+
 def test_one_giant_order_hardly_moves_the_forecast(spark, medium_dir):
     def total(rows):
         return forecast_units(rows, models.FORECAST_CUTOFF).agg(F.sum("forecast_units")).first()[0]
@@ -246,3 +264,25 @@ def test_merge_proposals_equal_those_from_comparing_all_pairs(request, spark, ta
 
     expected = {(dealer, survivors[root]): 1 for dealer, root in roots.items() if dealer != survivors[root]}
     assert rows_of(models.dealer_fuzzy_merge(spark, data_dir), "dealer_id", "merge_into_id") == expected
+
+
+def test_merge_proposals_find_planted_typos_and_spare_neighbouring_dealers(spark):
+    draw = random.Random(3)
+    surnames = ["".join(draw.choices(["an", "bel", "cor", "dra", "el", "fin", "gor", "lun", "mar", "os"], k=4)) for _ in range(900)]
+    dealers = {f"DLR{number:07}": f"{draw.choice(surnames)} {draw.choice(['Motors', 'Cars', 'Trading'])}" for number in range(3000)}
+
+    def mistyped(text: str) -> str:
+        place = draw.randrange(len(text))
+        return text[:place] + draw.choice(["X", "X" + text[place]]) + text[place + 1 :]
+
+    typos = {mistyped(dealer): dealer for dealer in list(dealers)[::15]}
+    rows = [sale(dealer_id=dealer, dealer_name=name) for dealer, name in dealers.items()] * 2
+    rows += [sale(dealer_id=typo, dealer_name=mistyped(dealers[dealer])) for typo, dealer in typos.items()]
+    proposals = merge_proposals(sales(spark, *rows), table(spark, DEALER.schema, [])).collect()
+
+    right = sum(typos.get(row["dealer_id"]) == row["merge_into_id"] for row in proposals)
+    assert right / len(typos) >= 0.98 and right / len(proposals) >= 0.8
+    used = {(row["dealer_id"], row["dealer_name"]) for row in rows}
+    for row in proposals:
+        assert {(row["dealer_id"], row["linking_name"]), (row["linked_id"], row["linked_name"])} <= used
+        assert one_error_apart(comparable(row["linking_name"]), comparable(row["linked_name"]))

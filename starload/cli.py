@@ -12,11 +12,12 @@ from starload import jobs
 from starload.models.demand import forecast_units
 from starload.operators.parsing import check_headers
 from starload.plans import bronze, ingest, late_rows, load
+from starload.plans.corrections import post_corrections
 from starload.reports.source_health import source_status
 from starload.session import STARTUP_SETTINGS
 from starload.sources.database import DatabaseSource
-from starload.sources.fact_table import FactLayout
-from starload.sources.files import read_lines, read_whole_files
+from starload.sources.files import read_whole_files
+from starload.sources.partitioned import Layout
 from starload.sources.warehouse import Warehouse
 from starload.sources.watermarked import WatermarkedSource
 from starload.streaming.batches import arriving_paths
@@ -28,7 +29,7 @@ DEFAULT_LINE_LOAD = "skip-bad-lines"
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or _start_session(args)
-    layout = FactLayout(args.block_days, args.partition_from_bytes)
+    layout = Layout(args.block_days, args.buckets)
     result = args.run(Warehouse(spark, args.root, args.name, dict(args.inherit), layout), args)
     if isinstance(result, bronze.Slice):
         print("Nothing new." if result.is_empty else f"Loaded date ids above {result.watermark} up to {result.bound}.")
@@ -63,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     fact = _option("--rebuild-fact", action="store_true", help="keep one fact per sale instead of merging totals")
     widths = _option("--check-date-ids", action="store_true", help="stop if a pending date id has the wrong width")
     cutoff = _option("cutoff", type=datetime.date.fromisoformat, help="the first day to forecast, as YYYY-MM-01")
+    since = _option("since", help="the first date id to correct; earlier ones count as archived from the source")
     rows = _option("--output", help="write the whole result to this new Parquet folder instead of printing")
     rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
@@ -73,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     command("status", _status, "count the source rows and those that wait for the next load", database, rows)
     command("load", _load, "take the rows above the watermark through bronze, silver and gold", database, fact, widths)
     command("load-late-rows", _load_late_rows, "catch up on the rows that the watermark has missed", fact, rows)
+    command("correct", _correct, "let the fact follow the updates and deletes below the watermark", since, rows)
     command("copy-to-bronze", _copy, "only copy the rows above the watermark; follow with 'rebuild'", database, widths)
     command("rebuild", _rebuild, "rebuild silver and the fact from all of bronze")
     command("reset", _reset, "empty the source table, bronze and silver, and set the watermark back", database)
@@ -97,13 +100,8 @@ def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
         metavar=("TABLE", "PATH"),
         help="existing Parquet data that a table starts from; it is never written to",
     )
-    parser.add_argument("--block-days", type=int, default=FactLayout.block_days, help="dates per partition of the fact")
-    parser.add_argument(
-        "--partition-from-bytes",
-        type=int,
-        default=FactLayout.partition_from_bytes,
-        help="the size of input from which the fact is partitioned",
-    )
+    parser.add_argument("--block-days", type=int, default=Layout.block_days, help="dates per partition of the fact")
+    parser.add_argument("--buckets", type=int, default=Layout.buckets, help="partitions of each growing dimension")
     parser.add_argument("--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting")
 
 
@@ -128,7 +126,7 @@ def _load_files(warehouse: Warehouse, args: argparse.Namespace) -> ingest.Delive
     database = _database(warehouse, args)
     if database and args.mode != DEFAULT_LINE_LOAD:
         raise SystemExit(f"A database can only be loaded with --mode {DEFAULT_LINE_LOAD}.")
-    lines = read_lines(warehouse.spark, args.paths)
+    lines = ingest.delivered_lines(warehouse.spark, args.paths)
     if database:
         return ingest.load_lines_to_database(warehouse, lines, database)
     return jobs.LINE_LOADS[args.mode].run(warehouse, lines)
@@ -147,7 +145,9 @@ def _check_headers(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _status(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    source = _source(warehouse, args)
+    if database := _database(warehouse, args):
+        return database.status()
+    source = bronze.own_source(warehouse)
     return source_status(source.sales_per_day(), source.watermark())
 
 
@@ -160,6 +160,11 @@ def _load_late_rows(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame
     return late_rows.load_late_rows(warehouse, sales, warehouse.watermark(), merge=not args.rebuild_fact)
 
 
+def _correct(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    facts = post_corrections(warehouse, warehouse.source.read(), args.since, warehouse.watermark())
+    return facts.where("outcome != 'kept'")
+
+
 def _copy(warehouse: Warehouse, args: argparse.Namespace) -> bronze.Slice:
     return bronze.copy_to_bronze(warehouse, _checked_source(warehouse, args))
 

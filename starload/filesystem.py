@@ -1,6 +1,7 @@
 """Folder listing through Hadoop's file system API, so any path that Spark can read works."""
 
 import re
+from contextlib import closing
 from functools import lru_cache
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -53,6 +54,22 @@ def names_after(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, and its folder if that is missing. An existing file is an error."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.create(location, False)) as output:
+        output.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The contents of a small file; ``None`` if it is missing."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.isFile(location):
+        return None
+    with closing(filesystem.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
 @lru_cache(maxsize=1)
 def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
     return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

@@ -10,7 +10,6 @@ from starload.models.price_index import price_index
 from starload.models.segments import segment_dealers
 from starload.models.unit_price import fit_price_model, predict_prices, stored_price_model
 from starload.plans import bronze, dimensions, facts, ingest, late_rows, load, silver
-from starload.plans.corrections import post_corrections
 from starload.plans.export import export_flat_sales
 from starload.plans.sketches import sketch_new_loads
 from starload.plans.summary import refresh_summary
@@ -81,10 +80,6 @@ UPKEEP = {
         lambda w: facts.merge_fact(w, w.silver.read()),
     ),
     "collapse-fact": Job("rewrite the fact with one row per grain", facts.collapse_fact),
-    "post-corrections": Job(
-        "add a correcting fact wherever the source was changed below the watermark",
-        lambda w: post_corrections(w, w.source.read(), w.watermark()),
-    ),
     "use-unknown-members": Job(
         "rebuild the fact with an unknown member in place of null keys",
         lambda w: facts.rebuild_fact_with_unknown_members(w, w.silver.read()),
@@ -115,8 +110,8 @@ _SOURCE_CHECKS = {
         lambda w: source_health.date_id_widths(w.source.read()),
     ),
     "daily-volumes": Job(
-        "booking days with no, too few or too many rows",
-        lambda w: source_health.daily_volumes(bronze.own_source(w).sales_per_day()),
+        "booking days with no, too few, too many or repeated rows",
+        lambda w: source_health.daily_volumes(w.source.read()),
     ),
     "column-profile": Job(
         "nulls, blanks, distinct values and range of each column per load",
@@ -150,7 +145,7 @@ _GOLD_CHECKS = {
         "null and repeated ids, unused members and keys that lead nowhere",
         lambda w: gold_health.star_integrity(w.fact.read(), w.read_dimensions()),
     ),
-    "layer-totals": Job("whether silver and the fact still add up to bronze", load.reconcile),
+    "layer-totals": Job("per date id, whether silver and the fact still agree with bronze", load.reconcile),
     "source-differences": Job(
         "where the fact disagrees with the source below the watermark",
         lambda w: gold_health.source_fact_differences(

@@ -72,20 +72,25 @@ def with_keys(members: DataFrame, dimension: Dimension, after: int) -> DataFrame
     return with_row_numbers(members, [dimension.id], dimension.key, after)
 
 
-def upsert_members(stored: DataFrame, members: DataFrame, dimension: Dimension, reserved: int = 0) -> DataFrame:
-    """The dimension after a Type 1 upsert.
+def with_next_keys(members: DataFrame, stored: DataFrame, dimension: Dimension, reserved: int = 0) -> DataFrame:
+    """Give new members the keys that follow both the stored ones and ``reserved``."""
+    return with_keys(members, dimension, max(greatest_key(stored, dimension), reserved))
 
-    Known ids take the incoming attribute, even a null one, and keep their keys and any further
-    columns. New ids get the keys that follow both the stored ones and ``reserved``. No stored row is removed.
-    """
-    flagged = _flag_known(stored, members, dimension)
-    # Numbering stores the members, so updates and inserts share one pass over the sales. New ones sort first.
-    last_key = max(greatest_key(stored, dimension), reserved)
-    numbered = with_row_numbers(flagged, ["known", dimension.id], dimension.key, after=last_key)
-    if dimension.attribute:
-        value = F.expr(f"IF(incoming IS NULL, {dimension.attribute}, incoming.{dimension.attribute})")
-        stored = match_members(stored, numbered, dimension).withColumn(dimension.attribute, value).drop("incoming")
-    return union_all([stored, numbered.where("known IS NULL").drop("known")])
+
+def changed_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members that an upsert has to write: each ``is_new``, or has a stored row with another attribute."""
+    value = member_value(dimension)
+    by_id = narrowed(stored, members, dimension).groupBy(dimension.id)
+    held = by_id.agg(F.min(value).alias("least"), F.max(value).alias("greatest"), F.bool_or(value.isNull()).alias("gap"))
+    is_same = value.eqNullSafe(F.col("least")) & value.eqNullSafe(F.col("greatest")) & (F.col("gap") == value.isNull())
+    compared = members.join(held, dimension.id, "left").withColumn("is_new", F.isnull("gap"))
+    return compared.where(F.col("is_new") | ~is_same).select(*dimension.member_columns, "is_new")
+
+
+def overwrite_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The stored rows with the attribute of their member, even a null one. Keys and further columns stay."""
+    value = F.expr(f"IF(incoming IS NULL, {dimension.attribute}, incoming.{dimension.attribute})")
+    return match_members(stored, members, dimension).withColumn(dimension.attribute, value).drop("incoming")
 
 
 def describe_upsert(before: DataFrame, after: DataFrame, dimension: Dimension) -> DataFrame:

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import revenue_per_unit, summed_measures
 from starload.operators.dimensions import lowest_keys, narrowed
-from starload.operators.joins import lookup, lookup_each, union_all
+from starload.operators.joins import lookup, lookup_each, merge_join, union_all
 from starload.operators.sizing import estimated_bytes
 from starload.schema import DATE, DIMENSIONS, FACT, FACT_KEYS, FLAT_SALE, IDS, MEASURES, UNKNOWN_KEY, Dimension
 from starload.scratch import materialize
 
 Dimensions = Mapping[Dimension, DataFrame]
 
+# The four keys as one value, which is equal where both have nulls, led by its hash, which is quicker to sort by.
+_GRAIN = {"grain_hash": f"xxhash64({', '.join(FACT_KEYS)})", "grain": f"struct({', '.join(FACT_KEYS)})"}
+
 
 def attach_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the surrogate key of each given dimension, null for a null or unknown id. No row is lost or doubled."""
@@ -72,54 +75,50 @@ def collapse(facts: DataFrame) -> DataFrame:
     return totals.withColumn("revenue_per_unit", revenue_per_unit()).select(*FACT, "merged_rows")
 
 
-def grain_changes(stored: DataFrame, incoming: DataFrame, *, add_to_stored: bool = False) -> DataFrame:
-    """One summed fact per grain that ``incoming`` holds, with its ``incoming_rows`` and ``stored_rows``.
+def grain_totals(facts: DataFrame) -> DataFrame:
+    """Per grain, the summed ``revenue`` and ``units_sold`` and the number of ``incoming_rows``, ready for a merge."""
+    by_grain = _by_grain(facts, "revenue", "units_sold").groupBy(*_GRAIN)
+    return by_grain.agg(*summed_measures(), F.count("*").alias("incoming_rows"))
 
-    The sums take in the stored measures only with ``add_to_stored``. Both sides go through one
-    aggregation instead of a join, so a grain with very many rows is reduced before the shuffle.
-    """
-    stored_columns = [*FACT_KEYS, "revenue", "units_sold"] if add_to_stored else FACT_KEYS
-    both = union_all(
-        [
-            incoming.select(*FACT_KEYS, "revenue", "units_sold", F.lit(True).alias("is_incoming")),
-            stored.select(*stored_columns, F.lit(False).alias("is_incoming")),
-        ]
-    )
-    totals = both.groupBy(*FACT_KEYS).agg(
-        *summed_measures(),
-        F.count_if("is_incoming").alias("incoming_rows"),
-        F.count_if(~F.col("is_incoming")).alias("stored_rows"),
-    )
-    return totals.where("incoming_rows > 0")
 
+def update_grains(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """Overwrite the measures of every stored row that has one of the ``grain_totals``, and add the other totals."""
+    return _merged(stored, totals, keep="stored IS NOT NULL OR NOT known")
 
-def changed_facts(changes: DataFrame) -> DataFrame:
-    """The rows of ``grain_changes`` as facts, whose ``outcome`` says if their grain is ``matched`` or ``inserted``."""
-    outcome = F.expr("IF(stored_rows > 0, 'matched', 'inserted') AS outcome")
-    return changes.withColumn("revenue_per_unit", revenue_per_unit()).select(*FACT, outcome)
 
+def replace_grains(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """Put each of the ``grain_totals`` in place of all stored rows of its grain, null keys included."""
+    return _merged(stored, totals, keep="incoming IS NULL OR `leading`")
 
-def update_grains(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Overwrite the measures of every stored row of a changed grain and add the new grains; see ``outcome``."""
-    updates = changed_facts(changes.where("stored_rows > 0")).select(*FACT_KEYS, F.struct(*MEASURES).alias("incoming"))
-    updated = lookup(stored, updates, FACT_KEYS).selectExpr(
-        *(f"IF(incoming IS NULL, {measure}, incoming.{measure}) AS {measure}" for measure in MEASURES),
-        *FACT_KEYS,
-        "IF(incoming IS NULL, 'kept', 'matched') AS outcome",
-    )
-    return updated.unionByName(changed_facts(changes.where("stored_rows = 0")))
+
+def added_to_stored(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """For each grain that ``incoming`` holds, its keys and the sums of both its stored and its incoming rows."""
+    both = _both_sides(stored, incoming).groupBy(*FACT_KEYS)
+    return both.agg(*summed_measures(), F.bool_or("is_incoming").alias("touched")).where("touched").drop("touched")
 
 
-def replace_grains(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Put one row in place of all stored rows of each changed grain, null keys included; see ``outcome``."""
-    replaced = changes.where("stored_rows > 0").select(*FACT_KEYS)
-    kept = lookup(stored, replaced, FACT_KEYS, "left_anti", nulls_match=True)
-    return kept.select(*FACT, F.lit("kept").alias("outcome")).unionByName(changed_facts(changes))
+def align_grains(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One fact per grain of ``wanted`` with its sums, and none for other grains.
+
+    A stored row that is alone in its grain and has these sums is ``kept`` as it is. Otherwise the ``outcome`` is
+    ``corrected`` or ``inserted``. Both sides go through one aggregation, which reduces large grains early.
+    """
+    sides = {"": "is_incoming", "stored_": "NOT is_incoming"}
+    figures = {"rows": "count(*)", "revenue": "sum(revenue)", "units_sold": "sum(units_sold)"}
+    totals = _both_sides(stored, wanted).groupBy(*FACT_KEYS).agg(
+        F.max("revenue_per_unit").alias("stored_ratio"),
+        *(F.expr(f"{figures[name]} FILTER (WHERE {sides[side]}) AS {side}{name}") for side in sides for name in figures),
+    )
+    is_right = F.expr("stored_rows = 1 AND revenue <=> stored_revenue AND units_sold <=> stored_units_sold")
+    ratio = F.when(is_right, F.col("stored_ratio")).otherwise(revenue_per_unit())
+    outcome = F.when(is_right, "kept").when(F.col("stored_rows") > 0, "corrected").otherwise("inserted")
+    return totals.where("rows > 0").withColumn("revenue_per_unit", ratio).select(*FACT, outcome.alias("outcome"))
 
 
-def held_back(keyed_sales: DataFrame, changes: DataFrame) -> DataFrame:
+def held_back(keyed_sales: DataFrame) -> DataFrame:
     """The sales that a row-by-row merge cannot place, with the ``reason``: a missing key or a shared grain."""
-    repeated = materialize(changes.where("incoming_rows > 1").select(*FACT_KEYS))
+    sizes = keyed_sales.where(has_all_keys()).groupBy(*FACT_KEYS).count()
+    repeated = materialize(sizes.where("count > 1").select(*FACT_KEYS))
     unresolved = keyed_sales.where(~has_all_keys()).withColumn("reason", F.lit("unresolved_key"))
     shared = lookup(keyed_sales, repeated, FACT_KEYS, "left_semi").withColumn("reason", F.lit("repeated_grain"))
     return unresolved.unionByName(shared).withColumn("revenue_per_unit", revenue_per_unit())
@@ -138,3 +137,23 @@ def remap_keys(facts: DataFrame, key_map: DataFrame) -> DataFrame:
         *(f"IF(move_{key} IS NULL, {key}, move_{key}.surviving_key) AS {key}" for key in FACT_KEYS),
         " + ".join(f"int(move_{key} IS NOT NULL)" for key in FACT_KEYS) + " AS changed_keys",
     )
+
+
+def _by_grain(facts: DataFrame, *columns: str) -> DataFrame:
+    return facts.selectExpr(*(f"{value} AS {name}" for name, value in _GRAIN.items()), *columns)
+
+
+def _both_sides(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    arrived = incoming.select(*FACT_KEYS, "revenue", "units_sold", F.lit(True).alias("is_incoming"))
+    return union_all([arrived, stored.select(*FACT, F.lit(False).alias("is_incoming"))])
+
+
+def _merged(stored: DataFrame, totals: DataFrame, keep: str) -> DataFrame:
+    """The rows to ``keep`` of one outer join, as facts with the ``outcome`` ``kept``, ``matched`` or ``inserted``."""
+    incoming = F.struct("revenue", "units_sold", revenue_per_unit().alias("revenue_per_unit")).alias("incoming")
+    stored_side = _by_grain(stored, f"struct({', '.join(MEASURES)}) AS stored")
+    return merge_join(stored_side, totals.select(*_GRAIN, incoming), list(_GRAIN)).where(keep).selectExpr(
+        *(f"IF(incoming IS NULL, stored.{measure}, incoming.{measure}) AS {measure}" for measure in MEASURES),
+        "grain.*",
+        "CASE WHEN incoming IS NULL THEN 'kept' WHEN known THEN 'matched' ELSE 'inserted' END AS outcome",
+    )

@@ -20,7 +20,7 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     parts = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "place", "line_text"))) for seed in _SEEDS]
     per_file = _with_places(lines).groupBy("file_name")
     return per_file.agg(
-        F.count_if(is_data_line()).alias("data_lines"), F.concat_ws("-", F.count("*"), *parts).alias("fingerprint")
+        F.count_if(is_data_line(lines)).alias("data_lines"), F.concat_ws("-", F.count("*"), *parts).alias("fingerprint")
     )
 
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starload.functions.constants import is_among
@@ -55,6 +55,24 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return _join_in_turn(rows, {(column,): table for column, table in tables.items()}, "left", "=")
 
 
+def merge_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The full outer join of ``rows``, however skewed, and a ``table`` with unique keys. Each is shuffled once.
+
+    The key columns must not be null, but may be structs with null fields. ``known`` says that some of the ``rows``
+    have the key, and ``leading`` marks one result row per key. Hot keys are spread as in ``lookup``, so their
+    table row may also come without a partner; it is ``known`` all the same.
+    """
+    exact_key = f"to_json(struct({', '.join(on)}))"
+    (hot,) = _hot_shares(rows, [exact_key])
+    left, right, known, is_first_piece = rows.withColumn("known", F.lit(True)), table, F.isnotnull("known"), F.lit(True)
+    if hot:
+        left, right = _salted(_with_serials(left), right, exact_key, hot)
+        on, known, is_first_piece = [*on, _SALT], known | is_among(exact_key, hot), F.col(_SALT) == 0
+    left = left.withColumn("leading", F.row_number().over(Window.partitionBy(*on).orderBy(*on)) == 1)
+    flags = {"known": known, "leading": is_first_piece & F.coalesce("leading", F.lit(True))}
+    return left.join(right, list(on), "full").withColumns(flags).drop(_SALT, _SERIAL)
+
+
 def replace_by_key(stored: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The replacements, plus the stored rows whose keys are not among theirs. Null keys match each other."""
     return lookup(stored, replacements.select(*keys), keys, "left_anti", nulls_match=True).unionByName(replacements)
@@ -70,12 +88,15 @@ def few_distinct(rows: DataFrame) -> list[Row] | None:
 
 
 def _join_in_turn(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], how: str, equals: str) -> DataFrame:
-    shuffled = {on: _hot_shares(rows, on) for on, table in tables.items() if not fits_broadcast(table)}
+    large = [on for on, table in tables.items() if not fits_broadcast(table)]
+    shuffled = dict(zip(large, _hot_shares(rows, [_key_hash(on) for on in large]), strict=True))
     joined = _with_serials(rows) if any(shuffled.values()) else rows
     for on, table in tables.items():
         partners, columns = table, on
         if shuffled.get(on):
-            joined, partners = _salted(joined, table, on, shuffled[on])
+            if joined.select(*on).dtypes != table.select(*on).dtypes:
+                raise ValueError(f"The join columns {list(on)} must have the same types on both sides.")
+            joined, partners = _salted(joined, table, _key_hash(on), shuffled[on])
             columns = (*on, _SALT)
         if on in shuffled and fits_shuffled_hash(table):
             partners = partners.hint("shuffle_hash")
@@ -89,15 +110,19 @@ def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(on)})"
 
 
-def _hot_shares(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
-    """The hash of each hot key, with its share of the rows. A null key is counted like any other."""
+def _hot_shares(rows: DataFrame, keys: Sequence[str]) -> list[dict[int | str, float]]:
+    """For each key, a SQL expression that is never null, its hot values with their shares. One pass serves all."""
+    if not keys:
+        return []
     hot_share = max(0.25 / shuffle_tasks(rows), LEAST_HOT_SHARE)
-    hashes = rows.selectExpr(f"{_key_hash(on)} AS key_hash")
-    sample_share = max(SAMPLE_BYTES / max(estimated_bytes(hashes), SAMPLE_BYTES), LEAST_SAMPLE_SHARE)
-    with_total = hashes.sample(sample_share, seed=0).rollup("key_hash").count()
-    counts = dict(with_total.orderBy(F.desc("count")).take(int(1 / hot_share) + 1))
-    total = counts.pop(None, 0)
-    return {key_hash: count / total for key_hash, count in counts.items() if count >= hot_share * total}
+    values = rows.selectExpr(*(f"{key} AS key_{number}" for number, key in enumerate(keys)))
+    sample_share = max(SAMPLE_BYTES / max(estimated_bytes(values), SAMPLE_BYTES), LEAST_SAMPLE_SHARE)
+    stacked = values.sample(sample_share, seed=0).select(F.posexplode(F.array(*values.columns)).alias("key", "value"))
+    with_total = stacked.groupingSets([["key", "value"], []], "key", "value").count()
+    most = with_total.orderBy(F.desc("count")).take(len(keys) * int(1 / hot_share) + 1)
+    total = max((count for *_, count in most), default=0) / len(keys)
+    hot = [row for row in most if row["count"] >= hot_share * total]
+    return [{value: count / total for key, value, count in hot if key == number} for number in range(len(keys))]
 
 
 def _with_serials(rows: DataFrame) -> DataFrame:
@@ -111,12 +136,10 @@ def _with_serials(rows: DataFrame) -> DataFrame:
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot_shares: Mapping[int, float]
+    rows: DataFrame, table: DataFrame, key: str, hot_shares: Mapping[int | str, float]
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one of several salts, and copy the key's table rows for every salt."""
-    if rows.select(*on).dtypes != table.select(*on).dtypes:
-        raise ValueError(f"The join columns {list(on)} must have the same types on both sides.")
     salts = math.ceil(max(hot_shares.values()) * shuffle_tasks(rows) * PIECES_PER_TASK)
-    pieces = F.when(is_among(_key_hash(on), hot_shares), salts).otherwise(1)
+    pieces = F.when(is_among(key, hot_shares), salts).otherwise(1)
     one_salt, every_salt = F.pmod(F.hash(_SERIAL), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
     return rows.withColumn(_SALT, one_salt), table.withColumn(_SALT, every_salt)

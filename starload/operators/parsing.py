@@ -3,7 +3,7 @@
 Line feeds and whole files both become *checked records*: ``file_name``, ``position`` (the line or
 record number), the original ``text``, the twelve sale columns, and the verdict:
 
-* ``reason``: null for a good record, else ``bad_shape`` or ``bad_number``
+* ``reason``: null for a good record, else ``bad_header``, ``bad_shape`` or ``bad_number``
 * ``bad_column``: the first numeric column that could not be read
 * ``nulled_fields``: how many numeric fields could not be read and are null for that reason
 """
@@ -22,8 +22,10 @@ from starload.functions.delimited import (
     split_records,
     whole_number,
 )
+from starload.operators.joins import lookup
 from starload.operators.sizing import spread_if_small
 from starload.schema import HEADER_NAMES, NUMBER_COLUMNS, ORIGIN, SALE
+from starload.scratch import materialize
 
 BAD_HEADER = "bad_header"
 BAD_SHAPE = "bad_shape"
@@ -31,31 +33,49 @@ BAD_NUMBER = "bad_number"
 
 REJECTED = ORIGIN | {"text": "string", "reason": "string", "bad_column": "string"}
 
+# What a file's header says: its line, where each sale column lies and how many fields there are.
+# Lines without a layout have their header in line 1 and their fields in the declared order.
+LAYOUT = {"layout": "struct<header_line: bigint, indexes: array<int>, field_count: int>"}
+
 # Records are spread over tasks in runs of this many, because neighbouring sales are alike and compress well.
 RECORDS_PER_RUN = 1024
 
 
-def is_data_line() -> Column:
-    """True for the lines of a feed that are neither its header nor empty."""
-    return F.expr("line_no != 1 AND line_text != ''")
+def is_data_line(lines: DataFrame) -> Column:
+    """True for the lines that are neither their file's header nor empty."""
+    header_line = "coalesce(layout.header_line, 1)" if "layout" in lines.columns else "1"
+    return F.expr(f"line_no != {header_line} AND line_text != ''")
+
+
+def with_layouts(lines: DataFrame) -> DataFrame:
+    """Give each line the ``layout`` that the first non-empty line of its file declares.
+
+    If that line is no loadable header, the layout has no indexes, and every line of the file is a bad record.
+    """
+    starts = lines.where("line_text != ''").groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    first_lines = materialize(lookup(lines, materialize(starts), ["file_name", "line_no"], "left_semi"))
+    layout = f"IF(loadable, line_no, 0) AS header_line, IF(loadable, {_header_indexes()}, NULL) AS indexes, field_count"
+    headers = check_headers(first_lines.withColumnRenamed("line_text", "file_text"))
+    return lookup(lines, materialize(headers.selectExpr("file_name", f"struct({layout}) AS layout")), ["file_name"])
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """One checked record per data line, whose fields come in the declared order."""
-    return _check_in_declared_order(spread_if_small(lines, "file_name", F.expr(f"line_no DIV {RECORDS_PER_RUN}")))
+    """One checked record per data line."""
+    return _check_lines(spread_if_small(lines, "file_name", F.expr(f"line_no DIV {RECORDS_PER_RUN}")))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The data lines that are not good, as rejected records. Plain lines are passed over without being parsed."""
-    suspects = lines.where(~is_plain_record(F.col("line_text"), SALE.values()))
-    return _check_in_declared_order(suspects).where("reason IS NOT NULL").select(*REJECTED)
+    is_plain = is_plain_record(F.col("line_text"), SALE.values())
+    if "layout" in lines.columns:
+        is_plain &= F.expr(f"layout.indexes <=> sequence(0, {len(SALE) - 1}) AND layout.field_count <=> {len(SALE)}")
+    return _check_lines(lines.where(~is_plain)).where("reason IS NOT NULL").select(*REJECTED)
 
 
 def check_records(files: DataFrame) -> DataFrame:
     """One checked record per record of each loadable file, whose header says which field is which."""
-    places = ", ".join(f"int(array_position(header, '{name.lower()}')) - 1" for name in HEADER_NAMES)
     loadable = check_headers(files).where("loadable")
-    layouts = loadable.selectExpr("file_name", "file_text", "field_count", f"array({places}) AS indexes")
+    layouts = loadable.selectExpr("file_name", "file_text", "field_count", f"{_header_indexes()} AS indexes")
     records = layouts.select("*", F.posexplode(split_records(F.col("file_text"))).alias("position", "text"))
     numbered = records.where("position > 0").withColumn("position", F.expr("bigint(position)")).drop("file_text")
     body = spread_if_small(numbered, "file_name", F.expr(f"position DIV {RECORDS_PER_RUN}"))
@@ -92,13 +112,21 @@ def unloadable_files(files: DataFrame) -> DataFrame:
     return unloadable.selectExpr("file_name", "0L AS position", "file_text AS text", f"'{BAD_HEADER}' AS reason")
 
 
-def _check_in_declared_order(lines: DataFrame) -> DataFrame:
-    records = lines.where(is_data_line()).selectExpr("file_name", "line_no AS position", "line_text AS text")
-    return _check(records, indexes=[str(index) for index in range(len(SALE))], field_count=str(len(SALE)))
+def _header_indexes() -> str:
+    places = ", ".join(f"int(array_position(header, '{name.lower()}')) - 1" for name in HEADER_NAMES)
+    return f"array({places})"
+
+
+def _check_lines(lines: DataFrame) -> DataFrame:
+    records = lines.where(is_data_line(lines)).withColumnsRenamed({"line_no": "position", "line_text": "text"})
+    if "layout" not in lines.columns:
+        return _check(records, indexes=[str(index) for index in range(len(SALE))], field_count=str(len(SALE)))
+    indexes = [f"coalesce(layout.indexes[{index}], {index})" for index in range(len(SALE))]
+    return _check(records, indexes, f"coalesce(layout.field_count, {len(SALE)})", unmapped="layout.header_line = 0")
 
 
-def _check(records: DataFrame, indexes: Sequence[str], field_count: str) -> DataFrame:
-    """``indexes`` and ``field_count`` are SQL expressions: where each sale column lies, among how many fields."""
+def _check(records: DataFrame, indexes: Sequence[str], field_count: str, unmapped: str = "false") -> DataFrame:
+    """The arguments are SQL: where each sale column lies, among how many fields, and whether the header is bad."""
     fields = {column: f"get(fields, {index})" for column, index in zip(SALE, indexes, strict=True)}
     values = {
         column: whole_number(F.expr(field), SALE[column]) if column in NUMBER_COLUMNS else field_text(F.expr(field))
@@ -108,8 +136,9 @@ def _check(records: DataFrame, indexes: Sequence[str], field_count: str) -> Data
 
     unreadable = {column: f"{column} IS NULL AND coalesce({fields[column]}, '') != ''" for column in NUMBER_COLUMNS}
     bad_column = "CASE" + "".join(f" WHEN {failed} THEN '{column}'" for column, failed in unreadable.items()) + " END"
-    well_shaped = f"array_size(fields) <=> {field_count}"
-    reason = f"CASE WHEN NOT {well_shaped} THEN '{BAD_SHAPE}' WHEN {bad_column} IS NOT NULL THEN '{BAD_NUMBER}' END"
+    well_shaped = f"(array_size(fields) <=> {field_count} AND ({unmapped}) IS NOT TRUE)"
+    faults = {BAD_HEADER: unmapped, BAD_SHAPE: f"NOT {well_shaped}", BAD_NUMBER: f"{bad_column} IS NOT NULL"}
+    reason = "CASE" + "".join(f" WHEN {found} THEN '{fault}'" for fault, found in faults.items()) + " END"
     return typed.select(
         *ORIGIN,
         "text",

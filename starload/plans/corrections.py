@@ -3,34 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.facts import to_facts
+from starload.operators.facts import align_grains, to_facts
 from starload.operators.joins import lookup, union_all
 from starload.operators.silver import to_silver
-from starload.plans.dimensions import load_dimensions
-from starload.reports.gold_health import source_fact_differences
-from starload.schema import IDS
+from starload.plans.dimensions import add_missing_members
+from starload.schema import DATE
 from starload.scratch import materialize
 from starload.sources.warehouse import Warehouse
 
 
-def post_corrections(warehouse: Warehouse, sales: DataFrame, watermark: str) -> DataFrame:
-    """Make the fact add up to the source again, by one row with the difference for each grain that does not.
+def post_corrections(warehouse: Warehouse, sales: DataFrame, since: str, watermark: str) -> DataFrame:
+    """Make the fact equal the source's totals per grain, for every date id from ``since`` up to the watermark.
 
-    As in a ledger, stored rows stay. Only dates up to the watermark that the source still holds are
-    corrected, so history that was archived from it does not count as deleted. A second run posts nothing.
+    A grain that differs is replaced by its total and one that the source has lost is removed, also if its whole day
+    is gone. ``since`` must therefore be the first date that has not been archived from the source. Missing members
+    are added, but no stored name changes, because gold may be newer than these rows. A second run changes nothing.
 
-    Returns the fact rows that were written, with the ``outcome`` ``correction`` or ``kept``.
+    Returns the whole fact as stored, with the ``outcome`` ``corrected``, ``inserted`` or ``kept``.
     """
-    loaded = sales.where(F.col("date_id") <= watermark)
-    dimensions = load_dimensions(warehouse, to_silver(loaded))
-    differences = source_fact_differences(loaded, warehouse.fact.read(), dimensions, watermark).selectExpr(
-        *IDS, "source_revenue - gold_revenue AS revenue", "source_units - gold_units AS units_sold"
-    )
-    amounts = materialize(differences.where("revenue != 0 OR units_sold != 0"))
-    source_dates = materialize(loaded.select("date_id").distinct())
-    corrections = materialize(to_facts(lookup(amounts, source_dates, ["date_id"], "left_semi"), dimensions))
-
-    def post(stored: DataFrame) -> DataFrame:
-        return union_all([stored, corrections.withColumn("outcome", F.lit("correction"))])
-
-    return warehouse.fact.revise(corrections, post).fillna({"outcome": "kept"})
+    in_period = F.col(DATE.id).between(since, watermark)
+    silver = to_silver(sales.where(in_period))
+    dimensions = add_missing_members(warehouse, silver)
+    dates = materialize(dimensions[DATE].where(in_period).select(DATE.key))
+
+    def correct(stored: DataFrame) -> DataFrame:
+        due, others = (lookup(stored, dates, [DATE.key], how) for how in ("left_semi", "left_anti"))
+        return union_all([align_grains(due, to_facts(silver, dimensions)), others])
+
+    return warehouse.fact.revise(dates, correct).fillna({"outcome": "kept"})

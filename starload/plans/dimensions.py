@@ -1,15 +1,27 @@
 """Keeping the stored dimensions current, and extending them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.dimensions import source_members, upsert_members, with_keys, with_unknown_member
+from starload.operators.dimensions import (
+    changed_members,
+    latest_names,
+    new_members,
+    overwrite_members,
+    source_members,
+    with_keys,
+    with_next_keys,
+    with_unknown_member,
+)
 from starload.operators.enrichment import name_history, with_calendar, with_product
+from starload.operators.joins import lookup, union_all
 from starload.parallel import for_each_in_parallel
 from starload.plans.reserved_keys import greatest_reserved_key
 from starload.schema import DATE, DIMENSIONS, MODEL, UNKNOWN_KEY, Dimension
+from starload.scratch import materialize
+from starload.sources.partitioned import BucketedTable, Change
 from starload.sources.tables import VersionedTable
 from starload.sources.warehouse import Warehouse
 
@@ -17,24 +29,79 @@ from starload.sources.warehouse import Warehouse
 def upsert_dimension(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> DataFrame:
     """Type 1 upsert of one row per id into a dimension; returns the dimension as stored.
 
-    There is no switch for the first load: a table that does not exist counts as empty and is created.
+    Known ids take the incoming attribute, even a null one. New ids get the next keys, and no row is removed.
+    Only buckets in which something changes are written. A table that does not exist counts as empty and is created.
     """
     table, reserved = warehouse.dimension(dimension), greatest_reserved_key(warehouse, dimension)
-    if table.exists():
-        return table.publish(upsert_members(table.read(), members, dimension, reserved))
-    return table.publish(table.read().unionByName(with_keys(members, dimension, after=reserved)))
+    if not table.exists():
+        return table.publish(with_keys(members, dimension, after=reserved).select(*dimension.schema))
+    stored = table.read()
+    changes = materialize(changed_members(stored, members, dimension), warehouse.spark)
+    return write_changes(table, dimension, changes, lambda new: with_next_keys(new, stored, dimension, reserved))
+
+
+def write_changes(table: BucketedTable, dimension: Dimension, changes: DataFrame, give_keys: Change) -> DataFrame:
+    """Apply stored ``changed_members`` to the buckets that hold them, and return the dimension as stored."""
+    touched = changes.select(table.partition(), "is_new").distinct().collect()
+    updates = not all(row["is_new"] for row in touched)
+    inserts = [give_keys(changes.where("is_new").drop("is_new"))] if any(row["is_new"] for row in touched) else []
+
+    def change(stored: DataFrame) -> DataFrame:
+        known = overwrite_members(stored, changes.where("NOT is_new"), dimension) if updates else stored
+        return union_all([known, *inserts])
+
+    return table.rewrite({bucket for bucket, _ in touched}, change) if touched else table.read()
+
+
+def upsert_dimensions(
+    warehouse: Warehouse, members_of: Callable[[Dimension], DataFrame], dimensions: Iterable[Dimension] = DIMENSIONS
+) -> dict[Dimension, DataFrame]:
+    """Upsert the dimensions side by side. Returns them as stored, once all have succeeded."""
+    dimensions = list(dimensions)
+    stored = for_each_in_parallel(warehouse.spark, lambda d: upsert_dimension(warehouse, d, members_of(d)), dimensions)
+    return dict(zip(dimensions, stored, strict=True))
 
 
 def load_dimensions(
     warehouse: Warehouse, silver: DataFrame, dimensions: Iterable[Dimension] = DIMENSIONS
 ) -> dict[Dimension, DataFrame]:
-    """Upsert the dimensions from silver rows, side by side. Returns them as stored, once all have succeeded."""
-    dimensions = list(dimensions)
+    """Upsert the members of silver rows into the dimensions, and return those as stored."""
+    return upsert_dimensions(warehouse, lambda dimension: source_members(silver, dimension), dimensions)
 
-    def load(dimension: Dimension) -> DataFrame:
-        return upsert_dimension(warehouse, dimension, source_members(silver, dimension))
 
-    return dict(zip(dimensions, for_each_in_parallel(warehouse.spark, load, dimensions), strict=True))
+def add_missing_members(warehouse: Warehouse, silver: DataFrame) -> dict[Dimension, DataFrame]:
+    """Like ``load_dimensions``, but for rows that may be older than the stored members, whose attributes stay."""
+    stored = warehouse.read_dimensions()
+    return upsert_dimensions(warehouse, lambda d: new_members(stored[d], source_members(silver, d), d))
+
+
+def refresh_members(warehouse: Warehouse, touched: DataFrame, silver: DataFrame) -> dict[Dimension, DataFrame]:
+    """Upsert only the members that stored ``touched`` rows name, choosing their attributes from all of ``silver``."""
+
+    def members_of(dimension: Dimension) -> DataFrame:
+        ids = materialize(touched.select(dimension.id).distinct())
+        own_sales = lookup(silver.select(DATE.id, *dimension.member_columns), ids, [dimension.id], "left_semi")
+        return source_members(own_sales, dimension)
+
+    return upsert_dimensions(warehouse, lambda d: members_of(d) if d.renamable else source_members(touched, d))
+
+
+def newest_members(warehouse: Warehouse, dimension: Dimension, silver: DataFrame) -> DataFrame:
+    """The members of a batch, each with its newest name in this and all earlier batches, whatever their order.
+
+    A table remembers these names with their dates. Offering a batch again changes nothing.
+    """
+    if not dimension.renamable:
+        return source_members(silver, dimension)
+    columns = dict.fromkeys([dimension.id, DATE.id, dimension.attribute], "string")
+    name, buckets = f"latest_{dimension.attribute}", warehouse.layout.buckets
+    memory = BucketedTable(warehouse.layer("silver"), name, columns, [dimension.id], buckets)
+    newest = materialize(latest_names(silver, dimension), warehouse.spark)
+    if memory.exists():
+        remembered = memory.read(memory.buckets_of(newest)).join(newest, dimension.id, "left_semi")
+        newest = materialize(latest_names(remembered.unionByName(newest), dimension))
+    memory.upsert(newest)
+    return newest.select(*dimension.member_columns)
 
 
 def add_unknown_members(warehouse: Warehouse) -> None:

@@ -1,7 +1,6 @@
 """Writing the stored fact.
 
-The jobs return the fact rows that they wrote, as stored and with an audit column. A merge compares
-only the stored rows of its own dates, and in a partitioned fact it writes only their blocks.
+The jobs return the whole fact as stored, with an audit column. A merge reads and writes only the blocks of its dates.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 
 from starload.operators.dimensions import redundant_keys
 from starload.operators.facts import (
-    changed_facts,
     collapse,
     date_keys_of,
-    grain_changes,
+    grain_totals,
     has_all_keys,
     held_back,
     remap_keys,
@@ -41,7 +39,7 @@ def held_back_sales(warehouse: Warehouse) -> SlicedFolder:
 
 def rebuild_fact(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """Replace the fact by one row per silver row; an id that is null or unknown gives a null key."""
-    return warehouse.fact.publish(to_facts(silver, warehouse.read_dimensions()))
+    return warehouse.fact.publish(to_facts(silver, warehouse.dimensions_by_name()))
 
 
 def rebuild_fact_with_unknown_members(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
@@ -58,24 +56,16 @@ def merge_fact(warehouse: Warehouse, silver: DataFrame, name: str = "all") -> Da
     """
     keyed = materialize(to_keyed_sales(silver, warehouse.read_dimensions()))
     resolved = keyed.where(has_all_keys())
-
-    def merge(stored: DataFrame) -> DataFrame:
-        changes = materialize(grain_changes(stored, resolved))
-        held_back_sales(warehouse).replace_slice(name, held_back(keyed, changes).select(*HELD_BACK))
-        return update_grains(stored, changes.where("incoming_rows = 1"))
-
-    return warehouse.fact.revise(resolved, merge).fillna({"outcome": "kept"})
+    held_back_sales(warehouse).replace_slice(name, held_back(keyed).select(*HELD_BACK))
+    unique = grain_totals(resolved).where("incoming_rows = 1")
+    return warehouse.fact.revise(resolved, lambda stored: update_grains(stored, unique)).fillna({"outcome": "kept"})
 
 
 def merge_fact_totals(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """Sum silver to the grain and put each total in place of the stored rows with its keys. Nothing is held back."""
     dimensions = warehouse.read_dimensions()
-
-    def merge(stored: DataFrame) -> DataFrame:
-        changes = grain_changes(stored, to_facts(silver, dimensions))
-        return changed_facts(changes) if stored.isEmpty() else replace_grains(stored, materialize(changes))
-
-    return warehouse.fact.revise(date_keys_of(silver, dimensions), merge).fillna({"outcome": "kept"})
+    totals, dates = grain_totals(to_facts(silver, dimensions)), date_keys_of(silver, dimensions)
+    return warehouse.fact.revise(dates, lambda stored: replace_grains(stored, totals)).fillna({"outcome": "kept"})
 
 
 def collapse_fact(warehouse: Warehouse) -> DataFrame:

@@ -6,25 +6,32 @@ Each writes one slice of the quarantine and then one of the source table, so a l
 simply be run again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.constants import is_among
 from starload.operators.fingerprints import file_fingerprints
 from starload.operators.joins import lookup, union_all
 from starload.operators.parsing import (
+    BAD_HEADER,
     BAD_SHAPE,
+    LAYOUT,
     REJECTED,
     bad_lines,
     check_lines,
     check_records,
     is_data_line,
     unloadable_files,
+    with_layouts,
 )
+from starload.plans.load_numbers import next_load_no, record_load_no
 from starload.schema import LINES, ORIGIN, SALE
 from starload.scratch import materialize
 from starload.sources.database import DatabaseSource
+from starload.sources.files import read_lines
 from starload.sources.tables import SLICE, SlicedFolder, VersionedTable
 from starload.sources.warehouse import Warehouse
 
@@ -60,6 +67,11 @@ def file_register(warehouse: Warehouse) -> VersionedTable:
     return VersionedTable(warehouse.layer("control"), "file_register", REGISTER)
 
 
+def delivered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of real files of any size, ready for any of the loads, which then go by each file's own header."""
+    return with_layouts(read_lines(spark, paths))
+
+
 def load_lines(warehouse: Warehouse, lines: DataFrame, name: str | None = None, load_no: int | None = None) -> Delivery:
     """Append the good lines to the source table and quarantine the others.
 
@@ -70,7 +82,7 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, name: str | None = None,
 
 def load_lines_leniently(warehouse: Warehouse, lines: DataFrame) -> Delivery:
     """Append every line of the right shape, with null for unreadable numbers and their count in ``nulled_fields``."""
-    misshapen = F.col("reason").eqNullSafe(BAD_SHAPE)
+    misshapen = is_among("reason", [BAD_HEADER, BAD_SHAPE])
     return _deliver(warehouse, check_lines(lines).where(~misshapen), bad_lines(lines).where(misshapen))
 
 
@@ -114,7 +126,9 @@ def reject_lines(warehouse: Warehouse, lines: DataFrame, name: str) -> DataFrame
 
 def append_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Append rows that are already typed and carry their ``load_no``."""
-    return warehouse.source.replace_slice(_next_delivery(warehouse), sales)
+    name = _next_delivery(warehouse)
+    record_load_no(warehouse, name, None)
+    return warehouse.source.replace_slice(name, sales)
 
 
 def stage_new_files(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -137,7 +151,8 @@ def stage_new_files(warehouse: Warehouse, lines: DataFrame) -> None:
     is_original = F.col("file_name") == F.col("original_file")
     entries = materialize(lookup(unseen, originals, ["fingerprint"]).withColumn("loaded", is_original))
 
-    taken = lookup(lines.where(is_data_line()), entries.where("loaded").select("file_name"), ["file_name"], "left_semi")
+    new_files = entries.where("loaded").select("file_name")
+    taken = lookup(lines.where(is_data_line(lines)), new_files, ["file_name"], "left_semi")
     staging(warehouse).replace_slice(f"staged-{register.version()}", taken)
     register.publish(known.unionByName(entries))
 
@@ -148,17 +163,11 @@ def load_new_files(warehouse: Warehouse, lines: DataFrame) -> Delivery:
     staged, unregistered = staging(warehouse), f"staged-{file_register(warehouse).version()}"
     waiting = [name for name in staged.slices() if name != unregistered and not warehouse.source.has_slice(name)]
     for name in sorted(waiting, key=lambda name: int(name.removeprefix("staged-"))):
-        load_lines(warehouse, staged.read_slice(name), name)
+        load_lines(warehouse, staged.read_slice(name, LAYOUT), name)
     is_new = F.col(SLICE).isin(waiting)
     return Delivery(warehouse.source.read().where(is_new), quarantine(warehouse).read().where(is_new))
 
 
-def next_load_no(warehouse: Warehouse, replacing: str = "") -> int:
-    """One above the greatest load number in the source table, apart from a slice to be replaced; 1 if there is none."""
-    staying = warehouse.source.read().where(F.col(SLICE) != replacing)
-    return (staying.agg(F.max("load_no")).first()[0] or 0) + 1
-
-
 def _deliver(
     warehouse: Warehouse, good: DataFrame, bad: DataFrame, name: str | None = None, load_no: int | None = None
 ) -> Delivery:
@@ -171,6 +180,7 @@ def _deliver(
 
 def _append(warehouse: Warehouse, checked: DataFrame, name: str, load_no: int) -> DataFrame:
     rows = checked.select(*SALE, F.lit(load_no).alias("load_no"), *ORIGIN, "nulled_fields")
+    record_load_no(warehouse, name, load_no)
     return warehouse.source.replace_slice(name, rows)
 
 

@@ -7,11 +7,12 @@ again instead: those of which bronze holds fewer rows than the source.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.sales import model_category
 from starload.operators.joins import lookup, union_all
 from starload.operators.silver import to_silver
-from starload.plans.dimensions import load_dimensions
+from starload.plans.dimensions import refresh_members
 from starload.plans.facts import merge_fact_totals, rebuild_fact
-from starload.schema import SALE
+from starload.schema import IDS, MODEL, SALE
 from starload.scratch import materialize
 from starload.sources.tables import SLICE, SlicedFolder
 from starload.sources.warehouse import Warehouse
@@ -37,8 +38,10 @@ def load_late_rows(warehouse: Warehouse, sales: DataFrame, watermark: str, *, me
     if not gaps.isEmpty():
         silver = _replace_dates(warehouse.silver, gaps, to_silver(_on_dates(sales, gaps)))
         warehouse.silver.register()
-        # Names are chosen from all of silver, or an old sale would bring back an old name.
-        load_dimensions(warehouse, warehouse.silver.read())
+        missed = silver.select(*IDS).exceptAll(_on_dates(warehouse.bronze.read(), gaps).select(*IDS))
+        missed = materialize(missed.withColumn(MODEL.attribute, model_category()))
+        # Their names are chosen from all of silver, or an old sale would bring back an old name.
+        refresh_members(warehouse, missed, warehouse.silver.read())
         if merge:
             merge_fact_totals(warehouse, silver)
         else:

@@ -28,16 +28,20 @@ def load_increment(warehouse: Warehouse, source: WatermarkedSource | None = None
     source = source or own_source(warehouse)
     warehouse.create_schemas()
     new = write_slice(warehouse, source)
-    if new.is_empty:
-        return new
-    silver = refresh_slice(warehouse, new.name, new.rows)
+    if not new.is_empty:
+        load_slice(warehouse, new.name, new.rows, merge=merge)
+        source.store_watermark(new.bound)
+    return new
+
+
+def load_slice(warehouse: Warehouse, name: str, bronze_rows: DataFrame, *, merge: bool = True) -> None:
+    """Take one stored slice of bronze through silver, the dimensions and the fact."""
+    silver = refresh_slice(warehouse, name, bronze_rows)
     load_dimensions(warehouse, silver)
     if merge:
         merge_fact_totals(warehouse, silver)
     else:
         rebuild_fact(warehouse, warehouse.silver.read())
-    source.store_watermark(new.bound)
-    return new
 
 
 def load_files_to_gold(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -60,6 +64,7 @@ def rebuild_from_silver(warehouse: Warehouse, silver: DataFrame) -> None:
 
 
 def reconcile(warehouse: Warehouse) -> DataFrame:
-    """Rows, revenue and units in bronze, silver and the fact, and whether each layer still adds up to bronze."""
-    layers = {"bronze": warehouse.bronze, "silver": warehouse.silver, "fact": warehouse.fact}
-    return layer_totals({name: table.read() for name, table in layers.items()})
+    """Per date id, the rows, revenue and units in bronze, silver and the fact, and whether they agree."""
+    bronze, dimensions = warehouse.bronze.read(), warehouse.read_dimensions()
+    facts = warehouse.fact.read_dates(date_keys_of(bronze, dimensions))
+    return layer_totals(bronze, warehouse.silver.read(), facts, dimensions)

@@ -28,7 +28,7 @@ def rebuild_silver(warehouse: Warehouse, bronze: DataFrame | None = None) -> Dat
 def refresh_slice(warehouse: Warehouse, name: str, bronze_rows: DataFrame) -> DataFrame:
     """Replace one slice of silver, leaving the others untouched, and return it as stored."""
     stored = warehouse.silver.replace_slice(name, to_silver(bronze_rows))
-    warehouse.silver.register()
+    warehouse.silver.register([name])
     return stored
 
 

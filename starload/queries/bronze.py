@@ -7,7 +7,7 @@ from starload.operators.joins import union_all
 from starload.plans.bronze import copy_to_bronze, own_source, reset, take_inventory
 from starload.plans.ingest import append_sales
 from starload.plans.replay import replay_copies
-from starload.queries.inputs import read_sales, read_watermark, working_copy
+from starload.queries.inputs import read_sales, read_watermark, trial_run, working_copy
 from starload.queries.sql_parts import ID_LIST, SALE_LIST, WATERMARK, WATERMARKED
 from starload.reports import source_health
 from starload.schema import CONTROL_TABLE, SALE, SOURCE_TABLE
@@ -16,6 +16,7 @@ from starload.sources.tables import SLICE
 from starload.sources.watermarked import count_per_day
 
 
+@trial_run()
 def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after copying the rows above the stored watermark, with the watermark stored afterwards."""
     warehouse = working_copy(spark, data_dir, SOURCE_TABLE, CONTROL_TABLE)
@@ -29,6 +30,7 @@ SELECT {SALE_LIST}, max(date_id) OVER () AS new_watermark FROM source_cars WHERE
 """
 
 
+@trial_run()
 def bronze_successive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of one watermark copy after each load: what arrived, was copied and was missed."""
     return replay_copies(working_copy(spark, data_dir), read_sales(spark, data_dir))
@@ -43,6 +45,7 @@ FROM watermarked GROUP BY load_no, watermark
 """
 
 
+@trial_run()
 def source_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the source and its watermark before a reset, after it, and after repeating the initial load."""
     warehouse = working_copy(spark, data_dir, SOURCE_TABLE, CONTROL_TABLE)
@@ -78,6 +81,7 @@ FROM source_cars
 """
 
 
+@trial_run()
 def bronze_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes, rows and date range of each slice, after storing the source as bronze with a slice per load."""
     warehouse = working_copy(spark, data_dir)
@@ -129,20 +133,29 @@ FROM widths
 
 
 def booking_day_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of every booking day, and whether that is none, far fewer or far more than is usual at the time."""
-    return source_health.daily_volumes(count_per_day(read_sales(spark, data_dir)))
+    """The rows of every booking day, and whether they are missing, doubled, or far fewer or more than expected."""
+    return source_health.daily_volumes(read_sales(spark, data_dir))
 
 
-BOOKING_DAY_VOLUMES_SQL = """
+BOOKING_DAY_VOLUMES_SQL = f"""
 WITH days AS (
-    SELECT date_id[3:]::INT AS day, count(*) AS sales FROM source_cars
-    WHERE regexp_full_match(date_id, 'DT[0-9]{5}') GROUP BY date_id),
+    SELECT date_id[3:]::INT AS day, count(*) AS sales, count(*) - count(DISTINCT ({SALE_LIST})) AS repeats
+    FROM source_cars WHERE regexp_full_match(date_id, 'DT[0-9]{{5}}') GROUP BY date_id),
+weekdays AS (SELECT *, median(sales) OVER (PARTITION BY day % 7) AS weekday_rows FROM days),
+expected AS (
+    SELECT *, list_transform([
+        median(sales / weekday_rows) OVER (ORDER BY day RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING),
+        median(sales / weekday_rows) OVER (ORDER BY day RANGE BETWEEN 1 FOLLOWING AND 7 FOLLOWING)
+    ], lambda level: floor(round(level * weekday_rows, 6))::BIGINT) AS guesses
+    FROM weekdays),
 calendar AS (SELECT unnest(generate_series(min(day), max(day))) AS day FROM days)
-SELECT printf('DT%05d', day) AS date_id, coalesce(sales, 0) AS row_count,
-    median(sales) OVER (PARTITION BY day // 28) AS usual_rows,
-    CASE WHEN sales IS NULL THEN 'missing' WHEN sales < usual_rows / 4 THEN 'thin'
-        WHEN sales > usual_rows * 4 THEN 'flooded' ELSE 'usual' END AS volume
-FROM calendar LEFT JOIN days USING (day)
+SELECT printf('DT%05d', day) AS date_id, coalesce(sales, 0) AS row_count, coalesce(repeats, 0) AS repeated_rows,
+    repeats / sales AS repeat_share, list_min(guesses) AS least_expected, list_max(guesses) AS most_expected,
+    CASE WHEN sales IS NULL THEN 'missing' WHEN repeat_share >= 0.25 AND repeats >= 5 THEN 'doubled'
+        WHEN least_expected > sales * 1.3 AND sqrt(least_expected) - sqrt(sales) > 2 THEN 'thin'
+        WHEN sales > most_expected * 1.3 AND sqrt(sales) - sqrt(most_expected) > 2 THEN 'flooded'
+        ELSE 'usual' END AS volume
+FROM calendar LEFT JOIN expected USING (day)
 """
 
 

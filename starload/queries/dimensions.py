@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators.dimensions import describe_upsert, source_members
 from starload.plans import dimensions
-from starload.queries.inputs import read_dimensions, read_sales, sales_as_silver, working_copy
+from starload.queries.inputs import read_dimensions, read_sales, sales_as_silver, trial_run, working_copy
 from starload.queries.sql_parts import DATED, SILVER, all_upserted, for_each_dimension, members_of, upserted
 from starload.reports import gold_health
 from starload.reports.star import member_list
@@ -43,6 +43,7 @@ def dim_date_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 DIM_DATE_UPSERT_SQL = f"WITH {SILVER}, {upserted(DATE)} FROM new_dim_date"
 
 
+@trial_run()
 def _upsert(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     warehouse = working_copy(spark, data_dir, dimension.table)
     before = warehouse.dimension(dimension).read()
@@ -50,6 +51,7 @@ def _upsert(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFra
     return describe_upsert(before, dimensions.upsert_dimension(warehouse, dimension, members), dimension)
 
 
+@trial_run()
 def dim_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of all four dimensions, as stored by a load that finds none of the tables."""
     return member_list(dimensions.load_dimensions(working_copy(spark, data_dir), sales_as_silver(spark, data_dir)))
@@ -104,6 +106,7 @@ FROM kept GROUP BY dimension, member_id, kept_name HAVING name_count > 1
 """
 
 
+@trial_run()
 def dim_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored date dimension with the calendar attributes of each id's most frequent sale date."""
     return dimensions.add_calendar(working_copy(spark, data_dir, DATE.table), read_sales(spark, data_dir))
@@ -122,6 +125,7 @@ FROM dim_date LEFT JOIN usual USING (date_id)
 """
 
 
+@trial_run()
 def dim_model_add_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model dimension with each model's most frequent product name."""
     return dimensions.add_product_names(working_copy(spark, data_dir, MODEL.table), read_sales(spark, data_dir))
@@ -138,6 +142,7 @@ FROM dim_model LEFT JOIN usual USING (model_id)
 """
 
 
+@trial_run()
 def branch_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of branch names, as versions with their ranges of validity."""
     return dimensions.rebuild_name_history(working_copy(spark, data_dir), BRANCH, read_sales(spark, data_dir))

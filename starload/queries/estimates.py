@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.plans.sketches import sketch_new_loads
-from starload.queries.inputs import read_sales, working_copy
+from starload.queries.inputs import read_sales, trial_run, working_copy
 from starload.reports import estimates
 
 
+@trial_run()
 def approx_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct members and fact grains in each load and up to it, from stored per-load sketches."""
     return estimates.member_growth(sketch_new_loads(working_copy(spark, data_dir), read_sales(spark, data_dir)))

@@ -1,7 +1,9 @@
 """Building, merging, repairing and auditing the fact. The source table stands for silver."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starload.functions.sales import booking_day, date_id_of
 from starload.plans import facts
 from starload.plans.corrections import post_corrections
 from starload.queries.inputs import (
@@ -11,6 +13,7 @@ from starload.queries.inputs import (
     read_table,
     read_watermark,
     sales_as_silver,
+    trial_run,
     working_copy,
 )
 from starload.queries.sql_parts import (
@@ -31,6 +34,7 @@ from starload.reports import gold_health
 from starload.schema import DIMENSIONS, FACT_KEYS, FACT_TABLE
 
 
+@trial_run()
 def fact_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after rebuilding it from silver with the keys of the stored dimensions."""
     warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES)
@@ -41,6 +45,7 @@ def fact_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 FACT_REBUILD_SQL = f"WITH {SILVER}, {keyed_by()} SELECT revenue, units_sold, revenue_per_unit, {KEY_LIST} FROM keyed"
 
 
+@trial_run()
 def fact_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after rebuilding it with the unknown member in place of null keys."""
     warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES)
@@ -55,6 +60,7 @@ FROM keyed
 """
 
 
+@trial_run()
 def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after upserting the silver rows whose four keys are known and unique, with each row's outcome."""
     warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES, FACT_TABLE)
@@ -74,6 +80,7 @@ SELECT f.*, 'kept' FROM factsales f ANTI JOIN merged m ON {same_grain("m", "f")}
 """
 
 
+@trial_run()
 def fact_merge_summed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after upserting silver summed to the grain, with each row's outcome."""
     warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES, FACT_TABLE)
@@ -92,6 +99,7 @@ SELECT f.*, 'kept' FROM factsales f ANTI JOIN merged m ON {same_grain("m", "f")}
 """
 
 
+@trial_run()
 def fact_collapse_to_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after rewriting it with one row per combination of its four keys."""
     return facts.collapse_fact(working_copy(spark, data_dir, FACT_TABLE))
@@ -103,6 +111,7 @@ SELECT revenue, units_sold, {RATIO} AS revenue_per_unit, {KEY_LIST}, merged_rows
 """
 
 
+@trial_run()
 def dim_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after removing doubled and id-less members and pointing their facts to the survivors."""
     return facts.repair_dimensions(working_copy(spark, data_dir, *DIMENSION_TABLES, FACT_TABLE))
@@ -186,22 +195,32 @@ FROM totals WHERE gold_rows = 0 OR source_rows = 0 OR source_revenue <> gold_rev
 """
 
 
+@trial_run()
 def fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact after posting a correcting row for each grain that differs from the source."""
-    warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES, FACT_TABLE)
-    return post_corrections(warehouse, read_sales(spark, data_dir), read_watermark(spark, data_dir))
+    """The stored fact after following the source's changes, from its first booking day up to the watermark."""
+    warehouse, sales = working_copy(spark, data_dir, *DIMENSION_TABLES, FACT_TABLE), read_sales(spark, data_dir)
+    watermark = read_watermark(spark, data_dir)
+    first_day = sales.agg(date_id_of(F.min(booking_day()))).first()[0]
+    if first_day is None:
+        return warehouse.fact.read().withColumn("outcome", F.lit("kept"))
+    return post_corrections(warehouse, sales, first_day, watermark)
+
 
+_IN_PERIOD = f"""date_id <= {WATERMARK}
+    AND date_id >= (SELECT min(date_id) FROM source_cars WHERE regexp_full_match(date_id, 'DT[0-9]{{5}}'))"""
 
 FACT_CORRECTIONS_SQL = f"""
-WITH {silver_of(f"source_cars WHERE date_id <= {WATERMARK}")}, {all_upserted(with_facts=True)},
-entries AS (
-    SELECT {ID_LIST}, coalesce(revenue, 0) AS revenue, coalesce(units_sold, 0) AS units_sold FROM silver
-    UNION ALL
-    SELECT {ID_LIST}, -coalesce(revenue, 0), -coalesce(units_sold, 0) FROM {with_members("factsales")}
-    WHERE date_id IN (SELECT date_id FROM silver)),
-amounts AS (SELECT {ID_LIST}, {SUMS} FROM entries GROUP BY {ID_LIST}),
-{keyed_by("new_", rows="amounts")}
-SELECT *, 'kept' AS outcome FROM factsales
+WITH {silver_of(f"source_cars WHERE {_IN_PERIOD}")}, {all_upserted(with_facts=True)}, {keyed_by("new_")},
+totals AS (SELECT {KEY_LIST}, {SUMS} FROM keyed GROUP BY {KEY_LIST}),
+sole AS (FROM factsales QUALIFY count(*) OVER (PARTITION BY {KEY_LIST}) = 1),
+already_right AS (
+    FROM sole s SEMI JOIN totals t ON {same_grain("s", "t")}
+        AND s.revenue IS NOT DISTINCT FROM t.revenue AND s.units_sold IS NOT DISTINCT FROM t.units_sold)
+SELECT *, 'kept' AS outcome FROM factsales ANTI JOIN (FROM dim_date WHERE {_IN_PERIOD}) USING (dim_date_key)
+UNION ALL
+SELECT *, 'kept' FROM already_right
 UNION ALL
-SELECT revenue, units_sold, {RATIO}, {KEY_LIST}, 'correction' FROM keyed WHERE revenue <> 0 OR units_sold <> 0
+SELECT revenue, units_sold, {RATIO}, {KEY_LIST},
+    CASE WHEN EXISTS (FROM factsales s WHERE {same_grain("s", "t")}) THEN 'corrected' ELSE 'inserted' END
+FROM totals t ANTI JOIN already_right r ON {same_grain("r", "t")}
 """

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from starload.operators.parsing import check_headers
 from starload.plans import ingest
-from starload.queries.inputs import FEED_LINES, UPLOAD_FILES, read_table, working_copy
+from starload.queries.inputs import FEED_LINES, UPLOAD_FILES, read_table, trial_run, working_copy
 from starload.queries.sql_parts import CHECKED_LINES, SALE_LIST, checked_of, fields_of
 from starload.reports.source_health import delivery_by_file
 from starload.schema import FILE_MAPPING, HEADER_NAMES, SALE, SOURCE, SOURCE_TABLE
 
 
+@trial_run()
 def source_file_load(spark: SparkSession, data_dir: str, file_names: Sequence[str] | None = None) -> DataFrame:
     """The source table after the good lines of the named files, by default all, were appended as a new load."""
     lines = read_table(spark, data_dir, FEED_LINES)
@@ -31,6 +32,7 @@ SELECT {SALE_LIST}, (SELECT coalesce(max(load_no), 0) + 1 FROM source_cars) FROM
 """
 
 
+@trial_run()
 def source_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that cannot be loaded, as quarantined, each with its reason."""
     rejected = ingest.reject_lines(working_copy(spark, data_dir), read_table(spark, data_dir, FEED_LINES), "validation")
@@ -45,6 +47,7 @@ FROM checked WHERE NOT good
 """
 
 
+@trial_run()
 def source_file_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the result of loading it whole or, if a single line is bad, not at all."""
     lines = read_table(spark, data_dir, FEED_LINES)
@@ -71,6 +74,7 @@ GROUP BY file_name
 """
 
 
+@trial_run()
 def source_file_load_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows loaded when unreadable numbers become nulls, each with the file and line it came from."""
     delivery = ingest.load_lines_leniently(working_copy(spark, data_dir), read_table(spark, data_dir, FEED_LINES))
@@ -83,6 +87,7 @@ SELECT file_name, line_no, {SALE_LIST}, len(bad_columns)::INT AS nulled_fields F
 """
 
 
+@trial_run()
 def source_file_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file register after staging each distinct content once, with the lines that staging holds per file."""
     warehouse = working_copy(spark, data_dir)
@@ -134,6 +139,7 @@ FROM verdicts
 """
 
 
+@trial_run()
 def source_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows loaded from uploaded files by matching their header names, whatever their column order."""
     delivery = ingest.load_whole_files(working_copy(spark, data_dir), read_table(spark, data_dir, UPLOAD_FILES))

@@ -1,6 +1,9 @@
 """The input tables of a data folder, and working copies of them."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +22,8 @@ from starload.schema import (
     ddl,
 )
 from starload.scratch import scratch_path
-from starload.sources.fact_table import FactLayout
-from starload.sources.warehouse import Warehouse
+from starload.sources.partitioned import Layout
+from starload.sources.warehouse import LAYERS, Warehouse
 from starload.sources.watermarked import watermark_in
 from starload.streaming.batches import arriving
 
@@ -36,6 +39,8 @@ TABLES = {
     FACT_TABLE: FACT,
 } | {dimension.table: dimension.schema for dimension in DIMENSIONS}
 
+_copies_of_trial: ContextVar[list[Warehouse]] = ContextVar("copies_of_trial")
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[table])).parquet(_path(data_dir, table))
@@ -62,10 +67,26 @@ def read_watermark(spark: SparkSession, data_dir: str) -> str:
     return watermark_in(read_table(spark, data_dir, CONTROL_TABLE))
 
 
-def working_copy(spark: SparkSession, data_dir: str, *tables: str, fact_layout: FactLayout = FactLayout()) -> Warehouse:
-    """A new warehouse in which the named tables start as they are in ``data_dir``, and all others are missing."""
+@contextmanager
+def trial_run() -> Iterator[None]:
+    """Allow working copies in a block or function, and drop the catalog schemas made for them when it ends."""
+    copies = []
+    token = _copies_of_trial.set(copies)
+    try:
+        yield
+    finally:
+        _copies_of_trial.reset(token)
+        for copy in copies:
+            for layer in LAYERS:
+                copy.layer(layer).drop()
+
+
+def working_copy(spark: SparkSession, data_dir: str, *tables: str, layout: Layout = Layout()) -> Warehouse:
+    """Inside a ``trial_run``, a new warehouse that has only the named tables, as they are in ``data_dir``."""
     inherited = {table: _path(data_dir, table) for table in tables}
-    return Warehouse(spark, scratch_path(spark, "warehouse"), f"copy_{uuid.uuid4().hex[:12]}", inherited, fact_layout)
+    copy = Warehouse(spark, scratch_path(spark, "warehouse"), f"copy_{uuid.uuid4().hex[:12]}", inherited, layout)
+    _copies_of_trial.get().append(copy)
+    return copy
 
 
 def _path(data_dir: str, table: str) -> str:

@@ -7,7 +7,7 @@ from starload.plans import load
 from starload.plans.export import export_flat_sales
 from starload.plans.replay import replay_loads, replay_merges
 from starload.plans.summary import refresh_summary
-from starload.queries.inputs import DIMENSION_TABLES, FEED_LINES, read_sales, read_table, working_copy
+from starload.queries.inputs import DIMENSION_TABLES, FEED_LINES, read_sales, read_table, trial_run, working_copy
 from starload.queries.sql_parts import (
     CHECKED_LINES,
     ID_LIST,
@@ -25,12 +25,24 @@ from starload.queries.sql_parts import (
     with_members,
 )
 from starload.reports.star import dealer_category_totals, member_usage
-from starload.schema import BRANCH, CONTROL_TABLE, DEALER, DIMENSIONS, FACT_TABLE, FLAT_SALE, IDS, MODEL, SOURCE_TABLE
-from starload.sources.fact_table import FactLayout
+from starload.schema import (
+    BRANCH,
+    CONTROL_TABLE,
+    DEALER,
+    DIMENSIONS,
+    FACT_TABLE,
+    FLAT_SALE,
+    IDS,
+    MODEL,
+    SALE,
+    SOURCE_TABLE,
+)
+from starload.sources.partitioned import Layout
 
-QUARTERLY_BLOCKS = FactLayout(block_days=91, partition_from_bytes=0)
+QUARTERLY_BLOCKS = Layout(block_days=91)
 
 
+@trial_run()
 def gold_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its ids and attributes, after building silver and the star in an empty warehouse."""
     warehouse = working_copy(spark, data_dir)
@@ -46,6 +58,7 @@ FROM silver LEFT JOIN branch_members b USING (branch_id) LEFT JOIN dealer_member
 """
 
 
+@trial_run()
 def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its ids and names, after the routine run took the slice above the watermark into the star."""
     warehouse = working_copy(spark, data_dir, SOURCE_TABLE, CONTROL_TABLE, *DIMENSION_TABLES, FACT_TABLE)
@@ -65,6 +78,7 @@ FROM {with_members("facts", "new_")}
 """
 
 
+@trial_run()
 def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per dealer and model category in a new star, loaded from the delivered files through every stage."""
     warehouse = working_copy(spark, data_dir)
@@ -80,6 +94,7 @@ FROM silver LEFT JOIN dealer_members d USING (dealer_id) GROUP BY dealer_id, mod
 """
 
 
+@trial_run()
 def gold_successive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member with its key, facts and the load that brought it, after running the whole load per delivery."""
     warehouse = working_copy(spark, data_dir)
@@ -99,9 +114,10 @@ FROM {name}_members
 JOIN (SELECT {id}, min(load_no) AS first_load, count(*) AS fact_rows FROM silver GROUP BY {id}) USING ({id})""")
 
 
+@trial_run()
 def gold_successive_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units per four ids in a fact of quarterly blocks that grew by one merge per delivery."""
-    warehouse = working_copy(spark, data_dir, fact_layout=QUARTERLY_BLOCKS)
+    warehouse = working_copy(spark, data_dir, layout=QUARTERLY_BLOCKS)
     replay_merges(warehouse, read_sales(spark, data_dir))
     return to_flat_sales(warehouse.fact.read(), warehouse.read_dimensions()).select(*IDS, "revenue", "units_sold")
 
@@ -111,21 +127,29 @@ WITH {WATERMARKED} SELECT {ID_LIST}, {SUMS} FROM watermarked WHERE date_id > wat
 """
 
 
+@trial_run()
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of bronze, silver and the fact, after loading the slice above the watermark into a new star."""
-    warehouse = working_copy(spark, data_dir, SOURCE_TABLE, CONTROL_TABLE)
-    load.load_increment(warehouse)
+    """Control totals of bronze, silver and the fact per date id, after loading the whole source into the stored star."""
+    warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES, FACT_TABLE)
+    bronze = warehouse.bronze.replace_slice("all", read_sales(spark, data_dir).select(*SALE))
+    load.load_slice(warehouse, "all", bronze)
     return load.reconcile(warehouse)
 
 
 LAYER_RECONCILIATION_SQL = f"""
-SELECT unnest(['bronze', 'silver', 'fact']) AS layer,
-    unnest([count(*), count(*), count(DISTINCT [{ID_LIST}])]) AS row_count,
-    coalesce(sum(revenue), 0)::BIGINT AS revenue, coalesce(sum(units_sold), 0)::BIGINT AS units_sold, true AS balanced
-FROM source_cars WHERE date_id > {WATERMARK}
+WITH days AS (
+    SELECT date_id, count(*) AS sales, count(DISTINCT [{ID_LIST}]) AS grains,
+        coalesce(sum(revenue), 0)::BIGINT AS revenue, coalesce(sum(units_sold), 0)::BIGINT AS units
+    FROM source_cars GROUP BY date_id)
+SELECT date_id, sales AS bronze_rows, sales AS silver_rows, grains AS fact_rows,
+    revenue AS bronze_revenue, revenue AS silver_revenue, revenue AS fact_revenue,
+    units AS bronze_units, units AS silver_units, units AS fact_units,
+    0::BIGINT AS wrong_silver_grains, 0::BIGINT AS wrong_fact_grains, true AS balanced
+FROM days
 """
 
 
+@trial_run()
 def gold_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly dealer summary after applying the loads to it one at a time."""
     return refresh_summary(working_copy(spark, data_dir), read_sales(spark, data_dir))
@@ -138,6 +162,7 @@ FROM source_cars GROUP BY dealer_id, sale_year, sale_month
 """
 
 
+@trial_run()
 def gold_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star as read back from its export to flat comma-separated files."""
     return export_flat_sales(working_copy(spark, data_dir, *DIMENSION_TABLES, FACT_TABLE))

@@ -11,7 +11,7 @@ from starload.models.demand import forecast_units
 from starload.models.price_index import price_index
 from starload.models.segments import segment_dealers
 from starload.models.unit_price import fit_price_model, predict_prices, stored_price_model
-from starload.queries.inputs import read_sales, read_table, read_watermark, sales_as_silver, working_copy
+from starload.queries.inputs import read_sales, read_table, read_watermark, sales_as_silver, trial_run, working_copy
 from starload.schema import DEALER, IDS
 
 FORECAST_CUTOFF = datetime.date(2024, 7, 1)
@@ -22,6 +22,7 @@ def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_index(read_sales(spark, data_dir))
 
 
+@trial_run()
 def unit_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced sales above the watermark, with the price that a model learned from the earlier ones expects."""
     priced = sales_as_silver(spark, data_dir).where(has_price())

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from starload.plans import silver
 from starload.plans.replay import load_numbers
-from starload.queries.inputs import read_sales, working_copy
+from starload.queries.inputs import read_sales, trial_run, working_copy
 from starload.queries.sql_parts import SALE_LIST, SILVER, for_each_dimension
 from starload.reports.gold_health import member_pairs
 from starload.schema import SALE
 from starload.sources.tables import SLICE
 
 
+@trial_run()
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as stored after a full rebuild: every sale with its model category and revenue per unit."""
     return silver.rebuild_silver(working_copy(spark, data_dir), read_sales(spark, data_dir))
@@ -20,6 +21,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 SILVER_BUILD_SQL = f"WITH {SILVER} SELECT {SALE_LIST}, model_category, revenue_per_unit FROM silver"
 
 
+@trial_run()
 def silver_slice_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue per slice and category, after writing silver slice by slice and the last slice once more."""
     warehouse, sales = working_copy(spark, data_dir), read_sales(spark, data_dir)
@@ -45,6 +47,7 @@ FROM silver GROUP BY load_no, model_category
 """
 
 
+@trial_run()
 def silver_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed silver as stored: each sale once, with its text standardised and its number of copies."""
     return silver.rebuild_cleansed_silver(working_copy(spark, data_dir), read_sales(spark, data_dir))
@@ -63,6 +66,7 @@ FROM source_cars GROUP BY ALL
 """
 
 
+@trial_run()
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of stored silver, with the units shown as text."""
     warehouse = working_copy(spark, data_dir)
@@ -70,6 +74,7 @@ def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.preview_silver(warehouse)
 
 
+@trial_run()
 def dim_source_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ids and attributes that feed each dimension, queried straight from the silver files."""
     warehouse = working_copy(spark, data_dir)

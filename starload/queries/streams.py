@@ -7,7 +7,7 @@ from starload.operators.dimensions import describe_upsert
 from starload.operators.facts import to_flat_sales
 from starload.operators.joins import union_all
 from starload.plans.dimensions import load_dimensions
-from starload.queries.inputs import DIMENSION_TABLES, FEED_LINES, sales_as_silver, stream_table, working_copy
+from starload.queries.inputs import DIMENSION_TABLES, FEED_LINES, sales_as_silver, stream_table, trial_run, working_copy
 from starload.queries.sql_parts import (
     CHECKED_LINES,
     DATED,
@@ -27,6 +27,7 @@ from starload.sources.tables import SLICE
 from starload.streaming import gold, layers, totals
 
 
+@trial_run()
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source table after streaming the delivered lines into it, bad lines going to the quarantine."""
     warehouse = working_copy(spark, data_dir)
@@ -37,6 +38,7 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_FILE_LOAD_SQL = f"WITH {CHECKED_LINES} SELECT file_name, line_no, {SALE_LIST} FROM checked WHERE good"
 
 
+@trial_run()
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after appending the sales to it as they arrive."""
     warehouse = working_copy(spark, data_dir)
@@ -47,6 +49,7 @@ def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SILVER_APPEND_SQL = f"WITH {SILVER} SELECT {SALE_LIST}, model_category, revenue_per_unit, load_no FROM silver"
 
 
+@trial_run()
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output of a stream that passes each sale on once, however late it is delivered again."""
     warehouse = working_copy(spark, data_dir)
@@ -57,6 +60,7 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DROP_REPEATS_SQL = f"SELECT DISTINCT {SALE_LIST} FROM source_cars"
 
 
+@trial_run()
 def stream_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch dimension after keeping it current from a stream of sales, with each row's earlier key."""
     warehouse = working_copy(spark, data_dir, BRANCH.table)
@@ -68,6 +72,7 @@ def stream_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DIM_UPSERT_SQL = f"WITH {SILVER}, {upserted(BRANCH)} SELECT * EXCLUDE (outcome) FROM new_dim_branch"
 
 
+@trial_run()
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts made from a stream of sales, and the sales left waiting for a member, told apart by ``destination``."""
     warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES)
@@ -87,6 +92,7 @@ FROM routed
 """
 
 
+@trial_run()
 def waiting_facts_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed facts after the dimensions caught up and the sales that were parked for them were released."""
     warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES)
@@ -101,6 +107,7 @@ WITH {SILVER}, {all_upserted()}, {keyed_by("new_")} SELECT revenue, units_sold,
 """
 
 
+@trial_run()
 def stream_gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its ids and attributes, after streaming all sales into an empty star at its grain."""
     warehouse = working_copy(spark, data_dir)
@@ -117,6 +124,7 @@ FROM totals LEFT JOIN branch_members USING (branch_id) LEFT JOIN dealer_members
 """
 
 
+@trial_run()
 def stream_units_by_year_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored units per year and branch name, kept current by a stream of sales."""
     sales = stream_table(spark, data_dir, SOURCE_TABLE)
@@ -129,6 +137,7 @@ FROM source_cars GROUP BY sale_year, branch_name
 """
 
 
+@trial_run()
 def stream_weekly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly totals per model category, kept current by a stream of sales."""
     sales = stream_table(spark, data_dir, SOURCE_TABLE)

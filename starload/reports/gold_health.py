@@ -1,6 +1,6 @@
 """Checks on what a gold load would do, and on what earlier ones left behind."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +16,15 @@ from starload.operators.dimensions import (
     stacked_members,
     with_keys,
 )
-from starload.operators.facts import Dimensions, attach_members
+from starload.operators.facts import Dimensions, attach_keys, attach_members, awaits_member
 from starload.operators.joins import lookup, union_all
 from starload.parallel import for_each_in_parallel
 from starload.reports.star import facts_per_key, member_list
 from starload.schema import BRANCH, DATE, DEALER, FACT_KEYS, IDS, MODEL, Dimension
 from starload.scratch import materialize
 
+_FIGURES = {"rows": "1", "revenue": "revenue", "units": "units_sold"}
+
 
 def member_pairs(silver: DataFrame) -> DataFrame:
     """Every distinct id and attribute that silver offers to each dimension, nulls included."""
@@ -132,21 +134,29 @@ def star_integrity(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     return audit.withColumn("passed", F.expr("null_id_rows + repeated_ids + null_key_facts + orphan_facts = 0"))
 
 
-def layer_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per layer with its rows, revenue and units. It is ``balanced`` if its sums equal the first layer's."""
-    tagged = union_all(
-        rows.select(F.lit(name).alias("layer"), "revenue", "units_sold") for name, rows in layers.items()
-    )
-
-    def totals_of(name: str) -> Column:
-        in_layer = F.col("layer") == name
-        sums = [F.coalesce(F.sum(F.when(in_layer, F.col(m))), F.lit(0)).alias(m) for m in ("revenue", "units_sold")]
-        return F.struct(F.lit(name).alias("layer"), F.count_if(in_layer).alias("row_count"), *sums)
+def layer_totals(bronze: DataFrame, silver: DataFrame, facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Per date id of bronze or silver: the rows, revenue and units of each layer, and whether it is ``balanced``.
 
-    totals = tagged.agg(F.array(*map(totals_of, layers)).alias("layers"))
-    compared = totals.select(F.inline("layers"), F.col("layers")[0].alias("origin"))
-    balanced = F.expr("revenue = origin.revenue AND units_sold = origin.units_sold")
-    return compared.withColumn("balanced", balanced).drop("origin")
+    Layers are compared grain by grain, so errors that cancel within a day still show. Silver needs the rows and sums
+    of bronze. The fact needs its sums, in one row or one per sale, under the keys of members that exist.
+    Facts of other grains come from before bronze began and are not counted.
+    """
+    layers = _totals_by_side(IDS, bronze=bronze, silver=silver)
+    in_fact = materialize(_totals_by_side(FACT_KEYS, fact=facts))
+    grains = lookup(materialize(attach_keys(materialize(layers), dimensions)), in_fact, FACT_KEYS, nulls_match=True)
+    figures = [f"{layer}_{figure}" for figure in _FIGURES for layer in ("bronze", "silver", "fact")]
+
+    def has_sums(layer: str) -> Column:
+        return F.expr(f"{layer}_revenue = bronze_revenue AND {layer}_units = bronze_units")
+
+    silver_agrees = has_sums("silver") & F.expr("silver_rows = bronze_rows")
+    fact_agrees = has_sums("fact") & F.expr("fact_rows IN (least(bronze_rows, 1), bronze_rows)") & ~awaits_member()
+    days = grains.fillna(0, figures).groupBy(DATE.id).agg(
+        *(F.sum(figure).alias(figure) for figure in figures),
+        F.count_if(~silver_agrees).alias("wrong_silver_grains"),
+        F.count_if(~fact_agrees).alias("wrong_fact_grains"),
+    )
+    return days.withColumn("balanced", F.expr("wrong_silver_grains + wrong_fact_grains = 0"))
 
 
 def source_fact_differences(sales: DataFrame, facts: DataFrame, dimensions: Dimensions, watermark: str) -> DataFrame:
@@ -158,17 +168,21 @@ def source_fact_differences(sales: DataFrame, facts: DataFrame, dimensions: Dime
     # The date comes first, so that later facts drop out before the large dimensions are joined.
     date_first = {dimension: dimensions[dimension] for dimension in (DATE, BRANCH, DEALER, MODEL)}
     described = attach_members(facts.select(*FACT_KEYS, "revenue", "units_sold"), date_first)
-    sides = {"source": sales.where(is_loaded), "gold": described.where(is_loaded)}
-    figures = {"rows": F.lit(1), "revenue": F.col("revenue"), "units": F.col("units_sold")}
-    both = union_all(
-        rows.select(*IDS, *(value.alias(f"{side}_{figure}") for figure, value in figures.items()))
-        for side, rows in sides.items()
-    )
-    columns = [f"{side}_{figure}" for figure in figures for side in sides]
-    totals = both.groupBy(*IDS).agg(*(F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns))
+    totals = _totals_by_side(IDS, source=sales.where(is_loaded), gold=described.where(is_loaded))
+    columns = totals.columns[len(IDS) :]
     outcome = (
         F.when(F.col("gold_rows") == 0, "missing")
         .when(F.col("source_rows") == 0, "extra")
         .when(F.expr("source_revenue != gold_revenue OR source_units != gold_units"), "changed")
     )
     return totals.select(*IDS, outcome.alias("outcome"), *columns).where(F.isnotnull("outcome"))
+
+
+def _totals_by_side(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """Per combination of the keys, each of the ``_FIGURES`` for each named table; 0 where it has none."""
+    both = union_all(
+        rows.selectExpr(*keys, *(f"{value} AS {side}_{figure}" for figure, value in _FIGURES.items()))
+        for side, rows in sides.items()
+    )
+    columns = [f"{side}_{figure}" for figure in _FIGURES for side in sides]
+    return both.groupBy(*keys).agg(*(F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns))

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from starload.functions.sales import booking_day, date_id_of, summed_measures
 from starload.operators.joins import lookup, union_all
 from starload.operators.parsing import is_data_line
-from starload.schema import DATE_ID_WIDTH, IDS, INITIAL_WATERMARK, NUMBER_COLUMNS, TEXT_COLUMNS
+from starload.schema import DATE_ID_WIDTH, IDS, INITIAL_WATERMARK, NUMBER_COLUMNS, SALE, TEXT_COLUMNS
 from starload.scratch import materialize
 
-PERIOD_DAYS = 28
-UNUSUAL_FACTOR = 4
+NEIGHBOUR_DAYS = 7
+# A day is unusual only if it is both this factor and this many standard deviations away from what is expected.
+UNUSUAL_FACTOR = 1.3
+UNUSUAL_DEVIATIONS = 4
+# Single sales are repeated now and then. A day counts as doubled from this share and number of repeats on.
+DOUBLED_SHARE = 0.25
+DOUBLED_ROWS = 5
 
 
 def source_status(sales_per_day: DataFrame, watermark: str) -> DataFrame:
@@ -64,27 +69,47 @@ def date_id_widths(sales: DataFrame) -> DataFrame:
     return widths.withColumns({"width_ok": width_ok, "load_ok": load_ok})
 
 
-def daily_volumes(sales_per_day: DataFrame) -> DataFrame:
-    """Every booking day from the first to the last, with its ``row_count`` beside the median of its four weeks.
+def daily_volumes(sales: DataFrame) -> DataFrame:
+    """Every booking day from the first to the last, with its ``row_count``, ``repeat_share`` and ``volume``.
 
-    A watermark moves past a lost or doubled delivery without any error. Here it shows as a day whose
-    ``volume`` is ``missing``, ``thin`` or ``flooded`` instead of ``usual``. Irregular date ids are no days.
+    A watermark moves past a lost or doubled delivery without any error. Here such a day is ``missing``, ``doubled``
+    (many rows repeat another exactly), ``thin`` or ``flooded`` instead of ``usual``. The week before and the week
+    after each say what to expect on that weekday, and a day must stand out from both, so the turn of a season does
+    not. The margin follows the counts' own spread, that of a Poisson count. Irregular date ids are no days.
     """
-    days = materialize(sales_per_day.select(booking_day().alias("day"), "sales")).where(F.isnotnull("day"))
+    copies = sales.groupBy(*SALE).count().withColumn("day", booking_day()).where(F.isnotnull("day"))
+    days = materialize(copies.groupBy("day").agg(F.sum("count").alias("sales"), F.count("*").alias("distinct_sales")))
+    weekdays = days.withColumn("weekday_rows", F.median("sales").over(Window.partitionBy(F.col("day") % 7)))
+
+    # There are at most 100,000 booking days, each of which tells its level to its neighbours.
+    distances = F.array_remove(F.sequence(F.lit(-NEIGHBOUR_DAYS), F.lit(NEIGHBOUR_DAYS)), 0)
+    told = weekdays.select("day", F.expr("sales / weekday_rows AS level"), F.explode(distances).alias("ahead"))
+    levels = told.groupBy(F.expr("day + ahead AS day")).agg(
+        F.expr("median(level) FILTER (WHERE ahead > 0) AS before"), F.expr("median(level) FILTER (WHERE ahead < 0) AS after")
+    )
     calendar = days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
-    period = Window.partitionBy(F.expr(f"day DIV {PERIOD_DAYS}"))
-    rows, usual = F.coalesce("sales", F.lit(0)), F.col("usual_rows")
+    described = calendar.join(weekdays, "day", "left").join(levels, "day", "left").select(
+        date_id_of(F.col("day")).alias("date_id"),
+        F.coalesce("sales", F.lit(0)).alias("row_count"),
+        F.expr("coalesce(sales - distinct_sales, 0) AS repeated_rows"),
+        F.expr("(sales - distinct_sales) / sales AS repeat_share"),
+        F.expr("bigint(round(least(before, after) * weekday_rows, 6)) AS least_expected"),
+        F.expr("bigint(round(greatest(before, after) * weekday_rows, 6)) AS most_expected"),
+    )
+
+    def stands_out(larger: str, smaller: str) -> Column:
+        """The square root of a Poisson count has a standard deviation of one half, whatever its mean."""
+        deviations = f"2 * (sqrt({larger}) - sqrt({smaller}))"
+        return F.expr(f"{larger} > {smaller} * {UNUSUAL_FACTOR} AND {deviations} > {UNUSUAL_DEVIATIONS}")
+
     volume = (
-        F.when(rows == 0, "missing")
-        .when(rows * UNUSUAL_FACTOR < usual, "thin")
-        .when(rows > usual * UNUSUAL_FACTOR, "flooded")
+        F.when(F.col("row_count") == 0, "missing")
+        .when((F.col("repeat_share") >= DOUBLED_SHARE) & (F.col("repeated_rows") >= DOUBLED_ROWS), "doubled")
+        .when(stands_out("least_expected", "row_count"), "thin")
+        .when(stands_out("row_count", "most_expected"), "flooded")
         .otherwise("usual")
     )
-    return (
-        calendar.join(days, "day", "left")
-        .withColumn("usual_rows", F.median("sales").over(period))
-        .select(date_id_of(F.col("day")).alias("date_id"), rows.alias("row_count"), usual, volume.alias("volume"))
-    )
+    return described.withColumn("volume", volume)
 
 
 def column_profile(sales: DataFrame) -> DataFrame:
@@ -109,7 +134,7 @@ def delivery_by_file(lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -
     """Per delivered file: its data lines, how many were rejected and where first, and what was loaded from it."""
     events = union_all(
         [
-            lines.select("file_name", is_data_line().alias("is_data")),
+            lines.select("file_name", is_data_line(lines).alias("is_data")),
             rejected.select("file_name", F.col("position").alias("bad_line")),
             loaded.select("file_name", F.col("position").alias("loaded_line"), "revenue"),
         ]

@@ -51,11 +51,13 @@ class Dimension:
     """A dimension: a surrogate key, a natural id and at most one attribute.
 
     ``renamable`` says that one id can arrive with different attributes, so a load has to choose.
+    ``grows`` says that the number of members rises with the sales.
     """
 
     name: str
     attribute: str | None = None
     renamable: bool = False
+    grows: bool = False
 
     @property
     def table(self) -> str:
@@ -78,8 +80,8 @@ class Dimension:
         return {self.key: "bigint"} | dict.fromkeys(self.member_columns, "string")
 
 
-BRANCH = Dimension("branch", "branch_name", renamable=True)
-DEALER = Dimension("dealer", "dealer_name", renamable=True)
+BRANCH = Dimension("branch", "branch_name", renamable=True, grows=True)
+DEALER = Dimension("dealer", "dealer_name", renamable=True, grows=True)
 MODEL = Dimension("model", "model_category")
 DATE = Dimension("date")
 DIMENSIONS = (BRANCH, DEALER, MODEL, DATE)

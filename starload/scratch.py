@@ -1,7 +1,8 @@
 """Intermediate results on shared storage, where they outlive any executor.
 
 Everything goes into one new folder per application below ``spark.checkpoint.dir``. That folder is
-made here under a random name and removed when the application ends.
+made here under a random name and removed when the application ends. Only a local master, where
+all tasks run on one machine, may leave the setting out.
 """
 
 import tempfile
@@ -73,5 +74,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every machine of the cluster can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starload-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"

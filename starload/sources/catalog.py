@@ -1,6 +1,7 @@
 """Catalog names for Parquet folders, so that the warehouse can be queried with plain SQL."""
 
 import threading
+from collections.abc import Mapping
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -36,14 +37,22 @@ class Layer:
         if self._created:
             return
         comment = f"{_COMMENT_PREFIX}{self.path}"
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.name} COMMENT {_literal(comment)} LOCATION {_literal(self.path)}"
-        )
+        # Dropping a schema removes its location, so that must not be the folder of the tables.
+        location = _literal(f"{self.path}/_managed")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} COMMENT {_literal(comment)} LOCATION {location}")
         found = self.spark.catalog.getDatabase(self.name).description or ""
         if found.startswith(_COMMENT_PREFIX) and found != comment:
             raise ValueError(f"The schema {self.name} is taken ({found}); give the warehouse another name.")
         self._created = True
 
+    def drop(self) -> None:
+        """Remove the schema and its table names from the catalog, if this object has used it. The data stays."""
+        with self._lock:
+            if self._created:
+                self.spark.sql(f"DROP SCHEMA {self.name} CASCADE")
+            self._created = False
+            self._entries.clear()
+
     def location_of(self, table: str) -> str | None:
         """The path that a table name points to; ``None`` if the name is unknown."""
         with self._lock:
@@ -59,6 +68,32 @@ class Layer:
             self.create()
             self._replace(table, _Entry(location, ddl(schema)))
 
+    def create_partitioned(self, table: str, location: str, schema: Schema, partition: Schema) -> str:
+        """Create an external table without partitions, unless it exists with these columns. Returns its location."""
+        with self._lock:
+            self.create()
+            old, new = self._entry(table), _Entry(location, ddl({**schema, **partition}))
+            if not old or old.columns != new.columns:
+                self._create(table, new, f"PARTITIONED BY ({', '.join(partition)})")
+            return self._entries[table].location
+
+    def move_partitions(self, table: str, column: str, before: Mapping[str, str], after: Mapping[str, str]) -> None:
+        """Change the folders of a table's partitions, given by their values. It can be repeated after a stop."""
+        altered = f"ALTER TABLE {self.name}.{table}"
+        named = {value: f"PARTITION ({column} = {_literal(value)})" for value in {*before, *after}}
+        if added := [f"{named[value]} LOCATION {_literal(after[value])}" for value in after.keys() - before.keys()]:
+            self.spark.sql(f"{altered} ADD IF NOT EXISTS {' '.join(added)}")
+        for value in before.keys() & after.keys():
+            if before[value] != after[value]:
+                self.spark.sql(f"{altered} {named[value]} SET LOCATION {_literal(after[value])}")
+        if gone := [named[value] for value in before.keys() - after.keys()]:
+            self.spark.sql(f"{altered} DROP IF EXISTS {', '.join(gone)}")
+
+    def move(self, table: str, location: str) -> None:
+        """Change the location of a table that exists."""
+        with self._lock:
+            self._replace(table, self._entry(table)._replace(location=location))
+
     def forget(self, table: str) -> None:
         """Ask the metastore again next time, because another job may have moved the table."""
         with self._lock:
@@ -71,12 +106,14 @@ class Layer:
         elif old and old.columns == new.columns:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(new.location)}")
         else:
-            if old:
-                self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(
-                f"CREATE TABLE {name} ({new.columns}) USING parquet"
-                f" OPTIONS (recursiveFileLookup 'true') LOCATION {_literal(new.location)}"
-            )
+            self._create(table, new, "OPTIONS (recursiveFileLookup 'true')")
+        self._entries[table] = new
+
+    def _create(self, table: str, new: _Entry, clause: str) -> None:
+        name = f"{self.name}.{table}"
+        if self._entries.pop(table, None):
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({new.columns}) USING parquet {clause} LOCATION {_literal(new.location)}")
         self._entries[table] = new
 
     def _entry(self, table: str) -> _Entry | None:

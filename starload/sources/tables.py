@@ -18,6 +18,7 @@ from starload.session import PARQUET_OPTIONS
 from starload.sources.catalog import Layer
 
 SLICE = "slice"
+INHERITED = "inherited"
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -53,9 +54,8 @@ class SlicedFolder(_Stored):
         columns = {**self.schema, **(extra or {})}
         sliced = columns | {SLICE: "string"}
         rows = self._scan(self.path, sliced) if is_folder(self.spark, self.path) else empty_table(self.spark, sliced)
-        # The folder itself is marked only by a write that replaces everything, and that ends the inheritance.
-        if self.inherited and not is_committed(self.spark, self.path):
-            return self._scan(self.inherited, columns).withColumn(SLICE, F.lit("inherited")).unionByName(rows)
+        if self.inherits():
+            return self._scan(self.inherited, columns).withColumn(SLICE, F.lit(INHERITED)).unionByName(rows)
         return rows
 
     def read_with_files(self) -> DataFrame:
@@ -65,8 +65,13 @@ class SlicedFolder(_Stored):
             return empty_table(self.spark, sliced | {"file_path": "string", "bytes": "bigint"})
         return self._scan(self.path, sliced).selectExpr("*", "_metadata.file_path", "_metadata.file_size AS bytes")
 
-    def read_slice(self, name: str) -> DataFrame:
-        return self._scan(self._slice_path(name), self.schema)
+    def read_slice(self, name: str, extra: Schema | None = None) -> DataFrame:
+        path = self.inherited if name == INHERITED else self._slice_path(name)
+        return self._scan(path, {**self.schema, **(extra or {})})
+
+    def inherits(self) -> bool:
+        """The folder itself is marked only by a write that replaces everything, and that ends the inheritance."""
+        return bool(self.inherited) and not is_committed(self.spark, self.path)
 
     def slices(self, prefix: str = "") -> list[str]:
         """The names of the slices that begin with ``prefix``, finished or not."""
@@ -112,9 +117,11 @@ class SlicedFolder(_Stored):
         """Leave no rows but one empty file, so that other readers still find the columns."""
         self.replace_all("empty", empty_table(self.spark, self.schema))
 
-    def register(self) -> None:
-        """Make the folder's declared columns available under its catalog name."""
-        self.layer.register(self.table, self.path, self.schema)
+    def register(self, slices: Iterable[str] | None = None) -> None:
+        """Enter the folder into the catalog, with the named slices or all as its partitions. No others are listed."""
+        self.layer.create_partitioned(self.table, self.path, self.schema, {SLICE: "string"})
+        folders = {name: self._slice_path(name) for name in (self.slices() if slices is None else slices)}
+        self.layer.move_partitions(self.table, SLICE, {}, folders)
 
     def _write_sliced(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
@@ -153,7 +160,7 @@ class VersionedTable(_Stored):
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Create or replace the table, which takes the columns of ``rows``, and return it as stored."""
-        location = self._next_location()
+        location = self._version_path(self._next_version())
         self._writer(rows).parquet(location)
         self.layer.register(self.table, location, dict(rows.dtypes))
         return self.spark.table(self.name)
@@ -170,8 +177,8 @@ class VersionedTable(_Stored):
         version = self.version()
         return self._version_path(version) if version else self.inherited
 
-    def _next_location(self) -> str:
-        return self._version_path(max(self._started_versions(), default=0) + 1)
+    def _next_version(self) -> int:
+        return max(self._started_versions(), default=0) + 1
 
     def _started_versions(self) -> list[int]:
         return [int(number) for number in names_after(self.spark, self.path, "v") if number.isdigit()]

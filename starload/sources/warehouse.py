@@ -20,7 +20,7 @@ from starload.schema import (
     Dimension,
 )
 from starload.sources.catalog import Layer
-from starload.sources.fact_table import FactLayout, FactTable
+from starload.sources.partitioned import BucketedTable, FactTable, Layout, PartitionedTable
 from starload.sources.tables import SlicedFolder, VersionedTable
 from starload.sources.watermarked import watermark_in
 
@@ -32,7 +32,7 @@ class Warehouse:
 
     Everything a job needs to resume is in the stored tables, none of it in this object.
     ``inherit`` maps the names of the source, control, dimension and fact tables to existing Parquet
-    data that they start from. ``fact_layout`` says when and how the fact is partitioned.
+    data that they start from. ``layout`` says how the fact and the dimensions are partitioned.
     """
 
     def __init__(
@@ -41,7 +41,7 @@ class Warehouse:
         root: str,
         name: str = "sales",
         inherit: Mapping[str, str] | None = None,
-        fact_layout: FactLayout = FactLayout(),
+        layout: Layout = Layout(),
     ):
         inherited = {table: qualified(spark, path) for table, path in (inherit or {}).items()}
         unknown = inherited.keys() - {SOURCE_TABLE, CONTROL_TABLE, FACT_TABLE, *(d.table for d in DIMENSIONS)}
@@ -53,6 +53,7 @@ class Warehouse:
         self.spark = spark
         self.root = qualified(spark, root)
         self.name = name
+        self.layout = layout
         self._inherited = inherited
         self._layers = {layer: Layer(spark, f"{name}_{layer}", f"{self.root}/{layer}") for layer in LAYERS}
 
@@ -60,7 +61,7 @@ class Warehouse:
         self.control = VersionedTable(self.layer("control"), CONTROL_TABLE, CONTROL, inherited.get(CONTROL_TABLE))
         self.bronze = SlicedFolder(self.layer("bronze"), "sales", SALE)
         self.silver = SlicedFolder(self.layer("silver"), "sales", SILVER)
-        self.fact = FactTable(self.layer("gold"), inherited.get(FACT_TABLE), fact_layout)
+        self.fact = FactTable(self.layer("gold"), inherited.get(FACT_TABLE), layout.block_days)
 
     def layer(self, layer: str) -> Layer:
         return self._layers[layer]
@@ -74,13 +75,18 @@ class Warehouse:
         """The date id up to which the warehouse's own source table counts as copied."""
         return watermark_in(self.control.read())
 
-    def dimension(self, dimension: Dimension) -> VersionedTable:
-        inherited = self._inherited.get(dimension.table)
-        return VersionedTable(self.layer("gold"), dimension.table, dimension.schema, inherited)
+    def dimension(self, dimension: Dimension) -> BucketedTable:
+        gold, inherited = self.layer("gold"), self._inherited.get(dimension.table)
+        buckets = self.layout.buckets if dimension.grows else 1
+        return BucketedTable(gold, dimension.table, dimension.schema, [dimension.id], buckets, inherited)
 
     def read_dimensions(self) -> dict[Dimension, DataFrame]:
-        """The current rows of the four dimensions."""
-        tables = for_each_in_parallel(self.spark, lambda dimension: self.dimension(dimension).read(), DIMENSIONS)
+        """The four dimensions as they are now, whatever is written later."""
+        return {dimension: self.dimension(dimension).read() for dimension in DIMENSIONS}
+
+    def dimensions_by_name(self) -> dict[Dimension, DataFrame]:
+        """The four dimensions through their catalog names, for use before they change again."""
+        tables = for_each_in_parallel(self.spark, BucketedTable.read_by_name, map(self.dimension, DIMENSIONS))
         return dict(zip(DIMENSIONS, tables, strict=True))
 
     def register_tables(self) -> None:
@@ -88,14 +94,15 @@ class Warehouse:
         self.create_schemas()
         if self.silver.slices():
             self.silver.register()
-        for table in (self.control, self.fact, *map(self.dimension, DIMENSIONS)):
-            table.read()
+        self.control.read()
+        for table in (self.fact, *map(self.dimension, DIMENSIONS)):
+            table.register()
 
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier table versions. No job reads them again, and none removes them."""
+        """The folders of earlier versions and partitions. No job reads them again, and none removes them."""
         return [
             folder
             for layer in self._layers.values()
             for table in names_after(self.spark, layer.path, "")
-            for folder in VersionedTable(layer, table, {}).superseded_folders()
+            for folder in PartitionedTable(layer, table, {}, column="", partition_sql="").superseded_folders()
         ]

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.sales import revenue_per_unit
-from starload.operators.dimensions import latest_names, source_members
 from starload.operators.facts import (
+    added_to_stored,
     attach_keys,
     awaits_member,
     date_keys_of,
-    grain_changes,
+    grain_totals,
     replace_grains,
     to_facts,
     to_keyed_sales,
@@ -17,15 +17,15 @@ from starload.operators.facts import (
 from starload.operators.joins import lookup
 from starload.operators.silver import to_silver
 from starload.parallel import for_each_in_parallel
-from starload.plans.dimensions import upsert_dimension
+from starload.plans.dimensions import newest_members, upsert_dimension
 from starload.schema import DIMENSIONS, FACT, FACT_KEYS, FLAT_SALE, IDS, Dimension
 from starload.scratch import materialize
-from starload.sources.tables import SLICE, SlicedFolder, VersionedTable
+from starload.sources.tables import SLICE, SlicedFolder
 from starload.sources.warehouse import Warehouse
 from starload.streaming.batches import drain
 
 WAITING = dict.fromkeys(IDS, "string") | FACT
-_JOURNAL = dict.fromkeys([*FACT_KEYS, "revenue", "units_sold", "incoming_rows", "stored_rows"], "bigint")
+_JOURNAL = dict.fromkeys([*FACT_KEYS, "revenue", "units_sold"], "bigint")
 
 
 def streamed_facts(warehouse: Warehouse) -> SlicedFolder:
@@ -101,32 +101,13 @@ def load_gold_batch(warehouse: Warehouse, silver: DataFrame, name: str) -> None:
     journal = SlicedFolder(warehouse.layer("control"), "fact_journal", _JOURNAL)
 
     def add_batch(facts: DataFrame) -> DataFrame:
-        if journal.has_slice(name):
-            return replace_grains(facts, materialize(grain_changes(facts, journal.read_slice(name))))
-        totals = grain_changes(facts, to_facts(silver, dimensions), add_to_stored=True)
-        return replace_grains(facts, journal.replace_all(name, totals))
+        if not journal.has_slice(name):
+            journal.replace_all(name, added_to_stored(facts, to_facts(silver, dimensions)))
+        return replace_grains(facts, grain_totals(journal.read_slice(name)))
 
     warehouse.fact.revise(date_keys_of(silver, dimensions), add_batch)
 
 
 def _upsert_newest(warehouse: Warehouse, dimension: Dimension, silver: DataFrame) -> DataFrame:
     """Upsert the members of a batch and return the dimension as stored."""
-    if dimension.renamable:
-        members = _remember_names(warehouse, dimension, silver).select(*dimension.member_columns)
-    else:
-        members = source_members(silver, dimension)
-    return upsert_dimension(warehouse, dimension, members)
-
-
-def _remember_names(warehouse: Warehouse, dimension: Dimension, silver: DataFrame) -> DataFrame:
-    """For each id of the batch, its newest name in the whole stream. A table keeps these names with their dates."""
-    columns = dict.fromkeys([dimension.id, "date_id", dimension.attribute], "string")
-    memory = VersionedTable(warehouse.layer("silver"), f"latest_{dimension.attribute}", columns)
-    if not memory.exists():
-        return memory.publish(latest_names(silver, dimension))
-
-    arrived, stored = materialize(latest_names(silver, dimension), warehouse.spark), memory.read()
-    remembered = stored.join(arrived, dimension.id, "left_semi")
-    newest = materialize(latest_names(remembered.unionByName(arrived), dimension))
-    memory.publish(stored.join(newest, dimension.id, "left_anti").unionByName(newest))
-    return newest
+    return upsert_dimension(warehouse, dimension, newest_members(warehouse, dimension, silver))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from starload.filesystem import as_pattern
 from starload.functions.constants import is_among
 from starload.operators.joins import few_distinct
-from starload.plans.ingest import load_lines, next_load_no
+from starload.plans.ingest import delivered_lines, load_lines
+from starload.plans.load_numbers import next_load_no
 from starload.plans.silver import refresh_slice
 from starload.schema import SALE
 from starload.scratch import materialize
-from starload.sources.files import read_lines
 from starload.sources.tables import SLICE, SlicedFolder
 from starload.sources.warehouse import Warehouse
 from starload.streaming.batches import drain
@@ -32,7 +32,7 @@ def stream_files(warehouse: Warehouse, paths: DataFrame) -> None:
 
     def load(batch: DataFrame, name: str) -> None:
         if files := [as_pattern(row["path"]) for row in batch.collect()]:
-            load_lines(warehouse, read_lines(warehouse.spark, files), name)
+            load_lines(warehouse, delivered_lines(warehouse.spark, files), name)
 
     drain(warehouse, "files", paths, load)
 

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.sales import summed_measures
-from starload.operators.joins import replace_by_key
 from starload.operators.silver import dated, to_silver
 from starload.scratch import materialize
-from starload.sources.tables import VersionedTable
+from starload.sources.partitioned import BucketedTable
 from starload.sources.warehouse import Warehouse
 from starload.streaming.batches import drain
 
@@ -34,10 +33,6 @@ def stream_weekly_category_totals(warehouse: Warehouse, sales: DataFrame) -> Dat
 
 
 def _keep_current(warehouse: Warehouse, name: str, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    table = VersionedTable(warehouse.layer("gold"), name, dict(totals.dtypes))
-
-    def store(changed: DataFrame, _: str) -> None:
-        table.publish(replace_by_key(table.read(), materialize(changed, warehouse.spark), keys))
-
-    drain(warehouse, name, totals, store)
+    table = BucketedTable(warehouse.layer("gold"), name, dict(totals.dtypes), keys, warehouse.layout.buckets)
+    drain(warehouse, name, totals, lambda changed, _: table.upsert(materialize(changed, warehouse.spark)))
     return table.read()

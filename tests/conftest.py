@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starload.session import STARTUP_SETTINGS
-from starload.sources.fact_table import FactLayout
+from starload.sources.partitioned import Layout
 from starload.sources.warehouse import Warehouse
 from tests.helpers import NO_BROADCAST, settings, write_tables
 from tests.odd_tables import odd_tables
@@ -51,9 +51,9 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def partitioned(spark, tmp_path):
-    """A warehouse whose fact is cut into blocks of two days, however small it is."""
-    layout = FactLayout(block_days=2, partition_from_bytes=0)
-    return Warehouse(spark, str(tmp_path / "partitioned"), f"test_{uuid.uuid4().hex[:8]}", fact_layout=layout)
+    """A warehouse whose fact is cut into blocks of two days, and whose growing dimensions have many buckets."""
+    layout = Layout(block_days=2, buckets=16)
+    return Warehouse(spark, str(tmp_path / "partitioned"), f"test_{uuid.uuid4().hex[:8]}", layout=layout)
 
 
 @pytest.fixture
@@ -71,13 +71,25 @@ def many_tasks(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

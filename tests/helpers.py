@@ -157,7 +157,7 @@ def plan_of(result) -> str:
 
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new process would see it."""
-    return Warehouse(warehouse.spark, warehouse.root, warehouse.name, fact_layout=warehouse.fact.layout)
+    return Warehouse(warehouse.spark, warehouse.root, warehouse.name, layout=warehouse.layout)
 
 
 def session_with(spark, values: dict[str, str]):

@@ -16,7 +16,7 @@ from starload.plans.dimensions import (
 from starload.queries.inputs import read_table, sales_as_silver
 from starload.schema import BRANCH, DATE, DIMENSIONS, FACT, FACT_TABLE, MODEL, UNKNOWN_KEY
 from starload.sources.warehouse import Warehouse
-from tests.helpers import members_in, plan_of, rows_of, sale, sales, settings, silver, table
+from tests.helpers import data_files, members_in, plan_of, rows_of, sale, sales, settings, silver, table
 
 
 def upsert_branches(warehouse, *rows) -> list[tuple]:
@@ -45,6 +45,17 @@ def test_an_upsert_overwrites_inserts_and_leaves_alone(spark, warehouse):
     ]
 
 
+def test_an_upsert_writes_only_the_buckets_of_members_that_change(partitioned):
+    rows, path = [sale(branch_id=f"B{number}") for number in range(200)], partitioned.dimension(BRANCH).path
+    first = upsert_branches(partitioned, *rows)
+    files = data_files(path)
+    assert upsert_branches(partitioned, *rows) == first
+    assert data_files(path) == files and len(files) == partitioned.layout.buckets
+
+    assert upsert_branches(partitioned, *rows, sale(branch_id="B0", branch_name="Z")) == [(1, "B0", "Z"), *first[1:]]
+    assert len(data_files(path) - files) == 1
+
+
 def test_a_new_member_never_gets_the_key_of_an_orphaned_fact(spark, warehouse, tmp_path):
     orphans = [(100, 1, 100.0, 1, branch_key, 1, 1) for branch_key in (2, 2**63 - 1)]
     table(spark, FACT, orphans).write.parquet(str(tmp_path / "old_fact"))

@@ -1,14 +1,20 @@
 """Merging into the stored fact, and repairing it."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from starload.operators.facts import grain_totals, replace_grains, update_grains
 from starload.plans import facts
 from starload.plans.corrections import post_corrections
 from starload.plans.dimensions import load_dimensions
 from starload.reports.gold_health import star_integrity
 from starload.schema import BRANCH, DATE, DEALER, FACT, MODEL
-from starload.sources.fact_table import FactTable
-from tests.helpers import reopened, rows_of, sale, sales, silver, stopping, table
+from starload.sources import partitioned as storage
+from starload.sources.catalog import Layer
+from starload.sources.partitioned import FactTable
+from tests.helpers import members_in, plan_of, reopened, rows_of, sale, sales, silver, stopping, table
 
 MEMBERS = {
     BRANCH: [(1, "B1", "North"), (2, "B1", "Twin"), (3, "B2", "South"), (4, None, "Lost")],
@@ -64,7 +70,7 @@ def test_a_merge_of_totals_matches_null_keys_and_can_be_repeated(spark, any_layo
 @pytest.mark.parametrize("merge", [facts.merge_fact, facts.merge_fact_totals])
 def test_a_merge_creates_a_missing_fact(spark, warehouse, merge):
     assert rows_of(merge(star(warehouse), silver(spark, sale())), "outcome") == {"inserted": 1}
-    assert rows_of(spark.table(warehouse.fact.name)) == {(100, 1, 100.0, 1, 1, 1, 1): 1}
+    assert rows_of(spark.table(warehouse.fact.name), *FACT) == {(100, 1, 100.0, 1, 1, 1, 1): 1}
 
 
 def test_collapsing_keeps_the_totals_and_can_be_repeated(warehouse):
@@ -74,12 +80,57 @@ def test_collapsing_keeps_the_totals_and_can_be_repeated(warehouse):
         assert rows_of(collapsed, "revenue", "units_sold", "revenue_per_unit") == {(3, 2, 1.5): 1, (None, 1, None): 1}
 
 
-def test_corrections_follow_updates_and_deletes_once_and_spare_archived_dates(spark, partitioned):
-    warehouse = star(partitioned, (90, 2, 1), (50, 3, 1), (70, 1, 2))
-    for _ in range(2):
-        post_corrections(warehouse, sales(spark, sale(), sale(date_id="DT00009")), watermark="DT00003")
-    expected = [(90, 2, 1), (10, 1, 1), (50, 3, 1), (-50, 3, 1), (70, 1, 2)]
-    assert stored_facts(warehouse) == dict.fromkeys(expected, 1)
+@pytest.mark.parametrize("merge", [facts.merge_fact, facts.merge_fact_totals])
+def test_each_merge_returns_every_fact_with_its_own_outcome(spark, any_layout, merge):
+    warehouse = star(any_layout, (1, 1, 1), (5, 1, 9))
+    first = merge(warehouse, silver(spark, sale(revenue=10), sale(revenue=20, date_id="DT00002")))
+    second = merge(warehouse, silver(spark, sale(revenue=50, date_id="DT00009")))
+    assert rows_of(first, "revenue", "outcome") == {(10, "matched"): 1, (20, "inserted"): 1, (5, "kept"): 1}
+    assert rows_of(second, "revenue", "outcome") == {(10, "kept"): 1, (20, "kept"): 1, (50, "matched"): 1}
+
+
+def test_a_merge_that_stops_at_any_step_loses_no_fact_to_the_jobs_that_follow(spark, partitioned):
+    star(partitioned, (1, 1, 2), (2, 3, 3), (4, 1, 9))
+    steps = [(storage, "write_text"), (Layer, "create_partitioned"), (Layer, "move_partitions"), (Layer, "move")]
+    arrived = silver(spark, sale(revenue=8, date_id="DT00002"))
+    for (owner, step), job in zip(steps, [facts.collapse_fact, facts.repair_dimensions] * 2, strict=True):
+        warehouse = reopened(partitioned)
+        with stopping(owner, step, after=True):
+            facts.merge_fact_totals(warehouse, arrived)
+        job(reopened(partitioned))
+        merged = 1 if step == "write_text" else 8
+        assert stored_facts(warehouse) == {(merged, 1, 2): 1, (2, 3, 3): 1, (4, 1, 9): 1}
+        assert rows_of(spark.table(warehouse.fact.name), "revenue") == {merged: 1, 2: 1, 4: 1}
+
+
+@pytest.mark.parametrize(("merge", "hot_rows"), [(update_grains, 2000), (replace_grains, 1)])
+def test_a_merge_shuffles_each_side_once_and_splits_a_hot_grain(spark, many_tasks, merge, hot_rows):
+    def fact_rows(numbers, branch):
+        return numbers.selectExpr("id", "1L", "1D", "1L", branch, "bigint(NULL)", "1L").toDF(*FACT)
+
+    totals = grain_totals(fact_rows(spark.range(-1, 2), "id"))
+    assert len(re.findall("Exchange", plan_of(merge(fact_rows(spark.range(6000), "id"), totals)))) == 2
+
+    merged = merge(fact_rows(spark.range(6000), "IF(id % 3 = 0, 0, id)"), totals)
+    assert rows_of(merged, "outcome") == {"inserted": 1, "matched": hot_rows + 1, "kept": 3999}
+    assert max(rows_of(merged, F.spark_partition_id()).values()) < 1500
+
+
+def test_corrections_follow_updates_and_deletes_and_spare_names_and_archived_dates(spark, partitioned):
+    warehouse = star(partitioned, (7, 1, 1), (90, 2, 2), (50, 3, 2), (70, 1, 3), (9, 1, 9))
+    members = members_in(warehouse)
+    changed = sale(date_id="DT00002", branch_name="Former")
+    source = sales(spark, changed, sale(date_id="DT00002", branch_id="B7", revenue=5), sale(date_id="DT00009"))
+
+    corrected = post_corrections(warehouse, source, since="DT00002", watermark="DT00003")
+    outcomes = [(7, "kept"), (100, "inserted"), (5, "inserted"), (9, "kept")]
+    assert rows_of(corrected, "revenue", "outcome") == dict.fromkeys(outcomes, 1)
+    assert members_in(warehouse) == {**members, ("branch", "B7", "North", 5): 1}
+
+    expected = rows_of(warehouse.fact.read())
+    assert rows_of(post_corrections(warehouse, source, "DT00002", "DT00003"), "outcome") == {"kept": 4}
+    facts.merge_fact(warehouse, silver(spark, changed))
+    assert rows_of(warehouse.fact.read()) == expected
 
 
 def test_with_unknown_members_every_key_leads_to_a_member(spark, warehouse):

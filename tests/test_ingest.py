@@ -8,7 +8,7 @@ from starload.operators.fingerprints import file_fingerprints
 from starload.plans import ingest
 from starload.sources.files import read_csv, read_lines, read_whole_files, write_csv
 from starload.sources.tables import VersionedTable
-from tests.helpers import HEADER, feed, line, reopened, rows_of, settings, stopping, table
+from tests.helpers import HEADER, data_files, feed, line, reopened, rows_of, settings, stopping, table
 
 MIXED = [HEADER, line(revenue=1), line(revenue="many"), "", "too,short"]
 
@@ -59,6 +59,30 @@ def test_a_delivery_gets_the_next_load_number_unless_it_repeats_a_name(spark, wa
     assert rows_of(warehouse.source.read(), "load_no") == {1: 1, 2: 1, 3: 1}
 
 
+def test_an_append_opens_no_older_delivery_and_an_empty_one_uses_up_no_number(spark, warehouse):
+    for lines in (MIXED, MIXED, [HEADER]):
+        ingest.load_lines(warehouse, feed(spark, file=lines))
+    for file in data_files(f"{warehouse.source.path}/slice=delivery-1"):
+        file.write_bytes(b"damaged on purpose, so that reading it would fail")
+    assert rows_of(ingest.load_lines(reopened(warehouse), feed(spark, file=MIXED)).loaded, "load_no") == {3: 1}
+
+
+@pytest.mark.parametrize("load", [ingest.load_lines, ingest.load_lines_leniently, ingest.load_new_files])
+def test_real_files_go_by_their_own_header_in_every_split(spark, warehouse, tmp_path, load):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    swapped = HEADER.replace("Revenue,Units_Sold", "UNITS_SOLD,Revenue")
+    (inbox / "swapped.csv").write_text("\n".join(["", f"{swapped},Note", *[line(revenue=2, units_sold=500) + ",x"] * 200]))
+    (inbox / "plain.csv").write_text(f"\ufeff{HEADER}\r\n{line()}", "utf-8")
+    (inbox / "headless.csv").write_text(f"{line()}\n{line()}")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
+        lines = ingest.delivered_lines(spark, [str(inbox)])
+
+    delivery = load(warehouse, lines)
+    assert rows_of(delivery.loaded, "revenue", "units_sold") == {(500, 2): 200, (100, 1): 1}
+    assert rows_of(delivery.rejected, "position", "reason") == {(1, "bad_header"): 1, (2, "bad_header"): 1}
+
+
 def test_a_stopped_delivery_is_not_quarantined_twice(spark, warehouse):
     with stopping(ingest, "next_load_no"):
         ingest.load_lines(warehouse, feed(spark, mixed=MIXED))

@@ -8,10 +8,22 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starload.plans import dimensions, late_rows, load, summary
-from starload.schema import DEALER, IDS
+from starload.schema import BRANCH, DATE, DEALER, IDS
 from starload.sources.tables import SlicedFolder, VersionedTable
 from starload.sources.watermarked import TableSource
-from tests.helpers import Stopped, data_files, gold_rows, members_in, reopened, rows_of, sale, sales, source, stopping
+from tests.helpers import (
+    Stopped,
+    data_files,
+    gold_rows,
+    members_in,
+    reopened,
+    rows_of,
+    sale,
+    sales,
+    silver,
+    source,
+    stopping,
+)
 
 FIRST = [sale(date_id="DT00002", revenue=1), sale(date_id="DT00003", revenue=2, branch_name="Newer")]
 SECOND = [sale(date_id="DT00004", revenue=4, branch_id="B0"), sale(date_id="DT00004", revenue=8, branch_id="B0")]
@@ -19,7 +31,7 @@ LATE = [sale(date_id="DT00002", revenue=16), sale(date_id="DT00001", revenue=32)
 
 
 def assert_balanced(warehouse, revenue: int) -> None:
-    assert rows_of(load.reconcile(warehouse), "revenue", "balanced") == {(revenue, True): 3}
+    assert tuple(load.reconcile(warehouse).agg(F.sum("fact_revenue"), F.every("balanced")).first()) == (revenue, True)
 
 
 def test_any_cut_into_slices_gives_the_same_star_and_no_key_ever_changes(partitioned):
@@ -94,8 +106,34 @@ def test_tasks_that_die_halfway_leave_no_rows_behind(spark, warehouse):
     assert gold_rows(warehouse, "revenue") == {1: 1, 2: 1, 4: 1, 8: 1}
 
     warehouse.fact.publish(warehouse.fact.read().where("revenue != 4"))
-    balanced = dict(load.reconcile(warehouse).select("layer", "balanced").collect())
-    assert balanced == {"bronze": True, "silver": True, "fact": False}
+    balanced = dict(load.reconcile(warehouse).select("date_id", "balanced").collect())
+    assert balanced == {"DT00002": True, "DT00003": True, "DT00004": False}
+
+
+def test_reconciling_ignores_older_facts_and_finds_lost_rows_whose_sums_cancel(spark, warehouse):
+    load.rebuild_from_silver(warehouse, silver(spark, sale(branch_id="Archived"), sale(date_id="DT00000")))
+    bought, returned = sale(dealer_id="D2"), sale(dealer_id="D2", revenue=-100, units_sold=-1)
+    loaded = load.load_increment(warehouse, source(warehouse, sale(), bought, returned))
+    assert_balanced(warehouse, revenue=100)
+
+    warehouse.silver.replace_slice(loaded.name, silver(spark, sale()))
+    warehouse.fact.publish(warehouse.fact.read().where("revenue != 0"))
+    assert rows_of(load.reconcile(warehouse), "wrong_silver_grains", "wrong_fact_grains", "balanced") == {(1, 1, False): 1}
+
+
+def test_keys_given_before_a_stop_survive_a_restart_with_more_sales(spark, warehouse):
+    dimensions.load_dimensions(warehouse, silver(spark, *FIRST), [BRANCH, DATE])
+    before_the_stop = members_in(warehouse)
+    load.rebuild_from_silver(reopened(warehouse), silver(spark, *FIRST, *SECOND, *LATE))
+    assert len(before_the_stop) == 3 and before_the_stop < members_in(warehouse)
+
+
+def test_late_rows_touch_only_their_own_members(spark, warehouse):
+    bystander = sale(date_id="DT00002", branch_id="B5")
+    watermark = load.load_increment(warehouse, source(warehouse, *FIRST, bystander)).bound
+    dimensions.load_dimensions(warehouse, silver(spark, bystander | {"branch_name": "Set by hand"}))
+    late_rows.load_late_rows(warehouse, sales(spark, *FIRST, bystander, *LATE), watermark)
+    assert rows_of(warehouse.dimension(BRANCH).read(), "branch_name") == {"Newer": 1, "Set by hand": 1}
 
 
 def test_late_rows_reach_gold_once_and_bring_back_no_old_name(spark, partitioned):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from starload.parallel import for_each_in_parallel
+from starload.queries.loads import gold_incremental_load
 from starload.scratch import SHARED_FOLDER_SETTING, disposable_scratch, materialize, scratch_path
 from starload.session import default_setting
 from tests.helpers import data_files, plan_of, rows_of, session_with
@@ -34,6 +35,18 @@ def test_a_disposable_block_removes_only_what_it_made(shared, tmp_path):
     assert data_files(str(tmp_path)) == earlier
 
 
+def test_a_local_session_gets_no_checkpoint_folder_set(spark):
+    materialize(spark.range(1))
+    assert spark.sparkContext.getCheckpointDir() is None
+
+
+def test_a_trial_run_leaves_no_schema_behind_and_its_result_stays_readable(spark, odd_dir):
+    before = rows_of(spark.sql("SHOW SCHEMAS"))
+    result = gold_incremental_load(spark, odd_dir)
+    assert rows_of(spark.sql("SHOW SCHEMAS")) == before
+    assert result.count() > 0
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

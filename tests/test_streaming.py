@@ -11,7 +11,7 @@ import pytest
 from starload.plans.dimensions import load_dimensions
 from starload.plans.ingest import quarantine
 from starload.schema import BRANCH, LINES, SALE, SOURCE
-from starload.sources.fact_table import FactTable
+from starload.sources.partitioned import FactTable
 from starload.sources.tables import SlicedFolder
 from starload.streaming import gold, layers, totals
 from starload.streaming.batches import arriving, arriving_paths, drain

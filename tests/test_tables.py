@@ -1,16 +1,17 @@
 """Stored tables: what a write replaces, what a failed write leaves, and what the catalog shows."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from starload.operators import joins
 from starload.schema import BRANCH, FACT
-from starload.sources.fact_table import FactLayout, FactTable
+from starload.sources.catalog import Layer
+from starload.sources.partitioned import BucketedTable, Layout
 from starload.sources.tables import SlicedFolder, VersionedTable
 from starload.sources.warehouse import Warehouse
-from tests.helpers import data_files, reopened, rows_of, stopping, table
+from tests.helpers import data_files, plan_of, reopened, rows_of, stopping, table
 
 NUMBERS = {"id": "bigint"}
 
@@ -144,12 +145,12 @@ def test_bad_warehouse_settings_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="No such table"):
         Warehouse(spark, str(tmp_path), inherit={"dim_colour": str(tmp_path)})
     with pytest.raises(ValueError, match="block_days"):
-        FactLayout(block_days=0)
+        Layout(block_days=0)
 
 
-def test_a_small_fact_is_one_plain_folder(spark, warehouse):
-    warehouse.fact.publish(facts(spark, (10, 1), (20, 500)))
-    assert {file.parent.name for file in data_files(warehouse.fact.path)} == {"v1"}
+def test_a_small_fact_is_few_files(spark, warehouse):
+    warehouse.fact.publish(facts(spark, *((10, date_key) for date_key in range(1, 700))).repartition(8))
+    assert len(data_files(warehouse.fact.path)) == 2
 
 
 def test_a_revision_changes_only_its_dates_and_rewrites_only_their_blocks(spark, partitioned):
@@ -162,33 +163,63 @@ def test_a_revision_changes_only_its_dates_and_rewrites_only_their_blocks(spark,
 
     expected = [(10, 1), (20, 2), (-30, 3), (5, 3), (6, 9), (-40, None), (7, None)]
     assert rows_of(spark.table(fact.name), "revenue", "dim_date_key") == dict.fromkeys(expected, 1)
-    assert spark.table(fact.name).columns == list(FACT)
-    assert {file.parent.name for file in before & data_files(fact.path)} == {"date_block_2=0"}
+    assert spark.table(fact.name).columns == [*FACT, "date_block_2"]
+    assert before < data_files(fact.path)
+    assert {file.parent.name for file in data_files(fact.path) - before} == {f"date_block_2={n}" for n in (-1, 1, 4)}
 
 
-def test_a_block_lost_in_the_middle_of_a_revision_is_restored_by_the_next(spark, partitioned):
+def test_a_revision_can_empty_a_block_and_only_unused_folders_are_superseded(spark, partitioned):
     fact = partitioned.fact
     fact.publish(facts(spark, (10, 2), (20, 4)))
-    added = facts(spark, (30, 3))
-    with stopping(FactTable, "_replace_blocks"):
-        fact.revise(added, added.unionByName)
-    facts(spark).write.mode("overwrite").parquet(f"{fact.path}/v1/date_block_2=1")
+    assert rows_of(fact.revise(facts(spark, (0, 2)), lambda stored: stored.limit(0)), "revenue") == {20: 1}
+    assert rows_of(spark.table(fact.name), "revenue") == rows_of(reopened(partitioned).fact.read(), "revenue") == {20: 1}
+    assert partitioned.superseded_folders() == [f"{fact.path}/v1/date_block_2=1"]
 
+
+def test_a_block_filter_on_the_catalog_table_opens_only_that_block(spark, partitioned):
+    partitioned.fact.publish(facts(spark, (10, 2), (20, 4)))
+    added = facts(spark, (30, 5))
+    partitioned.fact.revise(added, added.unionByName)
+    one_block = spark.sql(f"SELECT revenue FROM {partitioned.fact.name} WHERE date_block_2 = 2")
+    assert rows_of(one_block) == {20: 1, 30: 1}
+    assert re.search(r"PartitionFilters: \[[^]]*date_block_2", plan_of(one_block))
+    assert {Path(file).parent.name for file in one_block.inputFiles()} == {"date_block_2=2"}
+
+
+@pytest.mark.parametrize("step", ["move_partitions", "move"])
+def test_partitions_that_were_not_repointed_catch_up(spark, partitioned, step):
+    partitioned.fact.publish(facts(spark, (10, 2)))
+    added = facts(spark, (20, 3), (30, 9))
+    with stopping(Layer, step):
+        partitioned.fact.revise(added, added.unionByName)
     later = facts(spark, (40, 9))
     reopened(partitioned).fact.revise(later, later.unionByName)
-    assert rows_of(fact.read(), "revenue") == {10: 1, 20: 1, 30: 1, 40: 1}
+    assert rows_of(spark.table(partitioned.fact.name), "revenue") == {10: 1, 20: 1, 30: 1, 40: 1}
+
 
+def test_an_upsert_by_key_writes_only_the_buckets_that_differ(spark, warehouse):
+    totals = BucketedTable(warehouse.layer("gold"), "totals", {"id": "bigint", "units": "bigint"}, ["id"], 16)
+    rows = [(None, 1), *((number, 1) for number in range(100))]
+    totals.upsert(table(spark, totals.schema, rows))
+    before = data_files(totals.path)
+    totals.upsert(table(spark, totals.schema, rows))
+    assert data_files(totals.path) == before
 
-def test_a_revision_of_too_many_dates_to_list_rewrites_the_whole_fact(spark, partitioned, monkeypatch):
-    monkeypatch.setattr(joins, "MOST_LISTED_VALUES", 1)
-    partitioned.fact.publish(facts(spark, (10, 1)))
-    added = facts(spark, (20, 5), (30, 9))
-    assert rows_of(partitioned.fact.revise(added, added.unionByName), "revenue") == {10: 1, 20: 1, 30: 1}
+    rows[0] = (None, 2)
+    totals.upsert(table(spark, totals.schema, rows))
+    assert len(data_files(totals.path) - before) == 1
+    assert rows_of(totals.read()) == dict.fromkeys(rows, 1)
+
+
+def test_dropping_a_schema_leaves_the_data(spark, warehouse):
+    warehouse.fact.publish(facts(spark, (10, 1)))
+    warehouse.layer("gold").drop()
+    assert rows_of(reopened(warehouse).fact.read_by_name(), "revenue") == {10: 1}
 
 
 def test_a_revision_cuts_the_fact_anew_when_the_block_width_has_changed(spark, partitioned):
     partitioned.fact.publish(facts(spark, (10, 1), (20, 4)))
-    wider = Warehouse(spark, partitioned.root, partitioned.name, fact_layout=FactLayout(8, 0))
+    wider = Warehouse(spark, partitioned.root, partitioned.name, layout=Layout(block_days=8))
     added = facts(spark, (30, 5))
     wider.fact.revise(added, added.unionByName)
     assert rows_of(wider.fact.read(), "revenue") == {10: 1, 20: 1, 30: 1}

@@ -6,6 +6,7 @@ same entry point is simply run again.
 
 from pyspark.sql import DataFrame
 
+from starload.operators.facts import date_keys_of
 from starload.plans.bronze import Slice, copy_to_bronze, own_source, write_slice
 from starload.plans.dimensions import load_dimensions
 from starload.plans.facts import merge_fact_totals, rebuild_fact

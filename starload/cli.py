@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starload import jobs
 from starload.models.demand import forecast_units
 from starload.operators.parsing import check_headers
-from starload.plans import bronze, ingest, late_rows, load
+from starload.plans import bronze, inbox, ingest, late_rows, load, withdrawal
 from starload.plans.corrections import post_corrections
 from starload.reports.source_health import source_status
 from starload.session import STARTUP_SETTINGS
@@ -70,12 +70,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load-files", _load_files, "append delivered files to the source table", paths, mode, database)
     command("load-inbox", _load_inbox, "append the files that are new in a folder to the source table", folder)
+    command("account-inbox", _account_inbox, "load new feeds and uploads, and account for each file", folder, rows)
     command("load-uploads", _load_uploads, "append small hand-made files, mapping their columns by header", paths)
     command("check-headers", _check_headers, "compare the headers of such files with the column mapping", paths, rows)
     command("status", _status, "count the source rows and those that wait for the next load", database, rows)
     command("load", _load, "take the rows above the watermark through bronze, silver and gold", database, fact, widths)
     command("load-late-rows", _load_late_rows, "catch up on the rows that the watermark has missed", fact, rows)
     command("correct", _correct, "let the fact follow the updates and deletes below the watermark", since, rows)
+    command("withdraw", _withdraw, "take one slice back out of bronze, silver and gold", _option("slice"))
     command("copy-to-bronze", _copy, "only copy the rows above the watermark; follow with 'rebuild'", database, widths)
     command("rebuild", _rebuild, "rebuild silver and the fact from all of bronze")
     command("reset", _reset, "empty the source table, bronze and silver, and set the watermark back", database)
@@ -136,6 +138,10 @@ def _load_inbox(warehouse: Warehouse, args: argparse.Namespace) -> None:
     stream_files(warehouse, arriving_paths(warehouse.spark, args.folder))
 
 
+def _account_inbox(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    return inbox.load_inbox(warehouse, args.folder)
+
+
 def _load_uploads(warehouse: Warehouse, args: argparse.Namespace) -> ingest.Delivery:
     return ingest.load_whole_files(warehouse, read_whole_files(warehouse.spark, args.paths))
 
@@ -165,6 +171,10 @@ def _correct(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return facts.where("outcome != 'kept'")
 
 
+def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    print("Withdrawn." if withdrawal.withdraw_slice(warehouse, args.slice) else "Bronze has no rows in such a slice.")
+
+
 def _copy(warehouse: Warehouse, args: argparse.Namespace) -> bronze.Slice:
     return bronze.copy_to_bronze(warehouse, _checked_source(warehouse, args))
 

@@ -9,8 +9,11 @@ from starload.models.dealer_identity import identity_groups, merge_proposals
 from starload.models.price_index import price_index
 from starload.models.segments import segment_dealers
 from starload.models.unit_price import fit_price_model, predict_prices, stored_price_model
+from starload.operators.silver import to_silver
 from starload.plans import bronze, dimensions, facts, ingest, late_rows, load, silver
+from starload.plans.change_feed import upsert_loads
 from starload.plans.export import export_flat_sales
+from starload.plans.history import load_history, sales_as_booked
 from starload.plans.sketches import sketch_new_loads
 from starload.plans.summary import refresh_summary
 from starload.reports import estimates, gold_health, sales, source_health, star
@@ -74,6 +77,14 @@ UPKEEP = {
         "store the earlier names of each branch, with the dates they held",
         lambda w: dimensions.rebuild_name_history(w, BRANCH, w.silver.read()),
     ),
+    "dimension-change-feed": Job(
+        "upsert the dimensions load by load, and store every insert and overwrite",
+        lambda w: upsert_loads(w, to_silver(w.source.read())),
+    ),
+    "history-star": Job(
+        "load the star in which each sale keeps the names of its booking day",
+        lambda w: load_history(w, to_silver(w.source.read())),
+    ),
     "repair-dimensions": Job("remove doubled and id-less members, and repoint their facts", facts.repair_dimensions),
     "merge-fact-rows": Job(
         "upsert silver row by row, holding back what has no unique grain",
@@ -211,4 +222,5 @@ TABLES = {
     "bronze": Job("the copied slices", lambda w: w.bronze.read()),
     "silver": Job("bronze with its derived columns", lambda w: w.silver.read()),
     "fact": Job("measures and keys", lambda w: w.fact.read()),
+    "history": Job("each sale with the names of its booking day", sales_as_booked),
 } | {d.table: Job(f"the {d.name} dimension", lambda w, d=d: w.dimension(d).read()) for d in DIMENSIONS}

@@ -87,7 +87,7 @@ def _best_links(tokens: DataFrame, members: DataFrame) -> DataFrame:
     links = shared.withColumn("other", F.expr("IF(holder.dealer_id = first.dealer_id, last, first)")).selectExpr(
         "holder.dealer_id",
         "other.rank",
-        "struct(other.dealer_id AS linked_id, holder.dealer_name AS linking_name, other.dealer_name AS linked_name) link",
+        "struct(other.dealer_id linked_id, holder.dealer_name linking_name, other.dealer_name linked_name) AS link",
     )
     return links.groupBy("dealer_id").agg(F.min(F.struct("rank", "link"))["link"].alias("link"))
 

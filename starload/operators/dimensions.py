@@ -81,7 +81,7 @@ def changed_members(stored: DataFrame, members: DataFrame, dimension: Dimension)
     """The members that an upsert has to write: each ``is_new``, or has a stored row with another attribute."""
     value = member_value(dimension)
     by_id = narrowed(stored, members, dimension).groupBy(dimension.id)
-    held = by_id.agg(F.min(value).alias("least"), F.max(value).alias("greatest"), F.bool_or(value.isNull()).alias("gap"))
+    held = by_id.agg(F.min(value), F.max(value), F.some(value.isNull())).toDF(dimension.id, "least", "greatest", "gap")
     is_same = value.eqNullSafe(F.col("least")) & value.eqNullSafe(F.col("greatest")) & (F.col("gap") == value.isNull())
     compared = members.join(held, dimension.id, "left").withColumn("is_new", F.isnull("gap"))
     return compared.where(F.col("is_new") | ~is_same).select(*dimension.member_columns, "is_new")

@@ -107,7 +107,7 @@ def align_grains(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     figures = {"rows": "count(*)", "revenue": "sum(revenue)", "units_sold": "sum(units_sold)"}
     totals = _both_sides(stored, wanted).groupBy(*FACT_KEYS).agg(
         F.max("revenue_per_unit").alias("stored_ratio"),
-        *(F.expr(f"{figures[name]} FILTER (WHERE {sides[side]}) AS {side}{name}") for side in sides for name in figures),
+        *(F.expr(f"{figures[name]} FILTER (WHERE {sides[side]}) {side}{name}") for side in sides for name in figures),
     )
     is_right = F.expr("stored_rows = 1 AND revenue <=> stored_revenue AND units_sold <=> stored_units_sold")
     ratio = F.when(is_right, F.col("stored_ratio")).otherwise(revenue_per_unit())

@@ -77,13 +77,13 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, name: str | None = None,
 
     By default this is a new delivery with the next load number. A ``name`` used before replaces that delivery.
     """
-    return _deliver(warehouse, check_lines(lines).where("reason IS NULL"), bad_lines(lines), name, load_no)
+    return deliver(warehouse, check_lines(lines).where("reason IS NULL"), bad_lines(lines), name, load_no)
 
 
 def load_lines_leniently(warehouse: Warehouse, lines: DataFrame) -> Delivery:
     """Append every line of the right shape, with null for unreadable numbers and their count in ``nulled_fields``."""
     misshapen = is_among("reason", [BAD_HEADER, BAD_SHAPE])
-    return _deliver(warehouse, check_lines(lines).where(~misshapen), bad_lines(lines).where(misshapen))
+    return deliver(warehouse, check_lines(lines).where(~misshapen), bad_lines(lines).where(misshapen))
 
 
 def load_clean_files(warehouse: Warehouse, lines: DataFrame) -> Delivery:
@@ -108,7 +108,7 @@ def load_whole_files(warehouse: Warehouse, files: DataFrame) -> Delivery:
     """Append the good records of files whose header says which field is which; quarantine other files and records."""
     checked = materialize(check_records(files).withColumn("text", F.expr("IF(reason IS NULL, NULL, text)")))
     bad = union_all([checked.where("reason IS NOT NULL").select(*REJECTED), unloadable_files(files)])
-    return _deliver(warehouse, checked.where("reason IS NULL"), bad)
+    return deliver(warehouse, checked.where("reason IS NULL"), bad)
 
 
 def load_lines_to_database(warehouse: Warehouse, lines: DataFrame, database: DatabaseSource) -> Delivery:
@@ -168,9 +168,10 @@ def load_new_files(warehouse: Warehouse, lines: DataFrame) -> Delivery:
     return Delivery(warehouse.source.read().where(is_new), quarantine(warehouse).read().where(is_new))
 
 
-def _deliver(
+def deliver(
     warehouse: Warehouse, good: DataFrame, bad: DataFrame, name: str | None = None, load_no: int | None = None
 ) -> Delivery:
+    """Quarantine the ``bad`` checked records and append the ``good`` ones, as one slice of each table."""
     name = name or _next_delivery(warehouse)
     rejected = quarantine(warehouse).replace_slice(name, bad)
     if load_no is None:
@@ -185,7 +186,4 @@ def _append(warehouse: Warehouse, checked: DataFrame, name: str, load_no: int) -
 
 
 def _next_delivery(warehouse: Warehouse) -> str:
-    """A new slice name, or the last one again if its write did not finish."""
-    last = warehouse.source.last_number("delivery")
-    unfinished = last > 0 and not warehouse.source.has_slice(f"delivery-{last}")
-    return f"delivery-{last if unfinished else last + 1}"
+    return warehouse.source.next_name("delivery")

@@ -152,8 +152,8 @@ calendar AS (SELECT unnest(generate_series(min(day), max(day))) AS day FROM days
 SELECT printf('DT%05d', day) AS date_id, coalesce(sales, 0) AS row_count, coalesce(repeats, 0) AS repeated_rows,
     repeats / sales AS repeat_share, list_min(guesses) AS least_expected, list_max(guesses) AS most_expected,
     CASE WHEN sales IS NULL THEN 'missing' WHEN repeat_share >= 0.25 AND repeats >= 5 THEN 'doubled'
-        WHEN least_expected > sales * 1.3 AND sqrt(least_expected) - sqrt(sales) > 2 THEN 'thin'
-        WHEN sales > most_expected * 1.3 AND sqrt(sales) - sqrt(most_expected) > 2 THEN 'flooded'
+        WHEN least_expected > sales * 1.3 AND sqrt(least_expected) - sqrt(sales) > 2.5 THEN 'thin'
+        WHEN sales > most_expected * 1.3 AND sqrt(sales) - sqrt(most_expected) > 2.5 THEN 'flooded'
         ELSE 'usual' END AS volume
 FROM calendar LEFT JOIN expected USING (day)
 """

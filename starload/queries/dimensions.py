@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators.dimensions import describe_upsert, source_members
 from starload.plans import dimensions
-from starload.queries.inputs import read_dimensions, read_sales, sales_as_silver, trial_run, working_copy
+from starload.plans.change_feed import upsert_loads
+from starload.queries.inputs import (
+    DIMENSION_TABLES,
+    read_dimensions,
+    read_sales,
+    sales_as_silver,
+    trial_run,
+    working_copy,
+)
 from starload.queries.sql_parts import DATED, SILVER, all_upserted, for_each_dimension, members_of, upserted
 from starload.reports import gold_health
 from starload.reports.star import member_list
@@ -158,3 +166,38 @@ SELECT branch_id, (row_number() OVER in_time)::INT AS version_no, branch_name, d
     lead(date_id) OVER in_time AS valid_to, valid_to IS NULL AS is_current
 FROM changes WINDOW in_time AS (PARTITION BY branch_id ORDER BY date_id)
 """
+
+
+@trial_run()
+def dim_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every insert and overwrite that the loads make in the stored dimensions, with each row's key before them."""
+    feed = upsert_loads(working_copy(spark, data_dir, *DIMENSION_TABLES), sales_as_silver(spark, data_dir))
+    given = member_list(read_dimensions(spark, data_dir)).selectExpr("dimension", "member_key", "member_key stored_key")
+    return feed.join(given, ["dimension", "member_key"], "left").select(
+        "load_no", "dimension", "member_id", "stored_key", "member_key", "change_type", "old_value", "new_value"
+    )
+
+
+_MEMBER = "SELECT '{name}' AS dimension, {id} AS member_id, {value} AS v"
+_OFFERED = for_each_dimension(_MEMBER + ", load_no, date_id FROM silver")
+_GIVEN = for_each_dimension(_MEMBER + ", {key} AS stored_key FROM {table}")
+
+DIM_CHANGE_FEED_SQL = f"""
+WITH {SILVER}, offered AS (FROM ({_OFFERED}) WHERE member_id IS NOT NULL), given AS ({_GIVEN}),
+newest AS (
+    SELECT dimension, member_id, l.load_no, v AS new_value
+    FROM (SELECT DISTINCT dimension, member_id, load_no FROM offered) l JOIN offered o USING (dimension, member_id)
+    WHERE o.load_no <= l.load_no
+    QUALIFY row_number() OVER (
+        PARTITION BY dimension, member_id, l.load_no ORDER BY date_id DESC NULLS LAST, v DESC NULLS LAST) = 1),
+new_keys AS (
+    SELECT dimension, member_id, min(load_no) AS first_load,
+        (SELECT greatest(max(stored_key), 0) FROM given WHERE dimension = n.dimension)
+            + row_number() OVER (PARTITION BY dimension ORDER BY min(load_no), member_id) AS new_key
+    FROM newest n ANTI JOIN given USING (dimension, member_id) GROUP BY dimension, member_id)
+SELECT load_no, dimension, member_id, stored_key, coalesce(stored_key, new_key) AS member_key,
+    CASE WHEN load_no = first_load THEN 'insert' ELSE 'update' END AS change_type,
+    lag(new_value, 1, v) OVER (PARTITION BY dimension, member_id, stored_key ORDER BY load_no) AS old_value, new_value
+FROM newest LEFT JOIN given USING (dimension, member_id) LEFT JOIN new_keys USING (dimension, member_id)
+QUALIFY change_type = 'insert' OR old_value IS DISTINCT FROM new_value
+"""

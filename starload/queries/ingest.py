@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starload.operators.parsing import check_headers
 from starload.plans import ingest
 from starload.queries.inputs import FEED_LINES, UPLOAD_FILES, read_table, trial_run, working_copy
-from starload.queries.sql_parts import CHECKED_LINES, SALE_LIST, checked_of, fields_of
+from starload.queries.sql_parts import CHECKED_LINES, CHECKED_RECORDS, HEADERS, SALE_LIST, UPLOADED_RECORDS
 from starload.reports.source_health import delivery_by_file
-from starload.schema import FILE_MAPPING, HEADER_NAMES, SALE, SOURCE, SOURCE_TABLE
+from starload.schema import HEADER_NAMES, SALE, SOURCE, SOURCE_TABLE
 
 
 @trial_run()
@@ -113,23 +113,8 @@ def source_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_headers(read_table(spark, data_dir, UPLOAD_FILES)).drop("file_text", "header")
 
 
-_RECORD = r'(?:"[^"]*"|[^"\r\n])+'
-_HEADERS = f"""records AS (
-    SELECT file_name, regexp_extract_all(regexp_replace(file_text, '^' || chr(65279), ''), '{_RECORD}') AS records
-    FROM upload_files),
-headers AS (
-    SELECT *, list_transform(coalesce({fields_of("records[1]")}, []),
-        lambda name: translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS header
-    FROM records),
-verdicts AS (
-    SELECT *, {list(HEADER_NAMES)} AS mapped,
-        list_filter(mapped, lambda name: NOT list_contains(header, lower(name))) AS missing,
-        list_filter(mapped, lambda name: len(list_filter(header, lambda field: field = lower(name))) > 1) AS doubled,
-        len(missing) + len(doubled) = 0 AS loadable
-    FROM headers)"""
-
 SOURCE_HEADER_CHECK_SQL = f"""
-WITH {_HEADERS}
+WITH {UPLOADED_RECORDS}, {HEADERS}
 SELECT file_name, len(header)::INT AS field_count,
     coalesce(array_to_string(missing, ','), '') AS missing_names,
     coalesce(array_to_string(doubled, ','), '') AS doubled_names,
@@ -146,18 +131,7 @@ def source_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.loaded.select("file_name", F.col("position").alias("record_no"), *SALE)
 
 
-_FIELDS_BY_NAME = ", ".join(
-    f"nullif(fields[list_position(header, '{name.lower()}')], '') AS {column}" for name, column, _ in FILE_MAPPING
-)
-
 SOURCE_LOAD_BY_HEADER_SQL = f"""
-WITH {_HEADERS},
-numbered AS (
-    SELECT file_name, header, unnest(records) AS record, generate_subscripts(records, 1) - 1 AS record_no
-    FROM verdicts WHERE loadable),
-record_fields AS (SELECT *, {fields_of("record")} AS fields FROM numbered WHERE record_no > 0),
-record_texts AS (
-    SELECT file_name, record_no, len(fields) = len(header) AS well_shaped, {_FIELDS_BY_NAME} FROM record_fields),
-{checked_of("record_texts")}
+WITH {UPLOADED_RECORDS}, {HEADERS}, {CHECKED_RECORDS}
 SELECT file_name, record_no, {SALE_LIST} FROM checked WHERE good
 """

@@ -5,9 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from starload.operators.facts import to_flat_sales
 from starload.plans import load
 from starload.plans.export import export_flat_sales
+from starload.plans.history import load_history, sales_as_booked
 from starload.plans.replay import replay_loads, replay_merges
 from starload.plans.summary import refresh_summary
-from starload.queries.inputs import DIMENSION_TABLES, FEED_LINES, read_sales, read_table, trial_run, working_copy
+from starload.queries.inputs import (
+    DIMENSION_TABLES,
+    FEED_LINES,
+    read_sales,
+    read_table,
+    sales_as_silver,
+    trial_run,
+    working_copy,
+)
 from starload.queries.sql_parts import (
     CHECKED_LINES,
     ID_LIST,
@@ -129,7 +138,7 @@ WITH {WATERMARKED} SELECT {ID_LIST}, {SUMS} FROM watermarked WHERE date_id > wat
 
 @trial_run()
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of bronze, silver and the fact per date id, after loading the whole source into the stored star."""
+    """Control totals of bronze, silver and the fact per date id, after loading all sales into the stored star."""
     warehouse = working_copy(spark, data_dir, *DIMENSION_TABLES, FACT_TABLE)
     bronze = warehouse.bronze.replace_slice("all", read_sales(spark, data_dir).select(*SALE))
     load.load_slice(warehouse, "all", bronze)
@@ -169,3 +178,28 @@ def gold_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GOLD_FLAT_EXPORT_SQL = f"SELECT {', '.join(FLAT_SALE)} FROM {with_members('factsales')}"
+
+
+@trial_run()
+def gold_point_in_time_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with the branch and dealer names of its booking day, from a Type 2 star that grew load by load."""
+    warehouse = working_copy(spark, data_dir)
+    load_history(warehouse, sales_as_silver(spark, data_dir))
+    return sales_as_booked(warehouse)
+
+
+_VERSIONS = """{0}_versions AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to FROM (
+        SELECT {0}_id AS id, date_id AS valid_from, max({0}_name) AS name FROM source_cars
+        WHERE {0}_id IS NOT NULL AND date_id IS NOT NULL AND {0}_name IS NOT NULL GROUP BY id, valid_from
+        QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY id ORDER BY valid_from)))"""
+
+GOLD_POINT_IN_TIME_LOAD_SQL = f"""
+WITH {_VERSIONS.format("branch")}, {_VERSIONS.format("dealer")}
+SELECT branch_id, b.name AS branch_name, b.valid_from AS branch_valid_from, b.valid_to AS branch_valid_to,
+    dealer_id, d.name AS dealer_name, d.valid_from AS dealer_valid_from, d.valid_to AS dealer_valid_to,
+    model_id, date_id, revenue, units_sold
+FROM source_cars
+LEFT JOIN branch_versions b ON b.id = branch_id AND date_id >= b.valid_from AND (date_id < b.valid_to) IS NOT false
+LEFT JOIN dealer_versions d ON d.id = dealer_id AND date_id >= d.valid_from AND (date_id < d.valid_to) IS NOT false
+"""

@@ -1,6 +1,6 @@
 """Common table expressions that the ``*_SQL`` statements share."""
 
-from starload.schema import DIMENSIONS, FACT_KEYS, IDS, NUMBER_COLUMNS, SALE, Dimension
+from starload.schema import DIMENSIONS, FACT_KEYS, FILE_MAPPING, HEADER_NAMES, IDS, NUMBER_COLUMNS, SALE, Dimension
 
 SALE_LIST = ", ".join(SALE)
 ID_LIST = ", ".join(IDS)
@@ -67,6 +67,35 @@ line_texts AS (
     FROM line_fields),
 {checked_of("line_texts")}"""
 
+_RECORD = r'(?:"[^"]*"|[^"\r\n])+'
+UPLOADED_RECORDS = f"""records AS (
+    SELECT file_name, regexp_extract_all(regexp_replace(file_text, '^' || chr(65279), ''), '{_RECORD}') AS records
+    FROM upload_files)"""
+
+# ``verdicts``: each file of ``records`` with its header and whether that is loadable.
+HEADERS = f"""headers AS (
+    SELECT *, list_transform(coalesce({fields_of("records[1]")}, []),
+        lambda name: translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS header
+    FROM records),
+verdicts AS (
+    SELECT *, {list(HEADER_NAMES)} AS mapped,
+        list_filter(mapped, lambda name: NOT list_contains(header, lower(name))) AS missing,
+        list_filter(mapped, lambda name: len(list_filter(header, lambda field: field = lower(name))) > 1) AS doubled,
+        len(missing) + len(doubled) = 0 AS loadable
+    FROM headers)"""
+
+_FIELDS_BY_NAME = ", ".join(
+    f"nullif(fields[list_position(header, '{name.lower()}')], '') AS {column}" for name, column, _ in FILE_MAPPING
+)
+
+CHECKED_RECORDS = f"""numbered AS (
+    SELECT file_name, header, unnest(records) AS record, generate_subscripts(records, 1) - 1 AS record_no
+    FROM verdicts WHERE loadable),
+record_fields AS (SELECT *, {fields_of("record")} AS fields FROM numbered WHERE record_no > 0),
+record_texts AS (
+    SELECT file_name, record_no, len(fields) = len(header) AS well_shaped, {_FIELDS_BY_NAME} FROM record_fields),
+{checked_of("record_texts")}"""
+
 
 def members_of(dimension: Dimension) -> str:
     """``<dimension>_members``: each id of ``silver`` with the attribute of its newest row."""

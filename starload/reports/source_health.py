@@ -11,8 +11,9 @@ from starload.scratch import materialize
 
 NEIGHBOUR_DAYS = 7
 # A day is unusual only if it is both this factor and this many standard deviations away from what is expected.
+# Among some thousand days, chance alone reaches four.
 UNUSUAL_FACTOR = 1.3
-UNUSUAL_DEVIATIONS = 4
+UNUSUAL_DEVIATIONS = 5
 # Single sales are repeated now and then. A day counts as doubled from this share and number of repeats on.
 DOUBLED_SHARE = 0.25
 DOUBLED_ROWS = 5
@@ -85,7 +86,8 @@ def daily_volumes(sales: DataFrame) -> DataFrame:
     distances = F.array_remove(F.sequence(F.lit(-NEIGHBOUR_DAYS), F.lit(NEIGHBOUR_DAYS)), 0)
     told = weekdays.select("day", F.expr("sales / weekday_rows AS level"), F.explode(distances).alias("ahead"))
     levels = told.groupBy(F.expr("day + ahead AS day")).agg(
-        F.expr("median(level) FILTER (WHERE ahead > 0) AS before"), F.expr("median(level) FILTER (WHERE ahead < 0) AS after")
+        F.expr("median(level) FILTER (WHERE ahead > 0) AS before"),
+        F.expr("median(level) FILTER (WHERE ahead < 0) AS after"),
     )
     calendar = days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
     described = calendar.join(weekdays, "day", "left").join(levels, "day", "left").select(

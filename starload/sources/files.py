@@ -30,16 +30,17 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     lines = materialize(
         spark.read.text(list(paths)).select(
-            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_path").alias("address"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
     )
-    splits = lines.groupBy("file_name", "split_start").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = splits.select("file_name", "split_start", (lines_so_far - F.col("last")).alias("shift"))
-    return lines.join(materialize(shifts), ["file_name", "split_start"]).select(
+    splits = lines.groupBy("address", "split_start").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("address").orderBy("split_start"))
+    path = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    shifts = splits.select("address", "split_start", path, (lines_so_far - F.col("last")).alias("shift"))
+    return lines.join(materialize(shifts), ["address", "split_start"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.filesystem import as_pattern, names_after, read_text, write_text
 from starload.operators.joins import replace_by_key, union_all
-from starload.schema import DATE, FACT, FACT_TABLE, Schema, ddl
+from starload.schema import DATE, Schema, ddl
 from starload.scratch import materialize
 from starload.sources.catalog import Layer
 from starload.sources.tables import VersionedTable, empty_table
@@ -183,26 +183,29 @@ class BucketedTable(PartitionedTable):
     def buckets_of(self, rows: DataFrame) -> set[int]:
         return {bucket for (bucket,) in rows.select(self.partition()).distinct().collect()}
 
+    def replace(self, rows: DataFrame) -> None:
+        """Put the rows in place of all that have their keys. They are read several times, so store them first."""
+        if buckets := self.buckets_of(rows):
+            self.rewrite(buckets, lambda stored: replace_by_key(stored, rows.select(*self.schema), self.keys))
+
     def upsert(self, rows: DataFrame) -> None:
-        """Put stored rows with unique keys in place of the table's. Only buckets in which one differs are written."""
-        if not self.exists():
+        """Like ``replace`` for rows with unique keys, but only buckets in which one differs are written."""
+        if self.exists():
+            self.replace(materialize(rows.subtract(self.read(self.buckets_of(rows)).select(*rows.columns))))
+        else:
             self.publish(rows)
-            return
-        changed = materialize(rows.select(*self.schema).subtract(self.read(self.buckets_of(rows)).select(*self.schema)))
-        if buckets := self.buckets_of(changed):
-            self.rewrite(buckets, lambda stored: replace_by_key(stored, changed, self.keys))
 
 
 class FactTable(PartitionedTable):
-    """The fact in blocks of date keys. Those are handed out in date order, so a routine load touches the last few.
+    """A fact in blocks of date keys. Those are handed out in date order, so a routine load touches the last few.
 
     A write may carry audit columns that say what it did to each row. It returns them, as null for the rows that
     it did not look at, but they are no columns of the table.
     """
 
-    def __init__(self, layer: Layer, inherited: str | None, block_days: int):
+    def __init__(self, layer: Layer, name: str, schema: Schema, block_days: int, inherited: str | None = None):
         block = f"coalesce({DATE.key} DIV {block_days}, -1)"
-        super().__init__(layer, FACT_TABLE, FACT, f"date_block_{block_days}", block, inherited)
+        super().__init__(layer, name, schema, f"date_block_{block_days}", block, inherited)
 
     def revise(self, date_keys: DataFrame, change: Change) -> DataFrame:
         """Replace the rows of these dates by ``change`` of them, and return the whole fact as stored.

@@ -82,6 +82,12 @@ class SlicedFolder(_Stored):
         numbers = names_after(self.spark, self.path, f"{SLICE}={prefix}-")
         return max((int(number) for number in numbers if number.isdigit()), default=0)
 
+    def next_name(self, prefix: str) -> str:
+        """A new name of the form ``<prefix>-<n>``, or the last one again if its write did not finish."""
+        last = self.last_number(prefix)
+        unfinished = last > 0 and not self.has_slice(f"{prefix}-{last}")
+        return f"{prefix}-{last if unfinished else last + 1}"
+
     def has_slice(self, name: str) -> bool:
         """Whether ``replace_slice`` has finished for this name."""
         return is_committed(self.spark, self._slice_path(name))

@@ -11,6 +11,7 @@ from starload.schema import (
     CONTROL,
     CONTROL_TABLE,
     DIMENSIONS,
+    FACT,
     FACT_TABLE,
     ORIGIN,
     SALE,
@@ -61,7 +62,7 @@ class Warehouse:
         self.control = VersionedTable(self.layer("control"), CONTROL_TABLE, CONTROL, inherited.get(CONTROL_TABLE))
         self.bronze = SlicedFolder(self.layer("bronze"), "sales", SALE)
         self.silver = SlicedFolder(self.layer("silver"), "sales", SILVER)
-        self.fact = FactTable(self.layer("gold"), inherited.get(FACT_TABLE), layout.block_days)
+        self.fact = FactTable(self.layer("gold"), FACT_TABLE, FACT, layout.block_days, inherited.get(FACT_TABLE))
 
     def layer(self, layer: str) -> Layer:
         return self._layers[layer]

@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from starload.operators.fingerprints import file_fingerprints
+from starload.plans import inbox as inbox_plan
 from starload.plans import ingest
 from starload.sources.files import read_csv, read_lines, read_whole_files, write_csv
 from starload.sources.tables import VersionedTable
@@ -72,7 +73,8 @@ def test_real_files_go_by_their_own_header_in_every_split(spark, warehouse, tmp_
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     swapped = HEADER.replace("Revenue,Units_Sold", "UNITS_SOLD,Revenue")
-    (inbox / "swapped.csv").write_text("\n".join(["", f"{swapped},Note", *[line(revenue=2, units_sold=500) + ",x"] * 200]))
+    swapped_lines = [line(revenue=2, units_sold=500) + ",x"] * 200
+    (inbox / "swapped.csv").write_text("\n".join(["", f"{swapped},Note", *swapped_lines]))
     (inbox / "plain.csv").write_text(f"\ufeff{HEADER}\r\n{line()}", "utf-8")
     (inbox / "headless.csv").write_text(f"{line()}\n{line()}")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
@@ -129,3 +131,28 @@ def test_a_stop_around_the_register_neither_loses_nor_doubles_a_file(spark, ware
         ingest.load_new_files(warehouse, lines)
     ingest.load_new_files(reopened(warehouse), lines)
     assert warehouse.source.read().count() == 1
+
+
+def test_an_inbox_accounts_for_each_file_once_even_after_a_stop(warehouse, tmp_path):
+    files = {
+        "feed/a b+[1]%41.csv": "\n".join(MIXED),
+        "feed/empty.csv": "",
+        "upload/no header %41.csv": f"{line()}\n{line()}",
+        "upload/later.csv": f"{HEADER}\n" + line(branch_name='"North\nGate"'),
+    }
+    for number, (name, text) in enumerate(files.items()):
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_text(text)
+        if number == 0:
+            with stopping(inbox_plan, "deliver", after=True):
+                inbox_plan.load_inbox(warehouse, str(tmp_path / "inbox"))
+        else:
+            accounts = inbox_plan.load_inbox(warehouse, str(tmp_path / "inbox"))
+
+    assert rows_of(accounts.drop("origin", "units_sold")) == {
+        ("a b+[1]%41.csv", True, 1, 2, 1, "DT00001"): 1,
+        ("empty.csv", False, 0, 0, 0, None): 1,
+        ("no header %41.csv", False, 0, 2, 0, None): 1,
+        ("later.csv", True, 1, 0, 100, "DT00001"): 1,
+    }
+    assert (warehouse.source.read().count(), ingest.quarantine(warehouse).read().count()) == (2, 4)

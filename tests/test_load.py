@@ -118,7 +118,8 @@ def test_reconciling_ignores_older_facts_and_finds_lost_rows_whose_sums_cancel(s
 
     warehouse.silver.replace_slice(loaded.name, silver(spark, sale()))
     warehouse.fact.publish(warehouse.fact.read().where("revenue != 0"))
-    assert rows_of(load.reconcile(warehouse), "wrong_silver_grains", "wrong_fact_grains", "balanced") == {(1, 1, False): 1}
+    days = load.reconcile(warehouse)
+    assert rows_of(days, "wrong_silver_grains", "wrong_fact_grains", "balanced") == {(1, 1, False): 1}
 
 
 def test_keys_given_before_a_stop_survive_a_restart_with_more_sales(spark, warehouse):

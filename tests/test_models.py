@@ -268,8 +268,9 @@ def test_merge_proposals_equal_those_from_comparing_all_pairs(request, spark, ta
 
 def test_merge_proposals_find_planted_typos_and_spare_neighbouring_dealers(spark):
     draw = random.Random(3)
-    surnames = ["".join(draw.choices(["an", "bel", "cor", "dra", "el", "fin", "gor", "lun", "mar", "os"], k=4)) for _ in range(900)]
-    dealers = {f"DLR{number:07}": f"{draw.choice(surnames)} {draw.choice(['Motors', 'Cars', 'Trading'])}" for number in range(3000)}
+    surnames = ["".join(draw.choices("an bel cor dra el fin gor lun mar os".split(), k=4)) for _ in range(900)]
+    trades = ["Motors", "Cars", "Trading"]
+    dealers = {f"DLR{number:07}": f"{draw.choice(surnames)} {draw.choice(trades)}" for number in range(3000)}
 
     def mistyped(text: str) -> str:
         place = draw.randrange(len(text))

@@ -7,7 +7,7 @@ import pytest
 
 from starload.parallel import for_each_in_parallel
 from starload.queries.loads import gold_incremental_load
-from starload.scratch import SHARED_FOLDER_SETTING, disposable_scratch, materialize, scratch_path
+from starload.scratch import SHARED_FOLDER_SETTING, _shared_folder, disposable_scratch, materialize, scratch_path
 from starload.session import default_setting
 from tests.helpers import data_files, plan_of, rows_of, session_with
 
@@ -35,9 +35,9 @@ def test_a_disposable_block_removes_only_what_it_made(shared, tmp_path):
     assert data_files(str(tmp_path)) == earlier
 
 
-def test_a_local_session_gets_no_checkpoint_folder_set(spark):
-    materialize(spark.range(1))
-    assert spark.sparkContext.getCheckpointDir() is None
+def test_a_local_session_needs_no_checkpoint_folder_and_is_given_none():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
+    assert _shared_folder(SimpleNamespace(sparkContext=context, conf={})).startswith("file:")
 
 
 def test_a_trial_run_leaves_no_schema_behind_and_its_result_stays_readable(spark, odd_dir):

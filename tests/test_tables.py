@@ -172,7 +172,7 @@ def test_a_revision_can_empty_a_block_and_only_unused_folders_are_superseded(spa
     fact = partitioned.fact
     fact.publish(facts(spark, (10, 2), (20, 4)))
     assert rows_of(fact.revise(facts(spark, (0, 2)), lambda stored: stored.limit(0)), "revenue") == {20: 1}
-    assert rows_of(spark.table(fact.name), "revenue") == rows_of(reopened(partitioned).fact.read(), "revenue") == {20: 1}
+    assert rows_of(spark.table(fact.name), "revenue") == rows_of(fact.read(), "revenue") == {20: 1}
     assert partitioned.superseded_folders() == [f"{fact.path}/v1/date_block_2=1"]
 
 

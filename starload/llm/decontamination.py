@@ -70,7 +70,8 @@ def longest_matches(searched: DataFrame) -> DataFrame:
     Of equally long ones it is the first by ``doc_id`` and ``start``.
     """
     matches = searched.select("doc_id", F.inline("matches"))
-    longest = F.min_by(F.struct("length", "doc_id", "start", "item_start"), F.struct(-F.col("length"), "doc_id", "start"))
+    longest_first = F.struct(-F.col("length"), "doc_id", "start", "item_start")
+    longest = F.min_by(F.struct("length", "doc_id", "start", "item_start"), longest_first)
     by_item = matches.groupBy("item_id").agg(longest.alias("longest"), F.count("*").alias("n_matches"))
     return by_item.select("item_id", "longest.*", "n_matches")
 

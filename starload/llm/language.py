@@ -87,7 +87,8 @@ class _Features:
         known = np.bincount(words, minlength=len(scores))
         entry_counts = self.offsets[found + 1] - self.offsets[found]
         entries, rows = ranges(self.offsets[found], entry_counts), np.repeat(words, entry_counts)
-        np.add.at(scores.reshape(-1), rows * scores.shape[1] + self.languages[entries], self.gains[entries] / known[rows])
+        cells = rows * scores.shape[1] + self.languages[entries]
+        np.add.at(scores.reshape(-1), cells, self.gains[entries] / known[rows])
         return known > 0
 
 

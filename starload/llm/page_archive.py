@@ -33,7 +33,8 @@ def page_chunks(
     shareable = F.octet_length("payload") >= least_revisit_bytes
 
     # Equal payloads are merged before the shuffle. Everything else is decided on rows without them.
-    originals = rows.where(shareable).groupBy("content").agg(F.max("page").alias("page"), F.first("payload").alias("payload"))
+    by_content = rows.where(shareable).groupBy("content")
+    originals = by_content.agg(F.max("page").alias("page"), F.first("payload").alias("payload"))
     responses = originals.select("page", "payload", F.sha1("payload").alias("sha1"), _record_id("content", "page"))
     listed = stored(
         rows.select(
@@ -69,7 +70,7 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
         header[PAGE_ID_HEADER].try_cast("long").alias("page_id"),
         header["WARC-Type"].alias("record_type"),
         header["WARC-Target-URI"].alias("url"),
-        F.when(header["WARC-Type"] == "revisit", header["WARC-Refers-To"]).otherwise(F.col("record_id")).alias("holder"),
+        F.expr("IF(headers['WARC-Type'] = 'revisit', headers['WARC-Refers-To'], record_id) AS holder"),
         "bytes_so_far",
         "digest_so_far",
     )
@@ -111,7 +112,8 @@ def _chunks(records: DataFrame, captured: datetime, chunk_bytes: int) -> DataFra
 def _record_id(*columns: str) -> Column:
     """A UUID of version 8 made from a hash, so that a task that runs again names its records alike."""
     hashed = F.sha2(F.to_json(F.struct(*columns)), 256)
-    return F.regexp_replace(hashed, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>").alias("record_id")
+    urn = F.regexp_replace(hashed, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+    return urn.alias("record_id")
 
 
 def _base32(sha1: Column) -> Column:

@@ -34,6 +34,10 @@ def by_sliding_windows(rows, items, window=10):
         yield doc_id, len(words), len(hit), frozenset(found)
 
 
+def digest_of(item_ids) -> str:
+    return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+
+
 def summary(searched):
     rows = searched.select("doc_id", "n_words", "n_hit", "matches.item_id").collect()
     return Counter((*counts, frozenset(items)) for *counts, items in rows)
@@ -45,9 +49,10 @@ def test_suffixes_are_sorted():
 
 
 def test_the_whole_table_matches_sliding_windows_without_a_shuffle(spark, medium_dir):
-    rows, items = table_rows(medium_dir, "documents", "doc_id", "text"), table_rows(medium_dir, "benchmark", "item_id", "text")
+    rows = table_rows(medium_dir, "documents", "doc_id", "text")
+    items = table_rows(medium_dir, "benchmark", "item_id", "text")
     expected = Counter(
-        (doc_id, words, hit, len(found), hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest(), hit > 0)
+        (doc_id, words, hit, len(found), digest_of(found), hit > 0)
         for doc_id, words, hit, found in by_sliding_windows(rows, items)
     )
     result = queries.benchmark_overlap(spark, medium_dir).drop("longest_match")
@@ -60,7 +65,7 @@ def test_repetitive_texts_match_sliding_windows_in_any_number_of_blocks(spark, b
     generator = random.Random(0)
 
     def texts(count, letters, longest):
-        return list(enumerate(" ".join(generator.choices(letters, k=generator.randint(3, longest))) for _ in range(count)))
+        return [(n, " ".join(generator.choices(letters, k=generator.randint(3, longest)))) for n in range(count)]
 
     rows, items = texts(150, "aaAbbc", 60), texts(30, "aab", 20)
     searched = find_contamination(documents(spark, rows), benchmark(spark, items), window=6, block_bytes=block_bytes)
@@ -93,4 +98,5 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
-    assert summary(find_contamination(documents(spark, [(1, "a")]), benchmark(spark, []))) == {(1, 1, 0, frozenset()): 1}
+    searched = find_contamination(documents(spark, [(1, "a")]), benchmark(spark, []))
+    assert summary(searched) == {(1, 1, 0, frozenset()): 1}

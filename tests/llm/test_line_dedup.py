@@ -49,7 +49,7 @@ def test_a_line_exactly_at_the_threshold_goes_and_one_below_stays(spark):
 def test_the_bands_catch_pairs_at_the_threshold_as_often_as_promised():
     pairs, banding = 40_000, Banding.catching(0.8, BAND_ROWS, MISS_CHANCE)
     pool = mix(np.arange(1, pairs * 50 + 1, dtype=np.uint64)).reshape(pairs, 50)
-    sides = [min_hash(side.ravel(), np.full(pairs, 45), banding.signature_length) for side in (pool[:, :45], pool[:, 5:])]
+    sides = [min_hash(pool[:, n : n + 45].ravel(), np.full(pairs, 45), banding.signature_length) for n in (0, 5)]
     assert (sides[0] == sides[1]).mean() == pytest.approx(0.8, abs=0.003)
     left, right = (np.frombuffer(b"".join(banding.keys(side).to_pylist()), np.uint64) for side in sides)
     assert (left != right).reshape(pairs, -1).all(axis=1).mean() < 2 * MISS_CHANCE

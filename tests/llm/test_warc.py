@@ -47,7 +47,7 @@ def test_odd_rows_and_very_many_equal_payloads(spark, no_broadcast, tmp_path):
     rows += [(4, "u", long_page), (4, "u", long_page), (None, None, "alone")]
     rows += [(number, f"u{number}", "not found") for number in range(100, 400)]
     expected = [described(1, "", "revisit", 2), described(2, ""), described(3, lookalike), described(None, "alone")]
-    expected += [described(None, long_page, "revisit", 4), described(4, long_page, "revisit", 4), described(4, long_page)]
+    expected += [described(4, long_page), *(described(page_id, long_page, "revisit", 4) for page_id in (None, 4))]
     expected += [described(number, "not found", "revisit", 399) for number in range(100, 399)]
     chunks = read_chunks(written(spark, rows, tmp_path))
     assert rows_of(archived_pages(chunks), *RESULT) == Counter([*expected, described(399, "not found")])

@@ -5,6 +5,7 @@ in DuckDB's SQL, and the tests compare the two.
 """
 
 from datetime import UTC, datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 SHARDS = 40
 
+_LOWERED = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -53,11 +56,44 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived_pages(read_chunks(write_chunks(chunks, scratch_path(spark, "archives"))))
 
 
+ARCHIVE_ROUND_TRIP_SQL = """
+WITH hashed AS (
+    SELECT page_id, url, coalesce(html, '') AS payload, sha1(payload) AS hex,
+        max(page_id) OVER (PARTITION BY payload) AS response
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string(list_transform(range(32), lambda n: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+        1 + (('0x' || substr(hex, n // 8 * 10 + 1, 10))::BIGINT >> (35 - n % 8 * 5)) % 32]), '') AS payload_digest,
+    CASE WHEN page_id = response THEN 'response' ELSE 'revisit' END AS record_type,
+    nullif(response, page_id) AS refers_to, coalesce(url, 'about:blank') AS url
+FROM hashed
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where 85% of five-word shingles in common make a link."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.85)
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE words AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(w[i:i + 4], ' ') AS shingle
+    FROM words, unnest(range(1, greatest(len(w) - 3, 2))) AS starts(i) WHERE len(w) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, links.other FROM reached JOIN links ON one = reached.other)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles,
+    min(other) AS component_id, doc_id = component_id AS kept
+FROM reached GROUP BY doc_id
+"""
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that never saw the held-out third."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
@@ -86,6 +122,31 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS = rf"coalesce(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), [])"
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS w FROM documents),
+items AS (SELECT DISTINCT item_id, {_WORDS} AS w, least(len(w), 10) AS width FROM benchmark WHERE width > 0),
+item_windows AS (
+    SELECT item_id, width, i, array_to_string(w[i:i + width - 1], ' ') AS passage
+    FROM items, unnest(range(1, len(w) - width + 2)) AS starts(i)),
+doc_windows AS (
+    SELECT doc_id, unnest(starts) AS d,
+        unnest(list_transform(starts, lambda s: array_to_string(w[s:s + width - 1], ' '))) AS passage
+    FROM (SELECT *, range(1, len(w) - width + 2) AS starts FROM docs, (SELECT DISTINCT width FROM items))),
+found AS (
+    SELECT *, d - i AS diagonal, d - dense_rank() OVER (PARTITION BY doc_id, item_id, d - i ORDER BY d) AS run
+    FROM doc_windows JOIN item_windows USING (passage)),
+matches AS (
+    SELECT doc_id, item_id::VARCHAR AS item, range(min(d), max(d + width)) AS hit
+    FROM found GROUP BY doc_id, item_id, diagonal, run)
+SELECT doc_id, len(w) AS n_words, len(list_distinct(flatten(list(hit)))) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated,
+    coalesce(max(len(hit)), 0) AS longest_match
+FROM docs LEFT JOIN matches USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and describe the documents that are read back."""
     folder = scratch_path(spark, "tokens")

@@ -6,12 +6,13 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starload.llm import queries
 from starload.llm.page_archive import archived_pages, page_chunks
 from starload.llm.warc import _chunks_of_archive, in_record_order, list_archives, read_chunks, write_chunks
-from tests.helpers import rows_of
+from tests.helpers import rows_of, settings
 from tests.llm.corpus import prose, table_rows, with_clashing_columns
 
 CAPTURED = datetime(2024, 5, 1, tzinfo=UTC)
@@ -93,6 +94,21 @@ def test_foreign_archives_become_chunks_with_running_digests_and_can_be_written_
         write_chunks(chunks.where(F.col("chunk_no") != 1), str(tmp_path / "gaps"))
 
 
+def test_a_task_that_dies_halfway_doubles_no_record(spark, tmp_path):
+    def dying_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 25 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch
+
+    pages = spark.range(300).selectExpr("id AS page_id", "'u' AS url", "repeat(id || ' ', 20000) AS html")
+    chunks = page_chunks(pages, CAPTURED).coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        archives = write_chunks(chunks.mapInArrow(dying_once, chunks.schema), str(tmp_path))
+    assert len(list(tmp_path.glob("*.warc.gz"))) > archives.count()
+    assert rows_of(archived_pages(read_chunks(archives)), "page_id") == dict.fromkeys(range(300), 1)
+
+
 def test_a_huge_record_is_read_in_little_memory(tmp_path):
     path, size = tmp_path / "huge.warc.gz", 2**26
     path.write_bytes(gzip.compress(record(bytes(size), "WARC-Record-ID: <a>"), 1))

@@ -40,10 +40,11 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], seed: int
     gets a whole shard. Null is a key like any other. Rows with one key share a shard and get consecutive slots.
     Only the key is looked at, and an empty table gives no rows.
     """
+    # The input partition lets a hot key be cut into ranges. Unlike a serial number, it survives a repeated task.
     order = {
         "shard": rendezvous_shard(rows[key], weights, seed),
         "draw": F.xxhash64(rows[key].cast("string"), F.lit(seed)),
-        "serial": F.monotonically_increasing_id(),
+        "origin": F.spark_partition_id(),
     }
     boxed = rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in order.items()))
     numbered = with_row_numbers(boxed, list(order), "place", after=-1)

@@ -13,9 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# The constants of the SplitMix64 generator: its increment and the two multipliers of its output function.
+# The increment of the SplitMix64 generator.
 GOLDEN_GAMMA = 0x9E3779B97F4A7C15
-MIX_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+# By bytes per integer, the shifts and multipliers of the finalizers of SplitMix64 and MurmurHash3.
+FINALIZERS = {8: (30, 0xBF58476D1CE4E5B9, 27, 0x94D049BB133111EB, 31), 4: (16, 0x85EBCA6B, 13, 0xC2B2AE35, 16)}
 
 SPACE = 0x20
 
@@ -24,10 +25,11 @@ ROW_BYTES = 256
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers, one to one."""
-    values = (values ^ (values >> 30)) * MIX_MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * MIX_MULTIPLIERS[1]
-    return values ^ (values >> 31)
+    """Scramble unsigned 32-bit or 64-bit integers, one to one."""
+    first_shift, first_factor, second_shift, second_factor, last_shift = FINALIZERS[values.itemsize]
+    values = (values ^ (values >> first_shift)) * first_factor
+    values = (values ^ (values >> second_shift)) * second_factor
+    return values ^ (values >> last_shift)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
@@ -100,15 +102,15 @@ def hash_values(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
 
 
-def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def characters(texts: pa.Array, kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts plus one, so that none is zero, and their counts. The texts must be valid UTF-8."""
     data, offsets = flat_bytes(texts)
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64) + 1
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4").astype(kind, copy=False) + 1
     return points, pc.utf8_length(binary_array(data, offsets).view(pa.large_string())).to_numpy()
 
 
 def shingle_hashes(units: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of every ``width`` consecutive non-zero units, and their counts.
+    """The hashes of every ``width`` consecutive non-zero units, in the type of those, and their counts.
 
     A shorter sequence is one shingle, and an empty one has none.
     """
@@ -118,7 +120,7 @@ def shingle_hashes(units: np.ndarray, counts: np.ndarray, width: int) -> tuple[n
     places = max(len(units) - width + 1, 0)
     rolled = units[:places].copy()
     for shift in range(1, width):
-        rolled *= GOLDEN_GAMMA
+        rolled *= GOLDEN_GAMMA % 256**units.itemsize
         rolled += units[shift : shift + places]
     across_an_end = (np.cumsum(counts + missing)[counts > 0, None] - np.arange(1, width)).ravel()
     inside = np.delete(rolled, across_an_end[across_an_end < places])

@@ -1,7 +1,7 @@
 """Locality-sensitive banding: texts whose signatures agree in a whole band land in one bucket."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +15,7 @@ from starload.operators.sizing import shuffle_tasks
 
 KEYS_PER_PART = 2**19
 LEAST_PARTS_PER_TASK = 4
+ITEMS_PER_BATCH = 3
 
 
 @dataclass(frozen=True)
@@ -44,29 +45,33 @@ class Banding:
         return rows.cast(pa.binary())
 
 
-def shared_buckets(signed: DataFrame, key_count: int) -> DataFrame:
-    """From rows of ``item`` and its band ``keys``, the ``bucket`` and ``item`` of all buckets with several items.
+def shared_buckets(items: DataFrame, keys_of: Callable[[pa.RecordBatch], pa.Array], key_count: int) -> DataFrame:
+    """The ``bucket`` and ``item`` of all buckets with several items. ``keys_of`` gives the band keys of some rows.
 
     Nearly all of the ``key_count`` keys are alone in their bucket, so they travel packed into arrays, and only the
-    others become rows. A bucket gets at most two items from each batch. Any further ones are thereby known to
-    share it and are spread evenly, so no bucket is ever gathered in one task.
+    others become rows. A bucket gets at most ``ITEMS_PER_BATCH`` from each batch. Any further ones are thereby known
+    to share it and are spread evenly, so no bucket is ever gathered in one task. Two items that have several
+    buckets to themselves get just one.
     """
-    parts = max(math.ceil(key_count / KEYS_PER_PART), LEAST_PARTS_PER_TASK * shuffle_tasks(signed))
-    parcels = signed.select("item", "keys").mapInArrow(
-        partial(_parcels, parts=parts), "part long, known boolean, buckets array<long>, items array<long>"
-    )
-    return parcels.groupBy("part").applyInArrow(_shared_keys, "bucket long, item long")
+    parts = max(math.ceil(key_count / KEYS_PER_PART), LEAST_PARTS_PER_TASK * shuffle_tasks(items))
+    pack = partial(_parcels, keys_of=keys_of, parts=parts)
+    parcels = items.mapInArrow(pack, "part long, known boolean, buckets array<long>, items array<long>")
+    return parcels.groupBy("part").applyInArrow(_shared_keys, "bucket long, item long").distinct()
 
 
-def _parcels(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+def _parcels(batches: Iterator[pa.RecordBatch], keys_of: Callable, parts: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = flat_bytes(batch["keys"])
+        data, offsets = flat_bytes(keys_of(batch))
         keys, items = data.view(np.uint64), np.repeat(batch["item"].to_numpy(), np.diff(offsets) // 8)
-        by_key = np.argsort(keys)
+        in_order = np.sort(keys)
+        crowded = in_order[ITEMS_PER_BATCH:][in_order[ITEMS_PER_BATCH:] == in_order[:-ITEMS_PER_BATCH]]
+        places = _places_by_key(keys, crowded)
         known = np.zeros(len(keys), bool)
-        known[by_key[2:]] = keys[by_key[2:]] == keys[by_key[:-2]]
-        addresses = (np.where(known, mix(items.view(np.uint64)), keys) % parts).astype(np.int64) * 2 + known
-        order = np.argsort(addresses)
+        known[places[ITEMS_PER_BATCH:]] = keys[places[ITEMS_PER_BATCH:]] == keys[places[:-ITEMS_PER_BATCH]]
+        draws = keys.copy()
+        draws[known] = mix(items[known].view(np.uint64))
+        addresses = (draws % parts).astype(np.int64) * 2 + known
+        order = np.argsort(addresses.astype(np.min_scalar_type(2 * parts)), kind="stable")
         addresses, counts = np.unique(addresses, return_counts=True)
         yield pa.record_batch(
             {
@@ -80,8 +85,19 @@ def _parcels(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
 
 def _shared_keys(parcels: pa.Table) -> pa.Table:
     buckets, items = (pc.list_flatten(parcels[column]).to_numpy() for column in ("buckets", "items"))
-    shared = np.repeat(parcels["known"].to_numpy(), pc.list_value_length(parcels["buckets"]).to_numpy())
-    order = np.argsort(buckets)
-    repeats = np.flatnonzero(~run_heads(buckets[order]))
-    shared[order[repeats]] = shared[order[repeats - 1]] = True
-    return pa.table({"bucket": buckets[shared], "item": items[shared]})
+    known = np.repeat(parcels["known"].to_numpy(), pc.list_value_length(parcels["buckets"]).to_numpy())
+    own_buckets, own_items = buckets[~known], items[~known]
+    in_order = np.sort(own_buckets)
+    places = _places_by_key(own_buckets, in_order[~run_heads(in_order)])
+    shared, members = own_buckets[places], own_items[places]
+
+    _, starts, sizes = np.unique(shared, return_index=True, return_counts=True)
+    pairs, hashes = starts[sizes == 2], mix(members.view(np.uint64) + 1).view(np.int64)
+    shared[pairs] = shared[pairs + 1] = hashes[pairs] + hashes[pairs + 1]
+    return pa.table({"bucket": np.append(shared, buckets[known]), "item": np.append(members, items[known])})
+
+
+def _places_by_key(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where the wanted keys lie, in the order of the keys. They are few, so this is much cheaper than ordering all."""
+    places = np.flatnonzero(pc.is_in(keys, pa.array(wanted)).to_numpy(zero_copy_only=False))
+    return places[np.argsort(keys[places])]

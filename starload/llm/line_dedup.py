@@ -1,6 +1,7 @@
 """Corpus-wide removal of repeated and nearly repeated lines, by MinHash over character shingles."""
 
 from functools import partial
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,14 @@ from starload.llm.arrays import characters, mix, offsets_of, shingle_hashes, tex
 from starload.llm.banding import Banding, shared_buckets
 from starload.llm.runtime import document_key, ship_library, stored, stored_result, unused_name
 from starload.llm.verification import Similarity, verified_roots
+from starload.operators.joins import lookup, union_all
 
 BAND_ROWS = 6
 MISS_CHANCE = 5e-4
 BLOCK_BYTES = 2**19
 
 # Signatures take one pass over the shingles per value, so a slice is kept small enough for the processor's cache.
-SIGNING_BYTES = 2**18
+SIGNING_BYTES = 2**19
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 5) -> DataFrame:
@@ -33,9 +35,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 5)
     share only their id are ordered by a hash of the text. An empty table gives no rows.
     """
     ship_library(docs.sparkSession)
-    similarity = Similarity(partial(character_shingles, width=shingle_chars), threshold, BLOCK_BYTES)
-    banding = Banding.catching(threshold, BAND_ROWS, MISS_CHANCE)
-    survivors = stored_result(docs.sparkSession, lambda: _surviving_lines(docs, similarity, banding))
+    survivors = stored_result(docs.sparkSession, lambda: _surviving_lines(docs, threshold, shingle_chars))
 
     key, numbers, lines, staying = (unused_name() for _ in range(4))
     joined = docs.withColumn(key, document_key()).join(survivors.toDF(key, numbers), key, "left")
@@ -52,41 +52,51 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 5)
 
 
 def has_content(text: Column) -> Column:
-    return text.rlike(r"\S")
+    return F.btrim(text, F.lit(whitespace)) != ""
 
 
-def character_shingles(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return shingle_hashes(*characters(lines), width)
+def character_shingles(lines: pa.Array, width: int, kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    return shingle_hashes(*characters(lines, kind), width)
 
 
 def min_hash(shingles: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
-    """For each non-empty sequence of hashes, its least value under each of ``length`` permutations."""
-    values, starts = shingles.astype(np.uint32) | 1, offsets_of(counts)[:-1]
-    permuted, signatures = np.empty_like(values), np.empty((length, len(counts)), np.uint32)
-    odd_factors = mix(np.arange(1, length + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    for factor, minima in zip(odd_factors, signatures):
-        np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts, out=minima)
-    return signatures.T
+    """For each non-empty sequence of hashes, its first value in each of ``length`` random orders.
+
+    Every permutation gives two orders, ascending and descending; see Ji et al., "Min-Max Hash" (2013).
+    """
+    values, starts = shingles.astype(np.uint32, copy=False) | 1, offsets_of(counts)[:-1]
+    permuted, signatures = np.empty_like(values), np.empty((length + length % 2, len(counts)), np.uint32)
+    odd_factors = mix(np.arange(1, length + 1, dtype=np.uint32)) | 1
+    for factor, least, greatest in zip(odd_factors, signatures[::2], signatures[1::2]):
+        np.multiply(values, factor, out=permuted)
+        np.minimum.reduceat(permuted, starts, out=least)
+        np.maximum.reduceat(permuted, starts, out=greatest)
+    return signatures[:length].T
 
 
-def _surviving_lines(docs: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:
+def _surviving_lines(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     """Each ``document`` with the ``numbers`` of its lines that are the first of their component."""
-    keyed = docs.select(document_key().alias("document"), F.split(F.make_valid_utf8("text"), "\n").alias("lines"))
-    lines = keyed.select("document", F.posexplode("lines").alias("number", "text")).where(has_content(F.col("text")))
-    distinct = lines.groupBy(F.xxhash64("text"), "text").agg(F.min(F.struct("document", "number")).alias("place"))
+    keyed = docs.select(document_key().alias("document"), "text")
+    lines = keyed.select("document", F.posexplode(F.split(F.make_valid_utf8("text"), "\n")).alias("number", "text"))
+    by_text = lines.where(has_content(F.col("text"))).groupBy(F.xxhash64("text"), "text")
+    distinct = by_text.agg(F.min(F.struct("document", "number")).alias("place"))
     texts = stored(distinct.select(F.monotonically_increasing_id().alias("item"), "place", "text"))
 
-    signed = texts.select("item", _band_keys(similarity, banding).alias("keys"))
-    buckets = stored(shared_buckets(signed, texts.count() * banding.bands))
-    rooted = texts.select("item", "place").join(verified_roots(buckets, texts, similarity), "item", "left")
-    firsts = rooted.groupBy(F.coalesce("root", "item")).agg(F.min("place").alias("place"))
-    return firsts.groupBy("place.document").agg(F.collect_list("place.number").alias("numbers"))
-
-
-def _band_keys(similarity: Similarity, banding: Banding) -> Column:
-    @F.arrow_udf("binary")
-    def band_keys(lines: pa.Array) -> pa.Array:
-        shingled = (similarity.shingles(lines[part]) for part in text_slices(lines, SIGNING_BYTES))
-        return pa.concat_arrays([banding.keys(min_hash(*part, banding.signature_length)) for part in shingled])
-
-    return band_keys("text")
+    banding = Banding.catching(threshold, BAND_ROWS, MISS_CHANCE)
+    keys_of = partial(_band_keys, banding=banding, width=width)
+    buckets = stored(shared_buckets(texts.select("item", "text"), keys_of, texts.count() * banding.bands))
+    roots = verified_roots(buckets, texts, Similarity(partial(character_shingles, width=width), threshold, BLOCK_BYTES))
+
+    members = roots.select("root", F.explode(F.array("item", "root")).alias("item")).distinct()
+    linked = stored(texts.select("item", "place").join(members, "item"))
+    firsts = linked.groupBy("root").agg(F.min("place").alias("first"))
+    later = lookup(linked, firsts, ["root"]).where("place != first").select("place.*").toDF("document", "lost")
+    by_document = union_all([texts.select("place.*"), later]).groupBy("document.text_hash", "document")
+    numbers = F.array_except(F.collect_list("number"), F.collect_list("lost"))
+    return by_document.agg(numbers.alias("numbers")).select("document", "numbers")
+
+
+def _band_keys(rows: pa.RecordBatch, banding: Banding, width: int) -> pa.Array:
+    lines = rows["text"]
+    shingled = (character_shingles(lines[part], width, np.uint32) for part in text_slices(lines, SIGNING_BYTES))
+    return pa.concat_arrays([banding.keys(min_hash(*part, banding.signature_length)) for part in shingled])

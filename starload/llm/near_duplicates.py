@@ -4,6 +4,7 @@ See Ertl, "SuperMinHash - A New Minwise Hashing Algorithm for Jaccard Similarity
 """
 
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import (
     GOLDEN_GAMMA,
+    distinct_per_sequence,
     hash_values,
     mix,
     owners_of,
@@ -115,7 +117,8 @@ def _components(docs: DataFrame, similarity: Similarity, banding: Banding) -> Da
     distinct = hashed.groupBy("digest").agg(F.min("doc_id").alias("least_id"), F.first("text").alias("text"))
     numbered = distinct.withColumn("item", F.monotonically_increasing_id())
     texts = stored(with_fields(numbered, _sketch(similarity, banding)))
-    buckets = stored(shared_buckets(texts.where("n_shingles > 0"), texts.count() * banding.bands))
+    signed = texts.where("n_shingles > 0").select("item", "keys")
+    buckets = stored(shared_buckets(signed, itemgetter("keys"), texts.count() * banding.bands))
 
     rooted = texts.drop("text", "keys").join(verified_roots(buckets, texts, similarity), "item", "left")
     rooted = stored(rooted.select("digest", "n_shingles", "least_id", F.coalesce("root", "item").alias("root")))
@@ -128,7 +131,7 @@ def _components(docs: DataFrame, similarity: Similarity, banding: Banding) -> Da
 
 def _sketch(similarity: Similarity, banding: Banding) -> Column:
     def of_slice(texts: pa.Array) -> pa.Array:
-        shingles, sizes = similarity.sets(texts)
+        shingles, sizes = distinct_per_sequence(*similarity.shingles(texts))
         keys = banding.keys(super_min_hash(shingles, sizes, banding.signature_length))
         return pa.StructArray.from_arrays([pa.array(sizes), keys], ["n_shingles", "keys"])
 

@@ -1,8 +1,8 @@
 """From buckets of candidates to groups of similar texts, by exact Jaccard similarity and without listing pairs.
 
-First each text is compared with one anchor, the least item of its buckets. That is linear and unites nearly
-all of a group of copies, however large. A bucket that still holds several components is then settled in full:
-every text outside its largest component is compared with all the rest. So no link inside a bucket is lost.
+First each text of a crowded bucket is compared with one anchor, the least item of such buckets. That is linear and
+unites nearly all of a group of copies, however large. Every bucket that still holds several components is then
+settled in full: each text outside its largest component is compared with all the rest. So no link in it is lost.
 
 Comparisons run in tiles of two bounded blocks of texts, and a tile returns a forest instead of its pairs.
 Only texts that share buckets without being linked cost more than linear work.
@@ -18,11 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import ROW_BYTES, distinct_per_sequence, offsets_of, owners_of, ranges, run_heads, text_slices
+from starload.llm.arrays import ROW_BYTES, offsets_of, ranges, run_heads, text_slices
 from starload.llm.runtime import stored
 from starload.llm.union_find import LINKS, Forest, united
 from starload.operators.joins import lookup
 
+# A smaller bucket is settled in full at once, which costs less than sending its texts twice.
+CROWDED_FROM = 16
+# Blocks that face only a few probes are made up to this many times smaller, so that more tasks share them.
+FINER_BLOCKS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -32,9 +37,6 @@ class Similarity:
     threshold: float
     block_bytes: int
 
-    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return distinct_per_sequence(*self.shingles(texts))
-
     def reached(self, common: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
         """Decided in whole numbers, so that a pair exactly at the threshold is linked."""
         share = Fraction(self.threshold).limit_denominator(10**6)
@@ -55,7 +57,8 @@ def verified_roots(buckets: DataFrame, texts: DataFrame, similarity: Similarity)
 
 def _around_anchors(buckets: DataFrame) -> DataFrame:
     """One team per anchor, which is its only probe."""
-    least = buckets.groupBy("bucket").agg(F.min("item").alias("team"))
+    sized = buckets.groupBy("bucket").agg(F.min("item").alias("team"), F.count("*").alias("items"))
+    least = stored(sized.where(F.col("items") >= CROWDED_FROM).drop("items"))
     followers = lookup(buckets, least, ["bucket"], "inner").groupBy("item").agg(F.min("team").alias("team"))
     both = followers.where("item != team").select("team", F.explode(F.array("item", "team")).alias("item")).distinct()
     return both.withColumns({"component": F.col("item"), "probe": F.col("item") == F.col("team")})
@@ -80,9 +83,12 @@ def _links_within(teams: DataFrame, texts: DataFrame, similarity: Similarity) ->
     sizes = texts.select("item", (F.octet_length("text") + ROW_BYTES).alias("bytes"))
     members = stored(teams.join(sizes, "item"))
     probe, probe_blocks, other_blocks = F.col("probe"), F.col("probe_blocks"), F.col("other_blocks")
+    probe_bytes, other_bytes = (F.sum(F.when(side, F.col("bytes"))) for side in (probe, ~probe))
+    largest = F.lit(similarity.block_bytes)
+    other_block_bytes = F.least(F.greatest(probe_bytes, largest / FINER_BLOCKS), largest)
     block_counts = members.groupBy("team").agg(
-        F.ceil(F.sum(F.when(probe, F.col("bytes"))) / similarity.block_bytes).alias("probe_blocks"),
-        F.ceil(F.sum(F.when(~probe, F.col("bytes"))) / similarity.block_bytes).alias("other_blocks"),
+        F.ceil(probe_bytes / largest).alias("probe_blocks"),
+        F.ceil(other_bytes / other_block_bytes).alias("other_blocks"),
     )
     draw = F.xxhash64("item")
     block = F.when(probe, F.pmod(draw, probe_blocks)).otherwise(probe_blocks + F.pmod(draw, other_blocks))
@@ -117,16 +123,11 @@ def _spanning_links(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBa
     all the shingles in common that either shares with any text of the tile.
     """
     tiles, is_probe = rows["tile"].to_numpy(), rows["probe"].to_numpy(zero_copy_only=False)
-    shingles, sizes = similarity.sets(rows["text"])
-    owners = owners_of(sizes)
-    numbers = pa.array(shingles ^ tiles.view(np.uint64)[owners]).dictionary_encode().indices.to_numpy()
-    holders = np.bincount(numbers)
-    is_shared = holders[numbers] > 1
-    shared, counts = numbers[is_shared], np.bincount(owners[is_shared], minlength=len(sizes))
+    sizes, shared, counts = _shared_shingles(*similarity.shingles(rows["text"]), tiles)
     starts = offsets_of(counts)
 
     forest = Forest(rows["component"].to_numpy())
-    marked_by = np.full(len(holders), -1)
+    marked_by = np.full(len(shared), -1)
     waiting = np.flatnonzero((counts > 0) & similarity.reached(counts, sizes + counts))
     while len(waiting):
         heads = run_heads(tiles[waiting])
@@ -144,3 +145,19 @@ def _spanning_links(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBa
             linked = similarity.reached(common, sizes[left] + sizes[right])
             forest.union(left[linked], right[linked])
     return forest.links()
+
+
+def _shared_shingles(shingles: np.ndarray, counts: np.ndarray, tiles: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each row's set size; then, numbered, its shingles that another row of its tile has too; then their counts.
+
+    The row takes the place of the few lowest bits of each hash, so that one plain sort finds all of this.
+    """
+    rows, row_bits = len(counts), len(counts).bit_length()
+    tags = tiles.view(np.uint64) << row_bits | np.arange(rows, dtype=np.uint64)
+    keys = np.sort(shingles << row_bits ^ np.repeat(tags, counts))
+    keys = keys[run_heads(keys)]
+    owners, heads = (keys & 2**row_bits - 1).astype(np.min_scalar_type(rows)), run_heads(keys >> row_bits)
+    is_shared = ~(heads & np.append(heads[1:], True))
+    sharers, numbers = owners[is_shared], np.cumsum(heads[is_shared]) - 1
+    by_row = numbers[np.argsort(sharers, kind="stable")]
+    return np.bincount(owners, minlength=rows), by_row, np.bincount(sharers, minlength=rows)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.sales import booking_day
 from starload.functions.text import ascii_lower, null_if_empty
 from starload.operators.components import groups_sharing_tokens
 from starload.operators.joins import lookup, union_all
@@ -13,6 +14,10 @@ from starload.scratch import materialize
 # In shorter text, one character more or less is no evidence of a typing error.
 SHORTEST_FUZZY_TEXT = 6
 
+# A mistyped id is rare. One with this many sales, and this share of the survivor's, is in regular use.
+REGULAR_SALES = 5
+REGULAR_SHARE = 0.05
+
 # Accented Latin letters, and the plain letter that each is matched as.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
@@ -38,7 +43,10 @@ def merge_proposals(sales: DataFrame, dealers: DataFrame) -> DataFrame:
     the id with the most sales survives. ``evidence`` is ``same_id`` or ``similar_id_and_name``, which is weaker.
     Names are those used most, and keys the lowest stored ones, null for an id not in the dimension.
 
-    Those names need not be the ones that are alike. So each row also shows a link of its own: the ``linked_id``,
+    An id in regular use that sells beside the survivor for most of its days is another business of the same name,
+    since a renumbered dealer stops using its old id. It is not proposed, unless the ids are the same.
+
+    The names need not be the ones that are alike. So each row also shows a link of its own: the ``linked_id``,
     which is the survivor if that is linked directly, and the ``linking_name`` and ``linked_name`` that the two ids
     have used. Both names are null if the ids alone make the link.
     """
@@ -50,15 +58,21 @@ def merge_proposals(sales: DataFrame, dealers: DataFrame) -> DataFrame:
         F.max(F.struct(F.isnotnull("dealer_name"), "sale_rows", "dealer_name"))["dealer_name"].alias("dealer_name"),
         F.min(DEALER.key).alias(DEALER.key),
         F.sum("sale_rows").alias("sale_rows"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
     )
     members = materialize(profiles.join(groups, "dealer_id"))
-    best = F.min(F.struct(-F.col("sale_rows"), "dealer_id", "id_form", "dealer_name", DEALER.key))
+    best = F.min(F.struct(-F.col("sale_rows"), *profiles.columns))
     survivors = members.groupBy("group_id").agg(best.alias("survivor"))
 
     id_distance = F.levenshtein("id_form", "survivor.id_form")
+    shared_days = F.least("last_day", "survivor.last_day") - F.greatest("first_day", "survivor.first_day")
+    in_regular_use = F.expr(f"sale_rows >= greatest({REGULAR_SALES}, survivor.sale_rows * {REGULAR_SHARE})")
+    is_rival = (id_distance > 0) & in_regular_use & (2 * shared_days > F.expr("last_day - first_day"))
     return (
         lookup(members, survivors, ["group_id"])
         .where(F.col("dealer_id") != F.col("survivor.dealer_id"))
+        .where(~is_rival.eqNullSafe(True))
         .join(_best_links(tokens, members), "dealer_id")
         .select(
             "dealer_id",
@@ -93,12 +107,14 @@ def _best_links(tokens: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _spellings(sales: DataFrame, dealers: DataFrame) -> DataFrame:
-    """Each distinct id and name, with its ``sale_rows`` and lowest stored key. An empty id is no dealer."""
-    both = union_all([sales.select(*DEALER.member_columns), dealers.select(*DEALER.schema)])
+    """Each distinct id and name, with its ``sale_rows``, their days and its lowest key. An empty id is no dealer."""
+    sold = sales.select(*DEALER.member_columns, booking_day().alias("day"))
+    both = union_all([sold, dealers.select(*DEALER.schema)])
+    period = F.min("day").alias("first_day"), F.max("day").alias("last_day")
     return (
         both.where(F.col("dealer_id") != "")
         .groupBy(*DEALER.member_columns)
-        .agg(F.count_if(F.isnull(DEALER.key)).alias("sale_rows"), F.min(DEALER.key).alias(DEALER.key))
+        .agg(F.count_if(F.isnull(DEALER.key)).alias("sale_rows"), F.min(DEALER.key).alias(DEALER.key), *period)
     )
 
 

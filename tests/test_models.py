@@ -262,7 +262,19 @@ def test_merge_proposals_equal_those_from_comparing_all_pairs(request, spark, ta
     best_last = sorted(roots, key=lambda dealer: (-sale_rows[dealer], dealer), reverse=True)
     survivors = {roots[dealer]: dealer for dealer in best_last}
 
-    expected = {(dealer, survivors[root]): 1 for dealer, root in roots.items() if dealer != survivors[root]}
+    days = defaultdict(list)
+    for row in sold:
+        days[row["dealer_id"]] += map(int, re.findall(r"\ADT([0-9]{5})\Z", row["date_id"] or ""))
+
+    def is_rival(dealer: str, survivor: str) -> bool:
+        own, other = days[dealer], days[survivor] or days[dealer]
+        is_rare = sale_rows[dealer] < max(5, sale_rows[survivor] / 20)
+        if is_rare or not own or comparable(dealer) == comparable(survivor):
+            return False
+        return 2 * (min(max(own), max(other)) - max(min(own), min(other))) > max(own) - min(own)
+
+    merges = [(dealer, survivors[root]) for dealer, root in roots.items() if dealer != survivors[root]]
+    expected = {merge: 1 for merge in merges if not is_rival(*merge)}
     assert rows_of(models.dealer_fuzzy_merge(spark, data_dir), "dealer_id", "merge_into_id") == expected
 
 
@@ -276,13 +288,21 @@ def test_merge_proposals_find_planted_typos_and_spare_neighbouring_dealers(spark
         place = draw.randrange(len(text))
         return text[:place] + draw.choice(["X", "X" + text[place]]) + text[place + 1 :]
 
+    def sold(dealer: str, name: str, count: int, days=range(1000)) -> list[dict]:
+        return [sale(dealer_id=dealer, dealer_name=name, date_id=f"DT{day:05}") for day in draw.sample(days, count)]
+
     typos = {mistyped(dealer): dealer for dealer in list(dealers)[::15]}
-    rows = [sale(dealer_id=dealer, dealer_name=name) for dealer, name in dealers.items()] * 2
-    rows += [sale(dealer_id=typo, dealer_name=mistyped(dealers[dealer])) for typo, dealer in typos.items()]
+    renumbered = {dealer.replace("DLR", "NEW"): dealer for dealer in list(dealers)[7::60]}
+    rows = [row for dealer, name in dealers.items() for row in sold(dealer, name, draw.randint(7, 12))]
+    rows += [row for typo, dealer in typos.items() for row in sold(typo, mistyped(dealers[dealer]), 1)]
+    rows += [row for new_id, dealer in renumbered.items() for row in sold(new_id, dealers[dealer], 6, range(990, 1500))]
+    typos |= renumbered
     proposals = merge_proposals(sales(spark, *rows), table(spark, DEALER.schema, [])).collect()
 
-    right = sum(typos.get(row["dealer_id"]) == row["merge_into_id"] for row in proposals)
-    assert right / len(typos) >= 0.98 and right / len(proposals) >= 0.8
+    survivor = {row["dealer_id"]: row["merge_into_id"] for row in proposals}
+    recall = statistics.fmean(survivor.get(typo) == survivor.get(dealer, dealer) for typo, dealer in typos.items())
+    precision = statistics.fmean(typos.get(dealer) == target for dealer, target in survivor.items())
+    assert recall >= 0.95 and precision >= 0.9
     used = {(row["dealer_id"], row["dealer_name"]) for row in rows}
     for row in proposals:
         assert {(row["dealer_id"], row["linking_name"]), (row["linked_id"], row["linked_name"])} <= used

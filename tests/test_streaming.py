@@ -122,7 +122,7 @@ def test_a_late_batch_does_not_bring_back_an_old_name(warehouse, tmp_path):
 def test_the_streamed_star_adds_each_batch_once(partitioned, tmp_path):
     inbox = Inbox(partitioned, tmp_path, gold.stream_gold)
     inbox.put(NEWER)
-    with stopping(FactTable, "publish"):
+    with stopping(FactTable, "_write"):
         inbox.run()
     inbox.run()
     inbox.deliver(OLDER)

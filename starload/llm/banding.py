@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starload.llm.arrays import GOLDEN_GAMMA, flat_bytes, list_array, mix, run_heads
+from starload.llm.arrays import GOLDEN_GAMMA, binary_array, flat_bytes, mix, offsets_of, run_heads
 from starload.operators.sizing import shuffle_tasks
 
 KEYS_PER_PART = 2**19
@@ -48,14 +48,14 @@ class Banding:
 def shared_buckets(items: DataFrame, keys_of: Callable[[pa.RecordBatch], pa.Array], key_count: int) -> DataFrame:
     """The ``bucket`` and ``item`` of all buckets with several items. ``keys_of`` gives the band keys of some rows.
 
-    Nearly all of the ``key_count`` keys are alone in their bucket, so they travel packed into arrays, and only the
+    Nearly all of the ``key_count`` keys are alone in their bucket, so they travel packed into bytes, and only the
     others become rows. A bucket gets at most ``ITEMS_PER_BATCH`` from each batch. Any further ones are thereby known
     to share it and are spread evenly, so no bucket is ever gathered in one task. Two items that have several
     buckets to themselves get just one.
     """
     parts = max(math.ceil(key_count / KEYS_PER_PART), LEAST_PARTS_PER_TASK * shuffle_tasks(items))
     pack = partial(_parcels, keys_of=keys_of, parts=parts)
-    parcels = items.mapInArrow(pack, "part long, known boolean, buckets array<long>, items array<long>")
+    parcels = items.mapInArrow(pack, "part long, known boolean, buckets binary, items binary")
     return parcels.groupBy("part").applyInArrow(_shared_keys, "bucket long, item long").distinct()
 
 
@@ -77,15 +77,15 @@ def _parcels(batches: Iterator[pa.RecordBatch], keys_of: Callable, parts: int) -
             {
                 "part": addresses // 2,
                 "known": addresses % 2 == 1,
-                "buckets": list_array(keys[order].view(np.int64), counts),
-                "items": list_array(items[order], counts),
+                "buckets": binary_array(keys[order], 8 * offsets_of(counts)).cast(pa.binary()),
+                "items": binary_array(items[order], 8 * offsets_of(counts)).cast(pa.binary()),
             }
         )
 
 
 def _shared_keys(parcels: pa.Table) -> pa.Table:
-    buckets, items = (pc.list_flatten(parcels[column]).to_numpy() for column in ("buckets", "items"))
-    known = np.repeat(parcels["known"].to_numpy(), pc.list_value_length(parcels["buckets"]).to_numpy())
+    buckets, items = (flat_bytes(parcels[name].combine_chunks())[0].view(np.int64) for name in ("buckets", "items"))
+    known = np.repeat(parcels["known"].to_numpy(), pc.binary_length(parcels["buckets"]).to_numpy() // 8)
     own_buckets, own_items = buckets[~known], items[~known]
     in_order = np.sort(own_buckets)
     places = _places_by_key(own_buckets, in_order[~run_heads(in_order)])

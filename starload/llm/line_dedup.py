@@ -1,7 +1,6 @@
 """Corpus-wide removal of repeated and nearly repeated lines, by MinHash over character shingles."""
 
 from functools import partial
-from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import characters, mix, offsets_of, shingle_hashes, text_slices
 from starload.llm.banding import Banding, shared_buckets
-from starload.llm.runtime import document_key, ship_library, stored, stored_result, unused_name
+from starload.llm.runtime import document_key, ship_library, stored, stored_result, unused_name, with_fields
 from starload.llm.verification import Similarity, verified_roots
 from starload.operators.joins import lookup, union_all
 
@@ -22,7 +21,9 @@ BLOCK_BYTES = 2**19
 SIGNING_BYTES = 2**19
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 5) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 5, band_rows: int = BAND_ROWS
+) -> DataFrame:
     """Keep one line of every group of similar lines. Rewrites ``text`` and adds ``n_lines`` and ``n_removed``.
 
     Lines end at a line feed. Two are linked if the Jaccard similarity of their sets of ``shingle_chars``
@@ -33,9 +34,13 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 5)
     A null text stays null and has no lines; a document that loses every line stays with an empty text. Lines of any
     length are used whole. Rows equal in id and text count as one document and get the same result; rows that
     share only their id are ordered by a hash of the text. An empty table gives no rows.
+
+    Unrelated lines meet by chance more often as the corpus grows. More ``band_rows`` make that rarer at the price of
+    longer signatures, and leave the chance of a miss as it is.
     """
     ship_library(docs.sparkSession)
-    survivors = stored_result(docs.sparkSession, lambda: _surviving_lines(docs, threshold, shingle_chars))
+    banding = Banding.catching(threshold, band_rows, MISS_CHANCE)
+    survivors = stored_result(docs.sparkSession, lambda: _surviving_lines(docs, threshold, shingle_chars, banding))
 
     key, numbers, lines, staying = (unused_name() for _ in range(4))
     joined = docs.withColumn(key, document_key()).join(survivors.toDF(key, numbers), key, "left")
@@ -43,16 +48,18 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 5)
     decided = joined.withColumn(lines, F.split("text", "\n")).withColumn(
         staying, F.sort_array(F.concat(blank, F.coalesce(numbers, F.array())))
     )
-    results = {
-        "text": F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n"),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-        "n_removed": F.coalesce(F.array_size(lines) - F.array_size(staying), F.lit(0)).cast("long"),
-    }
-    return decided.withColumns(results).drop(key, numbers, lines, staying)
+    result = F.struct(
+        F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n").alias("text"),
+        F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size(lines) - F.array_size(staying), F.lit(0)).cast("long").alias("n_removed"),
+    )
+    # Without the one-row generator, Spark would copy all of this into a later filter and split the text once per line.
+    return with_fields(decided, F.explode(F.array(result))).drop(key, numbers, lines, staying)
 
 
 def has_content(text: Column) -> Column:
-    return F.btrim(text, F.lit(whitespace)) != ""
+    """Whether a text is more than white space. Its first character nearly always tells, and is far cheaper to test."""
+    return (F.ascii(text) > ord(" ")) | text.rlike(r"\S")
 
 
 def character_shingles(lines: pa.Array, width: int, kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
@@ -74,24 +81,24 @@ def min_hash(shingles: np.ndarray, counts: np.ndarray, length: int) -> np.ndarra
     return signatures[:length].T
 
 
-def _surviving_lines(docs: DataFrame, threshold: float, width: int) -> DataFrame:
+def _surviving_lines(docs: DataFrame, threshold: float, width: int, banding: Banding) -> DataFrame:
     """Each ``document`` with the ``numbers`` of its lines that are the first of their component."""
     keyed = docs.select(document_key().alias("document"), "text")
-    lines = keyed.select("document", F.posexplode(F.split(F.make_valid_utf8("text"), "\n")).alias("number", "text"))
+    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     by_text = lines.where(has_content(F.col("text"))).groupBy(F.xxhash64("text"), "text")
     distinct = by_text.agg(F.min(F.struct("document", "number")).alias("place"))
     texts = stored(distinct.select(F.monotonically_increasing_id().alias("item"), "place", "text"))
 
-    banding = Banding.catching(threshold, BAND_ROWS, MISS_CHANCE)
     keys_of = partial(_band_keys, banding=banding, width=width)
     buckets = stored(shared_buckets(texts.select("item", "text"), keys_of, texts.count() * banding.bands))
-    roots = verified_roots(buckets, texts, Similarity(partial(character_shingles, width=width), threshold, BLOCK_BYTES))
+    similarity = Similarity(partial(character_shingles, width=width), threshold, BLOCK_BYTES)
+    linked = verified_roots(buckets, texts, similarity)
 
-    members = roots.select("root", F.explode(F.array("item", "root")).alias("item")).distinct()
-    linked = stored(texts.select("item", "place").join(members, "item"))
     firsts = linked.groupBy("root").agg(F.min("place").alias("first"))
     later = lookup(linked, firsts, ["root"]).where("place != first").select("place.*").toDF("document", "lost")
-    by_document = union_all([texts.select("place.*"), later]).groupBy("document.text_hash", "document")
+    # The lines of a document lie all over, so there is nothing to merge before the shuffle.
+    places = union_all([texts.select("place.*"), later]).withColumn("text_hash", F.col("document.text_hash"))
+    by_document = places.repartition("document").groupBy("text_hash", "document")
     numbers = F.array_except(F.collect_list("number"), F.collect_list("lost"))
     return by_document.agg(numbers.alias("numbers")).select("document", "numbers")
 

@@ -120,11 +120,11 @@ def _components(docs: DataFrame, similarity: Similarity, banding: Banding) -> Da
     signed = texts.where("n_shingles > 0").select("item", "keys")
     buckets = stored(shared_buckets(signed, itemgetter("keys"), texts.count() * banding.bands))
 
-    rooted = texts.drop("text", "keys").join(verified_roots(buckets, texts, similarity), "item", "left")
-    rooted = stored(rooted.select("digest", "n_shingles", "least_id", F.coalesce("root", "item").alias("root")))
-    named = lookup(rooted, rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), ["root"], "inner")
-    rows = lookup(stored(hashed.select("doc_id", document_key().alias("document"), "digest")), named, ["digest"])
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    rooted = verified_roots(buckets, texts.select("item", "text", "least_id"), similarity)
+    named = lookup(rooted, rooted.groupBy("root").agg(F.min("least_id").alias("least_linked")), ["root"], "inner")
+    described = texts.drop("text", "keys").join(named.select("item", "least_linked"), "item", "left")
+    rows = lookup(stored(hashed.select("doc_id", document_key().alias("document"), "digest")), described, ["digest"])
+    component = F.when(F.col("n_shingles") > 0, F.coalesce("least_linked", "least_id")).otherwise(F.col("doc_id"))
     kept = F.col("doc_id").eqNullSafe(component)
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "document")
 

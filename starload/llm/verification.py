@@ -44,15 +44,18 @@ class Similarity:
 
 
 def verified_roots(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``item`` with the ``root`` of its group, the least item in it; roots themselves get no row.
+    """The rows of ``texts`` that are in a bucket, with the ``root`` of their group in place of the text.
 
-    ``buckets`` (bucket, item) and ``texts`` (item, text) must be stored tables.
+    A root is the least item of its group. ``buckets`` (bucket, item) and ``texts`` (item, text, ...) must be stored.
     """
-    candidates = stored(texts.select("item", "text").join(buckets.select("item").distinct(), "item", "left_semi"))
+    in_buckets = texts.join(buckets.select("item").distinct(), "item", "left_semi")
+    weight = F.least(F.octet_length("text") + ROW_BYTES, F.lit(similarity.block_bytes))
+    candidates = stored(in_buckets.withColumn("bytes", weight))
     first_roots = united(stored(_links_within(_around_anchors(buckets), candidates, similarity)))
     further_links = stored(_links_within(_around_open_buckets(buckets, first_roots), candidates, similarity))
     roots = first_roots if further_links.isEmpty() else united(first_roots.unionByName(further_links))
-    return roots.withColumnRenamed("node", "item")
+    rooted = candidates.drop("text", "bytes").join(roots.withColumnRenamed("node", "item"), "item", "left")
+    return stored(rooted.withColumn("root", F.coalesce("root", "item")))
 
 
 def _around_anchors(buckets: DataFrame) -> DataFrame:
@@ -80,21 +83,21 @@ def _links_within(teams: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
     The first blocks of a team hold its probes. Each of them forms a tile with every later block.
     """
-    sizes = texts.select("item", (F.octet_length("text") + ROW_BYTES).alias("bytes"))
-    members = stored(teams.join(sizes, "item"))
+    members = stored(teams.join(texts.select("item", "bytes"), "item"))
     probe, probe_blocks, other_blocks = F.col("probe"), F.col("probe_blocks"), F.col("other_blocks")
     probe_bytes, other_bytes = (F.sum(F.when(side, F.col("bytes"))) for side in (probe, ~probe))
     largest = F.lit(similarity.block_bytes)
     other_block_bytes = F.least(F.greatest(probe_bytes, largest / FINER_BLOCKS), largest)
     block_counts = members.groupBy("team").agg(
         F.ceil(probe_bytes / largest).alias("probe_blocks"),
-        F.ceil(other_bytes / other_block_bytes).alias("other_blocks"),
+        F.least(F.ceil(other_bytes / other_block_bytes), F.count_if(~probe)).alias("other_blocks"),
     )
     draw = F.xxhash64("item")
     block = F.when(probe, F.pmod(draw, probe_blocks)).otherwise(probe_blocks + F.pmod(draw, other_blocks))
     partners = F.sequence(F.lit(0), F.when(probe, probe_blocks + other_blocks).otherwise(probe_blocks) - 1)
-    placed = lookup(members, block_counts, ["team"], "inner").withColumn("block", block).join(texts, "item")
-    paired = placed.withColumn("partner", F.explode(partners)).where("partner != block")
+    placed = lookup(members, block_counts, ["team"], "inner").withColumn("block", block)
+    filled = placed.join(texts.select("item", "text"), "item")
+    paired = filled.withColumn("partner", F.explode(partners)).where("partner != block")
     tile = F.xxhash64("team", F.least("block", "partner"), F.greatest("block", "partner"))
     tiles = paired.select(tile.alias("tile"), F.expr("block < partner").alias("probe"), "component", "text")
     in_order = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("probe"))

@@ -65,3 +65,9 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
+
+
+def test_bytes_that_are_no_text_do_no_harm(spark):
+    # Broken on purpose: a lone lead byte and a lone continuation byte.
+    docs = spark.sql("SELECT id AS doc_id, CAST(X'6162C30A80636465666768' AS STRING) AS text FROM range(2)")
+    assert rows_of(dedup_lines(docs), "doc_id", "n_removed") == {(0, 0): 1, (1, 2): 1}

@@ -114,5 +114,5 @@ def test_forests_of_many_tasks_are_merged(spark):
 def test_a_hot_bucket_is_spread_over_all_parts():
     keys = Banding(bands=1, rows=2).keys(np.ones((5000, 2), np.uint64))
     (parcels,) = _parcels(iter([pa.record_batch({"item": np.arange(5000)})]), lambda _: keys, parts=50)
-    sizes = parcels["items"].value_lengths().to_pylist()
+    sizes = [len(items) // 8 for items in parcels["items"].to_pylist()]
     assert sum(sizes) == 5000 and max(sizes) < 150

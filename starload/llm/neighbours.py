@@ -6,8 +6,9 @@ their inner products with any query as it is.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,12 @@ from starload.llm.arrays import offsets_of, ranges
 from starload.llm.runtime import ship_library, stored
 
 BITS = 64
+TABLE_BITS = 16
 ROTATION_STEPS = 30
 RADIUS_STEP = 4
 ANGLE_STEPS = 512
+# Candidates are scored this many at a time, so that their vectors stay in the processor's cache.
+SCORED_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -60,29 +64,43 @@ class VectorIndex:
 class MultiIndex:
     """One table per substring of the codes, with substrings of about log2(rows) bits.
 
-    By the pigeonhole principle, a code within radius r of another differs from it in at most r // m bits of
-    one of its m substrings. Probing those buckets therefore finds every such code.
+    By the pigeonhole principle, a code within radius r of another differs from it in at most (r - i) // m bits of
+    substring i, for one of its m substrings. Probing those buckets therefore finds every such code.
     """
 
     def __init__(self, codes: np.ndarray):
-        self._codes, self._tables = codes, []
-        substrings = math.ceil(BITS / min(max(len(codes).bit_length(), 8), 16))
-        for bits in np.array_split(np.arange(BITS), substrings):
-            shift, width = int(bits[0]), len(bits)
-            values = (codes >> shift & 2**width - 1).astype(np.int64)
-            sizes = np.bincount(values, minlength=2**width)
-            self._tables.append((shift, width, np.argsort(values), offsets_of(sizes), sizes))
-
-    def within(self, code: np.uint64, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all codes within the Hamming radius, and their distances."""
-        probed = np.zeros(len(self._codes), bool)
-        for number, (shift, width, rows, starts, sizes) in enumerate(self._tables):
-            buckets = _flips(width, (radius - number) // len(self._tables)) ^ (int(code) >> shift & 2**width - 1)
-            buckets = buckets[sizes[buckets] > 0]
-            probed[rows[ranges(starts[buckets], sizes[buckets])]] = True
-        places = np.flatnonzero(probed)
-        distances = np.bitwise_count(self._codes[places] ^ code)
-        return places[distances <= radius], distances[distances <= radius]
+        substrings = np.array_split(np.arange(BITS), math.ceil(BITS / min(max(len(codes).bit_length(), 8), TABLE_BITS)))
+        self._codes = codes
+        self._shifts = np.array([bits[0] for bits in substrings], np.uint64)
+        self._masks = np.array([2 ** len(bits) - 1 for bits in substrings], np.uint64)
+
+        # The tables lie in one array, in which a bucket's number begins with that of its table.
+        buckets = (self._substrings(codes[:, None]) | np.arange(len(substrings)) << TABLE_BITS).ravel()
+        self._sizes = np.bincount(buckets, minlength=len(substrings) << TABLE_BITS)
+        self._starts, self._rows = offsets_of(self._sizes), np.argsort(buckets) // len(substrings)
+
+        # A probe flips some bits of one substring. Probes are listed by the least radius that needs them.
+        probes = np.concatenate([np.arange(2 ** len(bits)) | n << TABLE_BITS for n, bits in enumerate(substrings)])
+        radii = np.bitwise_count(probes % 2**TABLE_BITS).astype(int) * len(substrings) + (probes >> TABLE_BITS)
+        self._probes, self._probes_before = probes[np.argsort(radii, kind="stable")], offsets_of(np.bincount(radii))
+
+    def around(self, code: np.uint64) -> Callable[[int], np.ndarray]:
+        """A search that is given growing radii, and returns the places of the codes that each newly takes in."""
+        own, distances, searched = self._substrings(code), np.full(len(self._codes), -1, np.int8), -1
+
+        def widen(radius: int) -> np.ndarray:
+            nonlocal searched
+            probes = self._probes[self._probes_before[searched + 1] : self._probes_before[radius + 1]]
+            buckets = probes ^ own.take(probes >> TABLE_BITS)
+            met = self._rows.take(ranges(self._starts.take(buckets), self._sizes.take(buckets)))
+            distances[met] = np.bitwise_count(self._codes.take(met) ^ code).view(np.int8)
+            inner, searched = searched, radius
+            return np.flatnonzero((distances > inner) & (distances <= radius))
+
+        return widen
+
+    def _substrings(self, codes: np.ndarray) -> np.ndarray:
+        return (codes >> self._shifts & self._masks).astype(np.int64)
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 10_000) -> VectorIndex:
@@ -106,7 +124,12 @@ def build_index(vectors: DataFrame, sample_rows: int = 10_000) -> VectorIndex:
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95, shard_rows: int = 2**15, block_rows: int = 2**12
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    recall: float = 0.95,
+    shard_rows: int = 2**15,
+    block_rows: int = 2**12,
 ) -> DataFrame:
     """For each query (vec_id, embedding), its ``k`` best rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -139,19 +162,14 @@ def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    lengths = pc.list_value_length(embeddings).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=dimensions)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(embeddings).to_numpy()
+def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int, kind: type | None = float) -> np.ndarray:
+    """One row per vector, in double precision or, with no ``kind``, in the stored one."""
+    lengths, values = pc.list_value_length(embeddings).to_numpy(), pc.list_flatten(embeddings).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=dimensions)), kind or values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix[:, :dimensions]
 
 
-@cache
-def _flips(width: int, most: int) -> np.ndarray:
-    """All masks of ``width`` bits with at most ``most`` ones."""
-    return np.flatnonzero(np.bitwise_count(np.arange(2**width)).astype(int) <= most)
-
-
 def _distance_chances(flip_chances: np.ndarray) -> np.ndarray:
     """For each chance that a bit differs, the chances that two codes are at most 0, 1, ... ``BITS`` apart."""
     apart, chances = np.arange(BITS + 1), flip_chances[:, None]
@@ -171,19 +189,19 @@ class _Shard:
 
     def __init__(self, rows: pa.Table, coder: Coder, k: int, radii: np.ndarray):
         self._k, self._radii, self._mean = k, radii, coder.mean
-        self._ids, self._vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], len(coder.mean))
+        self._ids, self._vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], len(coder.mean), kind=None)
         self._index = MultiIndex(rows["code"].to_numpy().view(np.uint64))
         self._reach = np.linalg.norm(self._vectors - coder.mean, axis=1).max()
         self._first_radius = int((_distance_chances(np.array([0.5]))[0, :BITS] * len(self._ids) < k).sum())
 
     def nearest(self, own_id: int, query: np.ndarray, code: np.uint64) -> tuple[np.ndarray, np.ndarray]:
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        searched, radius = -1, self._first_radius
+        widen, searched, radius = self._index.around(code), -1, self._first_radius
         while radius > searched:
-            places, distances = self._index.within(code, radius)
-            places = places[(distances.astype(int) > searched) & (self._ids[places] != own_id)]
+            places = widen(radius)
+            places = places[self._ids[places] != own_id]
             ids = np.concatenate([ids, self._ids[places]])
-            scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors.take(places, axis=0), query)])
+            scores = np.concatenate([scores, *self._scores(places, query)])
             needed = BITS
             if len(scores) >= self._k:
                 last = np.partition(scores, -self._k)[-self._k]
@@ -192,6 +210,12 @@ class _Shard:
         best = np.lexsort((ids, -scores))[: self._k]
         return ids[best], scores[best]
 
+    def _scores(self, places: np.ndarray, query: np.ndarray) -> Iterator[np.ndarray]:
+        """Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly."""
+        for start in range(0, len(places), SCORED_AT_ONCE):
+            vectors = self._vectors.take(places[start : start + SCORED_AT_ONCE], axis=0)
+            yield np.einsum("ij,j->i", vectors.astype(float), query)
+
     def _radius_to_beat(self, query: np.ndarray, score: float) -> int:
         """Even the row farthest from the mean reaches the score only within a certain angle of the query."""
         greatest = np.linalg.norm(query) * self._reach

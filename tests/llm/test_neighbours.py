@@ -36,8 +36,10 @@ def test_probing_finds_every_code_within_the_radius(rows):
     flips = generator.random((rows, 64)) < generator.random((rows, 1))
     query = np.uint64(0xF00DFACE12345678)
     index = MultiIndex(np.packbits(flips, axis=1).view(np.uint64).ravel() ^ query)
+    widen = index.around(query)
     for radius in range(65):
-        assert np.array_equal(index.within(query, radius)[0], np.flatnonzero(flips.sum(axis=1) <= radius))
+        assert np.array_equal(index.around(query)(radius), np.flatnonzero(flips.sum(axis=1) <= radius))
+        assert np.array_equal(widen(radius), np.flatnonzero(flips.sum(axis=1) == radius))
 
 
 def test_the_learned_rotation_lies_nearer_to_the_corners_than_a_random_one():
@@ -60,7 +62,8 @@ def test_recall_over_many_shards_of_clustered_vectors_with_unequal_lengths(spark
     vectors = centres[generator.integers(12, size=3000)] + generator.normal(0, 0.6, (3000, dimensions))
     vectors = (vectors * generator.lognormal(0, 0.3, (3000, 1))).astype(np.float32)
     table = table_of(spark, vectors)
-    found = nearest_neighbours(build_index(table, 500), table.where("vec_id % 20 = 0"), 20, shard_rows=1000, block_rows=60)
+    index = build_index(table, sample_rows=500)
+    found = nearest_neighbours(index, table.where("vec_id % 20 = 0"), 20, shard_rows=1000, block_rows=60)
     assert recall_of(found, vectors) >= 0.95
 
 

@@ -72,19 +72,14 @@ def with_keys(members: DataFrame, dimension: Dimension, after: int) -> DataFrame
     return with_row_numbers(members, [dimension.id], dimension.key, after)
 
 
-def with_next_keys(members: DataFrame, stored: DataFrame, dimension: Dimension, reserved: int = 0) -> DataFrame:
-    """Give new members the keys that follow both the stored ones and ``reserved``."""
-    return with_keys(members, dimension, max(greatest_key(stored, dimension), reserved))
-
-
 def changed_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     """The members that an upsert has to write: each ``is_new``, or has a stored row with another attribute."""
-    value = member_value(dimension)
-    by_id = narrowed(stored, members, dimension).groupBy(dimension.id)
-    held = by_id.agg(F.min(value), F.max(value), F.some(value.isNull())).toDF(dimension.id, "least", "greatest", "gap")
-    is_same = value.eqNullSafe(F.col("least")) & value.eqNullSafe(F.col("greatest")) & (F.col("gap") == value.isNull())
-    compared = members.join(held, dimension.id, "left").withColumn("is_new", F.isnull("gap"))
-    return compared.where(F.col("is_new") | ~is_same).select(*dimension.member_columns, "is_new")
+    value = dimension.attribute or "string(NULL)"
+    held = F.expr(f"struct(min({value}) AS least, max({value}) AS greatest, some({value} IS NULL) AS has_null) AS held")
+    by_id = narrowed(stored, members, dimension).groupBy(dimension.id).agg(held)
+    differs = f"NOT held <=> struct({value} AS least, {value} AS greatest, {value} IS NULL AS has_null)"
+    changed = members.join(by_id, dimension.id, "left").where(differs)
+    return changed.selectExpr(*dimension.member_columns, "held IS NULL AS is_new")
 
 
 def overwrite_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:

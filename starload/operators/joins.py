@@ -17,7 +17,8 @@ LEAST_HOT_SHARE = 0.001
 # Hot keys are cut into pieces so small that this many make up one task's fair share.
 PIECES_PER_TASK = 8
 
-# Hot keys are looked for in a sample of about this size, and of no smaller share in case the size is misjudged.
+# The least hot keys show in a sample of about this size, and hotter ones in a smaller one. It is never
+# below this share of the rows, in case their size is misjudged.
 # The sample decides only how rows are spread over tasks; every row is joined.
 SAMPLE_BYTES = 2**20
 LEAST_SAMPLE_SHARE = 0.0001
@@ -115,9 +116,9 @@ def _hot_shares(rows: DataFrame, keys: Sequence[str]) -> list[dict[int | str, fl
     if not keys:
         return []
     hot_share = max(0.25 / shuffle_tasks(rows), LEAST_HOT_SHARE)
-    values = rows.selectExpr(*(f"{key} AS key_{number}" for number, key in enumerate(keys)))
-    sample_share = max(SAMPLE_BYTES / max(estimated_bytes(values), SAMPLE_BYTES), LEAST_SAMPLE_SHARE)
-    stacked = values.sample(sample_share, seed=0).select(F.posexplode(F.array(*values.columns)).alias("key", "value"))
+    key_bytes = max(estimated_bytes(rows.selectExpr(*keys)), 1)
+    sample_share = min(max(SAMPLE_BYTES * LEAST_HOT_SHARE / hot_share / key_bytes, LEAST_SAMPLE_SHARE), 1.0)
+    stacked = rows.sample(sample_share, seed=0).selectExpr(f"posexplode(array({', '.join(keys)})) AS (key, value)")
     with_total = stacked.groupingSets([["key", "value"], []], "key", "value").count()
     most = with_total.orderBy(F.desc("count")).take(len(keys) * int(1 / hot_share) + 1)
     total = max((count for *_, count in most), default=0) / len(keys)

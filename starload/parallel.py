@@ -21,3 +21,8 @@ def for_each_in_parallel(spark: SparkSession, job: Callable[[Item], Result], ite
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run a few different jobs at once, as in ``for_each_in_parallel``."""
+    return for_each_in_parallel(spark, lambda job: job(), jobs)

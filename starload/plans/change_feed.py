@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.dimensions import changed_members, match_members, member_label, member_value, with_next_keys
+from starload.operators.dimensions import changed_members, match_members, member_label, member_value, with_keys
 from starload.operators.joins import union_all
 from starload.parallel import for_each_in_parallel
-from starload.plans.dimensions import newest_members, write_changes
+from starload.plans.dimensions import last_key_given, newest_members, write_changes
 from starload.plans.replay import load_numbers
-from starload.plans.reserved_keys import greatest_reserved_key
 from starload.schema import DIMENSIONS, Dimension
 from starload.scratch import materialize
 from starload.sources.tables import SlicedFolder
@@ -58,11 +57,11 @@ def upsert_load(warehouse: Warehouse, load_no: int, silver: DataFrame) -> None:
 
 
 def _entries(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> DataFrame:
-    stored, reserved = warehouse.dimension(dimension).read(), greatest_reserved_key(warehouse, dimension)
+    stored = warehouse.dimension(dimension).read()
     changes = materialize(changed_members(stored, members, dimension))
     row, value = [*member_label(dimension), F.col(dimension.key).alias("member_key")], member_value(dimension)
 
-    inserted = with_next_keys(changes.where("is_new"), stored, dimension, reserved)
+    inserted = with_keys(changes.where("is_new"), dimension, last_key_given(warehouse, dimension, stored))
     inserts = inserted.select(*row, F.lit("insert").alias("change_type"), value.alias("new_value"))
     matched = match_members(stored, changes.where("NOT is_new"), dimension).where("incoming IS NOT NULL")
     incoming = F.col("incoming")[dimension.attribute] if dimension.attribute else value

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from starload.operators.dimensions import (
     changed_members,
+    greatest_key,
     latest_names,
     new_members,
     overwrite_members,
     source_members,
     with_keys,
-    with_next_keys,
     with_unknown_member,
 )
 from starload.operators.enrichment import name_history, with_calendar, with_product
 from starload.operators.joins import lookup, union_all
-from starload.parallel import for_each_in_parallel
+from starload.parallel import for_each_in_parallel, side_by_side
 from starload.plans.reserved_keys import greatest_reserved_key
 from starload.schema import DATE, DIMENSIONS, MODEL, UNKNOWN_KEY, Dimension
 from starload.scratch import materialize
@@ -32,12 +32,22 @@ def upsert_dimension(warehouse: Warehouse, dimension: Dimension, members: DataFr
     Known ids take the incoming attribute, even a null one. New ids get the next keys, and no row is removed.
     Only buckets in which something changes are written. A table that does not exist counts as empty and is created.
     """
-    table, reserved = warehouse.dimension(dimension), greatest_reserved_key(warehouse, dimension)
+    spark, table = warehouse.spark, warehouse.dimension(dimension)
     if not table.exists():
-        return table.publish(with_keys(members, dimension, after=reserved).select(*dimension.schema))
+        keyed = with_keys(members, dimension, after=greatest_reserved_key(warehouse, dimension))
+        return table.publish(keyed.select(*dimension.schema))
     stored = table.read()
-    changes = materialize(changed_members(stored, members, dimension), warehouse.spark)
-    return write_changes(table, dimension, changes, lambda new: with_next_keys(new, stored, dimension, reserved))
+    changes, last_key = side_by_side(
+        spark,
+        lambda: materialize(changed_members(stored, members, dimension), spark),
+        lambda: last_key_given(warehouse, dimension, stored),
+    )
+    return write_changes(table, dimension, changes, lambda new: with_keys(new, dimension, last_key))
+
+
+def last_key_given(warehouse: Warehouse, dimension: Dimension, stored: DataFrame) -> int:
+    """The key after which the new members of a dimension with these rows are numbered."""
+    return max(greatest_key(stored, dimension), greatest_reserved_key(warehouse, dimension))
 
 
 def write_changes(table: BucketedTable, dimension: Dimension, changes: DataFrame, give_keys: Change) -> DataFrame:

@@ -21,7 +21,7 @@ from starload.operators.facts import (
     with_unknown_keys,
 )
 from starload.operators.joins import union_all
-from starload.parallel import for_each_in_parallel
+from starload.parallel import for_each_in_parallel, side_by_side
 from starload.plans.dimensions import add_unknown_members
 from starload.plans.reserved_keys import removed_keys
 from starload.schema import DIMENSIONS, FACT, IDS, Dimension
@@ -56,9 +56,13 @@ def merge_fact(warehouse: Warehouse, silver: DataFrame, name: str = "all") -> Da
     """
     keyed = materialize(to_keyed_sales(silver, warehouse.read_dimensions()))
     resolved = keyed.where(has_all_keys())
-    held_back_sales(warehouse).replace_slice(name, held_back(keyed).select(*HELD_BACK))
     unique = grain_totals(resolved).where("incoming_rows = 1")
-    return warehouse.fact.revise(resolved, lambda stored: update_grains(stored, unique)).fillna({"outcome": "kept"})
+    _, merged = side_by_side(
+        warehouse.spark,
+        lambda: held_back_sales(warehouse).replace_slice(name, held_back(keyed).select(*HELD_BACK)),
+        lambda: warehouse.fact.revise(resolved, lambda stored: update_grains(stored, unique)),
+    )
+    return merged.fillna({"outcome": "kept"})
 
 
 def merge_fact_totals(warehouse: Warehouse, silver: DataFrame) -> DataFrame:

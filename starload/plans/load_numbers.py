@@ -1,13 +1,18 @@
-"""The greatest load number of each slice of the source table, kept aside so that an append need not scan the table."""
+"""The greatest load number of each slice of the source table, kept aside so that an append need not scan the table.
+
+The record is one small file in the control layer, written anew for each change. If a stop has left the last one
+incomplete, the numbers are simply looked up in the source again.
+"""
 
 import json
 
 from pyspark.sql import functions as F
 
-from starload.sources.tables import INHERITED, VersionedTable
+from starload.filesystem import names_after, read_text, write_text
+from starload.sources.tables import INHERITED
 from starload.sources.warehouse import Warehouse
 
-LOAD_NUMBERS = {"source_slice": "string", "load_no": "int"}
+_PREFIX = "record-"
 
 
 def next_load_no(warehouse: Warehouse, replacing: str = "") -> int:
@@ -29,15 +34,23 @@ def record_load_no(warehouse: Warehouse, name: str, load_no: int | None) -> None
     _store(warehouse, _recorded(warehouse) | {name: load_no})
 
 
-def _table(warehouse: Warehouse) -> VersionedTable:
-    return VersionedTable(warehouse.layer("control"), "load_numbers", LOAD_NUMBERS)
+def _folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.layer('control').path}/load_numbers"
+
+
+def _path(warehouse: Warehouse, ahead: int) -> str:
+    """The path of the last record, or of the one that is ``ahead`` of it."""
+    last = max(map(int, names_after(warehouse.spark, _folder(warehouse), _PREFIX)), default=0)
+    return f"{_folder(warehouse)}/{_PREFIX}{last + ahead}"
 
 
 def _recorded(warehouse: Warehouse) -> dict[str, int]:
-    table = _table(warehouse)
-    return dict(table.read().dropna().collect()) if table.exists() else {}
+    try:
+        return json.loads(read_text(warehouse.spark, _path(warehouse, ahead=0)) or "{}")
+    except json.JSONDecodeError:
+        return {}
 
 
 def _store(warehouse: Warehouse, numbers: dict[str, int | None]) -> None:
-    entries = F.from_json(F.lit(json.dumps(numbers)), "map<string, int>")
-    _table(warehouse).publish(warehouse.spark.range(0, 1, 1, 1).select(F.explode(entries).alias(*LOAD_NUMBERS)))
+    known = {name: number for name, number in numbers.items() if number is not None}
+    write_text(warehouse.spark, _path(warehouse, ahead=1), json.dumps(known))

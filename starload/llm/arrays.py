@@ -73,10 +73,14 @@ def list_array(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArra
 
 
 def text_slices(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
-    """Cut a batch between rows into at least one part. Without its last text, a part is below ``most_bytes``."""
+    """Cut a batch between rows into at least one part. Without its last text, a part is below ``most_bytes``.
+
+    After the last part, Arrow returns the memory that was freed, which a worker would otherwise hold on to for good.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
     cuts = np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // most_bytes))[1:].tolist()
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)]))
+    yield from (slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def word_folding(separators: bytes) -> bytes:

@@ -20,6 +20,9 @@ from starload.scratch import disposable_scratch, scratch_path
 from starload.session import PARQUET_OPTIONS, default_setting
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A Python worker needs many times the size of its batch, outside the executor's heap.
+BATCH_BYTES = 2**23
 
 _lock = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -48,7 +51,10 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to shared storage, where they outlive any executor, and free the shuffle files that led to them."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "step")
-    with default_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+    with (
+        default_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"),
+        default_setting(spark, BATCH_SIZE_SETTING, str(BATCH_BYTES)),
+    ):
         rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from starload.llm.arrays import binary_array, flat_bytes, offsets_of, text_slice
 from starload.llm.runtime import ship_library
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 2**24
+SLICE_BYTES = 10 * 2**20
 MOST_REMEMBERED_BYTES = 2**26
 PARTS_PER_CALL = 256
 
@@ -80,18 +81,20 @@ class Encoder:
         return np.insert(id_bytes.view(ID_TYPE), text_offsets[1:], end_id), np.diff(text_offsets) + 1
 
     def _ids_of(self, parts: pa.Array) -> pa.Array:
-        """A dictionary lists values as they first appear, so the new parts follow the remembered ones."""
-        known = len(self._parts)
-        encoded = pa.concat_arrays([self._parts, parts]).dictionary_encode()
-        distinct, numbers = encoded.dictionary, encoded.indices[known:]
-        calls = (distinct[start : start + PARTS_PER_CALL] for start in range(known, len(distinct), PARTS_PER_CALL))
-        ids = pa.concat_arrays([self._part_ids, *map(self._encode_new, calls)])
-        if distinct.nbytes + ids.nbytes > MOST_REMEMBERED_BYTES:
-            in_use = numbers.unique()
-            self._parts, self._part_ids = distinct.take(in_use), ids.take(in_use)
-        else:
-            self._parts, self._part_ids = distinct, ids
-        return ids.take(numbers)
+        """The remembered parts are looked up among these, which are fewer, so the hash table stays small."""
+        encoded = parts.dictionary_encode()
+        found = pc.index_in(self._parts, encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1, np.int32)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._parts) + np.arange(len(new))
+
+        calls = (new[start : start + PARTS_PER_CALL] for start in range(0, len(new), PARTS_PER_CALL))
+        known_ids = pa.concat_arrays([self._part_ids, *map(self._encode_new, calls)])
+        self._parts, self._part_ids = pa.concat_arrays([self._parts, new]), known_ids
+        if self._parts.nbytes + known_ids.nbytes > MOST_REMEMBERED_BYTES:
+            self._parts, self._part_ids = encoded.dictionary, known_ids.take(places)
+        return known_ids.take(places[encoded.indices.to_numpy()])
 
     def _encode_new(self, parts: pa.Array) -> pa.Array:
         texts = [part.decode(errors="replace") for part in parts.to_numpy(zero_copy_only=False)]

@@ -23,13 +23,19 @@ SPACE = 0x20
 # What a row costs besides its text, so that a slice of very many short texts is bounded too.
 ROW_BYTES = 256
 
+# Once it has freed a block this large, the C library reuses smaller ones instead of asking the system for new pages.
+np.empty(2**24, np.uint8)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 32-bit or 64-bit integers, one to one."""
     first_shift, first_factor, second_shift, second_factor, last_shift = FINALIZERS[values.itemsize]
-    values = (values ^ (values >> first_shift)) * first_factor
-    values = (values ^ (values >> second_shift)) * second_factor
-    return values ^ (values >> last_shift)
+    mixed = values >> first_shift
+    mixed ^= values
+    for factor, shift in ((first_factor, second_shift), (second_factor, last_shift)):
+        mixed *= factor
+        mixed ^= mixed >> shift
+    return mixed
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from starload.operators.sizing import shuffle_tasks
 
 KEYS_PER_PART = 2**19
 LEAST_PARTS_PER_TASK = 4
-ITEMS_PER_BATCH = 3
+ITEMS_PER_BATCH = 16
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,8 @@ def shared_buckets(items: DataFrame, keys_of: Callable[[pa.RecordBatch], pa.Arra
 
     Nearly all of the ``key_count`` keys are alone in their bucket, so they travel packed into bytes, and only the
     others become rows. A bucket gets at most ``ITEMS_PER_BATCH`` from each batch. Any further ones are thereby known
-    to share it and are spread evenly, so no bucket is ever gathered in one task. Two items that have several
-    buckets to themselves get just one.
+    to share it and are spread evenly, so no bucket is ever gathered in one task. Smaller buckets are named after
+    their least item, which merges those that near copies share in many bands.
     """
     parts = max(math.ceil(key_count / KEYS_PER_PART), LEAST_PARTS_PER_TASK * shuffle_tasks(items))
     pack = partial(_parcels, keys_of=keys_of, parts=parts)
@@ -92,9 +92,9 @@ def _shared_keys(parcels: pa.Table) -> pa.Table:
     shared, members = own_buckets[places], own_items[places]
 
     _, starts, sizes = np.unique(shared, return_index=True, return_counts=True)
-    pairs, hashes = starts[sizes == 2], mix(members.view(np.uint64) + 1).view(np.int64)
-    shared[pairs] = shared[pairs + 1] = hashes[pairs] + hashes[pairs + 1]
-    return pa.table({"bucket": np.append(shared, buckets[known]), "item": np.append(members, items[known])})
+    least_items = np.repeat(np.minimum.reduceat(members, starts), sizes)
+    names = np.where(np.repeat(sizes < ITEMS_PER_BATCH, sizes), least_items, shared)
+    return pa.table({"bucket": np.append(names, buckets[known]), "item": np.append(members, items[known])})
 
 
 def _places_by_key(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -79,7 +79,7 @@ def longest_matches(searched: DataFrame) -> DataFrame:
 class SuffixArray:
     """The suffixes of a text of word numbers that ends in a barrier, sorted by their first ``depth`` words.
 
-    It is built by prefix doubling, where each round sorts only the suffixes that are still tied.
+    It is built by prefix doubling, where each pass sorts only the suffixes that are still tied.
     """
 
     def __init__(self, text: np.ndarray, depth: int):

@@ -1,6 +1,8 @@
 """Corpus-wide removal of repeated and nearly repeated lines, by MinHash over character shingles."""
 
+import math
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ BLOCK_BYTES = 2**19
 # Signatures take one pass over the shingles per value, so a slice is kept small enough for the processor's cache.
 SIGNING_BYTES = 2**19
 
+_ORDERS = tuple(product((np.minimum, np.maximum), (np.uint32, np.int32)))
+
 
 def dedup_lines(
     docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 5, band_rows: int = BAND_ROWS
@@ -69,16 +73,16 @@ def character_shingles(lines: pa.Array, width: int, kind: type = np.uint64) -> t
 def min_hash(shingles: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
     """For each non-empty sequence of hashes, its first value in each of ``length`` random orders.
 
-    Every permutation gives two orders, ascending and descending; see Ji et al., "Min-Max Hash" (2013).
+    Every permutation gives four orders: up and down, as in Ji et al., "Min-Max Hash" (2013), unsigned and signed.
     """
     values, starts = shingles.astype(np.uint32, copy=False) | 1, offsets_of(counts)[:-1]
-    permuted, signatures = np.empty_like(values), np.empty((length + length % 2, len(counts)), np.uint32)
-    odd_factors = mix(np.arange(1, length + 1, dtype=np.uint32)) | 1
-    for factor, least, greatest in zip(odd_factors, signatures[::2], signatures[1::2]):
+    odd_factors = mix(np.arange(1, math.ceil(length / len(_ORDERS)) + 1, dtype=np.uint32)) | 1
+    permuted, signatures = np.empty_like(values), np.empty((len(odd_factors), len(_ORDERS), len(counts)), np.uint32)
+    for factor, firsts in zip(odd_factors, signatures):
         np.multiply(values, factor, out=permuted)
-        np.minimum.reduceat(permuted, starts, out=least)
-        np.maximum.reduceat(permuted, starts, out=greatest)
-    return signatures[:length].T
+        for (first_of, kind), first in zip(_ORDERS, firsts):
+            first_of.reduceat(permuted.view(kind), starts, out=first.view(kind))
+    return np.concatenate(signatures)[:length].T
 
 
 def _surviving_lines(docs: DataFrame, threshold: float, width: int, banding: Banding) -> DataFrame:

@@ -35,12 +35,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes only if it lost lines and has no content left, so null and blank texts pass as they are.
     """
-    others = F.struct("*").dropFields("text").alias("others")
-    cleaned = dedup_lines(docs.select("doc_id", "text", others))
-    kept = cleaned.where((F.col("n_removed") == 0) | has_content(F.col("text"))).select("others.*", "text")
+    cleaned = dedup_lines(boxed(docs, "doc_id", "text"))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*(kept[kept.columns.index(column)] for column in docs.columns))
+        row = row.withField("n_chars", F.length("text").cast("long"))
+    kept = cleaned.where((F.col("n_removed") == 0) | has_content(F.col("text")))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

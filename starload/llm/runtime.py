@@ -24,6 +24,9 @@ BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A Python worker needs many times the size of its batch, outside the executor's heap.
 BATCH_BYTES = 2**23
 
+# Steps hold texts and hashes, which fit no dictionary, and are read whole, so statistics would skip nothing.
+STEP_OPTIONS = PARQUET_OPTIONS | {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
+
 _lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
@@ -55,7 +58,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
         default_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"),
         default_setting(spark, BATCH_SIZE_SETTING, str(BATCH_BYTES)),
     ):
-        rows.write.options(**PARQUET_OPTIONS).parquet(path)
+        rows.write.options(**STEP_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -27,6 +27,8 @@ from starload.operators.joins import lookup
 CROWDED_FROM = 16
 # Blocks that face only a few probes are made up to this many times smaller, so that more tasks share them.
 FINER_BLOCKS = 16
+# The most 64-bit words in the bitmap that is broadcast to spare unwanted texts a shuffle.
+BITMAP_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,8 @@ def verified_roots(buckets: DataFrame, texts: DataFrame, similarity: Similarity)
 
     A root is the least item of its group. ``buckets`` (bucket, item) and ``texts`` (item, text, ...) must be stored.
     """
-    in_buckets = texts.join(buckets.select("item").distinct(), "item", "left_semi")
+    # Spark would move a semi-join ahead of the sifting.
+    in_buckets = _sifted(texts, buckets).join(buckets.select("item").distinct(), "item")
     weight = F.least(F.octet_length("text") + ROW_BYTES, F.lit(similarity.block_bytes))
     candidates = stored(in_buckets.withColumn("bytes", weight))
     first_roots = united(stored(_links_within(_around_anchors(buckets), candidates, similarity)))
@@ -58,6 +61,14 @@ def verified_roots(buckets: DataFrame, texts: DataFrame, similarity: Similarity)
     return stored(rooted.withColumn("root", F.coalesce("root", "item")))
 
 
+def _sifted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the texts whose ``item`` is wanted. With more items than the bitmap has bits, more others pass too."""
+    word, bit = F.expr(f"pmod(xxhash64(item DIV 64), {BITMAP_WORDS}) AS word"), "int(item % 64)"
+    bitmap = wanted.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
+    marked = texts.select("*", word).join(F.broadcast(bitmap), "word")
+    return marked.where(f"getbit(bits, {bit}) = 1").drop("word", "bits")
+
+
 def _around_anchors(buckets: DataFrame) -> DataFrame:
     """One team per anchor, which is its only probe."""
     sized = buckets.groupBy("bucket").agg(F.min("item").alias("team"), F.count("*").alias("items"))
@@ -96,7 +107,7 @@ def _links_within(teams: DataFrame, texts: DataFrame, similarity: Similarity) ->
     block = F.when(probe, F.pmod(draw, probe_blocks)).otherwise(probe_blocks + F.pmod(draw, other_blocks))
     partners = F.sequence(F.lit(0), F.when(probe, probe_blocks + other_blocks).otherwise(probe_blocks) - 1)
     placed = lookup(members, block_counts, ["team"], "inner").withColumn("block", block)
-    filled = placed.join(texts.select("item", "text"), "item")
+    filled = placed.join(_sifted(texts.select("item", "text"), members), "item")
     paired = filled.withColumn("partner", F.explode(partners)).where("partner != block")
     tile = F.xxhash64("team", F.least("block", "partner"), F.greatest("block", "partner"))
     tiles = paired.select(tile.alias("tile"), F.expr("block < partner").alias("probe"), "component", "text")

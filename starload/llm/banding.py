@@ -1,9 +1,15 @@
-"""Locality-sensitive banding: texts whose signatures agree in a whole band land in one bucket."""
+"""Locality-sensitive banding: texts whose signatures agree in a whole band land in one bucket.
+
+Unrelated texts meet in a bucket by chance, and the more often the larger the corpus. So every key travels with a
+fingerprint of its text, one bit each of some signature values (Li and König, "b-Bit Minwise Hashing", 2010), which
+tells most such meetings apart before any text has to be fetched.
+"""
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,90 +20,152 @@ from starload.llm.arrays import GOLDEN_GAMMA, binary_array, flat_bytes, mix, off
 from starload.operators.sizing import shuffle_tasks
 
 KEYS_PER_PART = 2**19
-LEAST_PARTS_PER_TASK = 4
 ITEMS_PER_BATCH = 16
+FINGERPRINT_BITS = 64
+
+# A parcel holds keys of one ``home`` part, in which a 32-bit tag names the bucket, for items just above one ``base``.
+_PARCEL = "part int, home long, known boolean, base long, tags binary, steps binary, fingerprints binary"
+_STEPS = 2**16
 
 
 @dataclass(frozen=True)
 class Banding:
+    """``tolerance`` is the most bits in which the fingerprints of two candidates may differ."""
+
     bands: int
     rows: int
+    tolerance: int = FINGERPRINT_BITS
 
     @classmethod
     def catching(cls, similarity: float, rows: int, miss_chance: float) -> "Banding":
-        """The fewest bands of ``rows`` values that miss a pair of exactly this similarity with at most that chance."""
+        """The fewest bands of ``rows`` values that miss a pair of exactly this similarity with at most that chance.
+
+        The fingerprints may use only as much of that chance as the bands leave.
+        """
         if not 0 < similarity <= 1:
             raise ValueError("The similarity must be above 0 and at most 1.")
-        return cls(1 if similarity == 1 else math.ceil(math.log(miss_chance) / math.log1p(-(similarity**rows))), rows)
+        bands = 1 if similarity == 1 else math.ceil(math.log(miss_chance) / math.log1p(-(similarity**rows)))
+        chance_left = max(miss_chance - (1 - similarity**rows) ** bands, 0)
+        bits, flip = min(bands * rows, FINGERPRINT_BITS), (1 - similarity) / 2
+        chances = [math.comb(bits, flips) * flip**flips * (1 - flip) ** (bits - flips) for flips in range(bits + 1)]
+        return cls(bands, rows, next(most for most in range(bits + 1) if sum(chances[most + 1 :]) <= chance_left))
 
     @property
     def signature_length(self) -> int:
         return self.bands * self.rows
 
     def keys(self, signatures: np.ndarray) -> pa.Array:
-        """For each row of signatures, the 64-bit bucket keys of its bands as one binary value."""
+        """For each row of signatures, the 64-bit keys of its bands and then its fingerprint, as one binary value."""
         values = signatures.reshape(len(signatures), self.rows, self.bands)
         keys = np.tile(mix(np.arange(1, self.bands + 1, dtype=np.uint64)), (len(signatures), 1))
         for row in range(self.rows):
             keys += values[:, row]
             keys *= GOLDEN_GAMMA
-        rows = pa.Array.from_buffers(pa.binary(8 * self.bands), len(keys), [None, pa.py_buffer(mix(keys).tobytes())])
-        return rows.cast(pa.binary())
+        packed = pa.py_buffer(np.column_stack([mix(keys), fingerprints(signatures)]).tobytes())
+        return pa.Array.from_buffers(pa.binary(8 * (self.bands + 1)), len(keys), [None, packed]).cast(pa.binary())
 
 
-def shared_buckets(items: DataFrame, keys_of: Callable[[pa.RecordBatch], pa.Array], key_count: int) -> DataFrame:
-    """The ``bucket`` and ``item`` of all buckets with several items. ``keys_of`` gives the band keys of some rows.
+def fingerprints(signatures: np.ndarray) -> np.ndarray:
+    """For each row of signatures, one random bit of each of its first values."""
+    values = signatures[:, :FINGERPRINT_BITS]
+    odd_factors = mix(~np.arange(values.shape[1], dtype=values.dtype)) | 1
+    bits = np.zeros((len(values), FINGERPRINT_BITS), bool)
+    bits[:, : values.shape[1]] = values * odd_factors > np.iinfo(values.dtype).max // 2
+    return np.packbits(bits).view(np.uint64)
 
-    Nearly all of the ``key_count`` keys are alone in their bucket, so they travel packed into bytes, and only the
-    others become rows. A bucket gets at most ``ITEMS_PER_BATCH`` from each batch. Any further ones are thereby known
-    to share it and are spread evenly, so no bucket is ever gathered in one task. Smaller buckets are named after
-    their least item, which merges those that near copies share in many bands.
+
+def shared_buckets(items: DataFrame, keys_of: Callable[[pa.RecordBatch], pa.Array], banding: Banding) -> DataFrame:
+    """The ``bucket`` and ``item`` of all buckets with several stored items. ``keys_of`` gives ``banding.keys`` of rows.
+
+    Nearly all keys are alone in their bucket, so they travel packed into bytes, and only the others become rows.
+    A bucket gets at most ``ITEMS_PER_BATCH`` from each batch. Any further ones are thereby known to share it and are
+    spread evenly, so no bucket is ever gathered in one task. Smaller buckets lose the items whose fingerprint is
+    near no other. They are named after their least item, which merges those that near copies share in many bands.
     """
-    parts = max(math.ceil(key_count / KEYS_PER_PART), LEAST_PARTS_PER_TASK * shuffle_tasks(items))
-    pack = partial(_parcels, keys_of=keys_of, parts=parts)
-    parcels = items.mapInArrow(pack, "part long, known boolean, buckets binary, items binary")
-    return parcels.groupBy("part").applyInArrow(_shared_keys, "bucket long, item long").distinct()
+    tasks = shuffle_tasks(items)
+    parts = tasks * max(math.ceil(items.count() * banding.bands / KEYS_PER_PART / tasks), 1)
+    parcels = items.mapInArrow(partial(_parcels, keys_of=keys_of, parts=parts), _PARCEL).repartitionById(tasks, "part")
+
+    def shared_keys(own_parcels: pa.Table) -> pa.Table:
+        return _shared_keys(own_parcels, banding.tolerance)
+
+    return parcels.groupBy("part").applyInArrow(shared_keys, "bucket long, item long").distinct()
 
 
 def _parcels(batches: Iterator[pa.RecordBatch], keys_of: Callable, parts: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = flat_bytes(keys_of(batch))
-        keys, items = data.view(np.uint64), np.repeat(batch["item"].to_numpy(), np.diff(offsets) // 8)
-        in_order = np.sort(keys)
-        crowded = in_order[ITEMS_PER_BATCH:][in_order[ITEMS_PER_BATCH:] == in_order[:-ITEMS_PER_BATCH]]
-        places = _places_by_key(keys, crowded)
-        known = np.zeros(len(keys), bool)
-        known[places[ITEMS_PER_BATCH:]] = keys[places[ITEMS_PER_BATCH:]] == keys[places[:-ITEMS_PER_BATCH]]
-        draws = keys.copy()
-        draws[known] = mix(items[known].view(np.uint64))
-        addresses = (draws % parts).astype(np.int64) * 2 + known
-        order = np.argsort(addresses.astype(np.min_scalar_type(2 * parts)), kind="stable")
-        addresses, counts = np.unique(addresses, return_counts=True)
-        yield pa.record_batch(
-            {
-                "part": addresses // 2,
-                "known": addresses % 2 == 1,
-                "buckets": binary_array(keys[order], 8 * offsets_of(counts)).cast(pa.binary()),
-                "items": binary_array(items[order], 8 * offsets_of(counts)).cast(pa.binary()),
-            }
-        )
-
-
-def _shared_keys(parcels: pa.Table) -> pa.Table:
-    buckets, items = (flat_bytes(parcels[name].combine_chunks())[0].view(np.int64) for name in ("buckets", "items"))
-    known = np.repeat(parcels["known"].to_numpy(), pc.binary_length(parcels["buckets"]).to_numpy() // 8)
-    own_buckets, own_items = buckets[~known], items[~known]
-    in_order = np.sort(own_buckets)
-    places = _places_by_key(own_buckets, in_order[~run_heads(in_order)])
-    shared, members = own_buckets[places], own_items[places]
-
-    _, starts, sizes = np.unique(shared, return_index=True, return_counts=True)
-    least_items = np.repeat(np.minimum.reduceat(members, starts), sizes)
-    names = np.where(np.repeat(sizes < ITEMS_PER_BATCH, sizes), least_items, shared)
-    return pa.table({"bucket": np.append(names, buckets[known]), "item": np.append(members, items[known])})
-
-
-def _places_by_key(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where the wanted keys lie, in the order of the keys. They are few, so this is much cheaper than ordering all."""
-    places = np.flatnonzero(pc.is_in(keys, pa.array(wanted)).to_numpy(zero_copy_only=False))
-    return places[np.argsort(keys[places])]
+        items = batch["item"].to_numpy()
+        for start, stop in pairwise([*np.flatnonzero(run_heads(items // _STEPS)).tolist(), len(items)]):
+            keyed = flat_bytes(keys_of(batch[start:stop]))[0].view(np.uint64).reshape(stop - start, -1)
+            yield _packed(items[start:stop], keyed[:, :-1], keyed[:, -1], parts)
+
+
+def _packed(items: np.ndarray, band_keys: np.ndarray, prints: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Keys go to their home part, except those ``known`` to be shared, which go to a part drawn for their item."""
+    keys, bands, kind = band_keys.ravel(), band_keys.shape[1], np.min_scalar_type(2 * parts)
+    homes, known = (keys % parts).astype(kind), _beyond_first_items(keys)
+    drawn = np.repeat((mix(items.view(np.uint64)) % parts).astype(kind), bands)
+    addresses = np.where(known, 2 * drawn + 1, 2 * homes)
+    order = np.lexsort((homes, addresses))
+    owners, starts = order // bands, np.flatnonzero(run_heads(addresses[order]) | run_heads(homes[order]))
+    labels = {
+        "part": addresses[order[starts]].astype(np.int32) // 2,
+        "home": homes[order[starts]].astype(np.int64),
+        "known": known[order[starts]],
+        "base": np.full(len(starts), items[0] - items[0] % _STEPS),
+    }
+    contents = {
+        "tags": (keys >> 32).astype(np.uint32)[order],
+        "steps": (items % _STEPS).astype(np.uint16)[owners],
+        "fingerprints": prints.copy()[owners],
+    }
+    cuts = np.append(starts, len(keys))
+    packed = {name: binary_array(values, values.itemsize * cuts).cast(pa.binary()) for name, values in contents.items()}
+    return pa.record_batch(labels | packed)
+
+
+def _beyond_first_items(keys: np.ndarray) -> np.ndarray:
+    """Whether a key has come ``ITEMS_PER_BATCH`` times before. Such keys are few, so only their places are ordered."""
+    in_order = np.sort(keys)
+    crowded = in_order[ITEMS_PER_BATCH:][in_order[ITEMS_PER_BATCH:] == in_order[:-ITEMS_PER_BATCH]]
+    places = np.flatnonzero(pc.is_in(keys, pa.array(crowded)).to_numpy(zero_copy_only=False))
+    places = places[np.argsort(keys[places], kind="stable")]
+    beyond = np.zeros(len(keys), bool)
+    beyond[places[ITEMS_PER_BATCH:]] = keys[places[ITEMS_PER_BATCH:]] == keys[places[:-ITEMS_PER_BATCH]]
+    return beyond
+
+
+def _shared_keys(parcels: pa.Table, tolerance: int) -> pa.Table:
+    tags, steps, prints = (
+        flat_bytes(parcels[name].combine_chunks())[0].view(kind)
+        for name, kind in (("tags", np.uint32), ("steps", np.uint16), ("fingerprints", np.uint64))
+    )
+    counts = pc.binary_length(parcels["tags"]).to_numpy() // tags.itemsize
+    known, names = np.repeat(parcels["known"].to_numpy(), counts), tags.astype(np.int64) << 32
+
+    def buckets_and_items(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parcel = np.searchsorted(np.cumsum(counts), places, "right")
+        return names[places] | parcels["home"].to_numpy()[parcel], parcels["base"].to_numpy()[parcel] + steps[places]
+
+    in_order = np.sort((names | np.arange(len(names)))[~known])
+    heads = run_heads(in_order >> 32)
+    places = in_order[~(heads & np.roll(heads, -1))] % 2**32
+    sizes = np.diff(np.flatnonzero(run_heads(tags[places])), append=len(places))
+    is_small = np.repeat(sizes < ITEMS_PER_BATCH, sizes)
+    buckets, items = buckets_and_items(np.append(places[~is_small], np.flatnonzero(known)))
+
+    places = places[is_small]
+    small_buckets, members = buckets_and_items(places[_has_near_partner(tags[places], prints[places], tolerance)])
+    heads = run_heads(small_buckets)
+    least_items = np.minimum.reduceat(members, np.flatnonzero(heads))[np.cumsum(heads) - 1]
+    return pa.table({"bucket": np.append(buckets, least_items), "item": np.append(items, members)})
+
+
+def _has_near_partner(buckets: np.ndarray, prints: np.ndarray, tolerance: int) -> np.ndarray:
+    """For the rows of small buckets, which follow each other, whether another row's fingerprint is close enough."""
+    found = np.zeros(len(buckets), bool)
+    for gap in range(1, ITEMS_PER_BATCH):
+        near = (buckets[gap:] == buckets[:-gap]) & (np.bitwise_count(prints[gap:] ^ prints[:-gap]) <= tolerance)
+        found[gap:] |= near
+        found[:-gap] |= near
+    return found

@@ -20,7 +20,7 @@ MISS_CHANCE = 5e-4
 BLOCK_BYTES = 2**19
 
 # Signatures take one pass over the shingles per value, so a slice is kept small enough for the processor's cache.
-SIGNING_BYTES = 2**19
+SIGNING_BYTES = 2**18
 
 _ORDERS = tuple(product((np.minimum, np.maximum), (np.uint32, np.int32)))
 
@@ -49,11 +49,13 @@ def dedup_lines(
     key, numbers, lines, staying = (unused_name() for _ in range(4))
     joined = docs.withColumn(key, document_key()).join(survivors.toDF(key, numbers), key, "left")
     blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~has_content(line), number)))
+    untouched = F.array_size(numbers) == F.array_size(lines)
     decided = joined.withColumn(lines, F.split("text", "\n")).withColumn(
-        staying, F.sort_array(F.concat(blank, F.coalesce(numbers, F.array())))
+        staying, F.when(untouched, F.col(numbers)).otherwise(F.concat(blank, F.coalesce(numbers, F.array())))
     )
+    rewritten = F.array_join(F.transform(F.sort_array(staying), lambda number: F.get(lines, number)), "\n")
     result = F.struct(
-        F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n").alias("text"),
+        F.when(untouched, F.col("text")).otherwise(rewritten).alias("text"),
         F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size(lines) - F.array_size(staying), F.lit(0)).cast("long").alias("n_removed"),
     )
@@ -94,7 +96,7 @@ def _surviving_lines(docs: DataFrame, threshold: float, width: int, banding: Ban
     texts = stored(distinct.select(F.monotonically_increasing_id().alias("item"), "place", "text"))
 
     keys_of = partial(_band_keys, banding=banding, width=width)
-    buckets = stored(shared_buckets(texts.select("item", "text"), keys_of, texts.count() * banding.bands))
+    buckets = stored(shared_buckets(texts.select("item", "text"), keys_of, banding))
     similarity = Similarity(partial(character_shingles, width=width), threshold, BLOCK_BYTES)
     linked = verified_roots(buckets, texts, similarity)
 

@@ -118,7 +118,7 @@ def _components(docs: DataFrame, similarity: Similarity, banding: Banding) -> Da
     numbered = distinct.withColumn("item", F.monotonically_increasing_id())
     texts = stored(with_fields(numbered, _sketch(similarity, banding)))
     signed = texts.where("n_shingles > 0").select("item", "keys")
-    buckets = stored(shared_buckets(signed, itemgetter("keys"), texts.count() * banding.bands))
+    buckets = stored(shared_buckets(signed, itemgetter("keys"), banding))
 
     rooted = verified_roots(buckets, texts.select("item", "text", "least_id"), similarity)
     named = lookup(rooted, rooted.groupBy("root").agg(F.min("least_id").alias("least_linked")), ["root"], "inner")

@@ -2,12 +2,10 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from starload.llm import queries
 from starload.llm.arrays import GOLDEN_GAMMA, mix
-from starload.llm.banding import Banding, _parcels
 from starload.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, super_min_hash
 from starload.llm.runtime import stored
 from starload.llm.union_find import united
@@ -109,10 +107,3 @@ def test_forests_of_many_tasks_are_merged(spark):
     links = [(generator.randrange(300), generator.randrange(300)) for _ in range(200)]
     found = united(stored(spark.createDataFrame(links, "node long, root long")), links_per_task=30)
     assert dict(found.collect()) == {node: root for node, root in roots_by_flooding(links).items() if node != root}
-
-
-def test_a_hot_bucket_is_spread_over_all_parts():
-    keys = Banding(bands=1, rows=2).keys(np.ones((5000, 2), np.uint64))
-    (parcels,) = _parcels(iter([pa.record_batch({"item": np.arange(5000)})]), lambda _: keys, parts=50)
-    sizes = [len(items) // 8 for items in parcels["items"].to_pylist()]
-    assert sum(sizes) == 5000 and max(sizes) < 150

@@ -87,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     command("forecast", _forecast, "forecast six months of units per model category", cutoff, rows)
     command("show", _run_one_of(jobs.TABLES), "look into a stored table", _choice("job", jobs.TABLES), rows)
     command("sql", _sql, "query silver and the star by their catalog names", _option("statement"), rows)
-    command("superseded", _superseded, "list the folders of earlier table versions, which no job reads any more")
+    command("superseded", _superseded, "list earlier table versions and compacted files, which no job reads any more")
     return parser
 
 

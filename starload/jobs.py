@@ -61,6 +61,7 @@ UPKEEP = {
         lambda w: late_rows.backfill_bronze(w, w.source.read(), w.watermark()),
     ),
     "list-bronze-files": Job("store the size, rows and date range of each bronze file", bronze.take_inventory),
+    "compact-bronze": Job("merge the small files of bronze into few, ordered by date id", bronze.compact_bronze),
     "cleanse-silver": Job(
         "store each sale once, with its text standardised",
         lambda w: silver.rebuild_cleansed_silver(w, w.source.read()),

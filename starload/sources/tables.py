@@ -20,6 +20,9 @@ from starload.sources.catalog import Layer
 SLICE = "slice"
 INHERITED = "inherited"
 
+FILE_COLUMNS = {"file_path": "string", "bytes": "bigint"}
+FILE_DETAILS = ("_metadata.file_path", "_metadata.file_size AS bytes")
+
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, with the given columns. The optimizer removes joins and unions with it."""
@@ -62,8 +65,8 @@ class SlicedFolder(_Stored):
         """The folder's own rows, each with the ``file_path`` and size in ``bytes`` of the file it lies in."""
         sliced = self.schema | {SLICE: "string"}
         if not is_folder(self.spark, self.path):
-            return empty_table(self.spark, sliced | {"file_path": "string", "bytes": "bigint"})
-        return self._scan(self.path, sliced).selectExpr("*", "_metadata.file_path", "_metadata.file_size AS bytes")
+            return empty_table(self.spark, sliced | FILE_COLUMNS)
+        return self._scan(self.path, sliced).selectExpr("*", *FILE_DETAILS)
 
     def read_slice(self, name: str, extra: Schema | None = None) -> DataFrame:
         path = self.inherited if name == INHERITED else self._slice_path(name)
@@ -79,7 +82,7 @@ class SlicedFolder(_Stored):
 
     def last_number(self, prefix: str) -> int:
         """The greatest ``n`` among the slices named ``<prefix>-<n>``, finished or not; 0 if there is none."""
-        numbers = names_after(self.spark, self.path, f"{SLICE}={prefix}-")
+        numbers = (name.removeprefix(f"{prefix}-") for name in self.slices(f"{prefix}-"))
         return max((int(number) for number in numbers if number.isdigit()), default=0)
 
     def next_name(self, prefix: str) -> str:

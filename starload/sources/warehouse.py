@@ -21,6 +21,7 @@ from starload.schema import (
     Dimension,
 )
 from starload.sources.catalog import Layer
+from starload.sources.compacted import CompactedFolder
 from starload.sources.partitioned import BucketedTable, FactTable, Layout, PartitionedTable
 from starload.sources.tables import SlicedFolder, VersionedTable
 from starload.sources.watermarked import watermark_in
@@ -60,7 +61,7 @@ class Warehouse:
 
         self.source = SlicedFolder(self.layer("source"), SOURCE_TABLE, SOURCE | ORIGIN, inherited.get(SOURCE_TABLE))
         self.control = VersionedTable(self.layer("control"), CONTROL_TABLE, CONTROL, inherited.get(CONTROL_TABLE))
-        self.bronze = SlicedFolder(self.layer("bronze"), "sales", SALE)
+        self.bronze = CompactedFolder(self.layer("bronze"), "sales", SALE)
         self.silver = SlicedFolder(self.layer("silver"), "sales", SILVER)
         self.fact = FactTable(self.layer("gold"), FACT_TABLE, FACT, layout.block_days, inherited.get(FACT_TABLE))
 
@@ -100,8 +101,8 @@ class Warehouse:
             table.register()
 
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier versions and partitions. No job reads them again, and none removes them."""
-        return [
+        """Earlier versions, partitions and compacted bronze files. No job reads them again, and none removes them."""
+        return self.bronze.superseded_paths() + [
             folder
             for layer in self._layers.values()
             for table in names_after(self.spark, layer.path, "")

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import summed_measures
 from starload.plans.replay import load_numbers
-from starload.sources.tables import SlicedFolder, VersionedTable
+from starload.sources.partitioned import BucketedTable
+from starload.sources.tables import SlicedFolder
 from starload.sources.warehouse import Warehouse
 
-GRAIN = {"dealer_id": "string", "sale_year": "int", "sale_month": "int"}
+MONTH = {"sale_year": "int", "sale_month": "int"}
+GRAIN = {"dealer_id": "string"} | MONTH
 SUMMARY = GRAIN | {
     "row_count": "bigint",
     "revenue": "bigint",
@@ -19,8 +21,9 @@ SUMMARY = GRAIN | {
 LEDGER = {"load_no": "int", "added_to_version": "bigint"}
 
 
-def dealer_summary(warehouse: Warehouse) -> VersionedTable:
-    return VersionedTable(warehouse.layer("gold"), "dealer_months", SUMMARY)
+def dealer_summary(warehouse: Warehouse) -> BucketedTable:
+    """The summary, in buckets of whole months. A load reads and writes only the buckets of its own."""
+    return BucketedTable(warehouse.layer("gold"), "dealer_months", SUMMARY, list(MONTH), warehouse.layout.buckets)
 
 
 def applied_loads(warehouse: Warehouse) -> DataFrame:
@@ -50,17 +53,18 @@ def apply_load(warehouse: Warehouse, load_no: int, rows: DataFrame) -> bool:
     _ledger(warehouse).replace_slice(f"v{version}", entry)
 
     added = rows.withColumns({"row_count": F.lit(1), "first_load": F.lit(load_no), "last_load": F.lit(load_no)})
-    combined = summary.read().unionByName(added.select(*SUMMARY))
-    summary.publish(
-        combined.groupBy(*GRAIN).agg(
-            F.sum("row_count").alias("row_count"),
-            *summed_measures(),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-        )
-    )
+    summary.rewrite(summary.buckets_of(rows), lambda stored: _summed(stored.unionByName(added.select(*SUMMARY))))
     return True
 
 
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*GRAIN).agg(
+        F.sum("row_count").alias("row_count"),
+        *summed_measures(),
+        F.min("first_load").alias("first_load"),
+        F.max("last_load").alias("last_load"),
+    )
+
+
 def _ledger(warehouse: Warehouse) -> SlicedFolder:
     return SlicedFolder(warehouse.layer("control"), "dealer_months_loads", LEDGER)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starload.plans import dimensions, late_rows, load, summary
 from starload.schema import BRANCH, DATE, DEALER, IDS
-from starload.sources.tables import SlicedFolder, VersionedTable
+from starload.sources.partitioned import PartitionedTable
+from starload.sources.tables import SlicedFolder
 from starload.sources.watermarked import TableSource
 from tests.helpers import (
     Stopped,
@@ -155,7 +156,7 @@ def test_late_rows_reach_gold_once_and_bring_back_no_old_name(spark, partitioned
 def test_the_summary_counts_a_load_once_however_often_it_is_offered(spark, warehouse, summary_written):
     summary.refresh_summary(warehouse, sales(spark, sale()))
     history = sales(spark, sale(), sale(load_no=2, revenue=5))
-    with stopping(VersionedTable, "publish", after=summary_written):
+    with stopping(PartitionedTable, "rewrite", after=summary_written):
         summary.refresh_summary(warehouse, history)
 
     assert rows_of(summary.refresh_summary(reopened(warehouse), history)) == {("D1", 2024, 1, 2, 105, 2, 1, 2): 1}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starload.functions.constants import is_among
 from starload.functions.text import quick_to_sort
 from starload.operators.sizing import estimated_bytes, fits_broadcast, fits_shuffled_hash, is_plain_scan, shuffle_tasks
+from starload.scratch import materialize
 
 # A key counts as hot from a quarter of one task's fair share of the rows, but not below this share of all.
 # At most 1 / LEAST_HOT_SHARE keys can be hot; milder skew is left to adaptive execution.
@@ -25,8 +26,13 @@ LEAST_SAMPLE_SHARE = 0.0001
 
 MOST_LISTED_VALUES = 10_000
 
+# A sieve has one 64-bit word for this many keys, up to 16 MB. A fuller one only lets more rows through to the join.
+KEYS_PER_SIEVE_WORD = 8
+MOST_SIEVE_WORDS = 2**21
+
 _SERIAL = "_serial"
 _SALT = "_salt"
+_ENTRY = "_entry"
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -56,6 +62,48 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return _join_in_turn(rows, {(column,): table for column, table in tables.items()}, "left", "=")
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` with matching nulls in which few rows have a partner. Both sides are read twice.
+
+    A bitmap of the table's keys is broadcast, and only the rows that it cannot rule out are shuffled and compared.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, on, how, nulls_match=True)
+    if rows.select(*on).dtypes != table.select(*on).dtypes:
+        raise ValueError(f"The join columns {list(on)} must have the same types on both sides.")
+    key, words = _key_hash(on), min(table.count() // KEYS_PER_SIEVE_WORD + 1, MOST_SIEVE_WORDS)
+    word = F.expr(f"pmod(shiftright({key}, 18), {words})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (0, 6, 12))
+    sieve = materialize(table.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    sifted = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    may_match = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    joined = lookup(materialize(sifted.where(may_match).select(*rows.columns)), table, on, how, nulls_match=True)
+    if how in ("inner", "left_semi"):
+        return joined
+    return union_all([joined, sifted.where(~may_match).select(*rows.columns)])
+
+
+def lookup_as_of(rows: DataFrame, tables: Mapping[str, DataFrame], time: str) -> DataFrame:
+    """Like ``lookup_each``, but a row gets the last entry of its key whose ``time`` is not after its own.
+
+    A table has at most one entry per key and time, and a null time comes before all others. Rows and entries are
+    sorted together, so a long history costs a row no more than a short one. Hot keys are spread as in ``lookup``.
+    """
+    hot_shares = _hot_shares(rows, [_key_hash([column]) for column in tables])
+    joined = _with_serials(rows) if any(hot_shares) else rows
+    for (column, table), hot in zip(tables.items(), hot_shares, strict=True):
+        own, on = joined.columns, [column]
+        entry = F.struct(*table.drop(column, time).columns).alias(_ENTRY)
+        entries = table.where(F.isnotnull(column)).select(column, time, entry)
+        if hot:
+            joined, entries = _salted(joined, entries, _key_hash(on), hot)
+            on = [column, _SALT]
+        in_time = Window.partitionBy(*on).orderBy(time, F.isnull(_ENTRY)).rowsBetween(Window.unboundedPreceding, 0)
+        both = union_all([joined, entries]).withColumn("_last", F.last(_ENTRY, ignorenulls=True).over(in_time))
+        joined = both.where(F.isnull(_ENTRY)).select(*own, "_last.*")
+    return joined.drop(_SERIAL)
+
+
 def merge_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The full outer join of ``rows``, however skewed, and a ``table`` with unique keys. Each is shuffled once.
 

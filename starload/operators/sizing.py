@@ -13,6 +13,12 @@ MOST_SPREAD_BYTES_PER_CORE = 2**24
 # A hash table cannot spill. Sizes are those of compressed files, so this can be 100 MB of memory.
 MOST_HASHED_BYTES_PER_TASK = 2**22
 
+# Compressed rows take up to twenty times their size in a task that sorts or groups them.
+HELD_BYTES_PER_TASK = 2**24
+
+# Spark gives rows of unknown size the greatest size there is.
+_UNKNOWN_BYTES = 2**62
+
 _SCAN_STEPS = frozenset({"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"})
 
 
@@ -31,6 +37,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(map(_bytes, _listed(rows._jdf.queryExecution().analyzed().collectLeaves())))
 
 
+def tasks_to_hold(rows: DataFrame, growth: int = 1) -> int:
+    """Enough shuffle tasks for each to sort or group its share of the rows, or ``growth`` times that, in memory."""
+    size = input_bytes(rows)
+    return max(shuffle_tasks(rows), size * growth // HELD_BYTES_PER_TASK + 1 if size < _UNKNOWN_BYTES else 1)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """The check that Spark's planner makes: estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,29 +1,43 @@
 """A star that keeps history (Type 2): each sale points to the branch and dealer names of its booking day.
 
-Beside the usual four keys, its fact holds a version key for the branch and one for the dealer. A table of each
-member's days knows the name and version of every day, so a sale finds its version by equality and not by a range.
-A late row changes the versions of its own member only, and moves just the facts of the days that it affects.
+Beside the usual four keys, its fact holds a version key for the branch and one for the dealer. Each load notes the
+days on which it saw each name of a member. Only a member with a late row has these days read again, and just the
+facts of the days whose version has changed are moved.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.operators.enrichment import name_history
-from starload.operators.facts import attach_keys
-from starload.operators.joins import lookup, lookup_each, union_all
+from starload.operators.dimensions import lowest_keys, narrowed
+from starload.operators.facts import Dimensions, attach_keys
+from starload.operators.joins import lookup_as_of, lookup_each, sparse_lookup, union_all
 from starload.operators.ranking import with_row_numbers
+from starload.operators.sizing import tasks_to_hold
 from starload.parallel import for_each_in_parallel
 from starload.plans.dimensions import add_missing_members
 from starload.plans.replay import load_numbers
 from starload.schema import BRANCH, DATE, DEALER, FACT_KEYS, IDS, MODEL, Dimension
 from starload.scratch import materialize
 from starload.sources.partitioned import BucketedTable, FactTable
+from starload.sources.tables import SLICE, SlicedFolder
 from starload.sources.warehouse import Warehouse
 
 VERSION_KEYS = {dimension: f"{dimension.name}_version_key" for dimension in (BRANCH, DEALER)}
 _NUMBERS = ("revenue", "units_sold", *FACT_KEYS, *VERSION_KEYS.values())
 HISTORY_FACT = dict.fromkeys(_NUMBERS, "bigint") | {"load_no": "int"}
 
+# Lists of days compress about this much better than the rows that they stand for.
+_DAY_LIST_GROWTH = 4
+
+
+class _Revision(NamedTuple):
+    """The names and days that a load brought, and the earlier days with a new version; ``None`` if there are none."""
+
+    seen: DataFrame
+    moves: DataFrame | None
+
 
 def history_fact(warehouse: Warehouse) -> FactTable:
     """One row per sale."""
@@ -48,64 +62,120 @@ def apply_load(warehouse: Warehouse, load_no: int, silver: DataFrame) -> None:
 
     The days are stored last. Until then a repeated run still sees which facts have to move.
     """
-    names = [dimension.attribute for dimension in VERSION_KEYS]
-    dimensions = add_missing_members(warehouse, silver)
-    sales = materialize(attach_keys(silver.select(*IDS, *names, "revenue", "units_sold"), dimensions))
-    revised = for_each_in_parallel(warehouse.spark, lambda d: _revise_versions(warehouse, d, sales), VERSION_KEYS)
-    days = dict(zip(VERSION_KEYS, revised, strict=True))
+    spark, dimensions = warehouse.spark, add_missing_members(warehouse, silver)
+    revised = for_each_in_parallel(spark, lambda d: _revise_versions(warehouse, d, silver, dimensions), VERSION_KEYS)
+    revisions = dict(zip(VERSION_KEYS, revised, strict=True))
+    moves = {dimension: own.moves for dimension, own in revisions.items() if own.moves is not None}
+
+    sales = attach_keys(silver.select(*IDS, "revenue", "units_sold"), {d: dimensions[d] for d in (MODEL, DATE)})
+    starts = {d.id: _keys_over_time(warehouse, d, dimensions[d], silver) for d in (DEALER, BRANCH)}
+    arrived = lookup_as_of(sales, starts, DATE.id).withColumn("load_no", F.lit(load_no))
 
     def add_and_repoint(stored: DataFrame) -> DataFrame:
-        arrived = sales.drop(*IDS, *names).withColumn("load_no", F.lit(load_no))
-        facts = union_all([stored.where(F.col("load_no") != load_no), arrived])
-        for dimension, key in VERSION_KEYS.items():
-            day = [dimension.key, DATE.key]
-            current = lookup(facts, days[dimension].select(*day, F.struct(key).alias("now")), day)
-            facts = current.withColumn(key, F.expr(f"IF(now IS NULL, {key}, now.{key})")).select(*HISTORY_FACT)
-        return facts
+        facts = stored.where(F.col("load_no") != load_no)
+        for dimension, days in moves.items():
+            key, day = VERSION_KEYS[dimension], [dimension.key, DATE.key]
+            current = sparse_lookup(facts, days.select(*day, F.col(key).alias("now")), day)
+            facts = current.withColumn(key, F.coalesce("now", key)).drop("now")
+        return facts.unionByName(arrived.select(*HISTORY_FACT))
+
+    dates = union_all(rows.select(DATE.key) for rows in [sales, *moves.values()])
+    history_fact(warehouse).revise(dates, add_and_repoint)
 
-    dated = [sales, *(own.where("moved") for own in days.values())]
-    history_fact(warehouse).revise(union_all(rows.select(DATE.key) for rows in dated), add_and_repoint)
-    for_each_in_parallel(warehouse.spark, lambda d: _member_days(warehouse, d).replace(days[d]), days)
+    def remember(dimension: Dimension) -> None:
+        folder = _name_days(warehouse, dimension)
+        folder.replace_slice(folder.next_name("run"), revisions[dimension].seen)
+
+    for_each_in_parallel(spark, remember, revisions)
 
 
 def sales_as_booked(warehouse: Warehouse) -> DataFrame:
     """Each sale of the history fact with its ids, and the names of its day with the period in which they held."""
-    tables = {d.key: rows.select(d.key, d.id) for d, rows in warehouse.read_dimensions().items()}
-    described = []
+    members = {d: rows.select(d.key, d.id) for d, rows in warehouse.read_dimensions().items()}
+    facts, tables, described = history_fact(warehouse).read(), {}, []
     for dimension, key in VERSION_KEYS.items():
         period = {end: f"{dimension.name}_{end}" for end in ("valid_from", "valid_to")}
-        tables[key] = member_versions(warehouse, dimension).read().drop(dimension.id).withColumnsRenamed(period)
+        versions = member_versions(warehouse, dimension).read().withColumnsRenamed(period)
+        # A version knows its id, so one join serves: to the version, or to the bare member for a sale without one.
+        either = F.coalesce(F.col(key) * 2, F.col(dimension.key) * 2 + 1)
+        tables[dimension] = union_all([versions, members[dimension]]).withColumn(dimension.key, either).drop(key)
+        facts = facts.withColumn(dimension.key, either)
         described += [*dimension.member_columns, *period.values()]
-    sales = lookup_each(history_fact(warehouse).read(), tables)
+    sales = lookup_each(facts, {d.key: tables.get(d, members[d]) for d in (DEALER, BRANCH, MODEL, DATE)})
     return sales.select(*described, MODEL.id, DATE.id, "revenue", "units_sold")
 
 
-def _member_days(warehouse: Warehouse, dimension: Dimension) -> BucketedTable:
-    keys = dict.fromkeys([dimension.key, DATE.key, VERSION_KEYS[dimension]], "bigint")
-    name, columns = f"{dimension.name}_days", dict.fromkeys([*dimension.member_columns, DATE.id], "string") | keys
-    return BucketedTable(warehouse.layer("silver"), name, columns, [dimension.id], warehouse.layout.buckets)
+def _name_days(warehouse: Warehouse, dimension: Dimension) -> SlicedFolder:
+    """Per run, member and name, even a null one: the date ids of its sales, and the last of them."""
+    columns = dict.fromkeys(dimension.member_columns, "string") | {"days": "array<string>", "last_day": "string"}
+    return SlicedFolder(warehouse.layer("silver"), f"{dimension.attribute}_days", columns)
+
 
+def _keys_over_time(warehouse: Warehouse, dimension: Dimension, members: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each member's key from the beginning, and together with a version's key from the date id on which it starts."""
+    keys = lowest_keys(narrowed(members.select(dimension.id, dimension.key), sales, dimension), dimension)
+    versions = narrowed(member_versions(warehouse, dimension).read(), sales, dimension)
+    starts = versions.select(dimension.id, F.col("valid_from").alias(DATE.id), VERSION_KEYS[dimension])
+    return union_all([keys, starts.join(keys, dimension.id)])
 
-def _revise_versions(warehouse: Warehouse, dimension: Dimension, sales: DataFrame) -> DataFrame:
-    """Store the versions of the members that the sales name, and return all days of those members.
 
-    A day has ``moved`` if its version changed. A window holds at most one row per day of a member.
+def _revise_versions(warehouse: Warehouse, dimension: Dimension, sales: DataFrame, members: Dimensions) -> _Revision:
+    """Store the versions of the members that the sales name.
+
+    After its last stored day, a member's versions say all that matters of its past. A late row needs every day.
     """
-    key, name, version = VERSION_KEYS[dimension], dimension.attribute, [dimension.id, "valid_from"]
-    table, day_table = member_versions(warehouse, dimension), _member_days(warehouse, dimension)
-    arrived = sales.dropna(subset=[dimension.id, DATE.id])
-    members = materialize(arrived.select(dimension.id).distinct())
-    earlier = day_table.read(day_table.buckets_of(members)).join(members, dimension.id, "left_semi")
-    by_day = union_all([earlier, arrived]).groupBy(dimension.id, DATE.id, dimension.key, DATE.key)
-    days = materialize(by_day.agg(F.max(name).alias(name), F.max(key).alias("earlier_key")))
-
-    stored = table.read().select(*version, key)
-    versions = materialize(name_history(days, dimension).join(stored, version, "left").select(*table.schema))
-    new = with_row_numbers(versions.where(F.isnull(key)), version, key, after=stored.agg(F.max(key)).first()[0] or 0)
+    key, version = VERSION_KEYS[dimension], [dimension.id, "valid_from"]
+    table, history = member_versions(warehouse, dimension), _name_days(warehouse, dimension).read().drop(SLICE)
+    by_name = sales.dropna(subset=[dimension.id, DATE.id]).groupBy(*dimension.member_columns)
+    lists = by_name.agg(F.sort_array(F.collect_set(DATE.id)).alias("days"))
+    seen = materialize(lists.withColumn("last_day", F.array_max("days")))
+    if not (buckets := table.buckets_of(seen)):
+        return _Revision(seen, None)
+
+    stored = table.read(buckets).select(*dimension.member_columns, F.array("valid_from").alias("days"), key)
+    known = [seen.withColumn("earlier", F.lit(False)), stored]
+    if newest := history.select("last_day").orderBy(F.desc("last_day")).first():
+        late = materialize(seen.where(F.array_min("days") <= newest[0]).select(dimension.id).distinct())
+        known.append(history.join(late, dimension.id, "left_semi").withColumn("earlier", F.lit(True)))
+    days = materialize(_telling_days(union_all(known).drop("last_day"), dimension))
+
+    versions = days.where("starts").select(*table.schema)
+    last_key = table.read().agg(F.max(key)).first()[0] or 0
+    new = with_row_numbers(versions.where(F.isnull(key)), version, key, after=last_key)
     versions = versions.where(F.isnotnull(key)).unionByName(new)
-    table.replace(versions)
+    table.rewrite(buckets, lambda _: versions)
+
+    moved = days.where("moved").select(*version, DATE.id)
+    if moved.isEmpty():
+        return _Revision(seen, None)
+    keyed = attach_keys(materialize(moved), {d: members[d] for d in (dimension, DATE)})
+    return _Revision(seen, materialize(keyed.join(versions, version).select(dimension.key, DATE.key, key)))
 
-    starts = versions.select(dimension.id, F.col("valid_from").alias(DATE.id), key)
-    in_force = F.last(key, ignorenulls=True).over(Window.partitionBy(dimension.id).orderBy(DATE.id))
-    versioned = days.join(starts, [dimension.id, DATE.id], "left").withColumn(key, in_force)
-    return materialize(versioned.withColumn("moved", F.expr(f"NOT {key} <=> earlier_key")))
+
+def _telling_days(name_days: DataFrame, dimension: Dimension) -> DataFrame:
+    """The days on which a version ``starts``, and the ``earlier`` days that have ``moved`` to another ``valid_from``.
+
+    The lists are shuffled once and only then unpacked. A window holds at most one row per day of a member.
+    """
+    key, name = VERSION_KEYS[dimension], dimension.attribute
+    by_member = name_days.repartition(tasks_to_hold(name_days, _DAY_LIST_GROWTH), dimension.id)
+    days = by_member.withColumn(DATE.id, F.explode("days")).groupBy(dimension.id, DATE.id).agg(
+        F.max(name).alias(name),
+        F.max(F.when(F.col("earlier"), F.col(name))).alias("earlier_name"),
+        F.bool_or("earlier").alias("earlier"),
+        F.max(key).alias(key),
+    )
+    in_time = Window.partitionBy(dimension.id).orderBy(DATE.id)
+
+    def last(value: Column, until: int) -> Column:
+        return F.last(value, ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, until))
+
+    def start(names: Column) -> Column:
+        return F.when(names.isNotNull() & ~names.eqNullSafe(last(names, -1)), F.col(DATE.id))
+
+    marked = days.withColumns({"start": start(F.col(name)), "earlier_start": start(F.col("earlier_name"))})
+    dated = marked.withColumns({"valid_from": last(F.col("start"), 0), "earlier_from": last(F.col("earlier_start"), 0)})
+    flags = {"starts": F.isnotnull("start"), "moved": F.expr("earlier AND NOT valid_from <=> earlier_from")}
+    telling = dated.withColumns(flags).where("starts OR moved")
+    valid_to = F.lead("start").over(Window.partitionBy(dimension.id, "starts").orderBy(DATE.id))
+    return telling.select(*dimension.member_columns, key, DATE.id, "valid_from", valid_to.alias("valid_to"), *flags)

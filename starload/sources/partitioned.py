@@ -21,6 +21,9 @@ from starload.sources.tables import VersionedTable, empty_table
 
 Change = Callable[[DataFrame], DataFrame]
 
+# A task writes one file per block. For this many blocks, that is cheaper than shuffling all their rows once more.
+MOST_UNGROUPED_BLOCKS = 16
+
 _NOTE = "_version.json"
 
 
@@ -94,7 +97,8 @@ class PartitionedTable(VersionedTable):
         current = self._version(self.version())
         holders = self._holders(current) if current.cut_by == self.column else {}
         kept = {value: number for value, number in holders.items() if int(value) not in partitions}
-        return self._write(change(self.read(partitions)), kept)
+        regroup = self._regroups(partitions, cut_anew=current.cut_by != self.column)
+        return self._write(change(self.read(partitions)), kept, regroup)
 
     def register(self) -> _Version:
         """Bring the catalog up to date. The table's own location moves last, and so tells how far it has come."""
@@ -113,14 +117,19 @@ class PartitionedTable(VersionedTable):
             folders += sorted(parts - in_use) if parts & in_use else [version]
         return folders
 
-    def _write(self, rows: DataFrame, kept: dict[str, int]) -> DataFrame:
+    def _regroups(self, partitions: Collection[int], cut_anew: bool) -> bool:
+        """Whether a change of these partitions is shuffled by partition before it is written."""
+        return True
+
+    def _write(self, rows: DataFrame, kept: dict[str, int], regroup: bool = True) -> DataFrame:
         """Rebalancing gives each partition few files, and splits a large one over many tasks."""
         if self.version():
             self.register()
         new = _Version(self._next_version(), self._table_columns(rows), self.column, kept)
         location = self._version_path(new.number)
         write_text(self.spark, f"{location}/{_NOTE}", json.dumps(vars(new)))
-        grouped = rows.select("*", self.partition()).hint("rebalance", self.column)
+        placed = rows.select("*", self.partition())
+        grouped = placed.hint("rebalance", self.column) if regroup else placed
         self._writer(grouped).partitionBy(self.column).mode("append").parquet(location)
         folders = self._show(new, location)
 
@@ -229,5 +238,9 @@ class FactTable(PartitionedTable):
         in_range = key.between(min(ends, default=0), max(ends, default=-1))
         return {block for block, *_ in spans}, F.coalesce(in_range, F.lit(any(undated for *_, undated in spans)))
 
+    def _regroups(self, partitions: Collection[int], cut_anew: bool) -> bool:
+        others = self.read().select(self.partition()).distinct().take(MOST_UNGROUPED_BLOCKS + 1) if cut_anew else []
+        return len({*partitions, *(block for (block,) in others)}) > MOST_UNGROUPED_BLOCKS
+
     def _table_columns(self, rows: DataFrame) -> Schema:
         return self.schema

@@ -1,9 +1,11 @@
 """The change feed, the star that keeps history, and withdrawing a load: stopped midway and offered twice."""
 
+from starload.operators.silver import to_silver
 from starload.plans import change_feed, history, load, withdrawal
 from starload.schema import BRANCH
 from starload.sources.partitioned import FactTable
 from tests.helpers import data_files, gold_rows, members_in, reopened, rows_of, sale, silver, source, stopping
+from tests.usage import many_sales, measured
 
 
 def test_the_feed_loses_no_entry_to_a_stop_and_ignores_a_load_offered_again(spark, warehouse):
@@ -47,6 +49,16 @@ def test_a_late_name_splits_a_version_and_moves_earlier_facts_even_after_a_stop(
     assert keys == {"DT00001": 1, "DT00003": 2, "DT00007": 3}
 
 
+def test_a_late_name_moves_facts_without_shuffling_the_stored_ones(spark, warehouse):
+    history.apply_load(warehouse, 1, to_silver(many_sales(spark, 10_000)))
+    with measured(spark) as usage:
+        history.apply_load(warehouse, 2, silver(spark, sale(date_id="DT00000")))
+
+    assert usage.shuffled_rows < 1_000
+    booked = history.sales_as_booked(warehouse)
+    assert rows_of(booked, "branch_valid_from") == {"DT00000": 501, "DT00001": 9_500}
+
+
 def test_a_stopped_withdrawal_ends_with_the_old_names_and_every_key(partitioned):
     faulty = [sale(date_id="DT00002", branch_name="Wrong"), sale(date_id="DT00002", branch_id="B9")]
     rows = [sale(), *faulty, sale(date_id="DT00003", branch_id="B2", revenue=3)]

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.operators import joins, sizing
-from starload.operators.joins import few_distinct, lookup, lookup_each, replace_by_key
+from starload.operators.joins import few_distinct, lookup, lookup_as_of, lookup_each, replace_by_key, sparse_lookup
 from tests.helpers import plan_of, rows_of, table
+from tests.usage import measured
 
 KEYED = {"key": "bigint", "value": "string"}
 ROWS = 6_000
@@ -60,6 +61,27 @@ def test_the_way_of_joining_follows_the_size_of_the_table(spark, skewed, fill, j
     assert re.findall(r"(\w+)Join", plan) == [join]
 
 
+def test_rows_get_the_entry_in_force_and_hot_keys_are_spread(spark, many_tasks):
+    rows = spark.range(0, ROWS, 1, 1).selectExpr("IF(id % 2 = 0, 7L, NULL) AS key", "nullif(id % 5, 0) AS day")
+    entries = table(spark, KEYED | {"day": "bigint"}, [(7, "first", 2), (7, None, 4), (None, "none", 1)])
+    joined = lookup_as_of(rows, {"key": entries}, "day")
+    in_force = {(7, 2): "first", (7, 3): "first"}
+    expected = [(key, day, in_force.get((key, day))) for key in (7, None) for day in (None, 1, 2, 3, 4)]
+    assert rows_of(joined) == dict.fromkeys(expected, ROWS // 10)
+    assert max(rows_of(joined, F.spark_partition_id(), "value").values()) < ROWS / 4
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_sparse_lookup_gives_the_rows_of_a_plain_join_and_shuffles_few(spark, no_broadcast, how):
+    rows = spark.range(ROWS).selectExpr("nullif(id DIV 2, 0) AS key")
+    few = table(spark, KEYED, [(None, "none"), (-1, "unused"), *((key, "some") for key in range(1, 3000, 50))])
+    with measured(spark) as usage:
+        found = rows_of(sparse_lookup(rows, few, ["key"], how))
+    plain = rows.join(few.withColumnRenamed("key", "other"), F.expr("key <=> other"), how).drop("other")
+    assert found == rows_of(plain)
+    assert usage.shuffled_rows < ROWS / 4
+
+
 def test_lookups_refuse_what_salting_would_get_wrong(no_broadcast, skewed, partners):
     with pytest.raises(ValueError, match="full join"):
         lookup(skewed, partners, ["key"], "full")

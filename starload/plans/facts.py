@@ -20,11 +20,11 @@ from starload.operators.facts import (
     update_grains,
     with_unknown_keys,
 )
-from starload.operators.joins import union_all
+from starload.operators.joins import sparse_lookup, union_all
 from starload.parallel import for_each_in_parallel, side_by_side
 from starload.plans.dimensions import add_unknown_members
 from starload.plans.reserved_keys import removed_keys
-from starload.schema import DIMENSIONS, FACT, IDS, Dimension
+from starload.schema import DIMENSIONS, FACT, FACT_KEYS, IDS, Dimension
 from starload.scratch import materialize
 from starload.sources.tables import SlicedFolder
 from starload.sources.warehouse import Warehouse
@@ -72,6 +72,17 @@ def merge_fact_totals(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     return warehouse.fact.revise(dates, lambda stored: replace_grains(stored, totals)).fillna({"outcome": "kept"})
 
 
+def totals_of_grains(warehouse: Warehouse, silver: DataFrame, ids: DataFrame) -> DataFrame:
+    """One stored fact with the sums of silver for each of a few stored combinations of ``ids`` that has sales."""
+    sales = sparse_lookup(silver.select(*IDS, "revenue", "units_sold"), ids, IDS, "left_semi")
+    return materialize(collapse(to_facts(materialize(sales), warehouse.read_dimensions())).select(*FACT))
+
+
+def exchange_grains(warehouse: Warehouse, grains: DataFrame, facts: DataFrame) -> None:
+    """Put ``facts`` in place of the stored rows of a few ``grains``, without shuffling the other rows."""
+    warehouse.fact.revise(grains, lambda rows: sparse_lookup(rows, grains, FACT_KEYS, "left_anti").unionByName(facts))
+
+
 def collapse_fact(warehouse: Warehouse) -> DataFrame:
     """Rewrite the fact with one row per grain, keeping total revenue and units."""
     return warehouse.fact.publish(collapse(warehouse.fact.read()))

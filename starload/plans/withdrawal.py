@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.facts import collapse, to_facts, to_flat_sales
-from starload.operators.joins import lookup
+from starload.operators.facts import attach_keys, attach_members, awaits_member
+from starload.operators.joins import lookup, sparse_lookup
 from starload.operators.silver import to_silver
 from starload.plans.dimensions import refresh_members
-from starload.schema import FACT, FACT_KEYS, IDS, SALE
+from starload.plans.facts import exchange_grains, totals_of_grains
+from starload.schema import FACT_KEYS, FLAT_SALE, IDS, SALE
 from starload.scratch import materialize
 from starload.sources.tables import SlicedFolder
 from starload.sources.warehouse import Warehouse
@@ -33,20 +34,18 @@ def withdraw_slice(warehouse: Warehouse, name: str) -> bool:
     dimensions = refresh_members(warehouse, withdrawn, warehouse.silver.read())
 
     own_ids = materialize(withdrawn.select(*IDS).distinct())
-    remaining = lookup(warehouse.silver.read(), own_ids, IDS, "left_semi", nulls_match=True)
-    totals = collapse(to_facts(materialize(remaining.select(*IDS, "revenue", "units_sold")), dimensions))
-    grains = materialize(to_facts(withdrawn, dimensions).select(*FACT_KEYS).distinct())
-
-    def correct(stored: DataFrame) -> DataFrame:
-        return lookup(stored, grains, FACT_KEYS, "left_anti", nulls_match=True).unionByName(totals.select(*FACT))
-
-    warehouse.fact.revise(grains, correct)
+    grains = materialize(attach_keys(own_ids, dimensions).select(*FACT_KEYS))
+    exchange_grains(warehouse, grains, totals_of_grains(warehouse, warehouse.silver.read(), own_ids))
     warehouse.bronze.empty_slices([name])
     return True
 
 
 def facts_with_withdrawn_rows(warehouse: Warehouse) -> DataFrame:
     """Every fact with its ids and names, and the number of ``withdrawn_rows`` that had its grain."""
-    lost = withdrawn_sales(warehouse).read().groupBy(*IDS).agg(F.count("*").alias("withdrawn_rows"))
-    facts = materialize(to_flat_sales(warehouse.fact.read(), warehouse.read_dimensions()))
-    return lookup(facts, materialize(lost), IDS, nulls_match=True).fillna({"withdrawn_rows": 0})
+    facts, dimensions = warehouse.fact.read(), warehouse.read_dimensions()
+    keyed = attach_keys(withdrawn_sales(warehouse).read().select(*IDS), dimensions).where(~awaits_member())
+    lost = materialize(keyed.groupBy(*FACT_KEYS).agg(F.count("*").alias("withdrawn_rows")))
+    # Most withdrawn grains have no fact left. The few others are joined before the names make the facts wide.
+    shared = materialize(sparse_lookup(facts.select(*FACT_KEYS), lost, FACT_KEYS, "inner").distinct())
+    counted = lookup(facts, shared, FACT_KEYS, nulls_match=True).fillna({"withdrawn_rows": 0})
+    return attach_members(counted, dimensions).select(*FLAT_SALE, "withdrawn_rows")

@@ -4,7 +4,7 @@ from starload.operators.silver import to_silver
 from starload.plans import change_feed, history, load, withdrawal
 from starload.schema import BRANCH
 from starload.sources.partitioned import FactTable
-from tests.helpers import data_files, gold_rows, members_in, reopened, rows_of, sale, silver, source, stopping
+from tests.helpers import data_files, gold_rows, members_in, reopened, rows_of, sale, sales, silver, source, stopping
 from tests.usage import many_sales, measured
 
 
@@ -73,3 +73,11 @@ def test_a_stopped_withdrawal_ends_with_the_old_names_and_every_key(partitioned)
     assert withdrawal.withdrawn_sales(partitioned).read().count() == 2
     assert rows_of(load.reconcile(partitioned), "balanced") == {True: 2}
     assert not withdrawal.withdraw_slice(partitioned, names[1]) and not withdrawal.withdraw_slice(partitioned, "absent")
+
+
+def test_withdrawn_rows_are_counted_without_storing_the_flat_facts(spark, warehouse):
+    load.load_slice(warehouse, "all", many_sales(spark, 10_000))
+    withdrawal.withdrawn_sales(warehouse).replace_slice("bad", sales(spark, sale(), sale(), sale(branch_id="Gone")))
+    with measured(spark) as usage:
+        assert rows_of(withdrawal.facts_with_withdrawn_rows(warehouse), "withdrawn_rows") == {0: 9_999, 2: 1}
+    assert usage.shuffled_rows + usage.written_rows < 1_000

@@ -12,6 +12,7 @@ from tests.helpers import sale, sales
 @dataclass
 class Usage:
     shuffled_rows: int = 0
+    written_rows: int = 0
     most_rows_read_by_a_task: int = 0
 
 
@@ -28,6 +29,7 @@ def measured(spark) -> Iterator[Usage]:
             if (metrics := tasks.next().taskMetrics()).isDefined():
                 read = metrics.get().inputMetrics().recordsRead()
                 usage.shuffled_rows += metrics.get().shuffleWriteMetrics().recordsWritten()
+                usage.written_rows += metrics.get().outputMetrics().recordsWritten()
                 usage.most_rows_read_by_a_task = max(usage.most_rows_read_by_a_task, read)
 
 

@@ -3,9 +3,13 @@
 PySpark has no public call for this, so it is the one module that asks the plan in the JVM.
 """
 
+from contextlib import AbstractContextManager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 
+from starload.session import temporary_settings
+
 # Between these sizes an input is worth several tasks, but may lie in fewer Parquet row groups than there are cores.
 LEAST_SPREAD_BYTES = 2**19
 MOST_SPREAD_BYTES_PER_CORE = 2**24
@@ -43,6 +47,21 @@ def tasks_to_hold(rows: DataFrame, growth: int = 1) -> int:
     return max(shuffle_tasks(rows), size * growth // HELD_BYTES_PER_TASK + 1 if size < _UNKNOWN_BYTES else 1)
 
 
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block for jobs whose tasks hold all they read of the rows, as in a sort or a grouping that merges few.
+
+    Files are split finely and shuffles start with enough tasks, so more input makes more tasks and not larger ones.
+    Settings that are already as fine stay.
+    """
+    current, finer = rows.sparkSession._jsparkSession.sessionState().conf(), {}
+    if current.filesMaxPartitionBytes() > HELD_BYTES_PER_TASK:
+        finer["spark.sql.files.maxPartitionBytes"] = HELD_BYTES_PER_TASK
+    if not rows.isStreaming and (tasks := tasks_to_hold(rows)) > current.numShufflePartitions():
+        finer["spark.sql.shuffle.partitions"] = tasks
+        finer["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = tasks
+    return temporary_settings(rows.sparkSession, finer)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """The check that Spark's planner makes: estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

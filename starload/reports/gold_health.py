@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starload.operators.dimensions import (
     greatest_key,
     last_uses,
+    lowest_keys,
     match_members,
     member_label,
     member_value,
@@ -17,7 +18,8 @@ from starload.operators.dimensions import (
     with_keys,
 )
 from starload.operators.facts import Dimensions, attach_keys, attach_members, awaits_member
-from starload.operators.joins import lookup, union_all
+from starload.operators.joins import lookup, lookup_each, union_all
+from starload.operators.sizing import small_tasks
 from starload.parallel import for_each_in_parallel
 from starload.reports.star import facts_per_key, member_list
 from starload.schema import BRANCH, DATE, DEALER, FACT_KEYS, IDS, MODEL, Dimension
@@ -141,22 +143,23 @@ def layer_totals(bronze: DataFrame, silver: DataFrame, facts: DataFrame, dimensi
     of bronze. The fact needs its sums, in one row or one per sale, under the keys of members that exist.
     Facts of other grains come from before bronze began and are not counted.
     """
-    layers = _totals_by_side(IDS, bronze=bronze, silver=silver)
-    in_fact = materialize(_totals_by_side(FACT_KEYS, fact=facts))
-    grains = lookup(materialize(attach_keys(materialize(layers), dimensions)), in_fact, FACT_KEYS, nulls_match=True)
+    sold = bronze.select(*IDS).unionByName(silver.select(*IDS))
+    compare = _grains_by_keys if _lacks_members(sold, dimensions) else _grains_by_ids
+    grains = compare(bronze, silver, facts, dimensions)
     figures = [f"{layer}_{figure}" for figure in _FIGURES for layer in ("bronze", "silver", "fact")]
 
     def has_sums(layer: str) -> Column:
         return F.expr(f"{layer}_revenue = bronze_revenue AND {layer}_units = bronze_units")
 
     silver_agrees = has_sums("silver") & F.expr("silver_rows = bronze_rows")
-    fact_agrees = has_sums("fact") & F.expr("fact_rows IN (least(bronze_rows, 1), bronze_rows)") & ~awaits_member()
+    fact_agrees = has_sums("fact") & F.expr("fact_rows IN (least(bronze_rows, 1), bronze_rows) AND NOT waiting")
     days = grains.fillna(0, figures).groupBy(DATE.id).agg(
         *(F.sum(figure).alias(figure) for figure in figures),
         F.count_if(~silver_agrees).alias("wrong_silver_grains"),
         F.count_if(~fact_agrees).alias("wrong_fact_grains"),
     )
-    return days.withColumn("balanced", F.expr("wrong_silver_grains + wrong_fact_grains = 0"))
+    with small_tasks(grains):
+        return materialize(days.withColumn("balanced", F.expr("wrong_silver_grains + wrong_fact_grains = 0")))
 
 
 def source_fact_differences(sales: DataFrame, facts: DataFrame, dimensions: Dimensions, watermark: str) -> DataFrame:
@@ -178,6 +181,29 @@ def source_fact_differences(sales: DataFrame, facts: DataFrame, dimensions: Dime
     return totals.select(*IDS, outcome.alias("outcome"), *columns).where(F.isnotnull("outcome"))
 
 
+def _lacks_members(sales: DataFrame, dimensions: Dimensions) -> bool:
+    """Whether any id of the sales is missing from its dimension."""
+    ids = {d: sales.select(d.id).dropna().distinct() for d in dimensions}
+    return union_all(new_members(stored, ids[d], d).toDF("id") for d, stored in dimensions.items()).count() > 0
+
+
+def _grains_by_ids(bronze: DataFrame, silver: DataFrame, facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The totals of each layer per grain, from one aggregation. Every id must have a key, which then stands for it."""
+    ids = {d.key: materialize(lowest_keys(dimensions[d], d)) for d in (DEALER, BRANCH, MODEL, DATE)}
+    described = lookup_each(facts.select(*FACT_KEYS, "revenue", "units_sold"), ids)
+    counted = described.where(" AND ".join(f"({d.key} IS NULL OR {d.id} IS NOT NULL)" for d in dimensions))
+    totals = _totals_by_side(IDS, bronze=bronze, silver=silver, fact=counted)
+    return totals.where("bronze_rows + silver_rows > 0").withColumn("waiting", F.lit(False))
+
+
+def _grains_by_keys(bronze: DataFrame, silver: DataFrame, facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The same where grains are ``waiting`` for a member. Several of them can share the facts of a null key."""
+    layers = _totals_by_side(IDS, bronze=bronze, silver=silver)
+    in_fact = materialize(_totals_by_side(FACT_KEYS, fact=facts))
+    grains = lookup(materialize(attach_keys(materialize(layers), dimensions)), in_fact, FACT_KEYS, nulls_match=True)
+    return grains.withColumn("waiting", awaits_member())
+
+
 def _totals_by_side(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
     """Per combination of the keys, each of the ``_FIGURES`` for each named table; 0 where it has none."""
     both = union_all(

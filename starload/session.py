@@ -1,6 +1,6 @@
 """Spark settings that suit the jobs. None of them changes a result."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -28,3 +28,19 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         yield
     finally:
         spark.conf.unset(name)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
+    """Use the values inside the block, and the session's own again afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

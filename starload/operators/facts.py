@@ -15,7 +15,7 @@ from starload.scratch import materialize
 Dimensions = Mapping[Dimension, DataFrame]
 
 # The four keys as one value, which is equal where both have nulls, led by its hash, which is quicker to sort by.
-_GRAIN = {"grain_hash": f"xxhash64({', '.join(FACT_KEYS)})", "grain": f"struct({', '.join(FACT_KEYS)})"}
+_GRAIN = {"grain_hash": f"hash({', '.join(FACT_KEYS)})", "grain": f"struct({', '.join(FACT_KEYS)})"}
 
 
 def attach_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:

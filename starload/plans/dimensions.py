@@ -17,6 +17,7 @@ from starload.operators.dimensions import (
 )
 from starload.operators.enrichment import name_history, with_calendar, with_product
 from starload.operators.joins import lookup, union_all
+from starload.operators.sizing import fits_broadcast
 from starload.parallel import for_each_in_parallel, side_by_side
 from starload.plans.reserved_keys import greatest_reserved_key
 from starload.schema import DATE, DIMENSIONS, MODEL, UNKNOWN_KEY, Dimension
@@ -90,6 +91,9 @@ def refresh_members(warehouse: Warehouse, touched: DataFrame, silver: DataFrame)
 
     def members_of(dimension: Dimension) -> DataFrame:
         ids = materialize(touched.select(dimension.id).distinct())
+        if not fits_broadcast(ids):
+            # Reduced first, silver is shuffled as one row per member and name instead of one per sale.
+            return source_members(silver, dimension).join(ids, dimension.id)
         own_sales = lookup(silver.select(DATE.id, *dimension.member_columns), ids, [dimension.id], "left_semi")
         return source_members(own_sales, dimension)
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from starload.functions.sales import model_category
 from starload.operators.joins import lookup, union_all
 from starload.operators.silver import to_silver
+from starload.operators.sizing import small_tasks
 from starload.plans.dimensions import refresh_members
-from starload.plans.facts import merge_fact_totals, rebuild_fact
-from starload.schema import IDS, MODEL, SALE
+from starload.plans.facts import exchange_grains, rebuild_fact, totals_of_grains
+from starload.schema import FACT_KEYS, IDS, MODEL, SALE
 from starload.scratch import materialize
 from starload.sources.tables import SLICE, SlicedFolder
 from starload.sources.warehouse import Warehouse
@@ -38,12 +39,13 @@ def load_late_rows(warehouse: Warehouse, sales: DataFrame, watermark: str, *, me
     if not gaps.isEmpty():
         silver = _replace_dates(warehouse.silver, gaps, to_silver(_on_dates(sales, gaps)))
         warehouse.silver.register()
-        missed = silver.select(*IDS).exceptAll(_on_dates(warehouse.bronze.read(), gaps).select(*IDS))
-        missed = materialize(missed.withColumn(MODEL.attribute, model_category()))
+        changed = _changed_grains(_on_dates(warehouse.bronze.read(), gaps), silver)
+        missed = changed.where("added_rows > 0").select(*IDS, model_category().alias(MODEL.attribute))
         # Their names are chosen from all of silver, or an old sale would bring back an old name.
         refresh_members(warehouse, missed, warehouse.silver.read())
         if merge:
-            merge_fact_totals(warehouse, silver)
+            totals = totals_of_grains(warehouse, silver, changed.select(*IDS))
+            exchange_grains(warehouse, totals.select(*FACT_KEYS), totals)
         else:
             rebuild_fact(warehouse, warehouse.silver.read())
         _replace_dates(warehouse.bronze, gaps, silver.select(*SALE))
@@ -55,6 +57,15 @@ def _find_gaps(bronze: SlicedFolder, sales: DataFrame, watermark: str) -> DataFr
     return materialize(_totals_by_date(before=bronze.read(), source=due).where("rows_before < rows_source"))
 
 
+def _changed_grains(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The combinations of ids whose sales differ in number or in a measure, each with its ``added_rows``."""
+    compared = [*IDS, "revenue", "units_sold"]
+    signed = union_all(rows.select(*compared, F.lit(sign).alias("sign")) for rows, sign in ((before, -1), (after, 1)))
+    differing = signed.groupBy(*compared).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
+    with small_tasks(signed):
+        return materialize(differing.groupBy(*IDS).agg(F.sum("surplus").alias("added_rows")))
+
+
 def _verified(bronze: SlicedFolder, gaps: DataFrame) -> DataFrame:
     after = _totals_by_date(after=bronze.read()).withColumnRenamed("date_id", "stored_date_id")
     repaired = materialize(gaps.join(after, F.expr("date_id <=> stored_date_id"), "left"))

@@ -1,8 +1,11 @@
 """Jobs over whole tables shuffle each row few times, and give no task more than it can hold."""
 
+from starload.operators.silver import to_silver
 from starload.plans import load
-from starload.schema import SALE
-from tests.helpers import rows_of
+from starload.plans.dimensions import refresh_members
+from starload.plans.late_rows import load_late_rows
+from starload.schema import BRANCH, SALE
+from tests.helpers import rows_of, sale, sales, silver
 from tests.usage import many_sales, measured
 
 ROWS = 10_000
@@ -13,3 +16,22 @@ def test_a_reconciliation_shuffles_each_layer_once(spark, warehouse):
     with measured(spark) as usage:
         assert rows_of(load.reconcile(warehouse), "fact_rows", "balanced") == {(200, True): 50}
     assert usage.shuffled_rows + usage.written_rows < 3.5 * ROWS
+
+
+def test_members_are_refreshed_without_shuffling_their_sales(spark, warehouse, no_broadcast):
+    sold = to_silver(many_sales(spark, ROWS, branch_name="IF(id < 9000, 'Old', 'New')"))
+    with measured(spark) as usage:
+        dimensions = refresh_members(warehouse, silver(spark, sale()), sold)
+    assert rows_of(dimensions[BRANCH], "branch_id", "branch_name") == {("B1", "New"): 1}
+    assert usage.shuffled_rows < ROWS / 10
+
+
+def test_late_and_corrected_sales_reach_the_fact_without_shuffling_it(spark, warehouse):
+    load.load_slice(warehouse, "all", warehouse.bronze.replace_slice("all", many_sales(spark, ROWS).select(*SALE)))
+    late = sales(spark, sale(revenue=-1), sale(date_id="DT00050", branch_id="New", revenue=-2))
+    corrected = many_sales(spark, ROWS, revenue="IF(id = 5, -5, id)").unionByName(late)
+    with measured(spark) as usage:
+        load_late_rows(warehouse, corrected, watermark="DT00050")
+    facts = warehouse.fact.read()
+    assert (facts.count(), rows_of(facts.where("revenue <= 0"), "revenue")) == (ROWS + 1, {0: 2, -2: 1, -5: 1})
+    assert usage.shuffled_rows < ROWS / 2

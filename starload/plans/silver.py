@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.silver import cleanse, to_silver
+from starload.operators.sizing import small_tasks
 from starload.schema import SALE, SILVER
 from starload.sources.tables import VersionedTable
 from starload.sources.warehouse import Warehouse
@@ -34,7 +35,8 @@ def refresh_slice(warehouse: Warehouse, name: str, bronze_rows: DataFrame) -> Da
 
 def rebuild_cleansed_silver(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Replace the cleansed silver table, which holds each standardised sale once, and return it as stored."""
-    return VersionedTable(warehouse.layer("silver"), "cleansed_sales", CLEANSED).publish(cleanse(sales))
+    with small_tasks(sales):
+        return VersionedTable(warehouse.layer("silver"), "cleansed_sales", CLEANSED).publish(cleanse(sales))
 
 
 def query_silver_files(warehouse: Warehouse) -> DataFrame:

@@ -1,16 +1,30 @@
 """Jobs over whole tables shuffle each row few times, and give no task more than it can hold."""
 
+import pytest
+
+from starload.operators import sizing
 from starload.operators.silver import to_silver
 from starload.plans import load
 from starload.plans.dimensions import refresh_members
 from starload.plans.late_rows import load_late_rows
+from starload.plans.silver import rebuild_cleansed_silver
 from starload.schema import BRANCH, SALE
-from tests.helpers import rows_of, sale, sales, silver
+from tests.helpers import rows_of, sale, sales, settings, silver
 from tests.usage import many_sales, measured
 
 ROWS = 10_000
 
 
+@pytest.fixture
+def sales_folder(spark, tmp_path, monkeypatch):
+    """Ten files that Spark would give to one task, where a task can hold only a few of them."""
+    path = str(tmp_path / "sales")
+    many_sales(spark, ROWS, load_no="1").write.option("maxRecordsPerFile", ROWS // 10).parquet(path)
+    monkeypatch.setattr(sizing, "HELD_BYTES_PER_TASK", sizing.input_bytes(spark.read.parquet(path)) // 4, raising=False)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"}):
+        yield path
+
+
 def test_a_reconciliation_shuffles_each_layer_once(spark, warehouse):
     load.load_slice(warehouse, "all", warehouse.bronze.replace_slice("all", many_sales(spark, ROWS).select(*SALE)))
     with measured(spark) as usage:
@@ -35,3 +49,12 @@ def test_late_and_corrected_sales_reach_the_fact_without_shuffling_it(spark, war
     facts = warehouse.fact.read()
     assert (facts.count(), rows_of(facts.where("revenue <= 0"), "revenue")) == (ROWS + 1, {0: 2, -2: 1, -5: 1})
     assert usage.shuffled_rows < ROWS / 2
+
+
+def test_cleansing_gives_a_task_no_more_than_it_can_hold(spark, warehouse, sales_folder):
+    before = spark.conf.getAll
+    with measured(spark) as usage:
+        cleansed = rebuild_cleansed_silver(warehouse, spark.read.parquet(sales_folder))
+    assert 0 < usage.most_rows_read_by_a_task <= ROWS / 4
+    assert rows_of(cleansed, "copies") == {1: ROWS}
+    assert spark.conf.getAll == before

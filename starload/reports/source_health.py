@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starload.functions.sales import booking_day, date_id_of, summed_measures
 from starload.operators.joins import lookup, union_all
 from starload.operators.parsing import is_data_line
+from starload.operators.sizing import small_tasks
 from starload.schema import DATE_ID_WIDTH, IDS, INITIAL_WATERMARK, NUMBER_COLUMNS, SALE, TEXT_COLUMNS
 from starload.scratch import materialize
 
@@ -79,7 +80,9 @@ def daily_volumes(sales: DataFrame) -> DataFrame:
     not. The margin follows the counts' own spread, that of a Poisson count. Irregular date ids are no days.
     """
     copies = sales.groupBy(*SALE).count().withColumn("day", booking_day()).where(F.isnotnull("day"))
-    days = materialize(copies.groupBy("day").agg(F.sum("count").alias("sales"), F.count("*").alias("distinct_sales")))
+    per_day = copies.groupBy("day").agg(F.sum("count").alias("sales"), F.count("*").alias("distinct_sales"))
+    with small_tasks(sales):
+        days = materialize(per_day)
     weekdays = days.withColumn("weekday_rows", F.median("sales").over(Window.partitionBy(F.col("day") % 7)))
 
     # There are at most 100,000 booking days, each of which tells its level to its neighbours.

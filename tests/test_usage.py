@@ -8,6 +8,7 @@ from starload.plans import load
 from starload.plans.dimensions import refresh_members
 from starload.plans.late_rows import load_late_rows
 from starload.plans.silver import rebuild_cleansed_silver
+from starload.reports.source_health import daily_volumes
 from starload.schema import BRANCH, SALE
 from tests.helpers import rows_of, sale, sales, settings, silver
 from tests.usage import many_sales, measured
@@ -58,3 +59,9 @@ def test_cleansing_gives_a_task_no_more_than_it_can_hold(spark, warehouse, sales
     assert 0 < usage.most_rows_read_by_a_task <= ROWS / 4
     assert rows_of(cleansed, "copies") == {1: ROWS}
     assert spark.conf.getAll == before
+
+
+def test_daily_volumes_give_a_task_no_more_than_it_can_hold(spark, sales_folder):
+    with measured(spark) as usage:
+        assert rows_of(daily_volumes(spark.read.parquet(sales_folder)), "row_count", "repeated_rows") == {(200, 0): 50}
+    assert 0 < usage.most_rows_read_by_a_task <= ROWS / 4

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starload.filesystem import COMMIT_MARKER_OPTION, is_committed, is_folder, names_after
+from starload.operators.sizing import small_tasks
 from starload.schema import Schema, ddl
 from starload.session import PARQUET_OPTIONS
 from starload.sources.catalog import Layer
@@ -133,8 +134,10 @@ class SlicedFolder(_Stored):
         self.layer.move_partitions(self.table, SLICE, {}, folders)
 
     def _write_sliced(self, rows: DataFrame, overwrite_mode: str) -> None:
+        """Each task sorts all its rows by slice before it writes them."""
         writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(SLICE).mode("overwrite").parquet(self.path)
+        with small_tasks(rows):
+            writer.partitionBy(SLICE).mode("overwrite").parquet(self.path)
 
     def _slice_path(self, name: str) -> str:
         if not name.replace("-", "").replace("_", "").isalnum():

@@ -10,6 +10,7 @@ from starload.plans.late_rows import load_late_rows
 from starload.plans.silver import rebuild_cleansed_silver
 from starload.reports.source_health import daily_volumes
 from starload.schema import BRANCH, SALE
+from starload.sources.tables import SLICE
 from tests.helpers import rows_of, sale, sales, settings, silver
 from tests.usage import many_sales, measured
 
@@ -65,3 +66,10 @@ def test_daily_volumes_give_a_task_no_more_than_it_can_hold(spark, sales_folder)
     with measured(spark) as usage:
         assert rows_of(daily_volumes(spark.read.parquet(sales_folder)), "row_count", "repeated_rows") == {(200, 0): 50}
     assert 0 < usage.most_rows_read_by_a_task <= ROWS / 4
+
+
+def test_writing_slices_gives_a_task_no_more_than_it_can_hold(spark, warehouse, sales_folder):
+    with measured(spark) as usage:
+        warehouse.bronze.overwrite(spark.read.parquet(sales_folder).withColumnRenamed("load_no", SLICE))
+    assert 0 < usage.most_rows_read_by_a_task <= ROWS / 4
+    assert rows_of(warehouse.bronze.read(), SLICE) == {"1": ROWS}

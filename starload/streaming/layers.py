@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starload.filesystem import as_pattern
 from starload.functions.constants import is_among
 from starload.operators.joins import few_distinct
+from starload.operators.sizing import small_tasks
 from starload.plans.ingest import delivered_lines, load_lines
 from starload.plans.load_numbers import next_load_no
 from starload.plans.silver import refresh_slice
@@ -54,10 +55,14 @@ def stream_distinct_sales(warehouse: Warehouse, sales: DataFrame) -> None:
         unseen = batch.distinct()
         if set(output.slices()) - {name}:
             earlier = output.read().where(F.col(SLICE) != name).drop(SLICE)
-            unseen = _not_among(materialize(unseen, warehouse.spark), earlier)
-        output.replace_slice(name, unseen)
-
-    drain(warehouse, "distinct_sales", sales.select(*SALE), append)
+            with small_tasks(batch):
+                unseen = _not_among(materialize(unseen, warehouse.spark), earlier)
+        with small_tasks(unseen):
+            output.replace_slice(name, unseen)
+
+    # A stream splits its files by the settings that it starts with.
+    with small_tasks(sales):
+        drain(warehouse, "distinct_sales", sales.select(*SALE), append)
 
 
 def _not_among(sales: DataFrame, earlier: DataFrame) -> DataFrame:

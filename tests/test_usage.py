@@ -11,6 +11,8 @@ from starload.plans.silver import rebuild_cleansed_silver
 from starload.reports.source_health import daily_volumes
 from starload.schema import BRANCH, SALE
 from starload.sources.tables import SLICE
+from starload.streaming.batches import arriving
+from starload.streaming.layers import distinct_sales, stream_distinct_sales
 from tests.helpers import rows_of, sale, sales, settings, silver
 from tests.usage import many_sales, measured
 
@@ -73,3 +75,10 @@ def test_writing_slices_gives_a_task_no_more_than_it_can_hold(spark, warehouse,
         warehouse.bronze.overwrite(spark.read.parquet(sales_folder).withColumnRenamed("load_no", SLICE))
     assert 0 < usage.most_rows_read_by_a_task <= ROWS / 4
     assert rows_of(warehouse.bronze.read(), SLICE) == {"1": ROWS}
+
+
+def test_dropping_repeats_gives_a_task_no_more_than_it_can_hold(spark, warehouse, sales_folder):
+    with measured(spark) as usage:
+        stream_distinct_sales(warehouse, arriving(spark, sales_folder, SALE))
+    assert 0 < usage.most_rows_read_by_a_task <= ROWS / 4
+    assert distinct_sales(warehouse).read().count() == ROWS

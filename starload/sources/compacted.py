@@ -23,7 +23,7 @@ from starload.filesystem import (
     write_text,
 )
 from starload.operators.joins import union_all
-from starload.operators.sizing import shuffle_tasks
+from starload.operators.sizing import tasks_to_hold
 from starload.schema import Schema, ddl
 from starload.sources.tables import FILE_COLUMNS, FILE_DETAILS, SLICE, SlicedFolder, empty_table
 
@@ -117,7 +117,7 @@ class CompactedFolder(SlicedFolder):
     def _write_verified(self, rows: DataFrame, version: int, target_rows: int) -> list[_File]:
         """Write rows without a commit marker and describe their files. Row numbers spread a large day over tasks."""
         folder, (row_count, revenue) = self._merged_path(f"v{version}"), rows.selectExpr(*_TOTALS).first()
-        tasks = min(max(row_count // target_rows, 1), shuffle_tasks(rows))
+        tasks = min(max(row_count // target_rows, 1), tasks_to_hold(rows))
         ranged = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(tasks, "date_id", "_row")
         writer = self._writer(ranged.drop("_row").sortWithinPartitions("date_id"))
         writer.option(COMMIT_MARKER_OPTION, False).option("maxRecordsPerFile", target_rows).parquet(folder)

@@ -65,8 +65,13 @@ def merge_fact(warehouse: Warehouse, silver: DataFrame, name: str = "all") -> Da
     return merged.fillna({"outcome": "kept"})
 
 
-def merge_fact_totals(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
-    """Sum silver to the grain and put each total in place of the stored rows with its keys. Nothing is held back."""
+def merge_fact_totals(warehouse: Warehouse, silver: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+    """Sum silver to the grain and put each total in place of the stored rows with its keys. Nothing is held back.
+
+    If only a few stored combinations of ids have ``changed``, the other sales and facts are not shuffled.
+    """
+    if changed is not None:
+        return _merge_few(warehouse, totals_of_grains(warehouse, silver, changed)).fillna({"outcome": "kept"})
     dimensions = warehouse.read_dimensions()
     totals, dates = grain_totals(to_facts(silver, dimensions)), date_keys_of(silver, dimensions)
     return warehouse.fact.revise(dates, lambda stored: replace_grains(stored, totals)).fillna({"outcome": "kept"})
@@ -108,3 +113,13 @@ def repair_dimensions(warehouse: Warehouse) -> DataFrame:
 
     for_each_in_parallel(warehouse.spark, remove_members, DIMENSIONS)
     return facts
+
+
+def _merge_few(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    grains = facts.select(*FACT_KEYS)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        own, others = (sparse_lookup(stored, grains, FACT_KEYS, how) for how in ("left_semi", "left_anti"))
+        return union_all([replace_grains(materialize(own), grain_totals(facts)), others])
+
+    return warehouse.fact.revise(grains, merge)

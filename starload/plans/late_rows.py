@@ -12,8 +12,8 @@ from starload.operators.joins import lookup, union_all
 from starload.operators.silver import to_silver
 from starload.operators.sizing import small_tasks
 from starload.plans.dimensions import refresh_members
-from starload.plans.facts import exchange_grains, rebuild_fact, totals_of_grains
-from starload.schema import FACT_KEYS, IDS, MODEL, SALE
+from starload.plans.facts import merge_fact_totals, rebuild_fact
+from starload.schema import IDS, MODEL, SALE
 from starload.scratch import materialize
 from starload.sources.tables import SLICE, SlicedFolder
 from starload.sources.warehouse import Warehouse
@@ -44,8 +44,7 @@ def load_late_rows(warehouse: Warehouse, sales: DataFrame, watermark: str, *, me
         # Their names are chosen from all of silver, or an old sale would bring back an old name.
         refresh_members(warehouse, missed, warehouse.silver.read())
         if merge:
-            totals = totals_of_grains(warehouse, silver, changed.select(*IDS))
-            exchange_grains(warehouse, totals.select(*FACT_KEYS), totals)
+            merge_fact_totals(warehouse, silver, changed.select(*IDS))
         else:
             rebuild_fact(warehouse, warehouse.silver.read())
         _replace_dates(warehouse.bronze, gaps, silver.select(*SALE))
